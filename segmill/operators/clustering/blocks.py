@@ -1,0 +1,39 @@
+"""Comparing wide vectors block by block, where no grid can narrow the search."""
+
+from collections.abc import Callable
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from segmill import limits
+from segmill.operators.relational.joins import map_block_pairs
+from segmill.runtime import Stored
+
+
+def block_count(points: Stored) -> int:
+    """Into how many blocks a table of different points is hashed."""
+    return max(1, -(-points.rows // limits.BLOCK_POINTS))
+
+
+def compare_blocks(
+    asking: Stored,
+    points: Stored,
+    kernel: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
+    band: int | None = None,
+) -> DataFrame:
+    """Run ``kernel`` on every block of ``asking`` with every block of ``points``.
+
+    With a ``band``, both sides are the same table and a block meets only that many blocks,
+    starting with itself.
+    """
+
+    def blocked(own, other, direction):
+        count = block_count(other)
+        partners = f"sequence(0, {count - 1})"
+        if band is not None and band < count:
+            partners = f"transform(sequence(0, {band - 1}), i -> pmod(block {direction} i, {count}))"
+        numbered = own.df.selectExpr("*", f"pmod(xxhash64(first_id), {block_count(own)}) AS block")
+        return numbered.selectExpr("*", f"{partners} AS partners")
+
+    return map_block_pairs(blocked(asking, points, "+"), blocked(points, asking, "-"), kernel, schema)
