@@ -13,8 +13,8 @@ from segmill.functions.arrays import as_matrix, squared_distances
 # Distance formulas with up to this many terms are spelled out for code generation.
 _INLINE_TERMS = 96
 
-# A stretched grid has this many cells on each side of zero.
-_GRID_REACH = 63
+# Where a stretched grid ends on either side of zero; this is about 1e22 deviations.
+_GRID_REACH = 7.9
 
 
 def planar_length(dx: str, dy: str, metric: str) -> str:
@@ -38,13 +38,13 @@ def weighted_mean(vector: str, weight: str, dims: int) -> Column:
 
 
 def stretched_cell(deviations: Column, step: float) -> Column:
-    """The cell of a standardized coordinate on a grid of at most 127 cells.
+    """The cell of a standardized coordinate on a grid of at most ``16 / step`` cells.
 
-    Cells are ``step`` wide around zero and widen outwards, so that the body of a distribution is
-    resolved finely while no tail can add cells without bound.
+    Cells are ``step`` wide around zero and widen outwards ever faster, so that the body of a
+    distribution is resolved finely while no tail can add cells without bound.
     """
-    cell = F.rint(F.asinh(deviations) / step)
-    return F.greatest(F.least(cell, F.lit(_GRID_REACH)), F.lit(-_GRID_REACH)).cast("int")
+    stretched = 2 * F.asinh(F.asinh(deviations) / 2)
+    return F.rint(F.greatest(F.least(stretched, F.lit(_GRID_REACH)), F.lit(-_GRID_REACH)) / step)
 
 
 def nearest_center(vector: str, centers: np.ndarray, segments: Sequence[int] = ()) -> Column:

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from segmill import limits
 from segmill.functions.geometry import squared_distance, weighted_mean
-from segmill.operators.clustering.kmeans import RESTARTS, TOLERANCE
+from segmill.operators.clustering.kmeans import RESTARTS, SAVING_TOLERANCE, TOLERANCE
 from segmill.operators.clustering.points import sorted_points, summary_cell
-from segmill.operators.clustering.seeding import MAX_ITERATIONS, ranked_starts
+from segmill.operators.clustering.seeding import MAX_ITERATIONS, in_reading_order, ranked_starts
 from segmill.operators.clustering.settings import RANDOM_STATE
 from segmill.operators.relational.joins import lookup
 from segmill.runtime import Stored, spread, store, union_all
@@ -21,6 +21,9 @@ from segmill.runtime import Stored, spread, store, union_all
 # Values in a row that holds all centers of a group, for the broadcast check.
 _MODEL_WIDTH = 64
 
+# A saving this small, in squared standard units, is rounding error.
+_ROUNDING = 1e-18
+
 
 def fit_per_group(
     points: DataFrame, groups: Stored, key: str, random_state: int = RANDOM_STATE
@@ -28,8 +31,9 @@ def fit_per_group(
     """Fit k-means within each group of standardized planar points.
 
     ``points`` has ``key``, different ``features`` and their ``weight``. ``groups`` lists the
-    groups to fit, with ``k`` and their number of ``different`` points. The result has one row per
-    group, with ``centers`` and, in the same order, ``segments`` of members and inertia.
+    groups to fit, with ``k``, their number of ``different`` points, and a robust ``middle`` and
+    ``spread`` of those. The result has one row per group, with ``centers`` and, in the same order,
+    ``segments`` of members and inertia.
     """
     models = store(_seed(points, groups, key, random_state))
     finished = []
@@ -53,7 +57,8 @@ def assign_within_groups(rows: DataFrame, models: Stored, key: str) -> DataFrame
 
 def _seed(points: DataFrame, groups: Stored, key: str, random_state: int) -> DataFrame:
     is_small = F.col("different") <= limits.SUMMARY_POINTS
-    cell = F.when(is_small, F.col("features")).otherwise(summary_cell()).alias("cell")
+    on_grid = summary_cell(F.col("middle"), F.col("spread"))
+    cell = F.when(is_small, F.col("features")).otherwise(on_grid).alias("cell")
     summaries = (
         lookup(points, groups, [key])
         .groupBy(key, "k", cell)
@@ -64,7 +69,7 @@ def _seed(points: DataFrame, groups: Stored, key: str, random_state: int) -> Dat
     def best_start(summary):
         k = summary["k"][0].as_py()
         starts, _ = ranked_starts(*sorted_points(summary), k, RESTARTS, random_state)
-        centers = pa.array([starts[0].tolist()])
+        centers = pa.array([in_reading_order(starts[0]).tolist()])
         return summary.select([key, "k"]).slice(0, 1).append_column("centers", centers)
 
     schema = f"{key} {dict(points.dtypes)[key]}, k int, centers array<array<double>>"
@@ -85,12 +90,11 @@ def _measure(points: DataFrame, models: Stored, key: str) -> DataFrame:
     listed = F.expr("sort_array(collect_list(struct(segment, members, inertia, mean, farthest)))")
     move = squared_distance("each.mean", "centers[each.segment]", 2)
     movement = f"aggregate(segments, 0D, (total, each) -> total + {move})"
-    return (
-        segments.groupBy(key)
-        .agg(listed.alias("segments"))
-        .join(models.df, key)
-        .selectExpr("*", f"size(segments) = k AND {movement} <= {TOLERANCE}D AS converged")
-    )
+    excess_saving = f"each.members * {move} - {SAVING_TOLERANCE}D * each.inertia"
+    saves_little = f"aggregate(segments, 0D, (total, each) -> total + {excess_saving}) <= {_ROUNDING}D"
+    converged = f"size(segments) = k AND {movement} <= {TOLERANCE}D AND {saves_little}"
+    measured = segments.groupBy(key).agg(listed.alias("segments")).join(models.df, key)
+    return measured.withColumn("converged", F.expr(converged))
 
 
 def _moved(measured: DataFrame, key: str) -> DataFrame:

@@ -17,17 +17,19 @@ from pyspark.sql import functions as F
 from segmill.functions.arrays import squared_distances
 from segmill.functions.geometry import nearest_center
 from segmill.operators.clustering.points import PointSet
-from segmill.operators.clustering.seeding import MAX_ITERATIONS, ranked_starts
+from segmill.operators.clustering.seeding import MAX_ITERATIONS, SAME_INERTIA, in_reading_order, ranked_starts
 from segmill.operators.clustering.settings import Settings
 from segmill.runtime import compute_in_tasks
 from segmill.schema import SEGMENT
 
 log = logging.getLogger(__name__)
 
-RESTARTS = 20
+RESTARTS = 10
 
-# A fit has converged when its centers' squared moves add up to this share of the variance.
+# A fit has converged when its centers' squared moves add up to at most the first share of the
+# points' mean variance, and making them would save at most the second share of the inertia.
 TOLERANCE = 1e-4
+SAVING_TOLERANCE = 1e-3
 
 # A summary can misjudge close calls, so up to this many different restarts go on to the full
 # data, provided that their inertia on the summary is within this factor of the best.
@@ -62,11 +64,13 @@ class KMeansFit:
 
     @property
     def converged(self) -> bool:
-        """Whether every center has points and hardly moves, given the points' mean variance."""
+        """Whether every center has points and hardly moves any more."""
         total = self.members.sum()
         between = self.members @ np.square(self.means - self.sums.sum(axis=0) / total).sum(axis=1)
         variance = (self.inertia + between) / (total * self.centers.shape[1])
-        return bool(self.members.all()) and self.movement <= TOLERANCE * variance
+        saving = self.members @ np.square(self.means - self.centers).sum(axis=1)
+        saves_little = saving <= SAVING_TOLERANCE * self.inertia or np.allclose(self.means, self.centers, 1e-12, 0)
+        return bool(self.members.all() and self.movement <= TOLERANCE * variance and saves_little)
 
     def label(self, rows: DataFrame) -> DataFrame:
         """Add each row's ``segment`` and its ``distance`` to that segment's center."""
@@ -97,8 +101,9 @@ def fit_kmeans_models(points: PointSet, models: Sequence[Settings]) -> list[KMea
     def finalists(settings):
         restarts = settings.n_init or RESTARTS
         starts, inertia = ranked_starts(*summary, settings.n_clusters, restarts, settings.random_state)
-        differs = np.append(True, inertia[1:] > inertia[:-1] * (1 + TOLERANCE))
-        return starts[differs & (inertia <= inertia[0] * _FINALIST_MARGIN)][:_FINALISTS]
+        differs = np.append(True, inertia[1:] > inertia[:-1] * (1 + SAME_INERTIA))
+        close = starts[differs & (inertia <= inertia[0] * _FINALIST_MARGIN)]
+        return np.stack([in_reading_order(centers) for centers in close[:_FINALISTS]])
 
     seeded = compute_in_tasks(points.df.sparkSession, finalists, models)
     starts = [

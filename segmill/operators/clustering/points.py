@@ -22,7 +22,10 @@ from segmill.runtime import Stored, store
 from segmill.schema import CUSTOMER_ID, NOISE, SEGMENT
 
 # Width, in standard deviations, of the central cells of a planar summary.
-SUMMARY_STEP = 0.08
+_SUMMARY_STEP = 0.08
+
+# A grid with fewer occupied cells has been stretched by outliers and hides the points' shape.
+_FEWEST_CELLS = 400
 
 
 @dataclass(frozen=True)
@@ -100,17 +103,17 @@ class PointSet:
     def summary(self) -> tuple[np.ndarray, np.ndarray]:
         """A bounded number of weighted points that resemble the whole set, to start fits from."""
         if self.distinct <= limits.SUMMARY_POINTS:
-            summary = self.df
-        elif self.dims == 2:
-            figures = self.table.figures
-            summary = self.merged_by(summary_cell(figures["mean"], figures["deviation"]))
-        else:
-            summary = self._coreset()
-        return sorted_points(summary.select("features", "weight").toArrow())
+            return sorted_points(self.df.toArrow())
+        if self.dims == 2:
+            middle, spread = (F.lit(self.table.figures[name]) for name in ("mean", "deviation"))
+            cells = self.merged_by(summary_cell(middle, spread)).toArrow()
+            if len(cells) >= _FEWEST_CELLS:
+                return sorted_points(cells)
+        return sorted_points(self._coreset().toArrow())
 
     def merged_by(self, cell: Column) -> DataFrame:
         """The mean ``features`` and total ``weight`` of the points in each ``cell``."""
-        return self.df.groupBy(cell.alias("cell")).agg(
+        return self.table.compact.groupBy(cell.alias("cell")).agg(
             weighted_mean("features", "weight", self.dims).alias("features"),
             F.sum("weight").alias("weight"),
         )
@@ -169,10 +172,14 @@ class PointLabels:
         return lookup(rows, labels, ["features"], width=self.dims + 6)
 
 
-def summary_cell(mean=(0.0, 0.0), deviation=(1.0, 1.0)) -> Column:
-    """The cell of planar ``features`` in a summary grid of at most 127 by 127 cells."""
-    standardized = [(F.col("features")[i] - mean[i]) / (deviation[i] or 1.0) for i in range(2)]
-    return F.array(*(stretched_cell(z, SUMMARY_STEP) for z in standardized)).cast("array<double>")
+def summary_cell(middle: Column, spread: Column) -> Column:
+    """The cell of planar ``features`` on a grid of at most 200 by 200 cells.
+
+    ``middle`` and ``spread`` are arrays that say where the points lie and how widely.
+    """
+    widths = [F.when(spread[axis] > 0, spread[axis]).otherwise(1.0) for axis in range(2)]
+    offsets = [(F.col("features")[axis] - middle[axis]) / widths[axis] for axis in range(2)]
+    return F.array(*(stretched_cell(offset, _SUMMARY_STEP) for offset in offsets))
 
 
 def uniform_hash(column: str) -> Column:

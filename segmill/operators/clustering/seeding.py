@@ -1,6 +1,4 @@
-"""Starting centers for k-means: many k-means++ restarts on a bounded summary of the points."""
-
-import math
+"""Starting centers for k-means: restarts and local search on a bounded summary of the points."""
 
 import numpy as np
 
@@ -9,54 +7,74 @@ from segmill.operators.clustering.points import reading_order
 
 MAX_ITERATIONS = 300
 
+# Solutions whose inertia differs by less than this share count as the same.
+SAME_INERTIA = 1e-4
+
+# The local search ends once this many generations in a row have found nothing better.
+_PATIENCE = 2
+
 
 def ranked_starts(
     points: np.ndarray, weights: np.ndarray, k: int, restarts: int, random_state: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The converged centers (restarts, k, dims) and the inertia of each restart, best first."""
+    """Converged solutions as (solutions, k, dims) centers and their inertia, best first.
+
+    The first generation is ``restarts`` k-means++ starts. Each further one tries as many variants
+    of the best solution so far, with one center drawn anew (Lattanzi and Sohler, 2019).
+    """
     generator = np.random.default_rng(random_state)
-    centers, inertia = settle(points, weights, _plus_plus(points, weights, k, restarts, generator))
-    best_first = np.argsort(inertia.astype(np.float32), kind="stable")
-    return np.stack([each[reading_order(each)] for each in centers[best_first]]), inertia[best_first]
+    starts = np.empty((restarts, 0, points.shape[1]))
+    for _ in range(k):
+        starts = _with_new_center(points, weights, starts, generator)
+    centers, inertia = settle(points, weights, starts)
+    fruitless = 0
+    while fruitless < _PATIENCE:
+        best = _best_first(inertia)[0]
+        given_up = np.resize(generator.permutation(k), restarts)
+        variants = np.stack([np.delete(centers[best], position, axis=0) for position in given_up])
+        moved, outcome = settle(points, weights, _with_new_center(points, weights, variants, generator))
+        fruitless = 0 if outcome.min() < inertia[best] * (1 - 10 * SAME_INERTIA) else fruitless + 1
+        centers, inertia = np.concatenate([centers, moved]), np.concatenate([inertia, outcome])
+    order = _best_first(inertia)
+    return centers[order], inertia[order]
 
 
-def settle(
-    points: np.ndarray, weights: np.ndarray, starts: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Lloyd's iterations from several starts at once, until no center moves."""
+def in_reading_order(centers: np.ndarray) -> np.ndarray:
+    """Centers sorted by their coordinates, so that equal solutions number their segments alike."""
+    return centers[reading_order(centers)]
+
+
+def settle(points: np.ndarray, weights: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Lloyd's iterations from several starts at once, until the inertia of each stops falling."""
     centers = starts.copy()
-    inertia = np.empty(len(centers))
+    inertia = np.full(len(centers), np.inf)
     moving = np.arange(len(centers))
     positions = np.arange(centers.shape[1])[:, None]
     weighted = np.column_stack([weights, points * weights[:, None]])
     for _ in range(MAX_ITERATIONS):
-        current = centers[moving]
+        current, before = centers[moving], inertia[moving]
         squared = squared_distances(current, points)
         inertia[moving] = squared.min(axis=1) @ weights
         sums = (squared.argmin(axis=1)[:, None] == positions) @ weighted
         members = sums[..., :1]
-        centers[moving] = np.divide(sums[..., 1:], members, out=current.copy(), where=members > 0)
-        moving = moving[(centers[moving] != current).any(axis=(1, 2))]
+        centers[moving] = np.divide(sums[..., 1:], members, out=current, where=members > 0)
+        moving = moving[inertia[moving] < before * (1 - SAME_INERTIA / 10)]
         if not len(moving):
             break
     return centers, inertia
 
 
-def _plus_plus(points, weights, k, restarts, generator) -> np.ndarray:
-    """Greedy k-means++: each new center is the best of a few draws by squared distance."""
-
-    def draw(masses, count):
-        cumulative = masses.cumsum(axis=1)
-        targets = generator.random((restarts, count, 1)) * cumulative[:, None, -1:]
-        return (cumulative[:, None, :-1] <= targets).sum(axis=2)
-
-    every = np.arange(restarts)
-    chosen = [draw(np.tile(weights, (restarts, 1)), 1)[:, 0]]
-    nearest = squared_distances(points[chosen[0]], points)
-    for _ in range(k - 1):
-        options = draw(nearest * weights, 2 + int(math.log(k)))
-        improved = np.minimum(squared_distances(points[options], points), nearest[:, None])
-        best = (improved @ weights).astype(np.float32).argmin(axis=1)
-        chosen.append(options[every, best])
-        nearest = improved[every, best]
-    return points[np.stack(chosen, axis=1)]
+def _with_new_center(
+    points: np.ndarray, weights: np.ndarray, starts: np.ndarray, generator: np.random.Generator
+) -> np.ndarray:
+    """Add to each start a point drawn in proportion to its squared distance from the start's centers."""
+    count, present, _ = starts.shape
+    remoteness = squared_distances(starts, points).min(axis=1) if present else np.ones((count, 1))
+    cumulative = (remoteness * weights).cumsum(axis=1)
+    drawn = (cumulative[:, :-1] <= generator.random((count, 1)) * cumulative[:, -1:]).sum(axis=1)
+    return np.concatenate([starts, points[drawn, None]], axis=1)
+
+
+def _best_first(inertia: np.ndarray) -> np.ndarray:
+    """Positions by ascending inertia; rounding noise does not decide between equal solutions."""
+    return np.argsort(inertia.astype(np.float32), kind="stable")

@@ -104,7 +104,7 @@ def headlines(named: DataFrame) -> DataFrame:
     """Each run's ``overview`` as one ``headline``, for segments that have been given personas."""
     runs = overview(named)
     for role in ("largest", "value"):
-        name = segment_label(F.col(SEGMENT), F.col("persona_name")).alias(f"{role}_name")
+        name = segment_label(F.col(SEGMENT), F.expr("nullif(persona_name, '')")).alias(f"{role}_name")
         names = named.select(RUN, F.col(SEGMENT).alias(f"{role}_segment"), name)
         runs = runs.join(names, [RUN, f"{role}_segment"])
     headline = F.format_string(

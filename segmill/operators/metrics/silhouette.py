@@ -8,12 +8,12 @@ from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from segmill import limits
 from segmill.errors import SettingsError
-from segmill.functions.arrays import as_matrix, as_vectors, distances
+from segmill.functions.arrays import as_matrix, as_vectors, squared_distances
 from segmill.functions.geometry import squared_distance, stretched_cell, weighted_mean
 from segmill.operators.clustering.points import points_and_weights, uniform_hash
 from segmill.operators.metrics.dispersion import LabeledPoints, is_comparable
@@ -25,8 +25,8 @@ from segmill.schema import NOISE, RUN, RUN_SEGMENT
 # A segment with up to this many different points stands for itself in an estimate.
 STAND_INS = 1_024
 
-# Width of a planar segment's central cells, as a share of its scatter.
-_CELL_STEP = 0.125
+# Width of a planar segment's finest cells, as a share of its scatter.
+_CELL_STEP = 1 / 32
 
 # Segments whose stand-ins make up one block.
 _PAGE_SEGMENTS = 16
@@ -60,7 +60,8 @@ def estimated_silhouettes(labeled: LabeledPoints) -> DataFrame:
     if labeled.dims == 2:
         targets = sources = store(_cells(labeled))
     else:
-        targets, sources = labeled.points, store(_matched_samples(labeled))
+        targets = replace(labeled.points, df=labeled.points.df.withColumn("blur", F.lit(0.0)))
+        sources = store(_matched_samples(labeled).withColumn("blur", F.lit(0.0)))
     return _segment_scores(labeled, _mean_distances(targets, sources))
 
 
@@ -91,14 +92,33 @@ def _segment_scores(labeled: LabeledPoints, means: DataFrame) -> DataFrame:
 
 
 def _cells(labeled: LabeledPoints) -> DataFrame:
-    """Merge each segment's points on a grid sized by the segment's own scatter."""
+    """Merge each segment's points into about ``STAND_INS`` cells.
+
+    Points are counted on a fine grid, sized by the segment's own scatter, which is then coarsened
+    as far as its number of occupied cells requires. A cell's ``blur`` is its points' mean squared
+    distance from their mean.
+    """
     offsets = [F.expr(f"try_divide(features[{i}] - center[{i}], scatter)") for i in range(2)]
-    grid = F.array(*(stretched_cell(offset, _CELL_STEP).cast("double") for offset in offsets))
-    cell = F.when(F.col("different") <= STAND_INS, F.col("features")).otherwise(grid)
-    cells = labeled.with_shape(labeled.points.compact).groupBy(*RUN_SEGMENT, cell.alias("cell"))
+    grid = F.array(*(stretched_cell(offset, _CELL_STEP) for offset in offsets))
+    points = labeled.with_shape(labeled.points.compact).withColumn("blur", F.lit(0.0))
+    fine = _merged(points, F.when(F.col("different") <= STAND_INS, F.col("features")).otherwise(grid))
+    factor = f"greatest(1, sqrt(count(1) OVER (PARTITION BY {RUN}, segment) / {STAND_INS})) AS factor"
+    coarse = F.expr("if(factor = 1, cell, transform(cell, index -> floor(index / factor)))")
+    return _merged(fine.selectExpr("*", factor), coarse).drop("center", "cell")
+
+
+def _merged(points: DataFrame, cell: Column) -> DataFrame:
+    """One point per segment and ``cell``. A point that is alone in its cell stays exactly as it is."""
     lone = F.expr("array(max(features[0]), max(features[1]))")
-    mean = F.when(F.count("*") == 1, lone).otherwise(weighted_mean("features", "weight", 2))
-    return cells.agg(mean.alias("features"), F.sum("weight").alias("weight")).drop("cell")
+    off_center = squared_distance("features", "center", 2)
+    merged = points.groupBy(*RUN_SEGMENT, "center", cell.alias("cell")).agg(
+        F.when(F.count("*") == 1, lone).otherwise(weighted_mean("features", "weight", 2)).alias("features"),
+        F.sum("weight").alias("weight"),
+        F.expr(f"sum(weight * (blur + {off_center})) / sum(weight) AS around_center"),
+        F.expr("if(count(1) = 1, max(blur), NULL) AS blur"),
+    )
+    blur = F.expr(f"nvl(blur, greatest(0, around_center - {off_center}))")
+    return merged.withColumn("blur", blur).drop("around_center")
 
 
 def _matched_samples(labeled: LabeledPoints) -> DataFrame:
@@ -137,7 +157,7 @@ def _mean_distances(targets: Stored, sources: Stored) -> DataFrame:
     )
     layout = store(layout, longest=F.expr("nvl(max(size(pages)), 0)"))
     width = layout.figures["longest"] + 2
-    columns = [*RUN_SEGMENT, "features", "double(weight) AS weight", "xxhash64(features) AS point"]
+    columns = [*RUN_SEGMENT, "features", "blur", "double(weight) AS weight", "xxhash64(features) AS point"]
     left = lookup(targets.df, layout, [RUN], width=width).selectExpr(
         *columns, "pmod(xxhash64(features, segment), blocks) AS block", "pages AS partners"
     )
@@ -152,8 +172,14 @@ def _mean_distances(targets: Stored, sources: Stored) -> DataFrame:
         shares = (position[:, None] == np.arange(len(segments))) * weights[:, None]
         shares /= shares.sum(axis=0)
         points = as_matrix(asking["features"])
-        parts = np.array_split(points, 1 + len(points) * len(others) // _STEP_VALUES)
-        means = np.concatenate([distances(part, others) @ shares for part in parts])
+        # To second order, only the half of a blur that lies across the line of sight adds distance.
+        across, others_across = (side["blur"].to_numpy() / 2 for side in (asking, stand_ins))
+        means = np.empty((len(points), len(segments)))
+        for part in np.array_split(np.arange(len(points)), 1 + len(points) * len(others) // _STEP_VALUES):
+            squared = squared_distances(points[part], others)
+            squared += across[part, None]
+            squared += others_across
+            means[part] = np.sqrt(squared, out=squared) @ shares
         is_own = asking["segment"].to_numpy()[:, None] == segments
         nearest = np.where(is_own, np.inf, means).min(axis=1)
         found = asking.select(point).append_column("own", pa.array((means * is_own).sum(axis=1)))

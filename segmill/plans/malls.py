@@ -29,7 +29,7 @@ def segment_malls(shoppers: DataFrame, output_dir: str, most_segments: int = 5)
     sizes = points.groupBy(MALL).agg(
         F.count("*").alias("different"), offered_segments(F.sum("weight"), most_segments).alias("k")
     )
-    models = fit_per_group(points, store(sizes.where("different > k")), MALL)
+    models = fit_per_group(points, store(sizes.where("different > k").join(scaling.df, MALL)), MALL)
 
     centers = [
         f"centers[segment][{axis}] * scales[{axis}] + means[{axis}] AS {name}"

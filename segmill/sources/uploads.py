@@ -9,6 +9,7 @@ order. A file is checked and typed within its own row, so nothing is shuffled.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from segmill.runtime import small_table
 from segmill.schema import CSV_HEADERS, CUSTOMER_ID, GENRE, NUMERIC_FEATURES
 from segmill.sources.tables import load
 
@@ -30,16 +31,18 @@ def read_upload_folder(spark: SparkSession, path: str) -> DataFrame:
     A file's id is the hash of its path. Files do not say who sent them, so ``mall_id`` is null.
     A file that is not UTF-8 has no readable content and counts as lost.
     """
-    reader = spark.read.format("binaryFile").options(
-        pathGlobFilter="*.[cC][sS][vV]", recursiveFileLookup="true"
-    )
-    return load(reader, path).selectExpr(
-        "xxhash64(path) AS file_id",
-        "CAST(NULL AS bigint) AS mall_id",
-        "path AS file_name",
-        "CAST(modificationTime AS timestamp_ntz) AS received_at",
-        "try_validate_utf8(CAST(content AS string)) AS content",
+    reader = spark.read.format("binaryFile").options(pathGlobFilter="*.[cC][sS][vV]", recursiveFileLookup=True)
+    found = load(reader, path)
+    scanned = found.select(
+        _file_name("_metadata.file_path"),
+        F.expr("CAST(modificationTime AS timestamp_ntz) AS received_at"),
+        F.expr("try_validate_utf8(CAST(content AS string)) AS content"),
     )
+    # Spark lists files of zero bytes but does not scan them, and they need a verdict too.
+    listed = small_table(spark, zip(found.inputFiles()), "path string").select(_file_name("path"))
+    blank = listed.join(scanned, "file_name", "left_anti").withColumn("content", F.lit(""))
+    files = scanned.unionByName(blank, allowMissingColumns=True)
+    return files.selectExpr("xxhash64(file_name) AS file_id", "bigint(NULL) AS mall_id", "*")
 
 
 def inspect_files(files: DataFrame) -> DataFrame:
@@ -102,6 +105,11 @@ def typed_record(cells: Column) -> Column:
     return F.struct(whole_part.cast("long").alias(CUSTOMER_ID), cells[GENRE].alias(GENRE), *numbers)
 
 
+def _file_name(uri: str) -> Column:
+    """A file's URI in one spelling, whether or not an empty host is written out."""
+    return F.regexp_replace(uri, ":///", ":/").alias("file_name")
+
+
 def _fields(line: Column) -> Column:
     """A line's unquoted fields, or null if its quoting is broken."""
 

@@ -76,7 +76,7 @@ def follow_centers(
 ) -> StreamingJob:
     """Let the model's centers follow the valid requests, saving them after every batch.
 
-    A grid of at most 127 by 127 weighted cells summarizes all requests so far. Each batch runs
+    A grid of at most 200 by 200 weighted cells summarizes all requests so far. Each batch runs
     k-means on it from the last saved centers and from the model's own, and keeps the better result,
     so an untypical early batch cannot strand a center.
     """
@@ -85,7 +85,7 @@ def follow_centers(
     folder = VersionedFolder(spark, output_dir)
     cells = (
         model.preparation.transform(first_deliveries(view_inputs(requests)))
-        .groupBy(summary_cell().alias("cell"))
+        .groupBy(summary_cell(F.lit([0.0, 0.0]), F.lit([1.0, 1.0])).alias("cell"))
         .agg(weighted_mean("features", "1", 2).alias("features"), F.count("*").alias("weight"))
     )
 
