@@ -1,5 +1,7 @@
 """Numpy helpers for the batches that Spark hands to a task."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -7,6 +9,8 @@ import pyarrow as pa
 # Wider vectors go through a matrix product.
 _NARROW_DIMS = 4
 
+_STRIP_VALUES = 32_768
+
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty Arrow column of equally long vectors as an (n, dims) matrix."""
@@ -25,14 +29,21 @@ def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Squared Euclidean distances from (..., m, dims) to (n, dims) points, as (..., m, n)."""
     if right.shape[1] <= _NARROW_DIMS:
         return _summed_differences(left, right, np.square)
-    origin = right.mean(axis=0)
-    left, right = left - origin, right - origin
-    result = (-2 * left) @ right.T
-    result += np.square(left).sum(axis=-1)[..., None]
-    result += np.square(right).sum(axis=-1)
+    result = np.matmul(*_distance_factors(left, right))
     return np.maximum(result, 0, out=result)
 
 
+def squared_distance_strips(left: np.ndarray, right: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    """``squared_distances`` a few rows at a time, so that they stay in the processor's cache."""
+    is_narrow = right.shape[1] <= _NARROW_DIMS
+    height = max(_STRIP_VALUES // len(right), 4 if is_narrow else 64)
+    left, right = (left, np.asfortranarray(right)) if is_narrow else _distance_factors(left, right)
+    for start in range(0, len(left), height):
+        rows = slice(start, start + height)
+        strip = _summed_differences(left[rows], right, np.square) if is_narrow else left[rows] @ right
+        yield rows, strip if is_narrow else np.maximum(strip, 0, out=strip)
+
+
 def distances(left: np.ndarray, right: np.ndarray, metric: str = "euclidean") -> np.ndarray:
     """Euclidean, Manhattan or cosine distances from (m, dims) to (n, dims) points."""
     if metric == "manhattan":
@@ -56,6 +67,14 @@ def component_roots(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return roots
 
 
+def _distance_factors(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Two matrices whose product is the squared distances: |a|^2 - 2 a.b + |b|^2."""
+    origin = right.mean(axis=0)
+    left, right = left - origin, right - origin
+    a, b = (np.square(side).sum(axis=-1, keepdims=True) for side in (left, right))
+    return np.concatenate([-2 * left, a, np.ones_like(a)], axis=-1), np.hstack([right, np.ones_like(b), b]).T
+
+
 def _summed_differences(left: np.ndarray, right: np.ndarray, measure: np.ufunc) -> np.ndarray:
     total = None
     for axis, coordinates in enumerate(np.ascontiguousarray(right.T)):

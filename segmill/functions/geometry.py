@@ -10,8 +10,13 @@ from pyspark.sql import functions as F
 from segmill import limits
 from segmill.functions.arrays import as_matrix, squared_distances
 
-# Distance formulas with up to this many terms are spelled out for code generation.
+# Formulas with up to this many terms, or this many array look-ups, are spelled out, since Spark
+# generates no code for its higher-order functions.
 _INLINE_TERMS = 96
+_INLINE_LOOKUPS = 20
+
+# Vectors up to this length are grouped and joined coordinate by coordinate.
+_KEY_DIMS = 32
 
 # Where a stretched grid ends on either side of zero; this is about 1e22 deviations.
 _GRID_REACH = 7.9
@@ -31,6 +36,16 @@ def squared_distance(a: str, b: str, dims: int) -> str:
     return "(" + " + ".join(f"pow({a}[{i}] - {b}[{i}], 2)" for i in range(dims)) + ")"
 
 
+def key_columns(vector: str, dims: int | None) -> dict[str, Column]:
+    """Columns by which to group or join on a vector, by name.
+
+    Spark generates no code for keys that are arrays of doubles, so short vectors are taken apart.
+    """
+    if dims is None or dims > _KEY_DIMS:
+        return {"_key": F.col(vector)}
+    return {f"_key{axis}": F.expr(f"{vector}[{axis}]") for axis in range(dims)}
+
+
 def weighted_mean(vector: str, weight: str, dims: int) -> Column:
     """The aggregate mean of a vector column whose rows count ``weight`` times."""
     means = ", ".join(f"sum({weight} * {vector}[{i}]) / sum({weight})" for i in range(dims))
@@ -63,6 +78,24 @@ def nearest_center(vector: str, centers: np.ndarray, segments: Sequence[int] = (
     return F.expr(f"least({', '.join(options)})" if len(options) > 1 else options[0])
 
 
+def nearest_listed(vector: str, coordinates: str, dims: int, most_centers: int) -> Column:
+    """Like ``nearest_center``, for an array column that lists the coordinates of center after center.
+
+    A center's position is its segment. Centers with a null coordinate are skipped.
+    """
+
+    def squared(place):
+        terms = (f"pow({vector}[{i}] - get({coordinates}, {place} * {dims} + {i}), 2)" for i in range(dims))
+        return " + ".join(terms)
+
+    if 0 < most_centers * dims <= _INLINE_LOOKUPS:
+        options = f"array({', '.join(map(squared, range(most_centers)))})"
+    else:
+        options = f"transform(sequence(0, {most_centers}), place -> {squared('place')})"
+    least = f"array_min({options})"
+    return F.expr(f"struct({least} AS squared, int(array_position({options}, {least}) - 1) AS segment)")
+
+
 def _nearest_in_batches(centers: np.ndarray, segments: np.ndarray):
     @F.arrow_udf("squared double, segment int")
     def nearest(vectors: pa.Array) -> pa.Array:

@@ -11,10 +11,10 @@ SINGLE_PARTITION_ROWS = 50_000
 BROADCAST_VALUES = 4_000_000
 
 # Narrow rows of one key that a task takes on; heavier keys are split.
-TASK_ROWS = 2_000_000
+TASK_ROWS = 1_000_000
 
-# Rows per range when an ordered table is cut up for running totals.
-RANGE_ROWS = 2_000_000
+# Rows of one group that a task sorts for running totals; larger groups are cut into ranges.
+WINDOW_ROWS = 100_000
 
 # How many of the heaviest join keys are salted. Every other key then holds less than
 # 1 / SALTED_KEYS of the rows.
@@ -23,14 +23,17 @@ SALTED_KEYS = 10_000
 # Points on either side of one block of pairwise distances.
 BLOCK_POINTS = 2_048
 
+# Segments whose centers are packed into one row; runs with more are compared a page at a time.
+PAGE_SEGMENTS = 256
+
 # Up to this many different points stand for themselves in a summary of a point set.
-SUMMARY_POINTS = 4_096
+SUMMARY_POINTS = 2_048
 
 # Micro-clusters from which a hierarchy may start.
 MICRO_CLUSTERS = 200_000
 
 # Groups whose full linkage matrix may be held in memory.
-MATRIX_GROUPS = 4_096
+MATRIX_GROUPS = 2_000
 
 # Categories of a one-hot encoded column.
 CATEGORIES = 10_000

@@ -7,7 +7,7 @@ These linkages never bring a third group closer by merging, so that order change
 """
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,14 +17,8 @@ from pyspark.sql import functions as F
 
 from segmill import limits
 from segmill.errors import SettingsError
-from segmill.functions.arrays import (
-    as_matrix,
-    as_vectors,
-    component_roots,
-    distances,
-    squared_distances,
-)
-from segmill.functions.geometry import nearest_center
+from segmill.functions.arrays import as_matrix, as_vectors, component_roots, distances, squared_distances
+from segmill.functions.geometry import key_columns, nearest_center
 from segmill.operators.clustering.points import PointSet, points_and_weights, reading_order
 from segmill.operators.clustering.settings import Settings
 from segmill.runtime import compute_in_tasks, task_count
@@ -38,15 +32,18 @@ RESOLUTION = 0.1
 _CELLS_PER_SEGMENT = 10
 
 # Linkage values computed at a time.
-_BLOCK_VALUES = 250_000
+_BLOCK_VALUES = 65_536
 
 
 @dataclass(frozen=True)
 class Hierarchy:
-    """Micro-clusters, found by the expression ``cell``, and their merges from lowest to highest."""
+    """Micro-clusters and their merges from lowest to highest.
 
-    cell: Column
-    cells: np.ndarray
+    ``cell`` computes the keys of a point's micro-cluster, and ``cells`` lists the keys that occur.
+    """
+
+    cell: Mapping[str, Column]
+    cells: pa.Table
     means: np.ndarray
     weights: np.ndarray
     pairs: np.ndarray
@@ -72,10 +69,11 @@ class Hierarchy:
 
     def attach(self, rows: DataFrame, **values: np.ndarray) -> DataFrame:
         """Give each row the values of its micro-cluster; there are ``MICRO_CLUSTERS`` at most."""
-        columns = {"_cell": self.cells, **values}
-        table = pa.table({name: as_vectors(v) if v.ndim > 1 else v for name, v in columns.items()})
+        table = self.cells
+        for name, column in values.items():
+            table = table.append_column(name, as_vectors(column) if column.ndim > 1 else pa.array(column))
         known = F.broadcast(rows.sparkSession.createDataFrame(table))
-        return rows.withColumn("_cell", self.cell).join(known, "_cell").drop("_cell")
+        return rows.withColumns(self.cell).join(known, list(self.cell)).drop(*self.cell)
 
 
 def build_hierarchy(
@@ -87,26 +85,26 @@ def build_hierarchy(
     if settings.linkage == "single":
         raise SettingsError("Single linkage needs no micro-clusters; use single_linkage instead.")
     cell, table = _micro_clusters(points, settings.n_clusters, resolution)
-    table = table.take(reading_order(as_matrix(table["cell"])))
+    table = table.take(reading_order(as_matrix(table["features"])))
     means, weights = points_and_weights(table)
     # Sums differ in their last bits between runs, and must not decide ties.
     steady = means.astype(np.float32).astype(float) if len(means) < points.distinct else means
     merges = _agglomerate(points.df.sparkSession, steady, weights, settings)
     merges = merges[np.argsort(merges[:, 2], kind="stable")]
     pairs, heights = merges[:, :2].astype(np.int64), merges[:, 2]
-    return Hierarchy(cell, as_matrix(table["cell"]), means, weights, pairs, heights)
+    return Hierarchy(cell, table.select(list(cell)), means, weights, pairs, heights)
 
 
-def _micro_clusters(points: PointSet, k: int, resolution: float) -> tuple[Column, pa.Table]:
+def _micro_clusters(points: PointSet, k: int, resolution: float) -> tuple[dict[str, Column], pa.Table]:
     if points.distinct <= limits.SUMMARY_POINTS:
-        return F.col("features"), points.df.selectExpr("*", "features AS cell").toArrow()
+        cell = key_columns("features", points.dims)
+        return cell, points.df.withColumns(cell).toArrow()
     if points.dims != 2:
-        anchor = nearest_center("features", points.summary[0])["segment"]
-        cell = F.array(anchor.cast("double"))
+        cell = {"_anchor": nearest_center("features", points.summary[0])["segment"]}
         return cell, points.merged_by(cell).toArrow()
 
     def on_grid(side):
-        cell = F.array(*(F.rint(F.col("features")[axis] / side) + 0.0 for axis in range(2)))
+        cell = {f"_cell{axis}": F.rint(F.col("features")[axis] / side) for axis in range(2)}
         return cell, points.merged_by(cell).limit(limits.MICRO_CLUSTERS + 1).toArrow()
 
     side = resolution / 2**0.5
@@ -208,11 +206,11 @@ def _agglomerate(
 
 def _merge_along_chains(matrix: np.ndarray, sizes: np.ndarray, linkage: str) -> Iterator[tuple]:
     """Follow nearest neighbors until two choose each other, and merge them (Lance-Williams)."""
-    chain = []
+    chain, retired = [], np.zeros(len(matrix))
     for _ in range(len(matrix) - 1):
         chain = chain or [0]
         while True:
-            row = matrix[chain[-1]]
+            row = matrix[chain[-1]] + retired
             nearest = row.argmin()
             if len(chain) > 1 and row[chain[-2]] <= row[nearest]:
                 break
@@ -227,6 +225,5 @@ def _merge_along_chains(matrix: np.ndarray, sizes: np.ndarray, linkage: str) ->
         else:
             merged = np.maximum(matrix[a], matrix[b])
         matrix[a] = matrix[:, a] = merged
-        matrix[:, b] = np.inf
-        sizes[a] = joint
+        sizes[a], retired[b] = joint, np.inf
         yield a, b, height

@@ -7,17 +7,17 @@ from pyspark.sql import DataFrame
 
 from segmill import limits
 from segmill.operators.relational.joins import map_block_pairs
-from segmill.runtime import Stored
+from segmill.runtime import Sized
 
 
-def block_count(points: Stored) -> int:
+def block_count(points: Sized) -> int:
     """Into how many blocks a table of different points is hashed."""
     return max(1, -(-points.rows // limits.BLOCK_POINTS))
 
 
 def compare_blocks(
-    asking: Stored,
-    points: Stored,
+    asking: Sized,
+    points: Sized,
     kernel: Callable[[pa.Table, pa.Table], pa.Table],
     schema: str,
     band: int | None = None,

@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 
 from segmill.operators.clustering.dbscan_planar import planar_dbscan
 from segmill.operators.clustering.dbscan_wide import wide_dbscan
-from segmill.operators.clustering.points import PointLabels, PointSet
+from segmill.operators.clustering.points import PointLabels, PointSet, first_id, fold, lookup_points
 from segmill.operators.clustering.settings import Settings
-from segmill.operators.relational.joins import lookup
-from segmill.runtime import checkpoint, store
+from segmill.runtime import store, use_all_cores
 from segmill.schema import CUSTOMER_ID, NOISE
 
 
@@ -38,7 +37,8 @@ def dbscan_sweep(
     setting = F.col("group").cast("int")
     eps = F.lit([float(eps) for eps, _ in grid])[setting].alias("eps")
     min_samples = F.lit([min_samples for _, min_samples in grid])[setting].alias("min_samples")
-    copies = points.df.selectExpr("*", f"explode(sequence(0L, {len(grid) - 1})) AS group")
+    groups = F.explode(F.expr(f"sequence(0L, {len(grid) - 1})"))
+    copies = use_all_cores(points.df).withColumn("group", groups)
     segments = (
         planar_dbscan(copies, eps, min_samples, metric)
         .groupBy(eps, min_samples, "segment")
@@ -57,10 +57,8 @@ def dbscan_per_group(
 ) -> DataFrame:
     """Add ``is_core`` and ``segment`` to planar rows, clustering each bigint ``key`` on its own."""
     settings.check(n_points=0)
-    points = rows.groupBy(F.col(key).alias("group"), "features").agg(
-        F.expr("count(1) AS weight"), F.min(id_column).alias("first_id")
-    )
+    points = store(fold(rows, [key], 2, F.expr("count(1) AS weight"), first_id(id_column)))
     eps, min_samples = F.lit(float(settings.eps)), F.lit(settings.min_samples)
-    labeled = planar_dbscan(checkpoint(points), eps, min_samples, settings.metric)
+    labeled = planar_dbscan(points.df.withColumnRenamed(key, "group"), eps, min_samples, settings.metric)
     labels = labeled.select(F.col("group").alias(key), "features", "is_core", "segment")
-    return lookup(rows, store(labels), [key, "features"])
+    return lookup_points(rows, points.derive(labels), [key], 2)

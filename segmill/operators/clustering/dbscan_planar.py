@@ -14,10 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from segmill.functions.geometry import planar_length
-from segmill.operators.clustering.gaps import closest_distances, outline
-from segmill.operators.relational.graphs import numbered_components
+from segmill.operators.clustering.gaps import LINK, closest_distances, outline, with_bounds
+from segmill.operators.relational.graphs import between_components, connected_components, numbered_components
 from segmill.operators.relational.joins import lookup
-from segmill.runtime import Stored, store
+from segmill.runtime import Sized, checkpoint, store
 from segmill.schema import NOISE
 
 _CELL = ["group", "cx", "cy"]
@@ -50,10 +50,10 @@ def planar_dbscan(points: DataFrame, eps: Column, min_samples: Column, metric: s
     cores = lookup(flagged.df.where("is_core"), cell_segments, _CELL)
     if flagged.figures["cores"] == flagged.rows:
         return cores.select(result)
-    others = flagged.df.where("NOT is_core")
+    others = Sized(flagged.df.where("NOT is_core"), flagged.rows - flagged.figures["cores"])
     borders = _over_neighbors(others, cores, F.min("segment").alias("segment"), metric)
-    others = others.join(borders, _POINT, "left").fillna(NOISE, "segment")
-    return cores.select(result).unionByName(others.select(result))
+    outskirts = others.df.join(borders, _POINT, "left").fillna(NOISE, "segment")
+    return cores.select(result).unionByName(outskirts.select(result))
 
 
 def shifted(df: DataFrame, steps: list[tuple[int, int]]) -> DataFrame:
@@ -86,36 +86,47 @@ def _with_core_flag(located: DataFrame, metric: str) -> DataFrame:
         .where("inside IS NOT NULL")
     )
     kinds = ["inside >= min_samples AS dense", "min_samples BETWEEN inside + 1 AND nearby AS doubt"]
-    cells = store(totals.selectExpr(*_CELL, *kinds), doubts=F.count_if("doubt"))
+    cells = store(totals.selectExpr(*_CELL, "inside", *kinds), doubts=F.expr("sum(if(doubt, inside, 0))"))
     placed = lookup(located, cells, _CELL)
     if not cells.figures["doubts"]:
         return placed.selectExpr(*located.columns, "dense AS is_core")
-    counts = _over_neighbors(placed.where("doubt"), located, F.sum("weight").alias("found"), metric)
-    counted = placed.join(counts, _POINT, "left")
+    doubtful = Sized(placed.where("doubt"), cells.figures["doubts"])
+    counts = _over_neighbors(doubtful, located, F.sum("weight").alias("found"), metric)
+    counted = lookup(placed, doubtful.derive(counts), _POINT, "left")
     return counted.selectExpr(*located.columns, "dense OR nvl(found, 0) >= min_samples AS is_core")
 
 
-def _over_neighbors(asking: DataFrame, points: DataFrame, figure: Column, metric: str) -> DataFrame:
+def _over_neighbors(asking: Sized, points: DataFrame, figure: Column, metric: str) -> DataFrame:
     """For each asking point, which lies in a thin cell, aggregate the points within eps of it."""
-    probes = asking.selectExpr(*_CELL, "first_id AS asker", "x AS asker_x", "y AS asker_y")
-    probes = store(shifted(probes, _steps_within_eps(metric)).drop("dx", "dy"))
-    distance = planar_length("x - asker_x", "y - asker_y", metric)
+    steps = _steps_within_eps(metric)
+    side = f"{_SIDES[metric]!r}D"
+    gaps = [f"greatest(0, abs({axis} / eps - (c{axis} + 0.5D) * {side}) - 0.51D * {side})" for axis in "xy"]
+    probes = shifted(asking.df, steps).where(f"{planar_length(*gaps, metric)} <= 1")
+    probes = asking.derive(probes.selectExpr(*_CELL, "first_id AS asker", "x AS ax", "y AS ay"), len(steps))
+    distance = planar_length("x - ax", "y - ay", metric)
     neighbors = lookup(points, probes, _CELL).where(f"{distance} <= eps")
     return neighbors.groupBy("group", F.col("asker").alias("first_id")).agg(figure)
 
 
-def _cell_segments(cores: DataFrame, metric: str) -> Stored:
+def _cell_segments(cores: DataFrame, metric: str) -> Sized:
     """The cluster number of every cell that has a core point."""
-    cells = store(cores.groupBy(*_CELL, "eps").agg(F.min("first_id").alias("id"), outline())).df
+    cells = store(cores.groupBy(*_CELL, "eps").agg(F.min("first_id").alias("id"), outline()))
     node = "array(group, cx, cy)"
 
     def as_side(name):
         return [*_CELL, f"id AS {name}", f"{node} AS node_{name}", f"rim AS rim_{name}"]
 
     forward = [step for step in _steps_within_eps(metric) if step > (0, 0)]
-    origins = cells.selectExpr(*as_side("a"), "eps AS horizon", "eps AS enough")
-    pairs = shifted(origins, forward).join(cells.selectExpr(*as_side("b")), _CELL)
-    links = closest_distances(pairs, cores.selectExpr("x", "y", f"{node} AS node"), metric)
-    edges = links.drop("distance").unionByName(cells.selectExpr("group", "id AS a", "id AS b"))
+    origins = cells.compact.selectExpr(*as_side("a"), "eps AS horizon", "eps AS enough")
+    pairs = shifted(origins, forward).join(cells.compact.selectExpr(*as_side("b")), _CELL)
+    bounded = with_bounds(pairs, metric)
+    itself = cells.df.selectExpr("group", "id AS a", "id AS b")
+    edges = Sized(bounded.df.where("upper <= horizon").select(LINK).union(itself), bounded.rows + cells.rows)
+    if bounded.figures["uncertain"]:
+        # Most cells that may or may not touch are connected some other way, and need no closer look.
+        known = cells.derive(checkpoint(connected_components(edges)))
+        doubtful = between_components(bounded.compact.where("uncertain"), known)
+        links = closest_distances(doubtful, cores.selectExpr("x", "y", f"{node} AS node"), metric)
+        edges = Sized(links.select(LINK).union(known.df), cells.rows + bounded.figures["uncertain"])
     numbered = numbered_components(edges).withColumnRenamed("node", "id")
-    return store(numbered.join(cells, ["group", "id"]).select(*_CELL, "segment"))
+    return store(numbered.join(cells.compact, ["group", "id"]).select(*_CELL, "segment"))

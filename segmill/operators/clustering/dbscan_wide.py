@@ -14,24 +14,24 @@ from pyspark.sql import functions as F
 from segmill.functions.arrays import as_matrix, component_roots, distances
 from segmill.operators.clustering.blocks import block_count, compare_blocks
 from segmill.operators.relational.graphs import connected_components, numbered_components
-from segmill.runtime import Stored, store
+from segmill.runtime import Sized, store
 from segmill.schema import NOISE
 
 # The number of blocks that every vector meets first.
 _FIRST_BLOCKS = 8
 
 
-def wide_dbscan(points: Stored, eps: float, min_samples: int, metric: str) -> DataFrame:
+def wide_dbscan(points: Sized, eps: float, min_samples: int, metric: str) -> DataFrame:
     """Add ``is_core`` and ``segment`` to points with ``features``, ``weight`` and ``first_id``."""
 
     def near(left, right):
         within = distances(as_matrix(left["features"]), as_matrix(right["features"]), metric) <= eps
         return within | (left["first_id"].to_numpy()[:, None] == right["first_id"].to_numpy())
 
-    flagged = store(_with_core_flag(points, near, min_samples)).df
-    cores = store(flagged.where("is_core"))
+    flagged = store(_with_core_flag(points, near, min_samples), cores=F.count_if("is_core"))
+    cores = Sized(flagged.df.where("is_core"), flagged.figures["cores"])
     cores = store(cores.df.join(_core_segments(cores, near), "first_id"))
-    others = store(flagged.where("NOT is_core"))
+    others = Sized(flagged.df.where("NOT is_core"), flagged.rows - cores.rows)
 
     def lowest_segment(left, right):
         right = right.sort_by("segment")
@@ -45,24 +45,24 @@ def wide_dbscan(points: Stored, eps: float, min_samples: int, metric: str) -> Da
     return cores.df.unionByName(others.df.join(borders, "first_id", "left").fillna(NOISE, "segment"))
 
 
-def _with_core_flag(points: Stored, near, min_samples: int) -> DataFrame:
+def _with_core_flag(points: Sized, near, min_samples: int) -> DataFrame:
     def count(left, right):
         found = near(left, right) @ right["weight"].to_numpy().astype(float)
         return pa.table({"first_id": left["first_id"], "found": found})
 
-    def judged(asking, band=None):
+    def assessed(asking, band=None):
         counts = compare_blocks(asking, points, count, "first_id long, found double", band)
         verdicts = counts.groupBy("first_id").agg((F.sum("found") >= min_samples).alias("is_core"))
         return asking.df.join(verdicts, "first_id")
 
     if block_count(points) <= _FIRST_BLOCKS:
-        return judged(points)
-    first = store(judged(points, _FIRST_BLOCKS)).df
+        return assessed(points)
+    first = store(assessed(points, _FIRST_BLOCKS)).df
     doubtful = store(first.where("NOT is_core").drop("is_core"))
-    return first.where("is_core").unionByName(judged(doubtful))
+    return first.where("is_core").unionByName(assessed(doubtful))
 
 
-def _core_segments(cores: Stored, near) -> DataFrame:
+def _core_segments(cores: Sized, near) -> DataFrame:
     def span(left, right):
         ids = np.concatenate([left["first_id"].to_numpy(), right["first_id"].to_numpy()])
         a, b = np.nonzero(near(left, right))
@@ -76,9 +76,9 @@ def _core_segments(cores: Stored, near) -> DataFrame:
 
     edges = spanning_edges(cores, _FIRST_BLOCKS)
     if block_count(cores) > _FIRST_BLOCKS:
-        so_far = store(connected_components(edges)).df
+        so_far = store(connected_components(store(edges))).df
         sizes = so_far.groupBy("component").count()
         largest = sizes.orderBy(F.desc("count"), "component").first().component
         outside = so_far.where(F.col("component") != largest).selectExpr("node AS first_id")
         edges = spanning_edges(store(cores.df.join(outside, "first_id"))).union(so_far)
-    return numbered_components(edges).selectExpr("node AS first_id", "segment")
+    return numbered_components(store(edges)).selectExpr("node AS first_id", "segment")

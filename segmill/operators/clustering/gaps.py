@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from segmill.functions.geometry import planar_length
 from segmill.operators.relational.joins import lookup
-from segmill.runtime import store, union_all
+from segmill.runtime import Sized, store, union_all
 
 LINK = ["group", "a", "b"]
+_SETS = ["node_a", "rim_a", "node_b", "rim_b"]
 
 # The directions of an outline, counterclockwise from east; opposite ones are four places apart.
 _DIRECTIONS = ("x", "x + y", "y", "y - x", "-x", "-x - y", "-y", "x - y")
@@ -25,10 +26,23 @@ _CUTS = 8
 
 def outline() -> Column:
     """The aggregate ``rim`` of points with the columns ``x`` and ``y``."""
-    extremes = ", ".join(f"max_by(struct(x, y), {direction})" for direction in _DIRECTIONS)
+    # Both coordinates see the same rows in the same order, so on a tie they pick the same point.
+    # Taking them one by one keeps this a hash aggregation.
+    extremes = ", ".join(f"struct(max_by(x, {key}) AS x, max_by(y, {key}) AS y)" for key in _DIRECTIONS)
     return F.expr(f"array({extremes}) AS rim")
 
 
+def with_bounds(pairs: DataFrame, metric: str) -> Sized:
+    """Store the pairs that may be within their horizon, with a ``lower`` and an ``upper`` distance.
+
+    Only the pairs that remain ``uncertain`` keep their sets; that figure counts them.
+    """
+    bounded = pairs.selectExpr(*LINK, "horizon", "enough", *_SETS, *_bounds(metric)).where("lower <= horizon")
+    assessed = bounded.withColumn("uncertain", F.expr("lower < upper AND upper > enough"))
+    slimmed = assessed.withColumns({name: F.expr(f"if(uncertain, {name}, NULL)") for name in _SETS})
+    return store(slimmed, uncertain=F.count_if("uncertain"))
+
+
 def closest_distances(pairs: DataFrame, points: DataFrame, metric: str) -> DataFrame:
     """The smallest ``distance`` of each link that has two points within its horizon.
 
@@ -39,11 +53,8 @@ def closest_distances(pairs: DataFrame, points: DataFrame, metric: str) -> DataF
     """
     found = []
     while True:
-        bounded = store(
-            pairs.selectExpr("*", *_bounds(metric)).where("lower <= horizon"),
-            uncertain=F.expr("count_if(lower < upper AND upper > enough)"),
-        )
-        found.append(bounded.df.where("upper <= horizon").select(*LINK, "upper"))
+        bounded = with_bounds(pairs, metric)
+        found.append(bounded.derive(bounded.df.where("upper <= horizon").select(*LINK, "upper")))
         if not bounded.figures["uncertain"]:
             break
         best = bounded.compact.groupBy(*LINK).agg(F.min("upper").alias("best"))
@@ -51,11 +62,12 @@ def closest_distances(pairs: DataFrame, points: DataFrame, metric: str) -> DataF
         if not unsettled.rows:
             break
         sides = "array(struct(node_a AS node, rim_a AS rim), struct(node_b AS node, rim_b AS rim))"
-        parents = store(unsettled.compact.selectExpr(f"inline({sides})").distinct())
+        parents = unsettled.derive(unsettled.compact.selectExpr(f"inline({sides})").distinct(), 2)
         parts = store(lookup(points, parents, ["node"], width=32).selectExpr("x", "y", _part()))
         points = parts.df
-        pairs = _pairs_of_parts(unsettled.df, parts.compact.groupBy("node").agg(outline()))
-    return union_all(found).groupBy(*LINK).agg(F.min("upper").alias("distance"))
+        pairs = _pairs_of_parts(unsettled.compact, parts.compact.groupBy("node").agg(outline()))
+    witnesses = Sized(union_all(each.df for each in found), sum(each.rows for each in found))
+    return witnesses.compact.groupBy(*LINK).agg(F.min("upper").alias("distance"))
 
 
 def _bounds(metric: str) -> list[str]:

@@ -10,60 +10,61 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from segmill import limits
-from segmill.functions.geometry import squared_distance, weighted_mean
+from segmill.functions.geometry import nearest_listed, squared_distance, weighted_mean
 from segmill.operators.clustering.kmeans import RESTARTS, SAVING_TOLERANCE, TOLERANCE
 from segmill.operators.clustering.points import sorted_points, summary_cell
 from segmill.operators.clustering.seeding import MAX_ITERATIONS, in_reading_order, ranked_starts
 from segmill.operators.clustering.settings import RANDOM_STATE
 from segmill.operators.relational.joins import lookup
-from segmill.runtime import Stored, spread, store, union_all
-
-# Values in a row that holds all centers of a group, for the broadcast check.
-_MODEL_WIDTH = 64
+from segmill.runtime import Sized, spread, store, union_all
 
 # A saving this small, in squared standard units, is rounding error.
 _ROUNDING = 1e-18
 
 
 def fit_per_group(
-    points: DataFrame, groups: Stored, key: str, random_state: int = RANDOM_STATE
-) -> Stored:
+    points: DataFrame, groups: Sized, key: str, most_segments: int, random_state: int = RANDOM_STATE
+) -> Sized:
     """Fit k-means within each group of standardized planar points.
 
     ``points`` has ``key``, different ``features`` and their ``weight``. ``groups`` lists the
-    groups to fit, with ``k``, their number of ``different`` points, and a robust ``middle`` and
-    ``spread`` of those. The result has one row per group, with ``centers`` and, in the same order,
-    ``segments`` of members and inertia.
+    groups to fit, with their ``k`` of at most ``most_segments``, their number of ``different``
+    points, and a robust ``middle`` and ``spread`` of those. The result has one row per group, with
+    ``centers`` and, in the same order, ``segments`` of members and inertia.
     """
     models = store(_seed(points, groups, key, random_state))
     finished = []
     for iteration in range(MAX_ITERATIONS):
-        step = store(_measure(points, models, key), moving=F.expr("count_if(NOT converged)"))
+        assigned = assign_within_groups(points, models, key, most_segments)
+        step = store(_measure(assigned, models, key), moving=F.expr("count_if(NOT converged)"))
         if not step.figures["moving"] or iteration == MAX_ITERATIONS - 1:
             break
         finished.append(step.df.where("converged"))
-        models = store(_moved(step.df.where("NOT converged"), key))
-    return store(union_all([*finished, step.df]).select(key, "centers", "segments"))
+        models = Sized(_moved(step.df.where("NOT converged"), key), step.figures["moving"])
+    return groups.derive(union_all([*finished, step.df]).select(key, "centers", "segments"))
 
 
-def assign_within_groups(rows: DataFrame, models: Stored, key: str) -> DataFrame:
+def assign_within_groups(rows: DataFrame, models: Sized, key: str, most_segments: int) -> DataFrame:
     """Add the ``segment`` of the group's nearest center, and the ``squared`` distance to it."""
-    squared = squared_distance("features", "center", 2)
-    options = f"transform(centers, (center, segment) -> struct({squared} AS squared, segment))"
-    joined = lookup(rows, models, [key], width=_MODEL_WIDTH)
-    nearest = joined.selectExpr(*rows.columns, f"array_min({options}) AS nearest")
+    centers = models.derive(models.df.selectExpr(key, "flatten(centers) AS coordinates"))
+    joined = lookup(rows, centers, [key], width=2 * most_segments + 2)
+    nearest = joined.withColumn("nearest", nearest_listed("features", "coordinates", 2, most_segments))
     return nearest.select(*rows.columns, "nearest.*")
 
 
-def _seed(points: DataFrame, groups: Stored, key: str, random_state: int) -> DataFrame:
+def _seed(points: DataFrame, groups: Sized, key: str, random_state: int) -> DataFrame:
     is_small = F.col("different") <= limits.SUMMARY_POINTS
     on_grid = summary_cell(F.col("middle"), F.col("spread"))
-    cell = F.when(is_small, F.col("features")).otherwise(on_grid).alias("cell")
+    cell = {
+        name: F.when(is_small, F.col("features")[axis]).otherwise(index)
+        for axis, (name, index) in enumerate(on_grid.items())
+    }
     summaries = (
-        lookup(points, groups, [key])
-        .groupBy(key, "k", cell)
+        lookup(points, groups, [key], width=16)
+        .withColumns(cell)
+        .groupBy(key, "k", *cell)
         .agg(weighted_mean("features", "weight", 2).alias("features"), F.sum("weight").alias("weight"))
-        .drop("cell")
+        .drop(*cell)
     )
 
     def best_start(summary):
@@ -76,16 +77,13 @@ def _seed(points: DataFrame, groups: Stored, key: str, random_state: int) -> Dat
     return spread(summaries, key).groupBy(key).applyInArrow(best_start, schema)
 
 
-def _measure(points: DataFrame, models: Stored, key: str) -> DataFrame:
-    segments = (
-        assign_within_groups(points, models, key)
-        .groupBy(key, "segment")
-        .agg(
-            F.expr("sum(weight) AS members"),
-            F.expr("sum(weight * squared) AS inertia"),
-            weighted_mean("features", "weight", 2).alias("mean"),
-            F.expr("max(struct(squared, features)) AS farthest"),
-        )
+def _measure(assigned: DataFrame, models: Sized, key: str) -> DataFrame:
+    farthest = "array(max_by(features[0], squared), max_by(features[1], squared))"
+    segments = assigned.groupBy(key, "segment").agg(
+        F.expr("sum(weight) AS members"),
+        F.expr("sum(weight * squared) AS inertia"),
+        weighted_mean("features", "weight", 2).alias("mean"),
+        F.expr(f"struct(max(squared) AS squared, {farthest} AS features) AS farthest"),
     )
     listed = F.expr("sort_array(collect_list(struct(segment, members, inertia, mean, farthest)))")
     move = squared_distance("each.mean", "centers[each.segment]", 2)

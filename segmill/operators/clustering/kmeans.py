@@ -26,11 +26,16 @@ log = logging.getLogger(__name__)
 
 RESTARTS = 10
 
-# A fit has converged when its centers' squared moves add up to at most the first share of the
-# points' mean variance, and making them would save at most the second share of the inertia.
+# A fit has converged when no center's squared move exceeds the first share of the points' mean
+# variance, and the moves would save at most the second share of the inertia.
 TOLERANCE = 1e-4
 SAVING_TOLERANCE = 1e-3
 
+# A fit that needs more passes than this is creeping along a flat valley. From then on its centers
+# also repeat this share of their last move, which saves most of the remaining passes.
+_PLAIN_PASSES = 3
+_MOMENTUM = 0.8
+
 # A summary can misjudge close calls, so up to this many different restarts go on to the full
 # data, provided that their inertia on the summary is within this factor of the best.
 _FINALISTS = 3
@@ -68,9 +73,11 @@ class KMeansFit:
         total = self.members.sum()
         between = self.members @ np.square(self.means - self.sums.sum(axis=0) / total).sum(axis=1)
         variance = (self.inertia + between) / (total * self.centers.shape[1])
-        saving = self.members @ np.square(self.means - self.centers).sum(axis=1)
-        saves_little = saving <= SAVING_TOLERANCE * self.inertia or np.allclose(self.means, self.centers, 1e-12, 0)
-        return bool(self.members.all() and self.movement <= TOLERANCE * variance and saves_little)
+        moves = np.square(self.means - self.centers).sum(axis=1)
+        saving = self.members @ moves
+        is_close = moves.max() <= TOLERANCE * variance and saving <= SAVING_TOLERANCE * self.inertia
+        is_there = np.allclose(self.means, self.centers, rtol=1e-12, atol=0)
+        return bool(self.members.all() and (is_close or is_there))
 
     def label(self, rows: DataFrame) -> DataFrame:
         """Add each row's ``segment`` and its ``distance`` to that segment's center."""
@@ -153,22 +160,24 @@ def measure(points: PointSet, center_sets: Sequence[np.ndarray]) -> list[KMeansF
 
 
 def _converge(points: PointSet, starts: Sequence[np.ndarray]) -> list[KMeansFit]:
-    fits = measure(points, starts)
+    histories = [[fit] for fit in measure(points, starts)]
     for _ in range(MAX_ITERATIONS):
-        moving = [index for index, fit in enumerate(fits) if not fit.converged]
+        moving = [history for history in histories if not history[-1].converged]
         if not moving:
             break
-        moved = measure(points, [_next_centers(points, fits[index]) for index in moving])
-        for index, fit in zip(moving, moved, strict=True):
-            fits[index] = fit
-    return fits
+        moved = measure(points, [_next_centers(points, history) for history in moving])
+        for history, fit in zip(moving, moved, strict=True):
+            history.append(fit)
+    return [history[-1] for history in histories]
 
 
-def _next_centers(points: PointSet, fit: KMeansFit) -> np.ndarray:
-    """The members' means, with one idle center moved to the worst-served point."""
+def _next_centers(points: PointSet, history: Sequence[KMeansFit]) -> np.ndarray:
+    """The members' means, with an idle center moved to the worst-served point, or with momentum."""
+    fit = history[-1]
     centers = fit.means
     if not fit.members.all():
         served = assign(points.df, centers[fit.members > 0])
-        farthest = served.orderBy(F.desc("distance"), "features").first()
-        centers[fit.members.argmin()] = farthest.features
+        centers[fit.members.argmin()] = served.orderBy(F.desc("distance"), "features").first().features
+    elif len(history) > _PLAIN_PASSES and history[-2].members.all() and fit.inertia < history[-2].inertia:
+        centers += _MOMENTUM * (centers - history[-2].means)
     return centers

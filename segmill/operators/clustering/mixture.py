@@ -1,7 +1,8 @@
 """Gaussian mixtures with full, tied, diagonal or spherical covariances.
 
-Expectation-maximization starts from k-means segments. Each pass over the points returns only the
-weighted moments of each component, for all mixtures that are still improving.
+Expectation-maximization starts from k-means segments and is rehearsed on a bounded summary, which
+saves most passes over the points. Each pass returns only the weighted moments of each component,
+for all mixtures that are still improving.
 """
 
 import math
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from segmill.functions.arrays import as_matrix, as_vectors, squared_distances
 from segmill.operators.clustering.kmeans import fit_kmeans_models
-from segmill.operators.clustering.points import PointSet
+from segmill.operators.clustering.points import PointSet, Summary
 from segmill.operators.clustering.settings import Settings
 from segmill.runtime import small_table
 
@@ -78,8 +79,8 @@ class Mixture:
             likeliest = shares.argmax(axis=0).astype(np.int32)
             return pa.StructArray.from_arrays([likeliest, as_vectors(shares.T), log_density], names)
 
-        judged = rows.withColumn("_membership", membership("features"))
-        return judged.select("*", "_membership.*").drop("_membership")
+        assessed = rows.withColumn("_membership", membership("features"))
+        return assessed.select("*", "_membership.*").drop("_membership")
 
 
 def fit_mixture(points: PointSet, settings: Settings = Settings("gmm")) -> Mixture:
@@ -100,7 +101,8 @@ def fit_mixtures(points: PointSet, models: Sequence[Settings]) -> list[Mixture]:
     fits = fit_kmeans_models(points, seeds)
     moments = dict(zip(seeds, _moments(points, [_hard_step(fit.centers) for fit in fits]), strict=True))
     starts = [_maximize(settings.covariance_type, moments[seed]) for settings, seed in attempts]
-    fitted = iter(_converge(points, starts))
+    rehearsed = _converge(points.summary, [[start] for start in starts])
+    fitted = iter(_converge(points, list(zip(starts, rehearsed, strict=True))))
     return [
         max((next(fitted) for _ in range(settings.n_init or 1)), key=lambda m: m.log_likelihood)
         for settings in models
@@ -162,7 +164,7 @@ def _hard_step(centers: np.ndarray) -> _Step:
     return _Step(centers, posterior)
 
 
-def _moments(points: PointSet, steps: Sequence[_Step]) -> list[_Moments]:
+def _moments(points: PointSet | Summary, steps: Sequence[_Step]) -> list[_Moments]:
     def tally(batch, weights):
         tallies = []
         for step in steps:
@@ -172,7 +174,7 @@ def _moments(points: PointSet, steps: Sequence[_Step]) -> list[_Moments]:
             tallies.append(np.append(products, log_density @ weights))
         return np.concatenate(tallies)
 
-    side = points.dims + 1
+    side = steps[0].origins.shape[1] + 1
     ends = np.cumsum([len(step.origins) * side**2 + 1 for step in steps])
     return [
         _Moments(step.origins, part[:-1].reshape(-1, side, side), float(part[-1]))
@@ -198,19 +200,21 @@ def _maximize(covariance_type: str, moments: _Moments) -> Mixture:
     )
 
 
-def _converge(points: PointSet, starts: Sequence[Mixture]) -> list[Mixture]:
-    """Iterate each mixture up to the parameters whose successor gains next to nothing."""
-    kept = list(starts)
+def _converge(points: PointSet | Summary, starts: Sequence[Sequence[Mixture]]) -> list[Mixture]:
+    """Iterate from the likeliest of each list of starts, until one more step gains next to nothing."""
+    kept = [replace(options[0], log_likelihood=-math.inf) for options in starts]
     trials = dict(enumerate(starts))
     for _ in range(MAX_ITERATIONS):
-        steps = [_Step(trial.means, trial.posterior) for trial in trials.values()]
+        steps = [_Step(trial.means, trial.posterior) for options in trials.values() for trial in options]
+        measured = iter(_moments(points, steps))
         improving = {}
-        for (index, trial), moments in zip(trials.items(), _moments(points, steps), strict=True):
-            if moments.log_likelihood - kept[index].log_likelihood >= TOLERANCE * points.total:
-                kept[index] = replace(
-                    trial, log_likelihood=moments.log_likelihood, n_points=points.total
-                )
-                improving[index] = _maximize(trial.covariance_type, moments)
+        for index, options in trials.items():
+            outcomes = [(trial, next(measured)) for trial in options]
+            trial, moments = max(outcomes, key=lambda outcome: outcome[1].log_likelihood)
+            n_points = round(moments.products[:, 0, 0].sum())
+            if moments.log_likelihood - kept[index].log_likelihood >= TOLERANCE * n_points:
+                kept[index] = replace(trial, log_likelihood=moments.log_likelihood, n_points=n_points)
+                improving[index] = [_maximize(trial.covariance_type, moments)]
         trials = improving
         if not trials:
             break

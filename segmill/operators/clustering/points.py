@@ -4,9 +4,10 @@ Folding equal vectors first means that a point shared by a third of all customer
 row from here on, and that iterations read the different points only.
 """
 
-from collections.abc import Callable
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,9 +17,9 @@ from pyspark.sql import functions as F
 from segmill import limits
 from segmill.errors import DataError, SettingsError
 from segmill.functions.arrays import as_matrix, as_vectors
-from segmill.functions.geometry import nearest_center, stretched_cell, weighted_mean
+from segmill.functions.geometry import key_columns, nearest_center, stretched_cell, weighted_mean
 from segmill.operators.relational.joins import lookup
-from segmill.runtime import Stored, store
+from segmill.runtime import Sized, store
 from segmill.schema import CUSTOMER_ID, NOISE, SEGMENT
 
 # Width, in standard deviations, of the central cells of a planar summary.
@@ -27,19 +28,33 @@ _SUMMARY_STEP = 0.08
 # A grid with fewer occupied cells has been stretched by outliers and hides the points' shape.
 _FEWEST_CELLS = 400
 
+Kernel = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
+
+class Summary(NamedTuple):
+    """A bounded number of weighted points, held in memory to start fits from."""
+
+    points: np.ndarray
+    weights: np.ndarray
+
+    def sum_over(self, kernel: Kernel) -> np.ndarray:
+        """What ``PointSet.sum_over`` would give for just these points."""
+        return kernel(self.points, self.weights)
+
 
 @dataclass(frozen=True)
 class PointSet:
     """A checkpointed table of ``features``, ``weight`` and ``first_id``, the lowest row id."""
 
-    table: Stored
+    table: Sized
 
     @classmethod
-    def of(cls, rows: DataFrame, id_column: str = CUSTOMER_ID) -> "PointSet":
-        """Fold rows by their ``features``, which must be finite and equally long."""
-        folded = rows.groupBy("features").agg(
-            F.expr("count(1) AS weight"), F.min(id_column).cast("long").alias("first_id")
-        )
+    def of(cls, rows: DataFrame, id_column: str = CUSTOMER_ID, dims: int | None = None) -> "PointSet":
+        """Fold rows by their ``features``, which must be finite and equally long.
+
+        Folding is faster if their length is given as ``dims``.
+        """
+        folded = fold(rows, [], dims, F.expr("count(1) AS weight"), first_id(id_column))
         figures = {
             "total": "sum(weight)",
             "dims": "max(size(features))",
@@ -85,7 +100,7 @@ class PointSet:
         if self.distinct < n_clusters:
             raise SettingsError(f"{self.distinct} different points cannot fill {n_clusters} segments.")
 
-    def sum_over(self, kernel: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    def sum_over(self, kernel: Kernel) -> np.ndarray:
         """One pass over all points, adding up the vector ``kernel(points, weights)`` of each batch."""
 
         def add_up(batches):
@@ -100,8 +115,8 @@ class PointSet:
         return slots.toArrow().sort_by("pos")["sum"].to_numpy()
 
     @cached_property
-    def summary(self) -> tuple[np.ndarray, np.ndarray]:
-        """A bounded number of weighted points that resemble the whole set, to start fits from."""
+    def summary(self) -> Summary:
+        """Points that resemble the whole set: the means of grid cells in the plane, else a coreset."""
         if self.distinct <= limits.SUMMARY_POINTS:
             return sorted_points(self.df.toArrow())
         if self.dims == 2:
@@ -111,12 +126,10 @@ class PointSet:
                 return sorted_points(cells)
         return sorted_points(self._coreset().toArrow())
 
-    def merged_by(self, cell: Column) -> DataFrame:
-        """The mean ``features`` and total ``weight`` of the points in each ``cell``."""
-        return self.table.compact.groupBy(cell.alias("cell")).agg(
-            weighted_mean("features", "weight", self.dims).alias("features"),
-            F.sum("weight").alias("weight"),
-        )
+    def merged_by(self, cell: Mapping[str, Column]) -> DataFrame:
+        """The mean ``features`` and total ``weight`` of the points in each cell, with its named keys."""
+        mean = weighted_mean("features", "weight", self.dims).alias("features")
+        return self.table.compact.withColumns(cell).groupBy(*cell).agg(mean, F.sum("weight").alias("weight"))
 
     def _coreset(self) -> DataFrame:
         """A lightweight coreset (Bachem, Lucic and Krause, 2018), drawn by priority sampling."""
@@ -140,7 +153,7 @@ class PointSet:
 class PointLabels:
     """The ``segment`` of every different point, for algorithms that have no rule to apply."""
 
-    table: Stored
+    table: Sized
     dims: int
 
     @classmethod
@@ -168,18 +181,36 @@ class PointLabels:
 
     def label(self, rows: DataFrame) -> DataFrame:
         """Give each row the labels of its point."""
-        labels = replace(self.table, df=self.table.df.drop("weight"))
-        return lookup(rows, labels, ["features"], width=self.dims + 6)
+        return lookup_points(rows, self.table.derive(self.table.df.drop("weight")), [], self.dims)
+
+
+def fold(rows: DataFrame, keys: Sequence[str], dims: int | None, *figures: Column) -> DataFrame:
+    """Aggregate the rows that have equal ``keys`` and equal ``features``."""
+    point = key_columns("features", dims)
+    folded = rows.withColumns(point).groupBy(*keys, *point).agg(*figures)
+    return folded.withColumn("features", F.col("_key") if "_key" in point else F.array(*point)).drop(*point)
+
+
+def first_id(id_column: str) -> Column:
+    """The aggregate that names a point after the first of its rows."""
+    return F.min(id_column).cast("long").alias("first_id")
+
+
+def lookup_points(rows: DataFrame, points: Sized, keys: Sequence[str], dims: int) -> DataFrame:
+    """Join rows with the point that has their ``keys`` and their ``features``."""
+    point = key_columns("features", dims)
+    keyed = points.derive(points.df.withColumns(point).drop("features"))
+    return lookup(rows.withColumns(point), keyed, [*keys, *point], width=dims + 6).drop(*point)
 
 
-def summary_cell(middle: Column, spread: Column) -> Column:
-    """The cell of planar ``features`` on a grid of at most 200 by 200 cells.
+def summary_cell(middle: Column, spread: Column) -> dict[str, Column]:
+    """The two cell numbers of planar ``features`` on a grid of at most 200 by 200 cells.
 
     ``middle`` and ``spread`` are arrays that say where the points lie and how widely.
     """
     widths = [F.when(spread[axis] > 0, spread[axis]).otherwise(1.0) for axis in range(2)]
     offsets = [(F.col("features")[axis] - middle[axis]) / widths[axis] for axis in range(2)]
-    return F.array(*(stretched_cell(offset, _SUMMARY_STEP) for offset in offsets))
+    return {f"_cell{axis}": stretched_cell(offset, _SUMMARY_STEP) for axis, offset in enumerate(offsets)}
 
 
 def uniform_hash(column: str) -> Column:
@@ -192,11 +223,11 @@ def points_and_weights(rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.
     return as_matrix(rows["features"]), rows["weight"].to_numpy().astype(float)
 
 
-def sorted_points(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+def sorted_points(rows: pa.Table) -> Summary:
     """Points and weights in an order that does not depend on partitioning or rounding noise."""
     points, weights = points_and_weights(rows)
     order = reading_order(points)
-    return points[order], weights[order]
+    return Summary(points[order], weights[order])
 
 
 def reading_order(points: np.ndarray) -> np.ndarray:

@@ -25,7 +25,7 @@ from segmill.operators.relational.graphs import (
     shortest_links,
 )
 from segmill.operators.relational.joins import lookup
-from segmill.runtime import store
+from segmill.runtime import Sized, store
 
 # Grid sizes tried in one pass, each half as wide as the one before.
 _LEVELS = 10
@@ -34,6 +34,7 @@ _LEVELS = 10
 _MOST_CELLS_ACROSS = 2.0**60
 
 _TOUCHING = list(product((-1, 0, 1), repeat=2))
+_FORWARD = [step for step in _TOUCHING if step >= (0, 0)]
 
 
 def single_linkage(points: PointSet, settings: Settings) -> PointLabels:
@@ -51,8 +52,8 @@ def single_linkage(points: PointSet, settings: Settings) -> PointLabels:
 
     lone = placed.where("first_id = island").selectExpr("island AS a", "island AS b")
     links = shortest_links(edges, merges=islands - k).union(lone)
-    segments = numbered_components(links.selectExpr("0L AS group", "a", "b"))
-    labeled = lookup(placed, store(segments.selectExpr("node AS island", "segment")), ["island"])
+    segments = numbered_components(store(links.selectExpr("0L AS group", "a", "b")))
+    labeled = lookup(placed, Sized(segments.selectExpr("node AS island", "segment"), islands), ["island"])
     return PointLabels.of(labeled.select(*points.df.columns, "segment"), points.dims)
 
 
@@ -75,18 +76,17 @@ def _islands(points: PointSet, k: int) -> tuple[DataFrame, int, float] | None:
             "*", f"explode(sequence(0L, {_LEVELS - 1})) AS group"
         )
         coarsened = [F.expr(f"shiftright({axis}, int(group)) AS {axis}") for axis in ("cx", "cy")]
-        cells = store(levels.groupBy("group", *coarsened).agg(F.min("id").alias("node"))).df
-        forward = shifted(cells, [step for step in _TOUCHING if step >= (0, 0)])
-        touching = forward.withColumnRenamed("node", "a").join(
-            cells.withColumnRenamed("node", "b"), ["group", "cx", "cy"]
-        )
+        cells = store(levels.groupBy("group", *coarsened).agg(F.min("id").alias("node")))
+        forward = shifted(cells.compact.withColumnRenamed("node", "a"), _FORWARD)
+        touching = forward.join(cells.compact.withColumnRenamed("node", "b"), ["group", "cx", "cy"])
+        touching = cells.derive(touching, len(_FORWARD))
         counts = [F.expr(f"count_if(group = {i} AND node = component)") for i in range(_LEVELS)]
         components = store(connected_components(touching), counts=F.array(*counts))
         counts = components.figures["counts"]
         level = max((i for i in range(_LEVELS) if counts[i] >= k), default=0) - 2
         if level >= 0:
-            islands = components.df.where(F.col("group") == level).join(cells, ["group", "node"])
-            islands = store(islands.selectExpr("cx", "cy", "component AS island"))
+            islands = components.compact.where(F.col("group") == level).join(cells.compact, ["group", "node"])
+            islands = cells.derive(islands.selectExpr("cx", "cy", "component AS island"))
             placed = lookup(_on_grid(points.df, side * 2**level), islands, ["cx", "cy"])
             return store(placed).compact, counts[level], side * 2 ** (level + 2)
         side /= 2 ** (_LEVELS - 3)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from segmill.operators.clustering.points import PointSet
 from segmill.operators.features import Preparation, feature_statistics, scalers_from
 from segmill.operators.quality import distinct_customers, require_kinds
-from segmill.runtime import Stored, store
+from segmill.runtime import Sized, store
 from segmill.schema import CLUSTER_FEATURES, CUSTOMER_ID, RUN, SEGMENT
 
 
@@ -18,7 +18,7 @@ from segmill.schema import CLUSTER_FEATURES, CUSTOMER_ID, RUN, SEGMENT
 class CustomerBase:
     """Each customer once, checkpointed, with the exact statistics of the clustering features."""
 
-    table: Stored
+    table: Sized
     statistics: Mapping[str, Row]
 
     @classmethod
@@ -48,7 +48,7 @@ class CustomerBase:
     @cached_property
     def points(self) -> PointSet:
         """The different feature vectors, ready to be clustered."""
-        return PointSet.of(self.rows)
+        return PointSet.of(self.rows, dims=len(self.statistics))
 
 
 def members_of(labels: DataFrame, customers: DataFrame) -> DataFrame:

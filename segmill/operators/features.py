@@ -16,7 +16,7 @@ from segmill.errors import DataError, EmptyTableError, SettingsError
 from segmill.operators.quality import require_kinds
 from segmill.operators.relational.joins import lookup
 from segmill.operators.relational.quantiles import describe
-from segmill.runtime import Stored, collect_bounded, run_together, store
+from segmill.runtime import Sized, collect_bounded, run_together, store
 from segmill.schema import SHORT_NAMES
 
 
@@ -57,8 +57,11 @@ class Encoder:
     def one_hot(self) -> Column:
         """One 0 or 1 per category; a value that was not fitted gives only zeros."""
         value = F.coalesce(F.col(self.feature), F.lit(self.most_frequent))
-        categories = F.lit(list(self.categories)).cast("array<string>")
-        return F.transform(categories, lambda category: (category == value).cast("double"))
+        place = F.zeroifnull(F.array_position(F.lit(list(self.categories)).cast("array<string>"), value))
+        # Every encoding is a window onto a single 1 with zeros on both sides.
+        width = len(self.categories)
+        tape = F.expr(f"array_insert(array_repeat(0D, {2 * width}), {width + 1}, 1D)")
+        return F.slice(tape, (width + 2 - place).cast("int"), width)
 
 
 @dataclass(frozen=True)
@@ -124,7 +127,7 @@ def scalers_from(statistics: Mapping[str, Row]) -> list[Scaler]:
             raise DataError(f"The feature {name} has no value at all.")
         if not math.isfinite(row.filled_mean + row.scale):
             raise DataError(f"The feature {name} has values that are not finite.")
-    return [Scaler(row.feature, row.median, row.filled_mean, row.scale) for row in statistics.values()]
+    return [Scaler(name, row.median, row.filled_mean, row.scale) for name, row in statistics.items()]
 
 
 def fit_encoder(df: DataFrame, feature: str) -> Encoder:
@@ -152,7 +155,7 @@ def impute(df: DataFrame, numeric: Sequence[str], categorical: Sequence[str]) ->
     return df.withColumn("filled", gaps).withColumns(values)
 
 
-def standardize_within(df: DataFrame, key: str, numeric: Sequence[str]) -> tuple[DataFrame, Stored]:
+def standardize_within(df: DataFrame, key: str, numeric: Sequence[str]) -> tuple[DataFrame, Sized]:
     """Fill and standardize each group of a non-null ``key`` by its own statistics.
 
     Returns the rows with their ``features``, and one row per group with its ``medians``, ``means``
@@ -177,8 +180,8 @@ def standardize_within(df: DataFrame, key: str, numeric: Sequence[str]) -> tuple
         f"(nvl({name}, medians[{axis}]) - means[{axis}]) / scales[{axis}]"
         for axis, name in enumerate(numeric)
     )
-    rows = lookup(df, scaling, [key], width=8 * len(numeric)).selectExpr(*df.columns, f"array({scaled}) AS features")
-    return rows, scaling
+    rows = lookup(df, scaling, [key], width=8 * len(numeric))
+    return rows.selectExpr(*df.columns, f"array({scaled}) AS features"), scaling
 
 
 def _with_scaling(described: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Quality measures that follow from each segment's center and the spread around it.
 
 Every measure handles any number of runs at once. Noise counts as a segment of its own; filter it
-out beforehand to judge the clustered points alone.
+out beforehand to score the clustered points alone.
 """
 
 from dataclasses import dataclass
@@ -9,14 +9,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from segmill import limits
 from segmill.functions.geometry import squared_distance, weighted_mean
+from segmill.operators.clustering.points import fold
 from segmill.operators.relational.joins import lookup
-from segmill.runtime import Stored, store
+from segmill.runtime import Sized, store
 from segmill.schema import NOISE, RUN, RUN_SEGMENT, SEGMENT
 
-# Centers are compared a page at a time, so that no row grows with the number of segments.
-_PAGE_SEGMENTS = 256
-
 # Centers this close, relative to their segments' scatter, differ by rounding alone.
 _SAME_PLACE = 1e-12
 
@@ -30,15 +29,19 @@ class LabeledPoints:
     their summed squared distance to it (``within_ss``).
     """
 
-    points: Stored
-    segments: Stored
+    points: Sized
+    segments: Sized
     dims: int
 
     @classmethod
     def of(cls, members: DataFrame, dims: int) -> "LabeledPoints":
-        """Fold rows of run, segment and ``features``, which may already carry a ``weight``."""
-        weight = F.sum("weight") if "weight" in members.columns else F.count("*")
-        points = store(members.groupBy(*RUN_SEGMENT, "features").agg(weight.alias("weight")))
+        """From one row per member, with its run, segment and ``features``."""
+        return cls.of_points(fold(members, RUN_SEGMENT, dims, F.count("*").alias("weight")), dims)
+
+    @classmethod
+    def of_points(cls, folded: DataFrame, dims: int) -> "LabeledPoints":
+        """From one row per run, segment and different point, with its ``weight``."""
+        points = store(folded)
         centers = points.compact.groupBy(*RUN_SEGMENT).agg(
             F.expr("sum(weight) AS members"),
             F.expr("count(1) AS different"),
@@ -99,10 +102,9 @@ def davies_bouldin(labeled: LabeledPoints) -> DataFrame:
     apart = f"sqrt({squared_distance('center', 'other.center', labeled.dims)})"
     both = "(scatter + other.scatter)"
     ratio = f"if({apart} <= {_SAME_PLACE}D * {both}, 0, {both} / {apart})"
-    worst = _best_other(labeled.segments.compact, labeled.segments, labeled.dims, f"-{ratio}")
-    rivals = worst.groupBy(*RUN_SEGMENT, "members", "scatter").agg(F.min("best").alias("best"))
+    rivals = _best_other(labeled.segments.compact, labeled.segments, labeled.dims, f"-{ratio}")
     run = f"OVER (PARTITION BY {RUN})"
-    judged = rivals.selectExpr(
+    assessed = rivals.selectExpr(
         *RUN_SEGMENT,
         "scatter",
         "best.segment AS rival_segment",
@@ -110,7 +112,7 @@ def davies_bouldin(labeled: LabeledPoints) -> DataFrame:
         f"avg(abs(best.cost)) {run} AS davies_bouldin",
         f"{is_comparable(run)} AS comparable",
     )
-    return judged.where("comparable").drop("comparable")
+    return assessed.where("comparable").drop("comparable")
 
 
 def center_fit(members: DataFrame, id_column: str, dims: int) -> DataFrame:
@@ -119,18 +121,14 @@ def center_fit(members: DataFrame, id_column: str, dims: int) -> DataFrame:
     This is the silhouette with centers in place of all other members. Noise is left out.
     """
     clustered = members.where(F.col(SEGMENT) != NOISE).select(id_column, *RUN_SEGMENT, "features")
-    clustered = store(clustered).df
+    clustered = store(clustered).compact
     center = weighted_mean("features", "1", dims).alias("center")
     centers = store(clustered.groupBy(*RUN_SEGMENT).agg(center))
     placed = lookup(clustered, centers, RUN_SEGMENT, width=dims + 8).selectExpr(
         *clustered.columns, f"sqrt({squared_distance('features', 'center', dims)}) AS own_distance"
     )
     to_other = f"sqrt({squared_distance('features', 'other.center', dims)})"
-    nearest = (
-        _best_other(placed, centers, dims, to_other)
-        .groupBy(id_column, *RUN_SEGMENT, "own_distance")
-        .agg(F.min("best").alias("best"))
-    )
+    nearest = _best_other(placed, centers, dims, to_other).drop("features")
     larger = "greatest(best.cost, own_distance)"
     return nearest.selectExpr(
         "* EXCEPT (best)",
@@ -140,16 +138,16 @@ def center_fit(members: DataFrame, id_column: str, dims: int) -> DataFrame:
     )
 
 
-def _best_other(rows: DataFrame, segments: Stored, dims: int, cost: str) -> DataFrame:
-    """Each row once per page of its run's segments, with the ``best`` other segment on that page.
+def _best_other(rows: DataFrame, segments: Sized, dims: int, cost: str) -> DataFrame:
+    """Add to distinct rows the ``best`` other segment of their run, as its ``cost`` and ``segment``.
 
     ``cost`` is SQL over the row and the segment ``other``; ties go to the lowest segment.
     """
+    is_paged = segments.rows > limits.PAGE_SEGMENTS
+    page = [RUN, F.floor(F.col(SEGMENT) / limits.PAGE_SEGMENTS)] if is_paged else [RUN]
     entry = F.struct(*(name for name in segments.df.columns if name != RUN))
-    pages = segments.compact.groupBy(RUN, F.floor((F.col(SEGMENT) - NOISE) / _PAGE_SEGMENTS))
-    pages = pages.agg(F.collect_list(entry).alias("page")).select(RUN, "page")
-    pages = store(pages, longest=F.expr("nvl(max(size(page)), 1)"))
-    others = "filter(page, other -> other.segment != segment)"
-    options = f"transform({others}, other -> struct({cost} AS cost, other.segment))"
-    paged = lookup(rows, pages, [RUN], width=pages.figures["longest"] * (dims + 8))
-    return paged.selectExpr(*rows.columns, f"array_min({options}) AS best")
+    pages = segments.compact.groupBy(*page).agg(F.collect_list(entry).alias("page")).select(RUN, "page")
+    option = f"if(other.segment = segment, NULL, struct({cost} AS cost, other.segment))"
+    paged = lookup(rows, segments.derive(pages), [RUN], width=dims + 8)
+    offers = paged.selectExpr(*rows.columns, f"array_min(transform(page, other -> {option})) AS best")
+    return offers.groupBy(*rows.columns).agg(F.min("best").alias("best")) if is_paged else offers

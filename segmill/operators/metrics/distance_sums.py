@@ -1,6 +1,6 @@
-"""Every planar point's summed distance to each segment of its run, in near-linear time.
+"""Weighted sums of the distances from every planar point to all others, in near-linear time.
 
-Each run is cut into a quadtree with leaves of bounded size. Distances to touching leaves are
+The points are cut into a quadtree with leaves of bounded size. Distances to touching leaves are
 measured point by point. Seen from farther away, distance is a smooth function over a cell, so the
 cell's points can be replaced by weights on a fixed grid of Chebyshev nodes (Fong and Darve, 2009).
 With the number of nodes used here, the sums agree with measuring every pair to about twelve
@@ -8,8 +8,8 @@ digits, while a leaf meets a few hundred cells instead of all other points.
 """
 
 import math
-from collections import defaultdict
-from itertools import batched, product
+from functools import partial
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -18,10 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from segmill import limits
-from segmill.functions.arrays import as_vectors, distances
+from segmill.functions.arrays import as_vectors, squared_distance_strips
 from segmill.operators.relational.joins import lookup
-from segmill.runtime import Stored, spread, store
-from segmill.schema import RUN
+from segmill.runtime import Sized, spread, store
 
 # Chebyshev nodes per axis, their places in the square [-1, 1]^2, and their Lagrange polynomials.
 _ORDER = 13
@@ -29,10 +28,8 @@ _ROOTS = chebyshev.chebpts1(_ORDER)
 _NODES = np.array(list(product(_ROOTS, repeat=2)))
 _BASIS = np.linalg.inv(chebyshev.chebvander(_ROOTS, _ORDER - 1))
 
-# Distances measured at a time, few enough to stay in the processor's cache.
-_CACHED_VALUES = 32_768
-
-_CELL = [RUN, "level", "cx", "cy"]
+_PLACE = ["level", "cx", "cy"]
+_CELL = ["sheet", *_PLACE]
 _AS_STRUCT = "struct(level, cx, cy)"
 
 # Below this level, cells are as narrow as the rounding error of their coordinates.
@@ -41,40 +38,40 @@ _DEEPEST = 48
 # Leaves more than this many levels below a target are handled in separate tasks.
 _SHARED_LEVELS = 3
 
+Place = tuple[int, int, int]
+
 
-def distance_sums(points: Stored) -> DataFrame:
-    """For points with run, segment, ``features`` and ``weight``, their distance totals.
+def distance_sums(entries: DataFrame, width: int) -> DataFrame:
+    """For each different point of each sheet, its summed ``share`` times distance per column.
 
-    Returns run, segment, ``x``, ``y``, ``weight``, ``other`` and ``total``. The totals of a point
-    and another segment add up to its summed distance to all of that segment's members.
+    ``entries`` has ``sheet``, ``x``, ``y``, a ``column`` below ``width`` and a ``share``. Sheets are
+    independent. The result has ``sheet``, ``x``, ``y`` and ``sums``, an array of ``width`` numbers.
     """
-    sites = points.df.selectExpr(RUN, "features[0] AS x", "features[1] AS y", "weight", "segment")
-    reach = sites.selectExpr("max(greatest(abs(x), abs(y)))").first()[0] or 1.0
-    radius = 2.0 ** (math.frexp(reach)[1])
-    leaves = _leaves(sites, points.rows, radius)
-    places = leaves.df.select(*_CELL)
+    entries = store(entries, reach=F.expr("max(greatest(abs(x), abs(y)))"))
+    radius = 2.0 ** math.frexp(entries.figures["reach"] or 1.0)[1]
+    leaves = _leaves(entries, radius)
+    leaf_width = 4 * entries.rows // max(leaves.rows, 1) + 1
+    places = store(leaves.df.select(*_CELL)).compact
 
     wanted = _surroundings(places)
-    far = lookup(wanted.where("NOT touches"), _node_weights(leaves, radius), _CELL, width=_ORDER**2)
-    near = store(_near_leaves(places, wanted.where("touches"))).df
-    leaf_width = 4 * limits.BLOCK_POINTS
+    summaries = _node_weights(leaves, radius)
+    far = lookup(wanted.where("NOT touches"), summaries, _CELL, width=len(_NODES) * width)
+    near = store(_near_leaves(places, wanted.where("touches"))).compact
     sources = lookup(near, leaves, _CELL, width=leaf_width).unionByName(
-        far.selectExpr(*_CELL, "target", "target AS task", "segment", "values"),
-        allowMissingColumns=True,
+        far.withColumn("task", F.col("target")), allowMissingColumns=True
     )
-    tasks = near.select(RUN, "target", "task").distinct().selectExpr("*", "target.*")
+    tasks = near.select("sheet", "target", "task").distinct().selectExpr("*", "target.*")
     targets = lookup(tasks, leaves, _CELL, width=leaf_width)
 
     def by_task(df):
-        keyed = df.withColumn("task", F.expr("to_json(array(target, task))")).drop("target")
-        return spread(keyed.toDF(*keyed.columns), RUN, "task").groupBy(RUN, "task")
-
-    schema = f"{RUN} string, segment int, x double, y double, weight double, other int, total double"
-    return (
-        by_task(targets)
-        .cogroup(by_task(sources))
-        .applyInArrow(lambda target, cells: _sum_distances(target, cells, radius), schema)
-    )
+        keyed = df.withColumn("task", F.expr("to_json(struct(sheet, target, task))")).drop("target")
+        return spread(keyed.toDF(*keyed.columns), "task").groupBy("task")
+
+    schema = "sheet long, x double, y double, sums array<double>"
+    paired = by_task(targets).cogroup(by_task(sources))
+    partials = paired.applyInArrow(lambda target, cells: _sum_distances(target, cells, radius, width), schema)
+    totals = ", ".join(f"sum(sums[{column}])" for column in range(width))
+    return partials.groupBy("sheet", "x", "y").agg(F.expr(f"array({totals}) AS sums"))
 
 
 def _ancestors(cells: DataFrame) -> DataFrame:
@@ -84,34 +81,34 @@ def _ancestors(cells: DataFrame) -> DataFrame:
     return copies.withColumns({name: F.expr(sql) for name, sql in moved.items()}).drop("up")
 
 
-def _leaves(sites: DataFrame, count: int, radius: float) -> Stored:
-    """The largest cells with at most ``BLOCK_POINTS`` points, packed as x, y, weight, segment."""
-    depth = int(math.log(max(count / limits.BLOCK_POINTS, 1), 4))
+def _leaves(entries: Sized, radius: float) -> Sized:
+    """The largest cells with at most ``BLOCK_POINTS`` different points, and their packed ``entries``."""
+    depth = int(math.log(max(entries.rows / limits.BLOCK_POINTS, 1), 4))
     crowded = True
     while crowded and depth < _DEEPEST:
         depth = min(depth + 5, _DEEPEST)
         side = 2 * radius / 2**depth
         indexes = [f"floor({axis} / {side!r}D) + {2 ** (depth - 1)} AS c{axis}" for axis in "xy"]
-        located = sites.selectExpr("*", f"{depth} AS level", *indexes)
-        sizes = _ancestors(located.groupBy(*_CELL).count()).groupBy(*_CELL).sum("count")
-        fullest = F.expr(f"nvl(max(if(level = {depth}, size, 0)), 0)")
-        cells = store(sizes.toDF(*_CELL, "size"), fullest=fullest)
+        located = entries.df.selectExpr("*", f"{depth} AS level", *indexes)
+        finest = located.select(*_CELL, "x", "y").distinct().groupBy(*_CELL).count()
+        sizes = _ancestors(finest).groupBy(*_CELL).agg(F.sum("count").alias("size"))
+        cells = store(sizes, fullest=F.expr(f"nvl(max(if(level = {depth}, size, 0)), 0)"))
         crowded = cells.figures["fullest"] > limits.BLOCK_POINTS
 
-    siblings = f"PARTITION BY {RUN}, level, shiftright(cx, 1), shiftright(cy, 1)"
+    siblings = "PARTITION BY sheet, level, shiftright(cx, 1), shiftright(cy, 1)"
     leaves = cells.compact.selectExpr("*", f"sum(size) OVER ({siblings}) AS parent_size").where(
         f"(size <= {limits.BLOCK_POINTS} OR level = {depth}) "
         f"AND (parent_size > {limits.BLOCK_POINTS} OR level = 0)"
     )
-    placed = lookup(_ancestors(located), store(leaves.select(*_CELL)), _CELL)
-    packed = F.expr("flatten(collect_list(array(x, y, weight, segment))) AS values")
+    placed = lookup(_ancestors(located), cells.derive(leaves.select(*_CELL)), _CELL)
+    packed = F.expr("flatten(collect_list(array(x, y, column, share))) AS entries")
     return store(spread(placed, *_CELL).groupBy(*_CELL).agg(packed))
 
 
 def _surroundings(leaves: DataFrame) -> DataFrame:
-    """For each ``target`` leaf and level, the 36 cells whose parents touch its own ancestor.
+    """For each ``target`` leaf and level, the 36 cells whose parents touch its own ancestor's parent.
 
-    Those that do not themselves touch it are far enough to be summarized. Every other point lies
+    Those that do not touch that ancestor are far enough to be summarized. Every other point lies
     in a touching cell, and is dealt with at a deeper level.
     """
     lineage = _ancestors(leaves.selectExpr("*", f"{_AS_STRUCT} AS target"))
@@ -120,7 +117,7 @@ def _surroundings(leaves: DataFrame) -> DataFrame:
         span = f"sequence(greatest({first} - 2, 0), least({first} + 3, shiftleft(1L, level) - 1))"
         lineage = lineage.selectExpr("*", f"explode({span}) AS other_{axis}")
     touches = "abs(other_x - cx) <= 1 AND abs(other_y - cy) <= 1 AS touches"
-    return lineage.selectExpr(RUN, "level", "target", touches, "other_x AS cx", "other_y AS cy")
+    return lineage.selectExpr("sheet", "level", "target", touches, "other_x AS cx", "other_y AS cy")
 
 
 def _near_leaves(leaves: DataFrame, touching: DataFrame) -> DataFrame:
@@ -130,92 +127,89 @@ def _near_leaves(leaves: DataFrame, touching: DataFrame) -> DataFrame:
     finer = lineage.where("level < source.level").join(touching.where("level = target.level"), _CELL)
     patch = ", ".join(f"shiftright({axis}, {_SHARED_LEVELS}) AS {axis}" for axis in ("cx", "cy"))
     task = f"if(level > target.level + {_SHARED_LEVELS}, struct(level, {patch}), target) AS task"
-    return coarser.union(finer.select(RUN, "source.*", "target")).selectExpr("*", task)
-
-
-def _node_weights(leaves: Stored, radius: float) -> Stored:
-    """For every cell and segment, the weights that stand for its points at the cell's nodes."""
-
-    def project(batches):
-        for batch in batches:
-            for leaf, packed in zip(batch.select(_CELL).to_pylist(), batch["values"], strict=True):
-                points, segments, shares = _unpack(packed)
-                for up in range(leaf["level"] - 1):
-                    cell = leaf["level"] - up, leaf["cx"] >> up, leaf["cy"] >> up
-                    weights = shares.T @ _interpolation(points, cell, radius)
-                    for segment, values in zip(segments, weights, strict=True):
-                        yield leaf[RUN], *cell, segment, values
-
-    names = [*_CELL, "segment", "values"]
-
-    def in_batches(batches):
-        for rows in batched(project(batches), limits.BLOCK_POINTS):
-            *keys, values = zip(*rows, strict=True)
-            yield pa.record_batch([*map(pa.array, keys), as_vectors(np.stack(values))], names)
-
-    schema = f"{RUN} string, level long, cx long, cy long, segment long, values array<double>"
-    parts = leaves.df.mapInArrow(in_batches, schema).withColumn("level", F.expr("int(level)"))
-    nodes = parts.selectExpr(*_CELL, "segment", "posexplode(values)")
-    summed = nodes.groupBy(*_CELL, "segment", "pos").agg(F.sum("col").alias("value"))
-    ordered = F.expr("sort_array(collect_list(struct(pos, value))).value AS values")
-    return store(summed.groupBy(*_CELL, "segment").agg(ordered))
-
-
-def _sum_distances(target: pa.Table, sources: pa.Table, radius: float) -> pa.Table:
-    """The distance totals of one leaf's points over some near leaves and far cells."""
-    own = target["values"][0].values.to_numpy().reshape(-1, 4)
-    points = np.ascontiguousarray(own[:, :2])
-    own_cell = tuple(target[name][0].as_py() for name in _CELL[1:])
-    interpolate = len(points) > len(_NODES)
-    viewpoints = _node_places(own_cell, radius) if interpolate else points
-
-    totals, afar, far_cells = defaultdict(float), defaultdict(float), defaultdict(dict)
-    described = sources.select([*_CELL[1:], "segment"]).to_pylist()
-    for source, values in zip(described, sources["values"], strict=True):
-        if (segment := source.pop("segment")) is not None:
-            far_cells[tuple(source.values())][segment] = values.values.to_numpy()
-            continue
-        others, segments, shares = _unpack(values)
-        parts = np.array_split(points, 1 + len(points) * len(others) // _CACHED_VALUES)
-        sums = np.concatenate([distances(part, others) @ shares for part in parts])
-        for segment, column in zip(segments, sums.T, strict=True):
-            totals[segment] += column
-    for cell, weights in far_cells.items():
-        between = distances(viewpoints, _node_places(cell, radius))
-        for segment, values in weights.items():
-            afar[segment] += between @ values
-    to_points = _interpolation(points, own_cell, radius) if interpolate else np.eye(len(points))
-    for segment, values in afar.items():
-        totals[segment] += to_points @ values
-
-    x, y, weight, segment = np.tile(own, (len(totals), 1)).T
-    columns = {RUN: pa.repeat(target[RUN][0], len(x)), "segment": segment.astype(np.int32)}
-    columns |= {"x": x, "y": y, "weight": weight}
-    columns["other"] = np.repeat(np.array(list(totals), dtype=np.int32), len(own))
-    return pa.table(columns | {"total": np.concatenate(list(totals.values()))})
-
-
-def _unpack(packed: pa.ListScalar) -> tuple[np.ndarray, list[int], np.ndarray]:
-    """A leaf's points, its segments, and each point's weight in each of those segments."""
-    sites = packed.values.to_numpy().reshape(-1, 4)
-    segments = np.unique(sites[:, 3])
-    return sites[:, :2], segments.astype(int).tolist(), (sites[:, 3:] == segments) * sites[:, 2:3]
-
-
-def _frame(cell: tuple[int, int, int], radius: float) -> tuple[np.ndarray, float]:
+    return coarser.union(finer.select("sheet", "source.*", "target")).selectExpr("*", task)
+
+
+def _node_weights(leaves: Sized, radius: float) -> Sized:
+    """For every cell, the ``columns`` that occur in it and their ``weights`` at the cell's nodes."""
+    schema = "sheet long, level long, cx long, cy long, column long, weights array<double>"
+    parts = leaves.df.mapInArrow(partial(_project, radius=radius), schema)
+    nodes = parts.selectExpr("sheet", "int(level) AS level", "cx", "cy", "column", "posexplode(weights)")
+    summed = nodes.groupBy(*_CELL, "column", "pos").agg(F.sum("col").alias("weight"))
+    columns = F.expr("sort_array(collect_set(column)) AS columns")
+    weights = F.expr("sort_array(collect_list(struct(pos, column, weight))).weight AS weights")
+    return store(summed.groupBy(*_CELL).agg(columns, weights))
+
+
+def _project(batches, radius: float):
+    """Spread each leaf's shares over the nodes of its ancestors, adding up what a batch has in common."""
+    for batch in batches:
+        totals = {}
+        for leaf, packed in zip(batch.select(_CELL).to_pylist(), batch["entries"], strict=True):
+            points, columns, shares = _unpack(packed)
+            for up in range(leaf["level"] - 1):
+                place = leaf["level"] - up, leaf["cx"] >> up, leaf["cy"] >> up
+                projected = shares.T @ _interpolation(points, place, radius)
+                for column, weights in zip(columns, projected, strict=True):
+                    key = (leaf["sheet"], *place, column)
+                    totals[key] = totals.get(key, 0) + weights
+        if totals:
+            keys, weights = np.array(list(totals)).T, as_vectors(np.stack(list(totals.values())))
+            yield pa.record_batch([*keys, weights], [*_CELL, "column", "weights"])
+
+
+def _sum_distances(target: pa.Table, sources: pa.Table, radius: float, width: int) -> pa.Table:
+    """The sums at one leaf's points over some near leaves and far cells."""
+    points, _, _ = _unpack(target["entries"][0])
+    (own_place,) = _places(target)
+    own_nodes = _node_points(own_place, radius)
+    near, far = np.zeros((len(points), width)), np.zeros((len(_NODES), width))
+    for row, place in enumerate(_places(sources)):
+        if sources["entries"][row].is_valid:
+            _add_distances(near, points, *_unpack(sources["entries"][row]))
+        else:
+            columns, weights = (sources[name][row].values.to_numpy() for name in ("columns", "weights"))
+            shares = weights.reshape(len(_NODES), -1)
+            _add_distances(far, own_nodes, _node_points(place, radius), columns, shares)
+    sums = near + _interpolation(points, own_place, radius) @ far
+    sheet = pa.repeat(target["sheet"][0], len(points))
+    return pa.table({"sheet": sheet, "x": points[:, 0], "y": points[:, 1], "sums": as_vectors(sums)})
+
+
+def _add_distances(
+    sums: np.ndarray, points: np.ndarray, others: np.ndarray, columns: np.ndarray, shares: np.ndarray
+) -> None:
+    strips = squared_distance_strips(points, others)
+    sums[:, columns] += np.concatenate([np.sqrt(strip, out=strip) @ shares for _, strip in strips])
+
+
+def _unpack(packed: pa.ListScalar) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A leaf's different points, the columns that occur in it, and each point's share in each."""
+    x, y, column, share = packed.values.to_numpy().reshape(-1, 4).T
+    points, point_at = np.unique(x + 1j * y, return_inverse=True)
+    columns, column_at = np.unique(column.astype(np.int64), return_inverse=True)
+    shares = np.bincount(point_at * len(columns) + column_at, share, len(points) * len(columns))
+    return np.column_stack([points.real, points.imag]), columns, shares.reshape(len(points), -1)
+
+
+def _places(cells: pa.Table) -> list[Place]:
+    return list(zip(*(cells[name].to_pylist() for name in _PLACE), strict=True))
+
+
+def _frame(place: Place, radius: float) -> tuple[np.ndarray, float]:
     """A cell's middle and half its side."""
-    level, *index = cell
+    level, *index = place
     half = radius / 2**level
     return (2 * np.array(index) + 1 - 2**level) * half, half
 
 
-def _node_places(cell: tuple[int, int, int], radius: float) -> np.ndarray:
-    middle, half = _frame(cell, radius)
+def _node_points(place: Place, radius: float) -> np.ndarray:
+    middle, half = _frame(place, radius)
     return middle + half * _NODES
 
 
-def _interpolation(points: np.ndarray, cell: tuple[int, int, int], radius: float) -> np.ndarray:
+def _interpolation(points: np.ndarray, place: Place, radius: float) -> np.ndarray:
     """The (points, nodes) weights that interpolate a smooth function from the cell's nodes."""
-    middle, half = _frame(cell, radius)
+    middle, half = _frame(place, radius)
     across, up = chebyshev.chebvander((points - middle).T / half, _ORDER - 1) @ _BASIS
     return (across[:, :, None] * up[:, None, :]).reshape(len(points), -1)

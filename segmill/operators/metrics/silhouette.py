@@ -4,8 +4,6 @@ A member's score is (b - a) / max(a, b), where a is its mean Euclidean distance
 its segment and b its smallest mean distance to another segment. Lone members score 0.
 """
 
-from dataclasses import replace
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -13,17 +11,20 @@ from pyspark.sql import functions as F
 
 from segmill import limits
 from segmill.errors import SettingsError
-from segmill.functions.arrays import as_matrix, as_vectors, squared_distances
+from segmill.functions.arrays import as_matrix, as_vectors, squared_distance_strips
 from segmill.functions.geometry import squared_distance, stretched_cell, weighted_mean
 from segmill.operators.clustering.points import points_and_weights, uniform_hash
 from segmill.operators.metrics.dispersion import LabeledPoints, is_comparable
 from segmill.operators.metrics.distance_sums import distance_sums
 from segmill.operators.relational.joins import lookup, map_block_pairs
-from segmill.runtime import Stored, store
+from segmill.operators.relational.running import with_running_totals
+from segmill.runtime import Sized, store
 from segmill.schema import NOISE, RUN, RUN_SEGMENT
 
-# A segment with up to this many different points stands for itself in an estimate.
-STAND_INS = 1_024
+# The stand-ins of a segment: this many cells in the plane, this many drawn points otherwise.
+# A segment with no more different points than that stands for itself.
+_CELLS = 256
+_DRAWS = 1_024
 
 # Width of a planar segment's finest cells, as a share of its scatter.
 _CELL_STEP = 1 / 32
@@ -31,22 +32,38 @@ _CELL_STEP = 1 / 32
 # Segments whose stand-ins make up one block.
 _PAGE_SEGMENTS = 16
 
-# Distances measured at a time.
-_STEP_VALUES = 262_144
+# Segments, of whatever run, to which exact distances are summed together.
+_SHEET_SEGMENTS = 64
 
 
 def exact_silhouettes(labeled: LabeledPoints) -> DataFrame:
-    """Each planar segment's ``members`` and their mean score, ``silhouette``, over all pairs."""
+    """Each planar segment's ``members`` and their mean score, ``silhouette``, over all pairs.
+
+    Runs mostly label the same points, so the segments of all runs are laid side by side as the
+    columns of sheets, and the distances between a sheet's points serve all of its columns.
+    """
     if labeled.dims != 2:
         raise SettingsError("The exact silhouette takes two features; estimate it for others.")
-    point = [*RUN_SEGMENT, "x", "y", "weight"]
-    partials = distance_sums(labeled.points).repartition(RUN, "x", "y")
-    totals = partials.groupBy(*point, "other").agg(F.sum("total").alias("total"))
-    sizes = labeled.segments.df.selectExpr(RUN, "segment AS other", "members")
-    sized = lookup(totals, replace(labeled.segments, df=sizes), [RUN, "other"])
-    means = sized.groupBy(*point).agg(
-        F.expr("max(if(other = segment, total / members, NULL)) AS own"),
-        F.expr("min(if(other = segment, NULL, total / members)) AS nearest"),
+    width = max(1, min(labeled.segments.rows, _SHEET_SEGMENTS))
+    points = lookup(labeled.points.df, _slots(labeled.segments), RUN_SEGMENT).selectExpr(
+        "*",
+        "features[0] AS x",
+        "features[1] AS y",
+        f"explode(sequence(first_slot DIV {width}, last_slot DIV {width})) AS sheet",
+    )
+    share = f"if(slot DIV {width} = sheet, weight / members, 0) AS share"
+    sums = distance_sums(points.selectExpr("sheet", "x", "y", f"slot % {width} AS column", share), width)
+
+    def least_between(first, last):
+        start = f"greatest({first} - sheet * {width}, 0)"
+        length = f"greatest({last} - sheet * {width} - {start} + 1, 0)"
+        return f"array_min(slice(sums, int({start} + 1), int({length})))"
+
+    others = f"least({least_between('first_slot', 'slot - 1')}, {least_between('slot + 1', 'last_slot')})"
+    means = (
+        points.join(sums, ["sheet", "x", "y"])
+        .groupBy(*RUN_SEGMENT, "x", "y", "weight")
+        .agg(F.expr(f"min({least_between('slot', 'slot')}) AS own"), F.expr(f"min({others}) AS nearest"))
     )
     return _segment_scores(labeled, means)
 
@@ -60,9 +77,9 @@ def estimated_silhouettes(labeled: LabeledPoints) -> DataFrame:
     if labeled.dims == 2:
         targets = sources = store(_cells(labeled))
     else:
-        targets = replace(labeled.points, df=labeled.points.df.withColumn("blur", F.lit(0.0)))
+        targets = labeled.points.derive(labeled.points.df.withColumn("blur", F.lit(0.0)))
         sources = store(_matched_samples(labeled).withColumn("blur", F.lit(0.0)))
-    return _segment_scores(labeled, _mean_distances(targets, sources))
+    return _segment_scores(labeled, _mean_distances(targets, sources, labeled.segments))
 
 
 def run_silhouettes(segments: DataFrame) -> DataFrame:
@@ -81,6 +98,15 @@ def with_run_silhouette(segments: DataFrame) -> DataFrame:
     ).where("clusters >= 2")
 
 
+def _slots(segments: Sized) -> Sized:
+    """Each segment's ``slot`` in one numbering of all segments, and its run's first and last slot."""
+    counted = segments.derive(segments.df.selectExpr("*", "true AS listed", "1 AS one"))
+    numbered = with_running_totals(counted, ["listed"], RUN_SEGMENT, ["one"])
+    run = f"OVER (PARTITION BY {RUN})"
+    ends = [f"min(one_before) {run} AS first_slot", f"max(one_before) {run} AS last_slot"]
+    return store(numbered.selectExpr(*RUN_SEGMENT, "members", "one_before AS slot", *ends))
+
+
 def _segment_scores(labeled: LabeledPoints, means: DataFrame) -> DataFrame:
     """Average the scores of points whose ``own`` mean distance still counts the point itself."""
     within = "own * members / (members - 1)"
@@ -92,33 +118,38 @@ def _segment_scores(labeled: LabeledPoints, means: DataFrame) -> DataFrame:
 
 
 def _cells(labeled: LabeledPoints) -> DataFrame:
-    """Merge each segment's points into about ``STAND_INS`` cells.
+    """Merge each segment's points into about ``_CELLS`` cells.
 
     Points are counted on a fine grid, sized by the segment's own scatter, which is then coarsened
     as far as its number of occupied cells requires. A cell's ``blur`` is its points' mean squared
     distance from their mean.
     """
-    offsets = [F.expr(f"try_divide(features[{i}] - center[{i}], scatter)") for i in range(2)]
-    grid = F.array(*(stretched_cell(offset, _CELL_STEP) for offset in offsets))
-    points = labeled.with_shape(labeled.points.compact).withColumn("blur", F.lit(0.0))
-    fine = _merged(points, F.when(F.col("different") <= STAND_INS, F.col("features")).otherwise(grid))
-    factor = f"greatest(1, sqrt(count(1) OVER (PARTITION BY {RUN}, segment) / {STAND_INS})) AS factor"
-    coarse = F.expr("if(factor = 1, cell, transform(cell, index -> floor(index / factor)))")
-    return _merged(fine.selectExpr("*", factor), coarse).drop("center", "cell")
+
+    def fine(axis):
+        offset = F.expr(f"try_divide(features[{axis}] - center[{axis}], scatter)")
+        on_grid = stretched_cell(offset, _CELL_STEP)
+        return F.when(F.col("different") <= _CELLS, F.col("features")[axis]).otherwise(on_grid)
+
+    points = labeled.with_shape(labeled.points.compact).selectExpr(
+        "*", "0D AS blur", "center[0] AS center_x", "center[1] AS center_y"
+    )
+    factor = f"greatest(1, sqrt(count(1) OVER (PARTITION BY {RUN}, segment) / {_CELLS})) AS factor"
+    coarse = [F.expr(f"if(factor = 1, {index}, floor({index} / factor))") for index in ("cx", "cy")]
+    cells = _merged(_merged(points, fine(0), fine(1)).selectExpr("*", factor), *coarse)
+    return cells.select(*RUN_SEGMENT, "features", "weight", "blur")
 
 
-def _merged(points: DataFrame, cell: Column) -> DataFrame:
-    """One point per segment and ``cell``. A point that is alone in its cell stays exactly as it is."""
+def _merged(points: DataFrame, cx: Column, cy: Column) -> DataFrame:
+    """One point per segment and cell. A point that is alone in its cell stays exactly as it is."""
     lone = F.expr("array(max(features[0]), max(features[1]))")
-    off_center = squared_distance("features", "center", 2)
-    merged = points.groupBy(*RUN_SEGMENT, "center", cell.alias("cell")).agg(
+    off_center = squared_distance("features", "array(center_x, center_y)", 2)
+    merged = points.groupBy(*RUN_SEGMENT, "center_x", "center_y", cx.alias("cx"), cy.alias("cy")).agg(
         F.when(F.count("*") == 1, lone).otherwise(weighted_mean("features", "weight", 2)).alias("features"),
         F.sum("weight").alias("weight"),
         F.expr(f"sum(weight * (blur + {off_center})) / sum(weight) AS around_center"),
         F.expr("if(count(1) = 1, max(blur), NULL) AS blur"),
     )
-    blur = F.expr(f"nvl(blur, greatest(0, around_center - {off_center}))")
-    return merged.withColumn("blur", blur).drop("around_center")
+    return merged.withColumn("blur", F.expr(f"nvl(blur, greatest(0, around_center - {off_center}))"))
 
 
 def _matched_samples(labeled: LabeledPoints) -> DataFrame:
@@ -127,10 +158,10 @@ def _matched_samples(labeled: LabeledPoints) -> DataFrame:
     Remote points weigh most in mean distances, so they are drawn more often and count less.
     """
     remoteness = f"try_divide(sqrt({squared_distance('features', 'center', labeled.dims)}), scatter)"
-    share = f"least(1, {STAND_INS} * weight / members * (1 + nvl({remoteness}, 1)) / 2)"
+    share = f"least(1, {_DRAWS} * weight / members * (1 + nvl({remoteness}, 1)) / 2)"
     drawn = (
         labeled.with_shape(labeled.points.df)
-        .selectExpr("*", f"if(different <= {STAND_INS}, 1, {share}) AS chance")
+        .selectExpr("*", f"if(different <= {_DRAWS}, 1, {share}) AS chance")
         .where(uniform_hash("features") <= F.col("chance"))
         .selectExpr(*RUN_SEGMENT, "features", "weight / chance AS weight", "center", "scatter")
     )
@@ -148,20 +179,19 @@ def _matched_samples(labeled: LabeledPoints) -> DataFrame:
     return drawn.groupBy(*RUN_SEGMENT).applyInArrow(match, schema)
 
 
-def _mean_distances(targets: Stored, sources: Stored) -> DataFrame:
+def _mean_distances(targets: Sized, sources: Sized, segments: Sized) -> DataFrame:
     """Each target's mean distance to its ``own`` segment's sources and to the ``nearest`` other's."""
     page = f"floor((bigint(segment) - {NOISE}) / {_PAGE_SEGMENTS})"
     layout = targets.compact.groupBy(RUN).agg(
         F.expr(f"ceil(count(1) / {limits.BLOCK_POINTS}) AS blocks"),
         F.expr(f"collect_set({page}) AS pages"),
     )
-    layout = store(layout, longest=F.expr("nvl(max(size(pages)), 0)"))
-    width = layout.figures["longest"] + 2
+    layout = segments.derive(layout)
     columns = [*RUN_SEGMENT, "features", "blur", "double(weight) AS weight", "xxhash64(features) AS point"]
-    left = lookup(targets.df, layout, [RUN], width=width).selectExpr(
+    left = lookup(targets.df, layout, [RUN]).selectExpr(
         *columns, "pmod(xxhash64(features, segment), blocks) AS block", "pages AS partners"
     )
-    right = lookup(sources.df, layout, [RUN], width=width).selectExpr(
+    right = lookup(sources.df, layout, [RUN]).selectExpr(
         *columns, f"{page} AS block", "sequence(0, blocks - 1) AS partners"
     )
     point = [*RUN_SEGMENT, "point", "weight"]
@@ -175,8 +205,7 @@ def _mean_distances(targets: Stored, sources: Stored) -> DataFrame:
         # To second order, only the half of a blur that lies across the line of sight adds distance.
         across, others_across = (side["blur"].to_numpy() / 2 for side in (asking, stand_ins))
         means = np.empty((len(points), len(segments)))
-        for part in np.array_split(np.arange(len(points)), 1 + len(points) * len(others) // _STEP_VALUES):
-            squared = squared_distances(points[part], others)
+        for part, squared in squared_distance_strips(points, others):
             squared += across[part, None]
             squared += others_across
             means[part] = np.sqrt(squared, out=squared) @ shares

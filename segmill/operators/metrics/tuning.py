@@ -3,11 +3,13 @@
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from segmill.errors import SettingsError
-from segmill.functions.geometry import nearest_center
+from segmill.functions.arrays import as_matrix, as_vectors, squared_distances
 from segmill.operators.clustering.dispatch import Clustering
 from segmill.operators.clustering.kmeans import KMeansFit, fit_kmeans_models
 from segmill.operators.clustering.points import PointSet
@@ -15,7 +17,7 @@ from segmill.operators.clustering.settings import Settings
 from segmill.operators.metrics.agreement import adjusted_rand, stability
 from segmill.operators.metrics.dispersion import LabeledPoints
 from segmill.operators.metrics.silhouette import estimated_silhouettes, run_silhouettes
-from segmill.runtime import small_table, store
+from segmill.runtime import small_table, store, use_all_cores
 from segmill.schema import RUN, SEGMENT
 
 
@@ -39,8 +41,9 @@ def sweep_k(
     spark = points.df.sparkSession
     models = [replace(settings, n_clusters=k) for k in range(k_min, k_max + 1)]
     fits = fit_kmeans_models(points, models)
-    members = points.df.select("features", "weight", F.inline(_labels(fits)))
-    labeled = LabeledPoints.of(members, points.dims)
+    labels = _with_segments(points, fits).selectExpr("*", f"posexplode(segments) AS (fit, {SEGMENT})")
+    members = labels.selectExpr(f"string(fit) AS {RUN}", SEGMENT, "features", "weight")
+    labeled = LabeledPoints.of_points(members, points.dims)
     by_run = dict(run_silhouettes(estimated_silhouettes(labeled)).collect())
     silhouettes = [by_run[str(index)] for index in range(len(fits))]
     best = silhouettes.index(max(silhouettes))
@@ -61,7 +64,9 @@ def kmeans_stability(
         raise SettingsError("Stability needs at least one random state.")
     models = [Settings(n_clusters=n_clusters, random_state=state) for state in random_states]
     fits = fit_kmeans_models(points, models)
-    patterns = points.df.groupBy(_labels(fits).alias("pattern")).agg(F.sum("weight").alias("weight"))
+    counted = _with_segments(points, fits).groupBy("segments").agg(F.sum("weight").alias("weight"))
+    pattern = f"transform(segments, ({SEGMENT}, fit) -> struct(string(fit) AS {RUN}, {SEGMENT})) AS pattern"
+    patterns = counted.selectExpr(pattern, "weight")
     overall = stability(adjusted_rand(store(patterns).compact)).drop("pairs").first()
     rows = [
         (state, fit.centers.tolist(), fit.inertia)
@@ -72,7 +77,13 @@ def kmeans_stability(
     return small_table(points.df.sparkSession, rows, schema).withColumns(figures)
 
 
-def _labels(fits: Sequence[KMeansFit]) -> Column:
-    """A point's segment under each fit; the fit's position serves as its run key."""
-    segments = [nearest_center("features", fit.centers)[SEGMENT].alias(SEGMENT) for fit in fits]
-    return F.array(*(F.struct(F.lit(str(i)).alias(RUN), each) for i, each in enumerate(segments)))
+def _with_segments(points: PointSet, fits: Sequence[KMeansFit]) -> DataFrame:
+    """The points with their ``segments`` under all fits; a fit's position serves as its run key."""
+    center_sets = [fit.centers for fit in fits]
+
+    @F.arrow_udf("array<int>")
+    def segments(vectors: pa.Array) -> pa.Array:
+        nearest = [squared_distances(centers, as_matrix(vectors)).argmin(axis=0) for centers in center_sets]
+        return as_vectors(np.column_stack(nearest).astype(np.int32))
+
+    return use_all_cores(points.df).withColumn("segments", segments("features"))

@@ -1,7 +1,6 @@
 """Connected components and shortest links of graphs given as edge tables."""
 
 from bisect import bisect_left
-from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -12,13 +11,13 @@ from segmill import limits
 from segmill.functions.arrays import component_roots
 from segmill.operators.relational.joins import lookup
 from segmill.operators.relational.running import with_running_totals
-from segmill.runtime import Stored, store, union_all
+from segmill.runtime import Sized, store, union_all
 
 # Edges drawn to choose a length that splits a large edge table roughly in half.
 _PIVOT_SAMPLE = 101
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: Sized) -> DataFrame:
     """Label the nodes of many graphs at once.
 
     ``edges`` has the bigint columns ``group``, ``a`` and ``b``. The result has ``group``, ``node``
@@ -26,11 +25,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     task, every node is contracted into a pseudo-randomly chosen neighbor, which removes a
     constant share of the nodes each time (Lacki, Mirrokni and Wlodarczyk, 2018).
     """
-    remaining = store(edges.select("group", "a", "b"))
+    remaining = edges.derive(edges.df.select("group", "a", "b"))
+    if remaining.rows > limits.SINGLE_PARTITION_ROWS:
+        remaining = store(remaining.df)
     contractions = []
     while remaining.rows > limits.TASK_ROWS:
         contractions.append(store(_leaders(remaining.df, seed=len(contractions))))
-        contracted = _contract(remaining.df, contractions[-1])
+        contracted = between_components(remaining.df, contractions[-1])
         remaining = store(contracted.select("group", "a", "b").distinct())
 
     schema = "group long, node long, component long"
@@ -44,10 +45,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return _relabel(labels, "component", store(smallest.toDF("group", "node", "component")))
 
 
-def numbered_components(edges: DataFrame) -> DataFrame:
+def numbered_components(edges: Sized) -> DataFrame:
     """``group``, ``node`` and ``segment``: components numbered from 0 by their smallest node."""
     components = connected_components(edges).selectExpr("*", "int(node = component) AS opens")
-    ranked = with_running_totals(store(components), ["group"], ["component", "node"], ["opens"])
+    nodes = edges.derive(components, 2)
+    nodes = nodes if nodes.rows <= limits.WINDOW_ROWS else store(components)
+    ranked = with_running_totals(nodes, ["group"], ["component", "node"], ["opens"])
     return ranked.selectExpr("group", "node", "int(opens_before + opens - 1) AS segment")
 
 
@@ -66,13 +69,14 @@ def shortest_links(edges: DataFrame, merges: int) -> DataFrame:
         pivot = sorted(row.link for row in drawn)[(len(drawn) - 1) // 2]
         pivot = F.struct(*map(F.lit, pivot)).cast("struct<distance: double, a: long, b: long>")
         short = remaining.df.where(F.col("link") <= pivot)
-        joined = store(connected_components(short), merges=F.expr("count_if(node != component)"))
+        components = connected_components(remaining.derive(short))
+        joined = store(components, merges=F.expr("count_if(node != component)"))
         if joined.figures["merges"] > merges:
             remaining = store(short)
         else:
             taken.append(short.select("link.a", "link.b"))
             merges -= joined.figures["merges"]
-            remaining = store(_contract(remaining.df, joined))
+            remaining = store(between_components(remaining.df, joined))
 
     def take_shortest(batches):
         for table in _whole(batches):
@@ -83,6 +87,12 @@ def shortest_links(edges: DataFrame, merges: int) -> DataFrame:
     return union_all([*taken, in_order.mapInArrow(take_shortest, "a long, b long")])
 
 
+def between_components(edges: DataFrame, labels: Sized) -> DataFrame:
+    """The edges that join different components, with ``a`` and ``b`` replaced by those, ascending."""
+    moved = _relabel(_relabel(edges, "a", labels), "b", labels).where("a != b")
+    return moved.withColumns({"a": F.least("a", "b"), "b": F.greatest("a", "b")})
+
+
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     """Each node's choice among itself and its neighbors: the one with the lowest hash."""
     priority_a, priority_b = (F.xxhash64(end, F.lit(seed)) for end in "ab")
@@ -95,18 +105,13 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("group", "node").agg(F.min_by("leader", "priority").alias("component"))
 
 
-def _relabel(df: DataFrame, column: str, labels: Stored) -> DataFrame:
+def _relabel(df: DataFrame, column: str, labels: Sized) -> DataFrame:
     """Replace the nodes in ``column`` by their component, where ``labels`` has one."""
-    mapping = replace(labels, df=labels.df.toDF("group", column, "_label"))
+    mapping = labels.derive(labels.df.toDF("group", column, "_label"))
     joined = lookup(df, mapping, ["group", column], "left", width=3)
     return joined.withColumn(column, F.coalesce("_label", column)).select(*df.columns)
 
 
-def _contract(edges: DataFrame, labels: Stored) -> DataFrame:
-    moved = _relabel(_relabel(edges, "a", labels), "b", labels).where("a != b")
-    return moved.withColumns({"a": F.least("a", "b"), "b": F.greatest("a", "b")})
-
-
 def _whole(batches) -> list[pa.Table]:
     """A partition's batches as one table, or nothing for an empty partition."""
     batches = list(batches)

@@ -9,7 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from segmill import limits
-from segmill.runtime import Stored, checkpoint, spread
+from segmill.runtime import Sized, checkpoint, spread
 
 # Values in an ordinary row.
 _NARROW_ROW = 8
@@ -17,7 +17,7 @@ _NARROW_ROW = 8
 
 def lookup(
     facts: DataFrame,
-    table: Stored,
+    table: Sized,
     keys: Sequence[str],
     how: str = "inner",
     width: int = _NARROW_ROW,

@@ -46,7 +46,7 @@ def describe(df: DataFrame, features: Sequence[str], keys: Sequence[str] = ()) -
 
 
 def sketch(
-    df: DataFrame, features: Sequence[str], keys: Sequence[str] = (), accuracy: int = 2_000
+    df: DataFrame, features: Sequence[str], keys: Sequence[str] = (), accuracy: int = 1_000
 ) -> DataFrame:
     """Like ``describe``, in one pass that shuffles only sketches.
 

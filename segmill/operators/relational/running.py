@@ -6,22 +6,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from segmill import limits
-from segmill.runtime import Stored, checkpoint, task_count
+from segmill.runtime import Sized, checkpoint, task_count
 
 
 def with_running_totals(
-    table: Stored, keys: Sequence[str], order: Sequence[str], amounts: Sequence[str]
+    table: Sized, keys: Sequence[str], order: Sequence[str], amounts: Sequence[str]
 ) -> DataFrame:
     """Add, for each amount, its sum over the group's earlier rows and over the whole group.
 
     The new columns are ``<amount>_before`` and ``<amount>_total``. Keys must not be null, and
-    ``order`` must be unique within a group. A table too large for one task is cut into ranges:
-    each range is summed on its own and then offset by the subtotals of the ranges before it.
+    ``order`` must be unique within a group. If a group is too large for one task, the table is cut
+    into ranges, each summed on its own and then offset by the subtotals of the ranges before it.
     """
-    if table.rows <= limits.TASK_ROWS:
+    if table.rows <= limits.WINDOW_ROWS or _largest_group(table.df, keys) <= limits.WINDOW_ROWS:
         return table.compact.selectExpr("*", *_window_sums(keys, order, amounts))
 
-    ranges = max(task_count(table.df.sparkSession), table.rows // limits.RANGE_ROWS)
+    ranges = max(task_count(table.df.sparkSession), table.rows // limits.TASK_ROWS)
     ranged = table.df.repartitionByRange(ranges, *keys, *order)
     ranged = checkpoint(ranged.withColumn("_range", F.spark_partition_id()))
     piece = [*keys, "_range"]
@@ -34,6 +34,10 @@ def with_running_totals(
     return ranged.join(offsets, piece).withColumns(within_range).drop("_range")
 
 
+def _largest_group(df: DataFrame, keys: Sequence[str]) -> int:
+    return df.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+
+
 def _sum_before(amount: str, keys: Sequence[str], order: Sequence[str]) -> str:
     frame = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     window = f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)} {frame}"

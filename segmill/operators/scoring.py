@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from segmill.functions.geometry import squared_distance
+from segmill.functions.geometry import nearest_listed
 from segmill.operators.clustering.kmeans import refine_centers
 from segmill.operators.clustering.points import PointSet
 from segmill.operators.models import IS_COMPLETE, ScoringModel, model_segments, newest_models, usable
@@ -38,32 +38,32 @@ def score_as_of(records: DataFrame, models: DataFrame, time: str) -> DataFrame:
     def month(column):
         return f"year({column}) * 12 + month({column})"
 
+    nowhere = f"array_repeat(NULL, {len(CLUSTER_FEATURES)})"
     terms = usable(models).selectExpr(
         "model_id",
         "saved_at",
         "lead(saved_at) OVER (ORDER BY saved_at, model_id) AS replaced_at",
-        "scaler",
         "personas",
-        "array_compact(transform(centers, (center, segment) -> "
-        f"if({IS_COMPLETE}, struct(segment, center), NULL))) AS options",
+        f"flatten(transform(centers, center -> if({IS_COMPLETE}, center, {nowhere}))) AS coordinates",
+        *(f"scaler.{figure} AS {figure}s" for figure in ("median", "mean", "scale")),
     )
     months = f"sequence({month('saved_at')}, {month('nvl(replaced_at, saved_at)')})"
     terms = store(
         terms.selectExpr("*", f"explode({months}) AS month"),
         last_month=F.expr("nvl(max(month), 0)"),
-        width=F.expr("nvl(max(size(personas)), 0) * 4 + 16"),
+        longest=F.expr("nvl(max(size(personas)), 0)"),
     )
+    longest = terms.figures["longest"]
     in_force = F.expr(f"saved_at <= {time} AND (replaced_at IS NULL OR {time} < replaced_at)")
     dated = records.withColumn("month", F.expr(f"least({month(time)}, {terms.figures['last_month']})"))
-    matched = lookup(dated, terms, ["month"], "left", terms.figures["width"], where=in_force)
+    matched = lookup(dated, terms, ["month"], "left", 4 * longest + 16, where=in_force)
 
-    scaled = ", ".join(
-        f"(nvl({name}, scaler[{i}].median) - scaler[{i}].mean) / scaler[{i}].scale"
-        for i, name in enumerate(CLUSTER_FEATURES)
-    )
-    squared = squared_distance("features", "option.center", len(CLUSTER_FEATURES))
-    nearest = f"array_min(transform(options, option -> struct({squared} AS squared, option.segment)))"
-    placed = matched.withColumn("features", F.expr(f"array({scaled})")).withColumn("nearest", F.expr(nearest))
+    scaled = [
+        f"(nvl({name}, medians[{axis}]) - means[{axis}]) / scales[{axis}]"
+        for axis, name in enumerate(CLUSTER_FEATURES)
+    ]
+    placed = matched.withColumn("features", F.array(*map(F.expr, scaled)))
+    placed = placed.withColumn("nearest", nearest_listed("features", "coordinates", len(scaled), longest))
     return placed.selectExpr(
         *records.columns,
         "model_id",
@@ -128,7 +128,7 @@ def refreshed_centers(customers: DataFrame, model: ScoringModel) -> DataFrame:
     """Move a model's centers to today's customers by k-means; segments keep their numbers."""
     rows = []
     if model.can_score:
-        points = PointSet.of(model.preparation.transform(customers))
+        points = PointSet.of(model.preparation.transform(customers), dims=len(CLUSTER_FEATURES))
         fit, iterations = refine_centers(points, model.centers)
         columns = (model.segments, fit.centers.tolist(), fit.members.tolist(), fit.inertias.tolist())
         rows = [(*row, iterations) for row in zip(*columns, strict=True)]

@@ -76,7 +76,7 @@ def compare_candidates(
         )
         register = [(name, each.settings.name, each.n_clusters) for name, each in fits.items()]
         register = small_table(spark, register, f"{RUN} string, algorithm string, n_clusters int")
-        ranking = rank(evaluate(LabeledPoints.of(members, points.dims), register), tie_break=[RUN])
+        ranking = rank(evaluate(LabeledPoints.of_points(members, points.dims), register), tie_break=[RUN])
         ranking = ranking.selectExpr(f"{RUN} AS candidate", "n_clusters", *METRICS, "score", "place")
         ranking = write_parquet(ranking, f"{path}/ranking")
         write_summary_csv(having_metrics(ranking), f"{path}/comparison", ["place"])

@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from segmill.functions.grades import offered_segments
 from segmill.operators.clustering.dbscan import dbscan_per_group
 from segmill.operators.clustering.grouped_kmeans import assign_within_groups, fit_per_group
+from segmill.operators.clustering.points import fold
 from segmill.operators.clustering.settings import Settings
 from segmill.operators.features import standardize_within
 from segmill.operators.personas import CENTER_COLUMNS
 from segmill.operators.quality import distinct_customers
-from segmill.runtime import Stored, store
+from segmill.runtime import Sized, store
 from segmill.schema import CLUSTER_FEATURES, CUSTOMER_ID, SEGMENT
 from segmill.sinks.files import write_tables
 from segmill.sinks.versions import VersionedFolder
@@ -25,11 +26,12 @@ def segment_malls(shoppers: DataFrame, output_dir: str, most_segments: int = 5)
     and under ``skipped`` the malls that have no more different points than segments.
     """
     rows, scaling = _standardized_by_mall(shoppers)
-    points = store(rows.groupBy(MALL, "features").agg(F.count("*").alias("weight"))).compact
+    points = store(fold(rows, [MALL], len(CLUSTER_FEATURES), F.count("*").alias("weight"))).compact
     sizes = points.groupBy(MALL).agg(
         F.count("*").alias("different"), offered_segments(F.sum("weight"), most_segments).alias("k")
     )
-    models = fit_per_group(points, store(sizes.where("different > k").join(scaling.df, MALL)), MALL)
+    malls = store(sizes.join(scaling.df, MALL))
+    models = fit_per_group(points, malls.derive(malls.df.where("different > k")), MALL, most_segments)
 
     centers = [
         f"centers[segment][{axis}] * scales[{axis}] + means[{axis}] AS {name}"
@@ -37,10 +39,11 @@ def segment_malls(shoppers: DataFrame, output_dir: str, most_segments: int = 5)
     ]
     segments = models.df.join(scaling.df, MALL).selectExpr("*", "inline(segments)")
     reason = F.format_string("Only %d different points for %d segments.", "different", "k")
+    labels = assign_within_groups(rows, models, MALL, most_segments)
     tables = {
         "segments": segments.selectExpr(MALL, SEGMENT, *centers, "members AS customers", "inertia"),
-        "labels": assign_within_groups(rows, models, MALL).select(CUSTOMER_ID, MALL, SEGMENT),
-        "skipped": sizes.where("different <= k").select(MALL, reason.alias("reason")),
+        "labels": labels.select(CUSTOMER_ID, MALL, SEGMENT),
+        "skipped": malls.df.where("different <= k").select(MALL, reason.alias("reason")),
     }
     with VersionedFolder(shoppers.sparkSession, output_dir).publish() as path:
         return write_tables(tables, path)["segments"]
@@ -52,6 +55,6 @@ def dense_groups_by_mall(shoppers: DataFrame, settings: Settings = Settings("dbs
     return dbscan_per_group(rows, MALL, settings).select(CUSTOMER_ID, MALL, SEGMENT, "is_core")
 
 
-def _standardized_by_mall(shoppers: DataFrame) -> tuple[DataFrame, Stored]:
+def _standardized_by_mall(shoppers: DataFrame) -> tuple[DataFrame, Sized]:
     customers = distinct_customers(shoppers.where(F.isnotnull(MALL)), [MALL, *CLUSTER_FEATURES])
     return standardize_within(store(customers).compact, MALL, CLUSTER_FEATURES)

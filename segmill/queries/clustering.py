@@ -46,8 +46,9 @@ def kmeans_segments(spark: SparkSession, data_dir: str, settings: Settings = Set
 
 def kmeans_all_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make five k-means segments from age, income, spending and genre together."""
-    rows, _ = fit_on_customers(Inputs(spark, data_dir).table("shoppers"))
-    return fit_kmeans(PointSet.of(rows)).label(rows).drop("features")
+    rows, preparation = fit_on_customers(Inputs(spark, data_dir).table("shoppers"))
+    points = PointSet.of(rows, dims=len(preparation.feature_names))
+    return fit_kmeans(points).label(rows).drop("features")
 
 
 def kmeans_wide_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Queries that judge the stored segmentations, on standardized income and spending."""
+"""Queries that assess the stored segmentations, on standardized income and spending."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,7 +52,7 @@ def run_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stored_run_stability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge, for each number of segments, how well the stored k-means runs agree."""
+    """Tell, for each number of segments, how well the stored k-means runs agree."""
     inputs = Inputs(spark, data_dir)
     runs = inputs.table("past_runs").where("algorithm = 'kmeans' AND n_clusters IS NOT NULL")
     groups = agreement.stability_within(inputs.labels(), runs, "n_clusters")

@@ -5,7 +5,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Hashable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import reduce
 from typing import Any
 
@@ -51,26 +51,30 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class Stored:
-    """A checkpointed table whose exact size is known."""
+class Sized:
+    """A table with a proven bound on its ``rows``, and the ``figures`` taken while storing it."""
 
     df: DataFrame
     rows: int
-    figures: Mapping[str, Any]
+    figures: Mapping[str, Any] = field(default_factory=dict)
 
     @property
     def compact(self) -> DataFrame:
         """The table as a single partition if it is tiny, otherwise unchanged."""
         return self.df.coalesce(1) if self.rows <= limits.SINGLE_PARTITION_ROWS else self.df
 
+    def derive(self, df: DataFrame, growth: int = 1) -> "Sized":
+        """A table made from this one that has at most ``growth`` rows for each of its rows."""
+        return Sized(df, self.rows * growth)
 
-def store(df: DataFrame, **figures: Column) -> Stored:
-    """Checkpoint ``df``, taking its row count and the given aggregates in the same pass."""
+
+def store(df: DataFrame, **figures: Column) -> Sized:
+    """Checkpoint ``df``, taking its exact row count and the given aggregates in the same pass."""
     observation = Observation()
     named = [figure.alias(name) for name, figure in figures.items()]
     saved = checkpoint(df.observe(observation, F.expr("count(1) AS rows"), *named))
     observed = observation.get
-    return Stored(saved, observed["rows"], observed)
+    return Sized(saved, observed["rows"], observed)
 
 
 def collect_bounded(df: DataFrame, bound: int, what: str) -> list[Row]:

@@ -31,8 +31,8 @@ def read_upload_folder(spark: SparkSession, path: str) -> DataFrame:
     A file's id is the hash of its path. Files do not say who sent them, so ``mall_id`` is null.
     A file that is not UTF-8 has no readable content and counts as lost.
     """
-    reader = spark.read.format("binaryFile").options(pathGlobFilter="*.[cC][sS][vV]", recursiveFileLookup=True)
-    found = load(reader, path)
+    reader = spark.read.options(pathGlobFilter="*.[cC][sS][vV]", recursiveFileLookup=True)
+    found = load(reader.format("binaryFile"), path)
     scanned = found.select(
         _file_name("_metadata.file_path"),
         F.expr("CAST(modificationTime AS timestamp_ntz) AS received_at"),
@@ -62,7 +62,7 @@ def inspect_files(files: DataFrame) -> DataFrame:
         .withColumns({"lacking": _culprits(_is_lacking), "mistyped": _culprits(_is_mistyped)})
     )
     broken = F.exists(lines, lambda line: line.isNull() | (F.size(line) > F.size("header")))
-    judged = parsed.withColumn(
+    assessed = parsed.withColumn(
         "verdict",
         F.when(F.isnull("content"), "not_found")
         .when(broken, "parse_error")
@@ -72,7 +72,7 @@ def inspect_files(files: DataFrame) -> DataFrame:
         .otherwise(ACCEPTED),
     )
     verdict = F.col("verdict")
-    return judged.select(
+    return assessed.select(
         *files.columns,
         verdict,
         F.when(verdict == "missing_columns", F.col("lacking"))

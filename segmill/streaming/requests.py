@@ -83,9 +83,11 @@ def follow_centers(
     _require(model.can_score)
     spark = requests.sparkSession
     folder = VersionedFolder(spark, output_dir)
+    cell = summary_cell(middle=F.lit([0.0, 0.0]), spread=F.lit([1.0, 1.0]))
     cells = (
         model.preparation.transform(first_deliveries(view_inputs(requests)))
-        .groupBy(summary_cell(F.lit([0.0, 0.0]), F.lit([1.0, 1.0])).alias("cell"))
+        .withColumns(cell)
+        .groupBy(*cell)
         .agg(weighted_mean("features", "1", 2).alias("features"), F.count("*").alias("weight"))
     )
 

@@ -54,8 +54,9 @@ def large_data_routes(monkeypatch):
         "SINGLE_PARTITION_ROWS": 0,
         "BROADCAST_VALUES": 0,
         "TASK_ROWS": 60,
-        "RANGE_ROWS": 60,
+        "WINDOW_ROWS": 60,
         "BLOCK_POINTS": 24,
+        "PAGE_SEGMENTS": 3,
         "MATRIX_GROUPS": 60,
     }
     for name, value in bounds.items():

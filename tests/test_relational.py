@@ -85,7 +85,7 @@ def test_components_of_a_chain_a_star_and_scattered_edges(spark, either_route):
         for group, edges in graphs.items()
         for labeled in smallest_connected({node for edge in edges for node in edge}, edges).items()
     ]
-    found = connected_components(small_table(spark, rows, "group long, a long, b long"))
+    found = connected_components(store(small_table(spark, rows, "group long, a long, b long")))
     assert sorted(found.collect()) == sorted(expected)
 
 
