@@ -25,8 +25,9 @@ from segmill.runtime import compute_in_tasks, task_count
 
 log = logging.getLogger(__name__)
 
-# How far apart two planar points of one micro-cluster may be.
-RESOLUTION = 0.1
+# How far apart two planar points of one micro-cluster may be, by linkage. Ward's costs are exact for
+# micro-clusters of any size; the other two treat a micro-cluster as one point.
+RESOLUTIONS = {"ward": 0.2, "complete": 0.1, "average": 0.1}
 
 # A grid is refined until it has this many micro-clusters per wanted segment.
 _CELLS_PER_SEGMENT = 10
@@ -77,14 +78,14 @@ class Hierarchy:
 
 
 def build_hierarchy(
-    points: PointSet, settings: Settings = Settings("agglomerative"), resolution: float = RESOLUTION
+    points: PointSet, settings: Settings = Settings("agglomerative"), resolution: float | None = None
 ) -> Hierarchy:
     """The hierarchy of all points, fine enough to be cut into ``settings.n_clusters`` segments."""
     settings.check(points.total)
     points.require_distinct(settings.n_clusters)
     if settings.linkage == "single":
         raise SettingsError("Single linkage needs no micro-clusters; use single_linkage instead.")
-    cell, table = _micro_clusters(points, settings.n_clusters, resolution)
+    cell, table = _micro_clusters(points, settings.n_clusters, resolution or RESOLUTIONS[settings.linkage])
     table = table.take(reading_order(as_matrix(table["features"])))
     means, weights = points_and_weights(table)
     # Sums differ in their last bits between runs, and must not decide ties.

@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
-from segmill.errors import ColumnKindError, EmptyTableError, MissingColumnsError
+from segmill.errors import ColumnKindError, DataError, EmptyTableError, MissingColumnsError
 from segmill.runtime import store
-from segmill.schema import CUSTOMER_ID, GENRE, NUMERIC_FEATURES, RUN, VALID_RANGES
+from segmill.schema import ATTRIBUTES, CUSTOMER_ID, GENRE, NUMERIC_FEATURES, RUN, VALID_RANGES
 
 # 2**14 registers give distinct counts a relative standard error of 0.8 percent.
 _SKETCH_BITS = 14
@@ -43,6 +43,14 @@ def validate_customers(
     return df
 
 
+def require_one_customer_per_id(df: DataFrame) -> DataFrame:
+    """Return ``df`` if every row has an id and rows that share one are copies, as all jobs assume."""
+    versions = distinct_customers(df, ATTRIBUTES).groupBy(CUSTOMER_ID).count()
+    if offender := versions.where(f"{CUSTOMER_ID} IS NULL OR count > 1").first():
+        raise DataError(f"The customer id {offender[CUSTOMER_ID]} does not stand for exactly one customer.")
+    return df
+
+
 def distinct_customers(shoppers: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each customer once, with the given columns.
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmill.errors import ColumnKindError, EmptyTableError
-from segmill.operators.quality import require_columns, validate_customers
+from segmill.operators.quality import require_columns, require_one_customer_per_id, validate_customers
 from segmill.schema import CSV_HEADERS, GENRE
 from segmill.sources.tables import load
 from segmill.sources.uploads import NUMBER_PATTERN, cell_value, typed_record
@@ -13,8 +13,8 @@ from segmill.sources.uploads import NUMBER_PATTERN, cell_value, typed_record
 def read_customers(spark: SparkSession, path: str) -> DataFrame:
     """Read and validate a customer table: CSV if the path ends in .csv, otherwise Parquet."""
     if path.lower().endswith(".csv"):
-        return read_customer_csv(spark, path)
-    return validate_customers(load(spark.read.format("parquet"), path))
+        return require_one_customer_per_id(read_customer_csv(spark, path))
+    return require_one_customer_per_id(validate_customers(load(spark.read.format("parquet"), path)))
 
 
 def read_customer_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -22,7 +22,8 @@ _GENRES = ["Female", "Male", "Female", "Male", None, "", " Male", "MÄNNLICH", "
 _NOTES = [
     *[None] * 8,
     *["", " ", "  padded  ", '"', '""', 'a "quote", a comma', "back\\slash\\", '\\"', "NULL", "\ttab\t"],
-    *["two\nlines", "windows\r\nlines", "lone\rreturn", "ends\r", "\n", "#hash", "\ufeffmark", "long, " * 9000],
+    *["two\nlines", "windows\r\nlines", "lone\rreturn", "ends\r", "\n", "#hash", "\ufeffmark"],
+    "long, " * 9000,
 ]
 
 # Deliberately broken and unusual files, made up to reach every verdict.
@@ -48,7 +49,8 @@ UPLOADS = [
     f"{HEADER}\n1,NA,30,40,50\n",
     f"{HEADER}\n1,Male,30,40,50\r",
     f"{HEADER}\n1,Male,30,40,50\n \n",
-    f"{HEADER}\n" + "".join(f"{7000 + i},Male,{20 + i % 9},{i % 7 * 15 + i % 4},{i % 3 * 40}\n" for i in range(90)),
+    f"{HEADER}\n"
+    + "".join(f"{7000 + i},Male,{20 + i % 9},{i % 7 * 15 + i % 4},{i % 3 * 40}\n" for i in range(90)),
 ]
 
 
@@ -61,7 +63,7 @@ def write_table(folder: Path, name: str, rows, file_name: str | None = None) ->
     pq.write_table(pa.Table.from_pylist(records, schema), path)
 
 
-def model(model_id, days, centers, personas=None, **changes):
+def model(model_id, days, centers, **changes):
     """A saved model row that is usable unless ``changes`` spoil it."""
     row = {
         "model_id": model_id,
@@ -71,7 +73,7 @@ def model(model_id, days, centers, personas=None, **changes):
         "config": (len(centers), None, None, None),
         "scaler": [("annual_income", 60.0, 64.0, 32.0), ("spending_score", 50.0, 48.0, 16.0)],
         "centers": centers,
-        "personas": ["vip", "patron", None, "saver", "budget"][: len(centers)] if personas is None else personas,
+        "personas": ["vip", "patron", None, "saver", "budget"][: len(centers)],
     }
     return tuple((row | changes).values())
 
@@ -143,12 +145,14 @@ def _shoppers(chance):
     rows = []
     for i in range(240):
         income, spending = chance.choice([(25, 20), (25, 80), (55, 50), (95, 15), (95, 85)])
-        values = [chance.randint(18, 70), income + chance.randint(-40, 40) / 4, spending + chance.randint(-9, 9)]
+        age = chance.randint(18, 70)
+        values = [age, income + chance.randint(-40, 40) / 4, spending + chance.randint(-9, 9)]
         age, income, spending = (_sometimes_null(chance, value) for value in values)
         if i % 3 == 0:
             income, spending = 61.5, 47
         mall = chance.choice([1, 1, 1, 1, 2, 2, 3, None])
-        rows.append((5_000_000_000 + i, mall, chance.choice(_GENRES), age, income, spending, _NOTES[i % len(_NOTES)]))
+        genre, note = chance.choice(_GENRES), _NOTES[i % len(_NOTES)]
+        rows.append((5_000_000_000 + i, mall, genre, age, income, spending, note))
     rows += [(-7 - i, 4, None, None, None, 10 * i, None) for i in range(5)]
     rows += [(77 + i, 5, "Male", 33, 12.5, 3, None) for i in range(6)]
     return [*rows, (1, 6, "Female", -1, 450.0, 140, None), (2, 1, "Male", 125, -1.0, 0, None)]
@@ -161,9 +165,11 @@ def _labels(chance, shoppers):
         rows.append((customer, "bands", quadrant))
         rows.append((customer, "bands/again", 3 - quadrant if place % 9 else 0))
         if place % 10:
-            rows.append((customer, "Ragged", {4: 700, 6: 2_000_000_000}.get(mall, chance.choice([-1, quadrant]))))
+            segment = {4: 700, 6: 2_000_000_000}.get(mall, chance.choice([-1, quadrant]))
+            rows.append((customer, "Ragged", segment))
         if place < 12:
-            rows += [(customer, "one segment", 0), (customer, "only noise", -1), (customer, "all alone", place)]
+            segments = {"one segment": 0, "only noise": -1, "all alone": place}
+            rows += [(customer, *label) for label in segments.items()]
         if income in (61.5, 12.5) and spending in (47, 3):
             rows.append((customer, "equal points", int(income > 20)))
         if 20 < place < 50:

@@ -72,7 +72,7 @@ def test_large_data_route_gives_the_same_result(spark, awkward_dir, large_data_r
 
 
 @pytest.mark.parametrize("name", NEED_A_MODEL)
-@pytest.mark.parametrize("saved", [model(1, 0, []), model(1, 0, [[None, 1.0]])], ids=["unusable", "no center"])
+@pytest.mark.parametrize("saved", [model(1, 0, []), model(1, 0, [[None, 1.0]])], ids=["unusable", "blind"])
 def test_without_a_model_that_can_score(spark, tmp_path, name, saved):
     write_awkward_tables(tmp_path, saved_models=[saved])
     check(spark, tmp_path, name)

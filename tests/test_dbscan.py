@@ -14,7 +14,7 @@ from tests import brute_force as brute
 from tests import shapes
 from tests.comparing import rows_of
 
-LATTICE = np.array([[x / 2, y / 2] for x in range(-4, 5) for y in range(-4, 5) if (x * y + x) % 5], dtype=float)
+LATTICE = np.array([[x / 2, y / 2] for x in range(-4, 5) for y in range(-4, 5) if (x * y + x) % 5])
 
 
 def outcome(rows):
@@ -42,7 +42,7 @@ def check(spark, points, eps, min_samples, metric):
         (shapes.blobs(200, dims=3), 0.3, 5, "euclidean"),
         (shapes.blobs(20, dims=3), 0.01, 5, "manhattan"),
     ],
-    ids=["crowded", "manhattan", "rings", "ties", "manhattan ties", "all core", "all noise", "wide", "wide noise"],
+    ids=["crowded", "L1", "rings", "ties", "L1 ties", "all core", "all noise", "wide", "wide noise"],
 )
 def test_labels_are_exact(spark, points, eps, min_samples, metric):
     check(spark, points, eps, min_samples, metric)
@@ -80,7 +80,8 @@ def test_the_sweep_counts_every_setting(spark, data_dir):
     for eps, min_samples in clustering.DBSCAN_GRID:
         segments, is_core = brute.dbscan(points, eps, min_samples)
         sizes = [segments.count(segment) for segment in range(max(segments) + 1)]
-        expected.append((eps, min_samples, len(sizes), sum(is_core), segments.count(-1), max(sizes, default=0)))
+        largest = max(sizes, default=0)
+        expected.append((eps, min_samples, len(sizes), sum(is_core), segments.count(-1), largest))
     assert sorted(clustering.dbscan_parameter_sweep(spark, data_dir).collect()) == expected
 
 

@@ -15,7 +15,12 @@ from tests import brute_force as brute
 from tests import shapes
 from tests.comparing import rows_of
 
-LINKAGES = [("ward", "euclidean"), ("complete", "euclidean"), ("average", "euclidean"), ("average", "manhattan")]
+LINKAGES = [
+    ("ward", "euclidean"),
+    ("complete", "euclidean"),
+    ("average", "euclidean"),
+    ("average", "manhattan"),
+]
 
 
 def labels_of(spark, points, k, linkage, metric="euclidean"):
@@ -40,7 +45,8 @@ def test_few_points_give_the_exact_hierarchy(spark, either_route, linkage, metri
 def test_ward_on_micro_clusters_is_close_to_kmeans(spark, monkeypatch, dims):
     monkeypatch.setattr(limits, "SUMMARY_POINTS", 150)
     points = shapes.blobs(2000, dims)
-    assert brute.within_ss(points, labels_of(spark, points, 4, "ward")) <= 1.25 * brute.best_inertia(points, 4)
+    labels = labels_of(spark, points, 4, "ward")
+    assert brute.within_ss(points, labels) <= 1.25 * brute.best_inertia(points, 4)
 
 
 @pytest.mark.parametrize("spread", [1e-4, 1e3])

@@ -2,7 +2,13 @@
 
 import pytest
 
-from segmill.errors import ColumnKindError, EmptyTableError, MissingColumnsError, SourceNotFoundError
+from segmill.errors import (
+    ColumnKindError,
+    DataError,
+    EmptyTableError,
+    MissingColumnsError,
+    SourceNotFoundError,
+)
 from segmill.plans import ingest
 from segmill.queries.inputs import Inputs
 from segmill.sinks.versions import VersionedFolder
@@ -73,7 +79,8 @@ def test_merging_ignores_order_grouping_and_repeats(spark, awkward_dir, tmp_path
 def test_a_single_csv_table_is_typed(spark, tmp_path):
     path = tmp_path / "customers.csv"
     path.write_text(f'Remark,{HEADER}\n"a, b",0001,Male,19,15.5,39\n,2,Female,NA,,81\n')
-    assert read_customers(spark, str(path)).collect() == [(1, "Male", 19, 15.5, 39), (2, "Female", None, None, 81)]
+    rows = read_customers(spark, str(path)).collect()
+    assert rows == [(1, "Male", 19, 15.5, 39), (2, "Female", None, None, 81)]
 
 
 # The contents are made up to fail one check each.
@@ -85,6 +92,8 @@ def test_a_single_csv_table_is_typed(spark, tmp_path):
         ("CustomerID,Genre\n1,Male\n", MissingColumnsError),
         (f"{HEADER}\n1,Male,19,15,39\n2,Male,old,15,39\n", ColumnKindError),
         (f"{HEADER}\n1,0,19,15,39\n", ColumnKindError),
+        (f"{HEADER}\n1,Male,19,15,39\n1,Male,20,15,39\n", DataError),
+        (f"{HEADER}\n,Male,19,15,39\n", DataError),
     ],
 )
 def test_an_unsound_csv_table_fails_as_a_whole(spark, tmp_path, content, error):

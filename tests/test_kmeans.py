@@ -1,6 +1,7 @@
 """K-means: one fit, sweeps, stability, per-mall models and refreshing a saved model."""
 
 from itertools import combinations, groupby
+from operator import itemgetter
 
 import numpy as np
 import pytest
@@ -69,7 +70,7 @@ def test_wide_vectors_leave_out_incomplete_rows(spark, data_dir):
 
 
 @pytest.mark.parametrize("dims", [1, 2, 7])
-def test_fit_seeded_from_a_summary_is_as_good_and_ignores_partitioning(spark, small_summaries, either_route, dims):
+def test_fit_seeded_from_a_summary_is_as_good_and_repeatable(spark, small_summaries, either_route, dims):
     points = shapes.blobs(1500, dims, centers=5)
     rows = shapes.as_rows(spark, points)
     fit, again = (fit_kmeans(PointSet.of(each)) for each in (rows, rows.repartition(5)))
@@ -117,10 +118,10 @@ def test_a_single_fit_has_no_agreement(spark):
 
 def check_malls(spark, data_dir, output_dir):
     segments = rows_of(clustering.kmeans_per_mall(spark, data_dir, output_dir), "mall_id", "segment")
-    fitted = {mall: list(rows) for mall, rows in groupby(segments, lambda row: row["mall_id"])}
+    fitted = {mall: list(rows) for mall, rows in groupby(segments, itemgetter("mall_id"))}
     customers = [row for row in brute.customers_in(data_dir) if row["mall_id"] is not None]
     skipped, best_total = set(), 0
-    for mall, members in groupby(sorted(customers, key=lambda row: row["mall_id"]), lambda row: row["mall_id"]):
+    for mall, members in groupby(sorted(customers, key=itemgetter("mall_id")), itemgetter("mall_id")):
         points, means, scales = brute.income_and_spending(list(members))
         k = min(max(len(points) // 5, 2), 5)
         if len(np.unique(points, axis=0)) <= k:
@@ -149,7 +150,8 @@ def test_each_mall_gets_its_own_model(spark, data_dir, tmp_path):
 def test_large_malls_are_seeded_from_a_grid_and_refined(spark, tmp_path, small_summaries, either_route):
     malls = {1: shapes.blobs(600, centers=5) * 20, 2: np.vstack([shapes.blobs(200) * 20, [[1e6, 1e6]]])}
     points = [(mall, x, round(y)) for mall, values in malls.items() for x, y in values]
-    write_table(tmp_path, "shoppers", [(i, mall, None, None, x, y, None) for i, (mall, x, y) in enumerate(points)])
+    shoppers = [(i, mall, None, None, x, y, None) for i, (mall, x, y) in enumerate(points)]
+    write_table(tmp_path, "shoppers", shoppers)
     check_malls(spark, str(tmp_path), str(tmp_path / "out"))
 
 
@@ -161,7 +163,7 @@ def test_refreshing_runs_plain_iterations_from_the_live_centers(spark, data_dir)
     centers, iterations = brute.lloyd(points, model.centers, tolerance=1e-4)
     labels = brute.pairwise(points, centers).argmin(axis=1)
     rows = rows_of(scoring.refresh_model_centers(spark, data_dir), "segment")
-    assert [(row["segment"], row["rounds"]) for row in rows] == [(each, iterations) for each in model.segments]
+    assert {row["segment"]: row["rounds"] for row in rows} == dict.fromkeys(model.segments, iterations)
     assert brute.matrix(rows, "center_income", "center_spending") == pytest.approx(centers * scales + means)
     assert brute.column(rows, "customers").tolist() == np.bincount(labels, minlength=len(rows)).tolist()
     assert brute.column(rows, "inertia").sum() == pytest.approx(brute.inertia(points, centers))

@@ -2,7 +2,7 @@
 
 import math
 from fractions import Fraction
-from itertools import groupby
+from itertools import groupby, product
 
 import numpy as np
 import pytest
@@ -57,7 +57,8 @@ def expected_metrics(members, algorithm):
 def expected_scores(data_dir):
     runs = runs_in(data_dir)
     register = sql_rows(data_dir, "SELECT * FROM past_runs")
-    return {run["run_key"]: expected_metrics(runs.get(run["run_key"], []), run["algorithm"]) for run in register}
+    algorithms = {run["run_key"]: run["algorithm"] for run in register}
+    return {run: expected_metrics(runs.get(run, []), algorithm) for run, algorithm in algorithms.items()}
 
 
 @pytest.mark.parametrize("leaf_points", [30, 400])
@@ -134,7 +135,8 @@ def test_evaluation_is_exported_with_labels_and_notes(spark, awkward_dir, tmp_pa
 
 
 def test_metric_notes_mark_the_best_and_explain_the_missing(spark, awkward_dir):
-    notes = {(row.run_key, row.metric): row for row in evaluation.run_metric_notes(spark, awkward_dir).collect()}
+    rows = evaluation.run_metric_notes(spark, awkward_dir).collect()
+    notes = {(row.run_key, row.metric): row for row in rows}
     best = notes["equal points", "silhouette"]
     assert (best.shown, best.is_best, best.note) == ("1.0000", True, None)
     assert notes["equal points", "davies_bouldin"].is_best
@@ -180,7 +182,7 @@ def f_tail_by_integration(ratio, between, within):
 
 
 def test_f_tail(spark):
-    cases = [(ratio, a, b) for ratio in (0.0, 0.4, 1.0, 1.1, 6.0) for a in (1, 4, 300) for b in (1, 9, 40_000)]
+    cases = list(product((0.0, 0.4, 1.0, 1.1, 6.0), (1, 4, 300), (1, 9, 40_000)))
     table = small_table(spark, [*cases, (3.0, 2, 10**12)], "ratio double, a long, b long")
     tails = [row[0] for row in table.select(f_upper_tail(table.ratio, table.a, table.b)).collect()]
     assert tails == pytest.approx([*(f_tail_by_integration(*case) for case in cases), math.exp(-3)], abs=1e-7)

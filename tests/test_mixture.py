@@ -44,7 +44,8 @@ def test_memberships_follow_from_the_published_mixture(spark, data_dir, tmp_path
 
 def test_covariance_types_have_their_shape_and_parameter_count(spark, data_dir):
     points = brute.points_in(data_dir)
-    rows = {row["covariance_type"]: row for row in rows_of(clustering.gmm_covariance_selection(spark, data_dir))}
+    found = rows_of(clustering.gmm_covariance_selection(spark, data_dir))
+    rows = {row["covariance_type"]: row for row in found}
     counts = {kind: row["n_parameters"] for kind, row in rows.items()}
     assert counts == {"full": 29, "tied": 17, "diag": 24, "spherical": 19}
     for kind, row in rows.items():

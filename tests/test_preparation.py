@@ -58,7 +58,8 @@ def test_a_saved_preparation_encodes_new_records(spark, customers, tmp_path):
     preparation = load_preparation(spark, str(tmp_path))
     assert preparation.feature_names == ["age", "annual_income", "spending_score", "genre_a", "genre_b"]
     new = small_table(spark, [(8, "unseen", 31, None, 9), (9, None, None, 2.0, None)], CUSTOMERS)
-    assert [row.features for row in preparation.transform(new).collect()] == [[1, 0, 2, 0, 0], [0, 0, 0, 1, 0]]
+    encoded = [row.features for row in preparation.transform(new).collect()]
+    assert encoded == [[1, 0, 2, 0, 0], [0, 0, 0, 1, 0]]
     with pytest.raises(errors.MissingColumnsError):
         preparation.transform(new.drop("genre"))
     with pytest.raises(errors.SettingsError):

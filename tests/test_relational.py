@@ -48,7 +48,8 @@ def test_description_is_exact_with_gaps_copies_and_constants(spark, either_route
         "steps": [10.0, 20.0, 30.0, 40.0, 50.0],
         "empty": [None],
     }
-    table = small_table(spark, [(key, x) for key, values in groups.items() for x in values], "key string, x double")
+    rows = [(key, x) for key, values in groups.items() for x in values]
+    table = small_table(spark, rows, "key string, x double")
     described = {row.key: row for row in describe(table, ["x"], ["key"]).collect()}
     assert described.pop("empty")[2:] == (0, 1, *[None] * 7)
     assert (described["constant"].mean, described["constant"].squares) == (0.1, 0)

@@ -26,7 +26,8 @@ contest AS (
            unnest(['largest', 'highest_spending', 'highest_income', 'widest_spread', 'strongest_combined'])
                AS insight,
            unnest([customers, round_even(spending_mean, 2), round_even(income_mean, 2),
-                   round_even(income_std, 2), if(segment >= 0, center_income + center_spending, NULL)]) AS figure
+                   round_even(income_std, 2), if(segment >= 0, center_income + center_spending, NULL)])
+               AS figure
     FROM segments),
 found AS (
     (SELECT DISTINCT ON (run_key, insight) run_key, insight, segment, figure FROM contest
@@ -128,7 +129,8 @@ def test_a_second_summary_export_replaces_the_first(spark, awkward_dir, small_di
 
 
 def test_the_insights_file_has_its_blocks_in_order(spark, data_dir, tmp_path):
-    blocks = [block for _, block in sorted(exports.export_insights_report(spark, data_dir, str(tmp_path)).collect())]
+    report = exports.export_insights_report(spark, data_dir, str(tmp_path))
+    blocks = [block for _, block in sorted(report.collect())]
     assert text_in(f"{VersionedFolder(spark, tmp_path).latest()}/insights") == "\n\n".join(blocks) + "\n"
 
 
@@ -152,7 +154,8 @@ def test_playbooks_and_differences_get_one_file_per_run(spark, awkward_dir, tmp_
 
 def test_numbers_are_shown_half_even_and_without_exponents(spark):
     nothing = F.lit(None).cast("double")
-    assert evaluated(spark, *map(text.fixed, [F.lit(2.25), F.lit(1234.75), nothing])) == ["2.2", "1234.8", "nan"]
+    shown = evaluated(spark, *map(text.fixed, [F.lit(2.25), F.lit(1234.75), nothing]))
+    assert shown == ["2.2", "1234.8", "nan"]
     assert evaluated(spark, *map(text.income_text, [F.lit(1234.5), nothing])) == ["$1,234.5k", "n/a"]
     assert evaluated(spark, *map(text.metric_text, [F.lit(0.55466), F.lit(np.nan)])) == ["0.555", "—"]
     decimals = [text.plain_decimal(F.lit(value)) for value in (61.0, 48.5, 1.5e8, -1.25e-5)]

@@ -54,7 +54,8 @@ def test_redelivery_and_replay_change_nothing(spark, tmp_path, monkeypatch, name
 def assert_centers_follow(spark, data_dir, rows):
     model = Inputs(spark, data_dir).live_model()
     medians, means, scales = np.array([[s.median, s.mean, s.scale] for s in model.preparation.scalers]).T
-    values = brute.matrix(sql_rows(data_dir, f"WITH {REQUESTS} FROM valid"), "annual_income", "spending_score")
+    valid = sql_rows(data_dir, f"WITH {REQUESTS} FROM valid")
+    values = brute.matrix(valid, "annual_income", "spending_score")
     points = (np.where(np.isnan(values), medians, values) - means) / scales
     seen = sorted((row["segment"], row["requests_seen"]) for row in rows)
     assert seen == [(segment, len(points)) for segment in model.segments]
@@ -67,7 +68,8 @@ def test_centers_follow_the_requests(spark, data_dir):
 
 
 def test_centers_recover_from_an_untypical_first_batch(spark, tmp_path, monkeypatch):
-    assert_centers_follow(spark, *run_with_a_crash(spark, streams.stream_center_updates, tmp_path, monkeypatch))
+    data, rows = run_with_a_crash(spark, streams.stream_center_updates, tmp_path, monkeypatch)
+    assert_centers_follow(spark, data, rows)
 
 
 def test_a_stream_does_not_start_without_a_model(spark, awkward_dir, tmp_path):

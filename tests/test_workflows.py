@@ -33,7 +33,8 @@ def published(spark, folder):
 
 
 def assert_named_by_quartiles(data_dir, customers, rows):
-    rules = {(row["income_band"], row["spending_band"]): row for row in sql_rows(data_dir, "FROM persona_rules")}
+    listed = sql_rows(data_dir, "FROM persona_rules")
+    rules = {(row["income_band"], row["spending_band"]): row for row in listed}
     q1, q3 = np.nanpercentile(brute.matrix(customers, "annual_income", "spending_score"), [25, 75], axis=0)
     for row, center in zip(rows, brute.matrix(rows, "center_income", "center_spending"), strict=True):
         bands = tuple(np.select([center < q1, center > q3], ["low", "high"], "mid"))
@@ -55,7 +56,8 @@ def test_default_segmentation_publishes_every_analysis(spark, data_dir, tmp_path
     points, labels = assert_kmeans_segments(customers, rows, slack=1.02)
     assert_named_by_quartiles(data_dir, customers, rows)
     assert brute.column(rows, "customers").tolist() == np.bincount(labels).tolist()
-    assert brute.column(rows, "percentage") == pytest.approx(np.bincount(labels) * 100 / len(labels), abs=0.05)
+    shares = np.bincount(labels) * 100 / len(labels)
+    assert brute.column(rows, "percentage") == pytest.approx(shares, abs=0.05)
     tables = published(spark, tmp_path)
     assert tables.keys() == ANALYSES | {"customers", "segments", "stability"}
     written = rows_of(spark.read.parquet(tables["customers"]), "customer_id")
@@ -92,7 +94,8 @@ def test_uploads_become_one_complete_set_of_outputs(spark, data_dir, tmp_path, m
 
 
 def test_the_full_report_covers_every_segment(spark, awkward_dir, tmp_path):
-    lines = [line for _, line in sorted(workflows.full_segmentation_report(spark, awkward_dir, str(tmp_path)).collect())]
+    report = workflows.full_segmentation_report(spark, awkward_dir, str(tmp_path))
+    lines = [line for _, line in sorted(report.collect())]
     tables = published(spark, tmp_path)
     assert text_in(tables["report"]) == "\n".join(lines) + "\n"
     (best,) = [line.split(",") for line in text_in(tables["k_scores"]).splitlines() if line.endswith("true")]
@@ -100,7 +103,7 @@ def test_the_full_report_covers_every_segment(spark, awkward_dir, tmp_path):
     assert sum(line.startswith("Cluster ") for line in lines) == int(best[0])
 
 
-def test_configs_are_fitted_once_and_a_restart_redoes_only_failures(spark, awkward_dir, tmp_path, monkeypatch):
+def test_configs_are_fitted_once_and_restarts_redo_only_failures(spark, awkward_dir, tmp_path, monkeypatch):
     fitted, broken, cluster = [], {"gmm"}, experiments.cluster
 
     def watched(points, settings):
@@ -131,7 +134,8 @@ def test_configs_are_fitted_once_and_a_restart_redoes_only_failures(spark, awkwa
 
 def test_the_suite_is_scored_on_the_labels_that_it_writes(spark, data_dir, tmp_path):
     points = brute.points_in(data_dir)
-    rows = {row["candidate"]: row for row in rows_of(workflows.compare_default_suite(spark, data_dir, str(tmp_path)))}
+    ranking = rows_of(workflows.compare_default_suite(spark, data_dir, str(tmp_path)))
+    rows = {row["candidate"]: row for row in ranking}
     assert rows.keys() == experiments.DEFAULT_SUITE.keys()
     tables = published(spark, tmp_path)
     for name, row in rows.items():
@@ -176,7 +180,8 @@ def test_a_trained_model_comes_back_as_it_was_saved(spark, data_dir, tmp_path):
     assert_named_by_quartiles(data_dir, customers, rows)
     _, means, scales = brute.income_and_spending(customers)
     assert rows[0]["means"] + rows[0]["scales"] == pytest.approx([*means, *scales])
-    scored = live_model(ModelStore(spark, str(tmp_path)).load()).score(Inputs(spark, data_dir).base().customers)
+    loaded = live_model(ModelStore(spark, str(tmp_path)).load())
+    scored = loaded.score(Inputs(spark, data_dir).base().customers)
     assert brute.column(rows_of(scored, "customer_id"), "segment").tolist() == labels.tolist()
 
 
@@ -190,7 +195,8 @@ def test_a_new_model_replaces_the_old_unless_it_has_no_centers(spark, awkward_di
 
 
 def test_scorers_reuse_usable_models_and_retrain_the_rest_once(spark, data_dir):
-    usable = {row["model_id"]: row["verdict"] == "usable" for row in sql_rows(data_dir, VALIDATE_SAVED_MODELS)}
+    verdicts = sql_rows(data_dir, VALIDATE_SAVED_MODELS)
+    usable = {row["model_id"]: row["verdict"] == "usable" for row in verdicts}
     saved = {row["model_id"]: row for row in sql_rows(data_dir, "FROM saved_models")}
     points, means, _ = brute.income_and_spending(brute.customers_in(data_dir))
     best = brute.best_inertia(points, 5)
