@@ -25,6 +25,19 @@ def as_vectors(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
+def points_and_weights(rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The ``features`` and ``weight`` columns as numpy arrays."""
+    return as_matrix(rows["features"]), rows["weight"].to_numpy().astype(float)
+
+
+def reading_order(points: np.ndarray) -> np.ndarray:
+    """The positions of points sorted by their first coordinate, then their second, and so on.
+
+    Differences as small as rounding noise decide only where no real difference does.
+    """
+    return np.lexsort(np.vstack([points.T[::-1], points.T[::-1].astype(np.float32)]))
+
+
 def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Squared Euclidean distances from (..., m, dims) to (n, dims) points, as (..., m, n)."""
     if right.shape[1] <= _NARROW_DIMS:

@@ -17,9 +17,17 @@ from pyspark.sql import functions as F
 
 from segmill import limits
 from segmill.errors import SettingsError
-from segmill.functions.arrays import as_matrix, as_vectors, component_roots, distances, squared_distances
+from segmill.functions.arrays import (
+    as_matrix,
+    as_vectors,
+    component_roots,
+    distances,
+    points_and_weights,
+    reading_order,
+    squared_distances,
+)
 from segmill.functions.geometry import key_columns, nearest_center
-from segmill.operators.clustering.points import PointSet, points_and_weights, reading_order
+from segmill.operators.clustering.points import PointSet
 from segmill.operators.clustering.settings import Settings
 from segmill.runtime import compute_in_tasks, task_count
 
@@ -101,7 +109,7 @@ def _micro_clusters(points: PointSet, k: int, resolution: float) -> tuple[dict[s
         cell = key_columns("features", points.dims)
         return cell, points.df.withColumns(cell).toArrow()
     if points.dims != 2:
-        cell = {"_anchor": nearest_center("features", points.summary[0])["segment"]}
+        cell = {"_anchor": nearest_center("features", points.summary.points)["segment"]}
         return cell, points.merged_by(cell).toArrow()
 
     def on_grid(side):

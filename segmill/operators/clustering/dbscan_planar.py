@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from segmill.functions.geometry import planar_length
 from segmill.operators.clustering.gaps import LINK, closest_distances, outline, with_bounds
+from segmill.operators.clustering.grid import on_grid, shifted
 from segmill.operators.relational.graphs import between_components, connected_components, numbered_components
 from segmill.operators.relational.joins import lookup
 from segmill.runtime import Sized, checkpoint, store
@@ -34,13 +35,8 @@ def planar_dbscan(points: DataFrame, eps: Column, min_samples: Column, metric: s
     within the group. ``eps`` and ``min_samples`` may depend on the group. Clusters are numbered by
     their smallest core id, and a border point joins the lowest-numbered cluster next to it.
     """
-    located = points.withColumns({"eps": eps, "min_samples": min_samples}).selectExpr(
-        "*",
-        "features[0] AS x",
-        "features[1] AS y",
-        f"floor(features[0] / (eps * {_SIDES[metric]!r}D)) AS cx",
-        f"floor(features[1] / (eps * {_SIDES[metric]!r}D)) AS cy",
-    )
+    located = points.withColumns({"eps": eps, "min_samples": min_samples})
+    located = on_grid(located, F.col("eps") * _SIDES[metric])
     flagged = store(_with_core_flag(located, metric), cores=F.count_if("is_core"))
     result = [*points.columns, "is_core", "segment"]
     if not flagged.figures["cores"]:
@@ -56,13 +52,6 @@ def planar_dbscan(points: DataFrame, eps: Column, min_samples: Column, metric: s
     return cores.select(result).unionByName(outskirts.select(result))
 
 
-def shifted(df: DataFrame, steps: list[tuple[int, int]]) -> DataFrame:
-    """One copy of each row per step, with its cell (``cx``, ``cy``) moved by (``dx``, ``dy``)."""
-    listed = ", ".join(f"struct({dx}, {dy})" for dx, dy in steps)
-    copies = df.selectExpr("*", f"inline(array({listed})) AS (dx, dy)")
-    return copies.withColumns({"cx": F.expr("cx + dx"), "cy": F.expr("cy + dy")})
-
-
 def _steps_within_eps(metric: str) -> list[tuple[int, int]]:
     """The steps to all cells that can hold a neighbor, the null step included."""
 
@@ -100,6 +89,7 @@ def _over_neighbors(asking: Sized, points: DataFrame, figure: Column, metric: st
     """For each asking point, which lies in a thin cell, aggregate the points within eps of it."""
     steps = _steps_within_eps(metric)
     side = f"{_SIDES[metric]!r}D"
+    # A point asks only the cells whose edge, with a margin for rounding, is within eps of it.
     gaps = [f"greatest(0, abs({axis} / eps - (c{axis} + 0.5D) * {side}) - 0.51D * {side})" for axis in "xy"]
     probes = shifted(asking.df, steps).where(f"{planar_length(*gaps, metric)} <= 1")
     probes = asking.derive(probes.selectExpr(*_CELL, "first_id AS asker", "x AS ax", "y AS ay"), len(steps))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from segmill import limits
 from segmill.errors import DataError, SettingsError
-from segmill.functions.arrays import as_matrix, as_vectors
+from segmill.functions.arrays import as_matrix, as_vectors, points_and_weights, reading_order
 from segmill.functions.geometry import key_columns, nearest_center, stretched_cell, weighted_mean
 from segmill.operators.relational.joins import lookup
 from segmill.runtime import Sized, store
@@ -218,18 +218,8 @@ def uniform_hash(column: str) -> Column:
     return F.expr(f"(shiftrightunsigned(xxhash64({column}), 11) + 1) / {2**53}D")
 
 
-def points_and_weights(rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The ``features`` and ``weight`` columns as numpy arrays."""
-    return as_matrix(rows["features"]), rows["weight"].to_numpy().astype(float)
-
-
 def sorted_points(rows: pa.Table) -> Summary:
     """Points and weights in an order that does not depend on partitioning or rounding noise."""
     points, weights = points_and_weights(rows)
     order = reading_order(points)
     return Summary(points[order], weights[order])
-
-
-def reading_order(points: np.ndarray) -> np.ndarray:
-    """The positions of points sorted by their first coordinate, then their second, and so on."""
-    return np.lexsort(np.vstack([points.T[::-1], points.T[::-1].astype(np.float32)]))

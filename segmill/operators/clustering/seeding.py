@@ -2,8 +2,7 @@
 
 import numpy as np
 
-from segmill.functions.arrays import squared_distances
-from segmill.operators.clustering.points import reading_order
+from segmill.functions.arrays import reading_order, squared_distances
 
 MAX_ITERATIONS = 300
 

@@ -2,7 +2,7 @@
 
 import hashlib
 import re
-from dataclasses import dataclass, fields
+from dataclasses import dataclass, fields, replace
 
 from pyspark.sql import Row
 
@@ -83,7 +83,7 @@ class Settings:
     @property
     def key(self) -> str:
         """A folder name that is equal exactly for settings that mean the same."""
-        meaning = [getattr(self, name) for name in _USED_BY[self.family]]
+        meaning = [getattr(replace(self, eps=float(self.eps)), name) for name in _USED_BY[self.family]]
         return f"{self.family}-{hashlib.sha256(repr(meaning).encode()).hexdigest()[:16]}"
 
     def problem(self, n_points: int) -> str | None:

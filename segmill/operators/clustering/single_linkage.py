@@ -15,20 +15,17 @@ from pyspark.sql import functions as F
 
 from segmill.functions.arrays import as_matrix, distances
 from segmill.operators.clustering.blocks import block_count, compare_blocks
-from segmill.operators.clustering.dbscan_planar import shifted
 from segmill.operators.clustering.gaps import closest_distances, outline
+from segmill.operators.clustering.grid import on_grid, shifted
 from segmill.operators.clustering.points import PointLabels, PointSet
 from segmill.operators.clustering.settings import Settings
-from segmill.operators.relational.graphs import (
-    connected_components,
-    numbered_components,
-    shortest_links,
-)
+from segmill.operators.relational.graphs import connected_components, numbered_components, shortest_links
 from segmill.operators.relational.joins import lookup
 from segmill.runtime import Sized, store
 
-# Grid sizes tried in one pass, each half as wide as the one before.
-_LEVELS = 10
+# Grid sizes tried in the first pass and added by each further one, each half as wide as the last.
+_FIRST_LEVELS = 10
+_FURTHER_LEVELS = 2
 
 # Cell numbers must fit a bigint; points packed more tightly than that are compared in blocks.
 _MOST_CELLS_ACROSS = 2.0**60
@@ -57,11 +54,6 @@ def single_linkage(points: PointSet, settings: Settings) -> PointLabels:
     return PointLabels.of(labeled.select(*points.df.columns, "segment"), points.dims)
 
 
-def _on_grid(points: DataFrame, side: float) -> DataFrame:
-    x, y = F.col("features")[0], F.col("features")[1]
-    return points.withColumns({"x": x, "y": y, "cx": F.floor(x / side), "cy": F.floor(y / side)})
-
-
 def _islands(points: PointSet, k: int) -> tuple[DataFrame, int, float] | None:
     """The points with their ``island``, the number of islands, and the scale of the cut.
 
@@ -69,30 +61,36 @@ def _islands(points: PointSet, k: int) -> tuple[DataFrame, int, float] | None:
     every gap that is cut is wider. Islands are the components at a quarter of that side, where the
     points of touching cells are nearer than the scale under either metric.
     """
-    side = 2.0 ** (math.frexp(points.reach)[1] - _LEVELS + 1)
+    levels = _FIRST_LEVELS
+    side = 2.0 ** (math.frexp(points.reach)[1] - levels + 1)
     while points.reach / side < _MOST_CELLS_ACROSS:
-        finest = _on_grid(points.table.compact, side).groupBy("cx", "cy").agg(F.min("first_id"))
-        levels = finest.toDF("cx", "cy", "id").selectExpr(
-            "*", f"explode(sequence(0L, {_LEVELS - 1})) AS group"
-        )
-        coarsened = [F.expr(f"shiftright({axis}, int(group)) AS {axis}") for axis in ("cx", "cy")]
-        cells = store(levels.groupBy("group", *coarsened).agg(F.min("id").alias("node")))
-        forward = shifted(cells.compact.withColumnRenamed("node", "a"), _FORWARD)
-        touching = forward.join(cells.compact.withColumnRenamed("node", "b"), ["group", "cx", "cy"])
-        touching = cells.derive(touching, len(_FORWARD))
-        counts = [F.expr(f"count_if(group = {i} AND node = component)") for i in range(_LEVELS)]
-        components = store(connected_components(touching), counts=F.array(*counts))
-        counts = components.figures["counts"]
-        level = max((i for i in range(_LEVELS) if counts[i] >= k), default=0) - 2
+        cells, counts = _touching_cells(points, side, levels)
+        level = max((i for i in range(levels) if counts[i] >= k), default=0) - 2
         if level >= 0:
-            islands = components.compact.where(F.col("group") == level).join(cells.compact, ["group", "node"])
-            islands = cells.derive(islands.selectExpr("cx", "cy", "component AS island"))
-            placed = lookup(_on_grid(points.df, side * 2**level), islands, ["cx", "cy"])
+            islands = cells.df.where(F.col("group") == level).selectExpr("cx", "cy", "component AS island")
+            placed = lookup(on_grid(points.df, side * 2**level), cells.derive(islands), ["cx", "cy"])
             return store(placed).compact, counts[level], side * 2 ** (level + 2)
-        side /= 2 ** (_LEVELS - 3)
+        levels, side = _FURTHER_LEVELS + 2, side / 2**_FURTHER_LEVELS
     return None
 
 
+def _touching_cells(points: PointSet, side: float, levels: int) -> tuple[Sized, list[int]]:
+    """The occupied cells with their ``component``, and the number of components on each grid.
+
+    The grid numbered ``group`` has cells of ``side * 2**group``.
+    """
+    finest = on_grid(points.table.compact, side).groupBy("cx", "cy").agg(F.min("first_id").alias("node"))
+    copies = finest.selectExpr("*", f"explode(sequence(0L, {levels - 1})) AS group")
+    coarsened = [F.expr(f"shiftright({axis}, int(group)) AS {axis}") for axis in ("cx", "cy")]
+    cells = store(copies.groupBy("group", *coarsened).agg(F.min("node").alias("node")))
+    forward = shifted(cells.compact.withColumnRenamed("node", "a"), _FORWARD)
+    touching = forward.join(cells.compact.withColumnRenamed("node", "b"), ["group", "cx", "cy"])
+    counts = F.array(*(F.expr(f"count_if(group = {i} AND node = component)") for i in range(levels)))
+    components = store(connected_components(cells.derive(touching, len(_FORWARD))), counts=counts)
+    labeled = components.compact.join(cells.compact, ["group", "node"])
+    return cells.derive(labeled), components.figures["counts"]
+
+
 def _island_gaps(placed: DataFrame, scale: float, metric: str) -> DataFrame:
     """The distances between islands, as far as they can matter.
 
@@ -100,15 +98,13 @@ def _island_gaps(placed: DataFrame, scale: float, metric: str) -> DataFrame:
     of that size.
     """
     horizon = scale * (8 if metric == "manhattan" else 6)
-    points = _on_grid(placed, scale).selectExpr("x", "y", "array(island, cx, cy) AS node")
+    points = on_grid(placed, scale).selectExpr("x", "y", "array(island, cx, cy) AS node")
     span = round(horizon / scale)
     pieces = store(points.groupBy("node").agg(outline())).df
 
     def as_side(name):
         tile = [f"floor(node[1] / {span}) AS cx", f"floor(node[2] / {span}) AS cy"]
-        return pieces.selectExpr(
-            *tile, f"node[0] AS {name}", f"node AS node_{name}", f"rim AS rim_{name}"
-        )
+        return pieces.selectExpr(*tile, f"node[0] AS {name}", f"node AS node_{name}", f"rim AS rim_{name}")
 
     pairs = shifted(as_side("a"), _TOUCHING).join(as_side("b"), ["cx", "cy"]).where("a < b")
     pairs = pairs.selectExpr("*", "0L AS group", f"{horizon!r}D AS horizon", "0D AS enough")

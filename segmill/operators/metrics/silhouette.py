@@ -4,34 +4,18 @@ A member's score is (b - a) / max(a, b), where a is its mean Euclidean distance
 its segment and b its smallest mean distance to another segment. Lone members score 0.
 """
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from segmill import limits
 from segmill.errors import SettingsError
-from segmill.functions.arrays import as_matrix, as_vectors, squared_distance_strips
-from segmill.functions.geometry import squared_distance, stretched_cell, weighted_mean
-from segmill.operators.clustering.points import points_and_weights, uniform_hash
 from segmill.operators.metrics.dispersion import LabeledPoints, is_comparable
 from segmill.operators.metrics.distance_sums import distance_sums
-from segmill.operators.relational.joins import lookup, map_block_pairs
+from segmill.operators.metrics.stand_ins import estimated_mean_distances
+from segmill.operators.relational.joins import lookup
 from segmill.operators.relational.running import with_running_totals
 from segmill.runtime import Sized, store
 from segmill.schema import NOISE, RUN, RUN_SEGMENT
 
-# The stand-ins of a segment: this many cells in the plane, this many drawn points otherwise.
-# A segment with no more different points than that stands for itself.
-_CELLS = 256
-_DRAWS = 1_024
-
-# Width of a planar segment's finest cells, as a share of its scatter.
-_CELL_STEP = 1 / 32
-
-# Segments whose stand-ins make up one block.
-_PAGE_SEGMENTS = 16
-
 # Segments, of whatever run, to which exact distances are summed together.
 _SHEET_SEGMENTS = 64
 
@@ -74,12 +58,7 @@ def estimated_silhouettes(labeled: LabeledPoints) -> DataFrame:
     Distances are measured to a bounded number of stand-ins per segment instead of its members.
     Every member counts, and small segments are exact.
     """
-    if labeled.dims == 2:
-        targets = sources = store(_cells(labeled))
-    else:
-        targets = labeled.points.derive(labeled.points.df.withColumn("blur", F.lit(0.0)))
-        sources = store(_matched_samples(labeled).withColumn("blur", F.lit(0.0)))
-    return _segment_scores(labeled, _mean_distances(targets, sources, labeled.segments))
+    return _segment_scores(labeled, estimated_mean_distances(labeled))
 
 
 def run_silhouettes(segments: DataFrame) -> DataFrame:
@@ -115,105 +94,3 @@ def _segment_scores(labeled: LabeledPoints, means: DataFrame) -> DataFrame:
                      ELSE (nearest - {within}) / greatest(nearest, {within}) END"""
     grouped = labeled.with_shape(means).groupBy(*RUN_SEGMENT, "members")
     return grouped.agg(F.expr(f"sum(weight * {score}) / sum(weight) AS silhouette"))
-
-
-def _cells(labeled: LabeledPoints) -> DataFrame:
-    """Merge each segment's points into about ``_CELLS`` cells.
-
-    Points are counted on a fine grid, sized by the segment's own scatter, which is then coarsened
-    as far as its number of occupied cells requires. A cell's ``blur`` is its points' mean squared
-    distance from their mean.
-    """
-
-    def fine(axis):
-        offset = F.expr(f"try_divide(features[{axis}] - center[{axis}], scatter)")
-        on_grid = stretched_cell(offset, _CELL_STEP)
-        return F.when(F.col("different") <= _CELLS, F.col("features")[axis]).otherwise(on_grid)
-
-    points = labeled.with_shape(labeled.points.compact).selectExpr(
-        "*", "0D AS blur", "center[0] AS center_x", "center[1] AS center_y"
-    )
-    factor = f"greatest(1, sqrt(count(1) OVER (PARTITION BY {RUN}, segment) / {_CELLS})) AS factor"
-    coarse = [F.expr(f"if(factor = 1, {index}, floor({index} / factor))") for index in ("cx", "cy")]
-    cells = _merged(_merged(points, fine(0), fine(1)).selectExpr("*", factor), *coarse)
-    return cells.select(*RUN_SEGMENT, "features", "weight", "blur")
-
-
-def _merged(points: DataFrame, cx: Column, cy: Column) -> DataFrame:
-    """One point per segment and cell. A point that is alone in its cell stays exactly as it is."""
-    lone = F.expr("array(max(features[0]), max(features[1]))")
-    off_center = squared_distance("features", "array(center_x, center_y)", 2)
-    merged = points.groupBy(*RUN_SEGMENT, "center_x", "center_y", cx.alias("cx"), cy.alias("cy")).agg(
-        F.when(F.count("*") == 1, lone).otherwise(weighted_mean("features", "weight", 2)).alias("features"),
-        F.sum("weight").alias("weight"),
-        F.expr(f"sum(weight * (blur + {off_center})) / sum(weight) AS around_center"),
-        F.expr("if(count(1) = 1, max(blur), NULL) AS blur"),
-    )
-    return merged.withColumn("blur", F.expr(f"nvl(blur, greatest(0, around_center - {off_center}))"))
-
-
-def _matched_samples(labeled: LabeledPoints) -> DataFrame:
-    """Stand-ins drawn from each segment, then moved to have its exact center and scatter.
-
-    Remote points weigh most in mean distances, so they are drawn more often and count less.
-    """
-    remoteness = f"try_divide(sqrt({squared_distance('features', 'center', labeled.dims)}), scatter)"
-    share = f"least(1, {_DRAWS} * weight / members * (1 + nvl({remoteness}, 1)) / 2)"
-    drawn = (
-        labeled.with_shape(labeled.points.df)
-        .selectExpr("*", f"if(different <= {_DRAWS}, 1, {share}) AS chance")
-        .where(uniform_hash("features") <= F.col("chance"))
-        .selectExpr(*RUN_SEGMENT, "features", "weight / chance AS weight", "center", "scatter")
-    )
-
-    def match(sample):
-        points, weights = points_and_weights(sample)
-        offsets = points - np.average(points, axis=0, weights=weights)
-        scatter = np.average(np.linalg.norm(offsets, axis=1), weights=weights)
-        if len(points) > 1:
-            stretch = sample["scatter"][0].as_py() / scatter
-            points = np.array(sample["center"][0].as_py()) + offsets * stretch
-        return sample.select([*RUN_SEGMENT, "weight"]).append_column("features", as_vectors(points))
-
-    schema = f"{RUN} string, segment int, weight double, features array<double>"
-    return drawn.groupBy(*RUN_SEGMENT).applyInArrow(match, schema)
-
-
-def _mean_distances(targets: Sized, sources: Sized, segments: Sized) -> DataFrame:
-    """Each target's mean distance to its ``own`` segment's sources and to the ``nearest`` other's."""
-    page = f"floor((bigint(segment) - {NOISE}) / {_PAGE_SEGMENTS})"
-    layout = targets.compact.groupBy(RUN).agg(
-        F.expr(f"ceil(count(1) / {limits.BLOCK_POINTS}) AS blocks"),
-        F.expr(f"collect_set({page}) AS pages"),
-    )
-    layout = segments.derive(layout)
-    columns = [*RUN_SEGMENT, "features", "blur", "double(weight) AS weight", "xxhash64(features) AS point"]
-    left = lookup(targets.df, layout, [RUN]).selectExpr(
-        *columns, "pmod(xxhash64(features, segment), blocks) AS block", "pages AS partners"
-    )
-    right = lookup(sources.df, layout, [RUN]).selectExpr(
-        *columns, f"{page} AS block", "sequence(0, blocks - 1) AS partners"
-    )
-    point = [*RUN_SEGMENT, "point", "weight"]
-
-    def measure(asking, stand_ins):
-        others, weights = points_and_weights(stand_ins)
-        segments, position = np.unique(stand_ins["segment"].to_numpy(), return_inverse=True)
-        shares = (position[:, None] == np.arange(len(segments))) * weights[:, None]
-        shares /= shares.sum(axis=0)
-        points = as_matrix(asking["features"])
-        # To second order, only the half of a blur that lies across the line of sight adds distance.
-        across, others_across = (side["blur"].to_numpy() / 2 for side in (asking, stand_ins))
-        means = np.empty((len(points), len(segments)))
-        for part, squared in squared_distance_strips(points, others):
-            squared += across[part, None]
-            squared += others_across
-            means[part] = np.sqrt(squared, out=squared) @ shares
-        is_own = asking["segment"].to_numpy()[:, None] == segments
-        nearest = np.where(is_own, np.inf, means).min(axis=1)
-        found = asking.select(point).append_column("own", pa.array((means * is_own).sum(axis=1)))
-        return found.append_column("nearest", pa.array(nearest, mask=np.isinf(nearest)))
-
-    schema = f"{RUN} string, segment int, point long, weight double, own double, nearest double"
-    pages = map_block_pairs(left, right, measure, schema, [RUN])
-    return pages.groupBy(*point).agg(F.max("own").alias("own"), F.min("nearest").alias("nearest"))

@@ -9,11 +9,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from segmill import limits
-from segmill.runtime import Sized, checkpoint, spread
+from segmill.runtime import Sized, spread, store
 
 # Values in an ordinary row.
 _NARROW_ROW = 8
 
+# How many of the rows that fill one task are drawn when looking for hot keys.
+_DRAWS_PER_SALT = 200
+
 
 def lookup(
     facts: DataFrame,
@@ -33,19 +36,30 @@ def lookup(
     if table.rows * width <= limits.BROADCAST_VALUES:
         return _join(facts, F.broadcast(table.df), keys, how, where)
 
-    rows_per_salt = limits.TASK_ROWS * min(1, _NARROW_ROW / width)
-    loads = facts.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
-    hot = checkpoint(loads.where("_salts > 1").orderBy(F.desc("_salts")).limit(limits.SALTED_KEYS))
+    hot = _hot_keys(facts, keys, rows_per_salt=limits.TASK_ROWS * min(1, _NARROW_ROW / width))
+    if not hot.rows:
+        return _join(facts, table.df.hint("merge"), keys, how, where)
     salts = F.coalesce("_salts", F.lit(1))
 
     def salted(df, salt):
-        return df.join(F.broadcast(hot), keys, "left").withColumn("_salt", salt).drop("_salts")
+        return df.join(F.broadcast(hot.df), keys, "left").withColumn("_salt", salt).drop("_salts")
 
     scattered = salted(facts, F.pmod(F.xxhash64(*facts.columns), salts))
     repeated = salted(table.df, F.explode(F.sequence(F.lit(0), salts - 1)))
     return _join(scattered, repeated.hint("merge"), [*keys, "_salt"], how, where).drop("_salt")
 
 
+def _hot_keys(facts: DataFrame, keys: list[str], rows_per_salt: float) -> Sized:
+    """The keys that are too heavy for one task, and their number of ``_salts``.
+
+    The loads are estimated, which affects only how evenly the rows are spread.
+    """
+    fraction = min(1.0, _DRAWS_PER_SALT / rows_per_salt)
+    salts = F.ceil(F.count("*") / (fraction * rows_per_salt)).alias("_salts")
+    loads = facts.select(*keys).sample(fraction, seed=0).groupBy(*keys).agg(salts)
+    return store(loads.where("_salts > 1").orderBy(F.desc("_salts")).limit(limits.SALTED_KEYS))
+
+
 def _join(left: DataFrame, right: DataFrame, keys: list[str], how: str, where: Column | None) -> DataFrame:
     if where is None:
         return left.join(right, keys, how)
@@ -79,5 +93,6 @@ def map_block_pairs(
         return kernel(left_rows, right_rows) if both else nothing
 
     left_groups = paired(left, "left_block", "right_block")
+    # Renaming gives the right side columns of its own, in case both sides are the same table.
     right_groups = paired(right.toDF(*right.columns), "right_block", "left_block")
     return left_groups.cogroup(right_groups).applyInArrow(guarded, schema)

@@ -96,6 +96,24 @@ overall AS (
     FROM members GROUP BY run_key)
 SELECT run_key, segment, {_DELTAS} FROM members JOIN overall USING (run_key) GROUP BY run_key, segment"""
 
+# The automatic findings without their wording.
+FINDING_FIGURES = f"""
+WITH {SEGMENTS},
+contest AS (
+    SELECT run_key, segment,
+           unnest(['largest', 'highest_spending', 'highest_income', 'widest_spread', 'strongest_combined'])
+               AS insight,
+           unnest([customers, round_even(spending_mean, 2), round_even(income_mean, 2),
+                   round_even(income_std, 2), if(segment >= 0, center_income + center_spending, NULL)])
+               AS figure
+    FROM segments),
+found AS (
+    (SELECT DISTINCT ON (run_key, insight) run_key, insight, segment, figure FROM contest
+     ORDER BY figure DESC, segment)
+    UNION ALL
+    SELECT run_key, 'correlation', NULL, corr(annual_income, spending_score) FROM members GROUP BY run_key)
+SELECT * FROM found WHERE isfinite(figure) AND run_key IN (SELECT run_key FROM members WHERE segment >= 0)"""
+
 EXECUTIVE_OVERVIEW = f"""
 WITH {SEGMENTS},
 totals AS (

@@ -26,9 +26,10 @@ class VersionedFolder:
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def versions(self) -> dict[int, str]:
-        """The published versions' paths by ascending number, one for each number."""
-        markers = self._files.globStatus(self._hadoop_path(f"{self.path}/v*/{_MARKER}")) or []
+    def versions(self, only: int | None = None) -> dict[int, str]:
+        """The published versions' paths by ascending number, one for each number, or ``only`` for that."""
+        pattern = "v*" if only is None else f"v{only:010d}-*"
+        markers = self._files.globStatus(self._hadoop_path(f"{self.path}/{pattern}/{_MARKER}")) or []
         names = sorted(marker.getPath().getParent().getName() for marker in markers)
         return {int(name[1:].partition("-")[0]): f"{self.path}/{name}" for name in names}
 

@@ -95,9 +95,8 @@ def follow_centers(
         return spark.read.schema(CENTER_SCHEMA).parquet(f"{version}/centers")
 
     def write_batch(batch, batch_id):
-        starts = [model.centers]
-        if previous := folder.versions().get(batch_id - 1):
-            starts.insert(0, as_matrix(centers_in(previous).toArrow().sort_by(SEGMENT)["center"]))
+        saved = [centers_in(path).toArrow() for path in folder.versions(only=batch_id - 1).values()]
+        starts = [*(as_matrix(table.sort_by(SEGMENT)["center"]) for table in saved), model.centers]
         centers, seen = starts[0], 0
         if len(summary := batch.toArrow()):
             points, weights = sorted_points(summary)

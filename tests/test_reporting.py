@@ -12,30 +12,13 @@ from pyspark.sql import functions as F
 from segmill.functions import grades, text
 from segmill.operators.exploration import sample_segments
 from segmill.queries import exploration, exports, segments
-from segmill.queries.inputs_sql import MEMBERS, SEGMENTS
-from segmill.queries.segments_sql import EXECUTIVE_OVERVIEW
+from segmill.queries.inputs_sql import MEMBERS
+from segmill.queries.segments_sql import EXECUTIVE_OVERVIEW, FINDING_FIGURES
 from segmill.sinks.versions import VersionedFolder
 from tests import brute_force as brute
 from tests.awkward_tables import HEADER, write_awkward_tables
 from tests.comparing import assert_same_rows, rows_of, sql_rows, text_in
 
-FINDINGS_SQL = f"""
-WITH {SEGMENTS},
-contest AS (
-    SELECT run_key, segment,
-           unnest(['largest', 'highest_spending', 'highest_income', 'widest_spread', 'strongest_combined'])
-               AS insight,
-           unnest([customers, round_even(spending_mean, 2), round_even(income_mean, 2),
-                   round_even(income_std, 2), if(segment >= 0, center_income + center_spending, NULL)])
-               AS figure
-    FROM segments),
-found AS (
-    (SELECT DISTINCT ON (run_key, insight) run_key, insight, segment, figure FROM contest
-     ORDER BY figure DESC, segment)
-    UNION ALL
-    SELECT run_key, 'correlation', NULL, corr(annual_income, spending_score) FROM members GROUP BY run_key)
-SELECT * FROM found WHERE isfinite(figure) AND run_key IN (SELECT run_key FROM members WHERE segment >= 0)"""
-
 
 def evaluated(spark, *columns):
     return list(spark.range(1).select(*columns).first())
@@ -48,7 +31,7 @@ def assert_near_rank(values, estimate, share):
 
 def test_findings_name_the_leading_segments(spark, data_dir):
     found = segments.analytical_insights(spark, data_dir)
-    assert_same_rows(rows_of(found.drop("reading", "detail")), sql_rows(data_dir, FINDINGS_SQL))
+    assert_same_rows(rows_of(found.drop("reading", "detail")), sql_rows(data_dir, FINDING_FIGURES))
     for row in found.collect():
         assert (row.reading is not None) == (row.insight == "correlation")
         assert (row.reading or ("Noise" if row.segment < 0 else f"Segment {row.segment}")) in row.detail
