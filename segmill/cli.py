@@ -23,7 +23,6 @@ from segmill.schema import CUSTOMER_ID
 from segmill.sinks.artifacts import ModelStore
 from segmill.sinks.files import write_parquet
 from segmill.sources.customers import read_customers
-from segmill.sources.uploads import read_upload_folder
 
 _PATHS = {
     "customers": "a customer table: a .csv path, or Parquet",
@@ -80,13 +79,12 @@ def _compare(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load the new, sound CSV files of a folder, and set the unsound ones aside."""
-    return ingest.load_uploads(read_upload_folder(spark, args.inbox), args.output)
+    return ingest.load_csv_folder(spark, args.inbox, args.output)
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Go from a folder of CSV files to segments, CSV exports and a text report."""
-    files = read_upload_folder(spark, args.inbox)
-    segments = segmentation.segment_uploads(files, _personas(spark, args), args.output)
+    segments = segmentation.segment_csv_folder(spark, args.inbox, _personas(spark, args), args.output)
     return segments.select(*_SEGMENT_COLUMNS).orderBy("segment")
 
 
@@ -100,11 +98,16 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _score(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Give new customer records a segment, persona and strategy from the saved model."""
-    model = live_model(ModelStore(spark, args.model).load())
+    store, book = ModelStore(spark, args.model), _personas(spark, args)
+
+    def train():
+        return deployment.train_model(read_customers(spark, args.retrain_on), book.rules)
+
+    model = live_model(deployment.start_scorers(store, train) if args.retrain_on else store.load())
     if not model.can_score:
         raise NotFittedError(f"There is no usable model in {args.model}; train one first.")
     requests = read_customers(spark, args.records).selectExpr(f"{CUSTOMER_ID} AS request_id", "*")
-    return deployment.score_requests(requests, model, args.output, _personas(spark, args).catalog)
+    return deployment.score_requests(requests, model, args.output, book.catalog)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -151,7 +154,8 @@ def _parser() -> argparse.ArgumentParser:
     add(_load, ["inbox", "output"])
     add(_report, ["inbox", "output"], [personas])
     add(_train, ["customers", "model"], [settings, personas])
-    add(_score, ["records", "model", "output"], [personas])
+    score = add(_score, ["records", "model", "output"], [personas])
+    score.add_argument("--retrain-on", help="a customer table to train on if the saved model is unusable")
     query = add(_query, [])
     query.add_argument("name", help="one of the names that 'segmill list' shows")
     query.add_argument("data", help="the folder of Parquet tables")

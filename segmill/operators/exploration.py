@@ -71,8 +71,10 @@ def correlations(df: DataFrame, features: Sequence[str]) -> DataFrame:
     return df.agg(F.array(*entries).alias("matrix")).select(F.inline("matrix"))
 
 
-def largest_segment(members: DataFrame) -> DataFrame:
-    """The members of one run's largest segment besides noise; ties go to the lowest."""
+def one_segment(members: DataFrame, segment: int | None = None) -> DataFrame:
+    """The members of one segment of one run; by default the first of the largest besides noise."""
+    if segment is not None:
+        return members.where(F.col(SEGMENT) == segment)
     members = store(members.where(F.col(SEGMENT) != NOISE)).compact
     top = members.groupBy(SEGMENT).count().orderBy(F.desc("count"), SEGMENT).limit(1)
     return members.join(F.broadcast(top), SEGMENT, "left_semi")

@@ -10,7 +10,7 @@ from segmill.functions.grades import band
 from segmill.operators.features import center_column
 from segmill.operators.persona_texts import DEFAULT_CATALOG
 from segmill.operators.relational.quantiles import describe
-from segmill.runtime import small_table, store
+from segmill.runtime import collect_bounded, small_table, store
 from segmill.schema import CLUSTER_FEATURES, RUN, SHORT_NAMES, TABLES
 
 BANDS = ("low", "mid", "high")
@@ -40,7 +40,7 @@ class PersonaRules:
     def from_table(cls, rules: DataFrame) -> "PersonaRules":
         """Read rows of ``income_band``, ``spending_band`` and ``persona_key``."""
         known = rules.where(f"income_band IN {BANDS} AND spending_band IN {BANDS}")
-        rows = known.take(len(BANDS) ** 2)
+        rows = collect_bounded(known, len(BANDS) ** 2, "persona rules")
         return cls({(row.income_band, row.spending_band): row.persona_key for row in rows})
 
     def classify(self, df: DataFrame, values: Iterable[str] = CENTER_COLUMNS) -> DataFrame:

@@ -1,6 +1,6 @@
 """From uploaded CSV files to typed tables."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmill.operators.uploads import as_merged, merge_lines
@@ -8,7 +8,7 @@ from segmill.runtime import checkpoint, use_all_cores
 from segmill.schema import CUSTOMER_ID
 from segmill.sinks.files import write_tables
 from segmill.sinks.versions import VersionedFolder
-from segmill.sources.uploads import ACCEPTED, customer_lines, inspect_files
+from segmill.sources.uploads import ACCEPTED, customer_lines, inspect_files, read_upload_folder
 
 
 def intake_tables(files: DataFrame, with_lines: bool = True) -> dict[str, DataFrame]:
@@ -33,11 +33,13 @@ def validate_uploads(files: DataFrame, output_dir: str) -> DataFrame:
         return write_tables(intake_tables(files, with_lines=False), path)["verdicts"]
 
 
-def load_uploads(files: DataFrame, output_dir: str) -> DataFrame:
-    """Append the files that this folder has not seen yet; returns all lines loaded so far.
+def load_csv_folder(spark: SparkSession, inbox: str, output_dir: str) -> DataFrame:
+    """``load_uploads`` for a folder of CSV files."""
+    return load_uploads(read_upload_folder(spark, inbox), output_dir)
 
-    ``files`` is the upload table, or a folder read by ``read_upload_folder``.
-    """
+
+def load_uploads(files: DataFrame, output_dir: str) -> DataFrame:
+    """Append the files that the output folder has not seen yet; returns all lines loaded so far."""
     folder = VersionedFolder(files.sparkSession, output_dir)
     if folder.versions():
         files = files.join(folder.read_all("verdicts"), "file_id", "left_anti")

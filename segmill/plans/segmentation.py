@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmill.functions.geometry import squared_distance
@@ -22,6 +22,7 @@ from segmill.runtime import checkpoint, run_isolated, run_together, small_table,
 from segmill.schema import ATTRIBUTES, CSV_HEADERS, CUSTOMER_ID, RUN, SEGMENT
 from segmill.sinks import files
 from segmill.sinks.versions import VersionedFolder
+from segmill.sources.uploads import read_upload_folder
 
 MOST_SEGMENTS = 10
 
@@ -79,11 +80,15 @@ def write_report(shoppers: DataFrame, book: PersonaBook, output_dir: str) -> Dat
         return _write_findings(base, sweep, book, path)
 
 
+def segment_csv_folder(spark: SparkSession, inbox: str, book: PersonaBook, output_dir: str) -> DataFrame:
+    """``segment_uploads`` for a folder of CSV files."""
+    return segment_uploads(read_upload_folder(spark, inbox), book, output_dir)
+
+
 def segment_uploads(uploads: DataFrame, book: PersonaBook, output_dir: str) -> DataFrame:
     """Go from raw CSV files to one complete set of outputs, and return the named segments.
 
-    ``uploads`` is the upload table, or a folder read by ``read_upload_folder``. Every different
-    line is a customer, even where an id comes back with other values.
+    Every different line is a customer, even where an id comes back with other values.
     """
     spark = uploads.sparkSession
     intake = intake_tables(uploads)

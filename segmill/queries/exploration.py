@@ -32,11 +32,11 @@ def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_customer_search(
-    spark: SparkSession, data_dir: str, texts: Sequence[str] = SEARCH_TEXTS
+    spark: SparkSession, data_dir: str, texts: Sequence[str] = SEARCH_TEXTS, segment: int | None = None
 ) -> DataFrame:
-    """Search the active run's largest segment for texts in the customers' id or attributes."""
+    """Search a segment of the active run, by default the largest, for texts in its customers' values."""
     members = Inputs(spark, data_dir).members(ATTRIBUTES, active_only=True)
-    found = exploration.search(exploration.largest_segment(members.drop(RUN)), texts)
+    found = exploration.search(exploration.one_segment(members.drop(RUN), segment), texts)
     return found.select("search_text", CUSTOMER_ID, SEGMENT, *ATTRIBUTES)
 
 

@@ -20,6 +20,8 @@ MISSING_CELLS = ("", "NA", "N/A", "NULL", "NaN")
 
 NUMBER_PATTERN = r"\A *[+-]?[0-9]{1,18}(\.[0-9]+)? *\z"
 
+_CSV_FILES = {"pathGlobFilter": "*.[cC][sS][vV]", "recursiveFileLookup": True}
+
 # Possessive quantifiers keep matching linear, and off the stack, on very long lines.
 _FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
 _SOUND_LINE = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
@@ -31,18 +33,19 @@ def read_upload_folder(spark: SparkSession, path: str) -> DataFrame:
     A file's id is the hash of its path. Files do not say who sent them, so ``mall_id`` is null.
     A file that is not UTF-8 has no readable content and counts as lost.
     """
-    reader = spark.read.options(pathGlobFilter="*.[cC][sS][vV]", recursiveFileLookup=True)
-    found = load(reader.format("binaryFile"), path)
-    scanned = found.select(
-        _file_name("_metadata.file_path"),
-        F.expr("CAST(modificationTime AS timestamp_ntz) AS received_at"),
-        F.expr("try_validate_utf8(CAST(content AS string)) AS content"),
-    )
+    found = load(spark.read.format("binaryFile").options(**_CSV_FILES), path)
+    scanned = _decoded(found)
     # Spark lists files of zero bytes but does not scan them, and they need a verdict too.
     listed = small_table(spark, zip(found.inputFiles()), "path string").select(_file_name("path"))
     blank = listed.join(scanned, "file_name", "left_anti").withColumn("content", F.lit(""))
-    files = scanned.unionByName(blank, allowMissingColumns=True)
-    return files.selectExpr("xxhash64(file_name) AS file_id", "bigint(NULL) AS mall_id", "*")
+    return _as_uploads(scanned.unionByName(blank, allowMissingColumns=True))
+
+
+def stream_upload_folder(spark: SparkSession, path: str, files_per_batch: int = 10_000) -> DataFrame:
+    """Like ``read_upload_folder``, as files arrive. A stream does not see files of zero bytes."""
+    schema = load(spark.read.format("binaryFile"), path).schema
+    reader = spark.readStream.format("binaryFile").schema(schema)
+    return _as_uploads(_decoded(reader.load(path, maxFilesPerTrigger=files_per_batch, **_CSV_FILES)))
 
 
 def inspect_files(files: DataFrame) -> DataFrame:
@@ -105,6 +108,18 @@ def typed_record(cells: Column) -> Column:
     return F.struct(whole_part.cast("long").alias(CUSTOMER_ID), cells[GENRE].alias(GENRE), *numbers)
 
 
+def _decoded(found: DataFrame) -> DataFrame:
+    return found.select(
+        _file_name("_metadata.file_path"),
+        F.expr("convert_timezone(current_timezone(), 'UTC', modificationTime) AS received_at"),
+        F.expr("try_validate_utf8(CAST(content AS string)) AS content"),
+    )
+
+
+def _as_uploads(files: DataFrame) -> DataFrame:
+    return files.selectExpr("xxhash64(file_name) AS file_id", "bigint(NULL) AS mall_id", "*")
+
+
 def _file_name(uri: str) -> Column:
     """A file's URI in one spelling, whether or not an empty host is written out."""
     return F.regexp_replace(uri, ":///", ":/").alias("file_name")

@@ -48,7 +48,9 @@ def test_new_records_are_scored_once_a_model_is_trained(spark, inbox, tmp_path,
     score = ("score", records, tmp_path / "model", tmp_path / "out")
     assert run(*score) == 1
     assert "train one first" in capsys.readouterr().err
-    assert run("train", inbox / "customers.csv", tmp_path / "model") == run(*score) == 0
+    assert run(*score, "--retrain-on", inbox / "customers.csv") == 0
+    assert run("train", inbox / "customers.csv", tmp_path / "model", "--algorithm", "gmm") == run(*score) == 0
     folder = VersionedFolder(spark, tmp_path / "out")
-    assert folder.read_all("scored").select("customer_id", "persona_name").collect() == [(1, "Top Spenders")]
+    scored = folder.read_all("scored").select("customer_id", "persona_name")
+    assert scored.collect() == [(1, "Top Spenders")] * 2
     assert folder.read_all("refused").first().problems == ["age", "spending_score"]

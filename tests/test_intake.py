@@ -43,12 +43,12 @@ def test_a_folder_is_loaded_file_by_file_and_never_twice(spark, tmp_path):
     (inbox / "first.csv").write_text(f"\ufeff{HEADER}\n1,Männlich,30,40,50\n", encoding="utf-8")
     (inbox / "readme.txt").write_text("Not a customer list.")
     # Three files that are made up to be refused.
-    (inbox / "short.csv").write_text("CustomerID,Genre\n9,Male\n")
+    (inbox / "too short.csv").write_text("CustomerID,Genre\n9,Male\n")
     (inbox / "blank.csv").write_text("")
     (inbox / "latin.csv").write_bytes(f"{HEADER}\n8,Männlich,30,40,50\n".encode("latin-1"))
 
     def loaded():
-        lines = ingest.load_uploads(read_upload_folder(spark, str(inbox)), output)
+        lines = ingest.load_csv_folder(spark, str(inbox), output)
         return sorted(lines.select("customer_id", "genre", "age").collect())
 
     assert loaded() == [(1, "Männlich", 30.0)]
@@ -58,7 +58,7 @@ def test_a_folder_is_loaded_file_by_file_and_never_twice(spark, tmp_path):
     assert sorted((row.file_name.rpartition("/")[2], row.verdict) for row in refused) == [
         ("blank.csv", "empty"),
         ("latin.csv", "not_found"),
-        ("short.csv", "missing_columns"),
+        ("too%20short.csv", "missing_columns"),
     ]
 
 

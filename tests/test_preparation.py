@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from segmill import errors, limits
 from segmill.operators.features import Preparation, impute
+from segmill.operators.quality import sketch_columns
 from segmill.plans.preparation import build_feature_table, clean_customers, encode_customers
 from segmill.queries import quality
 from segmill.queries.inputs import Inputs
@@ -91,3 +92,10 @@ def test_estimated_distinct_counts_are_close(spark, data_dir):
         filled, total, different = sql_rows(data_dir, sql)[0].values()
         assert (non_null, missing) == (filled, total - filled)
         assert estimate == pytest.approx(different, rel=0.03, abs=1)
+
+
+def test_estimated_distinct_counts_ignore_repeats_and_order(spark, medium_dir):
+    requests = Inputs(spark, medium_dir).table("score_requests")
+    shuffled = requests.union(requests).repartition(5)
+    once, twice = (sketch_columns(df).select("distinct_estimate").collect() for df in (requests, shuffled))
+    assert once == twice

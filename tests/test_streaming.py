@@ -14,9 +14,11 @@ from segmill.queries.inputs_sql import REQUESTS
 from segmill.runtime import small_table
 from segmill.sinks.versions import UpsertTable, VersionedFolder
 from segmill.sources.tables import stream_table
+from segmill.sources.uploads import stream_upload_folder
 from segmill.streaming.requests import score_stream
+from segmill.streaming.uploads import take_in_uploads
 from tests import brute_force as brute
-from tests.awkward_tables import awkward_rows, write_table
+from tests.awkward_tables import HEADER, awkward_rows, write_table
 from tests.comparing import assert_same_rows, rows_of, sql_rows
 
 
@@ -72,6 +74,20 @@ def test_centers_recover_from_an_untypical_first_batch(spark, tmp_path, monkeypa
     assert_centers_follow(spark, data, rows)
 
 
+def test_a_running_stream_picks_up_csv_files_as_they_arrive(spark, tmp_path):
+    (inbox := tmp_path / "inbox").mkdir()
+    job = take_in_uploads(stream_upload_folder(spark, str(inbox)), str(tmp_path / "out"), every="1 second")
+    try:
+        for count, lines in enumerate(["1,Male,30,40,50\n2,Male,31,41,51", "2,Female,32,42,52"], start=1):
+            (tmp_path / "draft").write_text(f"{HEADER}\n{lines}")
+            (tmp_path / "draft").rename(inbox / f"{count}.csv")
+            job.query.processAllAvailable()
+            totals = job.read().select("files_accepted", "rows_loaded", "customers")
+            assert totals.collect() == [(count, count + 1, 2)]
+    finally:
+        job.query.stop()
+
+
 def test_a_stream_does_not_start_without_a_model(spark, awkward_dir, tmp_path):
     with pytest.raises(NotFittedError):
         score_stream(stream_table(spark, awkward_dir, "score_requests"), NO_MODEL, str(tmp_path))
