@@ -25,6 +25,11 @@ CHARACTERISTICS = {
     "age_mean": (30, 40, ("younger demographic", "middle-aged demographic", "older demographic")),
 }
 
+# The sentence that sums up a segment.
+_SUMMARY_FORMAT = (
+    "%d customers (%s%% of total), avg age %s, avg income $%sk, avg spending score %s, predominantly %s."
+)
+
 _PROFILE_FIGURES = ("mean", "median", "min", "max", "std")
 
 
@@ -100,12 +105,8 @@ def ranked_by_size(named: DataFrame) -> DataFrame:
 def with_portraits(totals: DataFrame, characteristics: Mapping = CHARACTERISTICS) -> DataFrame:
     """Add a one-sentence ``summary`` and a list of ``characteristics`` to ``segment_totals``."""
     genre = F.coalesce("top_genre", F.lit(UNKNOWN_GENRE))
-    summary = F.format_string(
-        "%d customers (%s%% of total), avg age %s, avg income $%sk, avg spending score %s, predominantly %s.",
-        "customers",
-        *map(fixed, ["percentage", "age_mean", "income_mean", "spending_mean"]),
-        genre,
-    )
+    figures = map(fixed, ["percentage", "age_mean", "income_mean", "spending_mean"])
+    summary = F.format_string(_SUMMARY_FORMAT, "customers", *figures, genre)
     traits = [band(F.col(mean), *limits) for mean, limits in characteristics.items()]
     majority = F.when(~genre.isin("", UNKNOWN_GENRE), F.concat(F.lit("majority "), F.lower(genre)))
     return totals.withColumns(

@@ -16,16 +16,27 @@ DEFAULT_ADVICE = {
     "retention": "Watch how often they visit, and get in touch when that drops.",
 }
 
+# A segment's block in the insights report, and in a playbook.
+_INSIGHT_FORMAT = """\
+Cluster %d - %s (%s)
+  Size: %d customers (%s%% of total) | Avg Age: %s | Avg Income: $%sk | Avg Spending: %s | Top Genre: %s
+  Strategy: %s"""
+_PLAYBOOK_FORMAT = """\
+Persona: %s (Cluster %d, %d customers, %s%%)
+  Profile: %s
+  Characteristics: %s
+  Interpretation: %s
+  Opportunity: %s
+  Marketing: %s
+  Retention: %s"""
+
 _RULE_WIDTH = 60
 
 
 def insight_block() -> Column:
     """Three lines on a segment: who it is, its figures, and the strategy for it."""
     return F.format_string(
-        "Cluster %d - %s (%s)\n"
-        "  Size: %d customers (%s%% of total) | Avg Age: %s | Avg Income: $%sk | "
-        "Avg Spending: %s | Top Genre: %s\n"
-        "  Strategy: %s",
+        _INSIGHT_FORMAT,
         SEGMENT,
         F.expr("nvl(persona_name, '')"),
         F.regexp_replace(F.expr("nvl(description, '')"), r"(?U)\A\s+|\s+\z", ""),
@@ -40,13 +51,7 @@ def playbook(segments: DataFrame) -> DataFrame:
     """Fill in the advice for unknown personas, and add each segment's ``block`` of advice."""
     named = segments.withColumn("persona_name", F.coalesce("persona_name", "persona_key"))
     block = F.format_string(
-        "Persona: %s (Cluster %d, %d customers, %s%%)\n"
-        "  Profile: %s\n"
-        "  Characteristics: %s\n"
-        "  Interpretation: %s\n"
-        "  Opportunity: %s\n"
-        "  Marketing: %s\n"
-        "  Retention: %s",
+        _PLAYBOOK_FORMAT,
         "persona_name",
         SEGMENT,
         "customers",

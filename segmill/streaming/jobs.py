@@ -4,6 +4,7 @@ Offsets and state are kept in the job's output folder. Every batch is published
 so a batch that is replayed after a stop counts once.
 """
 
+import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -23,6 +24,9 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Streams start one at a time, since each briefly changes the session's settings.
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class StreamingJob:
@@ -47,7 +51,7 @@ def start(
     """Start a stream that works off what has arrived and ends, or polls ``every`` interval."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(write_batch).outputMode(mode).trigger(**trigger)
-    with _state_defaults(stream.sparkSession):
+    with _STARTING, _state_defaults(stream.sparkSession):
         return writer.start(checkpointLocation=f"{output_dir}/_progress")
 
 

@@ -2,6 +2,7 @@
 
 import importlib
 import pkgutil
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
@@ -56,29 +57,44 @@ HAVE_A_LARGE_DATA_ROUTE = [
 ]
 
 
-def check(spark, folder, name):
-    query, sql = PAIRS[name]
-    assert_same_rows(rows_of(query(spark, str(folder))), sql_rows(folder, sql))
+def compare(spark, folder, names) -> dict[str, Future]:
+    """Check the named queries side by side; asking for a result raises what its check raised."""
 
+    def check(query, sql):
+        assert_same_rows(rows_of(query(spark, str(folder))), sql_rows(folder, sql))
+
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(check, *PAIRS[name]) for name in names}
+
+
+@pytest.fixture(scope="module")
+def on_full_tables(spark, data_dir):
+    return compare(spark, data_dir, PAIRS)
 
-@pytest.mark.parametrize("name", PAIRS)
-def test_query_matches_its_sql(spark, data_dir, name):
-    check(spark, data_dir, name)
 
+@pytest.fixture(scope="module", params=[[], [[None, 1.0]]], ids=["no centers", "no complete center"])
+def without_a_scoring_model(spark, tmp_path_factory, request):
+    folder = tmp_path_factory.mktemp("tables")
+    write_awkward_tables(folder, saved_models=[model(1, 0, request.param)])
+    return compare(spark, folder, NEED_A_MODEL)
 
-@pytest.mark.parametrize("name", HAVE_A_LARGE_DATA_ROUTE)
-def test_large_data_route_gives_the_same_result(spark, awkward_dir, large_data_routes, name):
-    check(spark, awkward_dir, name)
+
+@pytest.mark.parametrize("name", PAIRS)
+def test_query_matches_its_sql(on_full_tables, name):
+    on_full_tables[name].result()
 
 
 @pytest.mark.parametrize("name", NEED_A_MODEL)
-@pytest.mark.parametrize("saved", [model(1, 0, []), model(1, 0, [[None, 1.0]])], ids=["unusable", "blind"])
-def test_without_a_model_that_can_score(spark, tmp_path, name, saved):
-    write_awkward_tables(tmp_path, saved_models=[saved])
-    check(spark, tmp_path, name)
+def test_without_a_model_that_can_score(without_a_scoring_model, name):
+    without_a_scoring_model[name].result()
 
 
-@pytest.mark.parametrize("name", NEED_AN_ACTIVE_RUN)
-def test_without_a_registered_run(spark, tmp_path, name):
+def test_without_a_registered_run(spark, tmp_path):
     write_awkward_tables(tmp_path, past_runs=[])
-    check(spark, tmp_path, name)
+    for outcome in compare(spark, tmp_path, NEED_AN_ACTIVE_RUN).values():
+        outcome.result()
+
+
+def test_large_data_routes_give_the_same_results(spark, awkward_dir, large_data_routes):
+    for outcome in compare(spark, awkward_dir, HAVE_A_LARGE_DATA_ROUTE).values():
+        outcome.result()
