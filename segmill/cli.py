@@ -39,8 +39,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command, show the first rows of its result, and return the exit status."""
     args = _parser().parse_args(argv)
     if args.command == "list":
-        for name, query in sorted(available_queries().items()):
-            print(f"{name:28} {inspect.getdoc(query).splitlines()[0]}")
+        purposes = {name: query.__doc__.splitlines()[0] for name, query in available_queries().items()}
+        sys.stdout.write("".join(f"{name:28} {purposes[name]}\n" for name in sorted(purposes)))
         return 0
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("segmill").setLevel(logging.INFO)

@@ -12,7 +12,7 @@ from segmill.functions.arrays import as_matrix, squared_distances
 
 # Formulas with up to this many terms, or this many array look-ups, are spelled out, since Spark
 # generates no code for its higher-order functions.
-_INLINE_TERMS = 96
+_INLINE_TERMS = 64
 _INLINE_LOOKUPS = 20
 
 # Vectors up to this length are grouped and joined coordinate by coordinate.

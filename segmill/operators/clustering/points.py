@@ -124,14 +124,14 @@ class PointSet:
             cells = self.merged_by(summary_cell(middle, spread)).toArrow()
             if len(cells) >= _FEWEST_CELLS:
                 return sorted_points(cells)
-        return sorted_points(self._coreset().toArrow())
+        return self._coreset()
 
     def merged_by(self, cell: Mapping[str, Column]) -> DataFrame:
         """The mean ``features`` and total ``weight`` of the points in each cell, with its named keys."""
         mean = weighted_mean("features", "weight", self.dims).alias("features")
         return self.table.compact.withColumns(cell).groupBy(*cell).agg(mean, F.sum("weight").alias("weight"))
 
-    def _coreset(self) -> DataFrame:
+    def _coreset(self) -> Summary:
         """A lightweight coreset (Bachem, Lucic and Krause, 2018), drawn by priority sampling."""
 
         def moments(points, weights):
@@ -143,10 +143,11 @@ class PointSet:
         remoteness = nearest_center("features", mean[None])["squared"] / variance
         rated = self.df.withColumn("importance", F.col("weight") * (1 + remoteness))
         ranked = rated.withColumn("priority", F.col("importance") / uniform_hash("features"))
-        drawn = ranked.orderBy(F.desc("priority")).limit(limits.SUMMARY_POINTS)
-        return drawn.selectExpr(
-            "features", "weight * greatest(1, min(priority) OVER () / importance) AS weight"
-        )
+        drawn = ranked.orderBy(F.desc("priority")).limit(limits.SUMMARY_POINTS).toArrow()
+        points, weights = points_and_weights(drawn)
+        chances = np.minimum(1, drawn["importance"].to_numpy() / drawn["priority"].to_numpy().min())
+        order = reading_order(points)
+        return Summary(points[order], (weights / chances)[order])
 
 
 @dataclass(frozen=True)

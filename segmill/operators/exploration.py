@@ -85,15 +85,17 @@ def search(customers: DataFrame, texts: Sequence[str]) -> DataFrame:
 
     Case does not matter. Decimals are written in full, with at least one place.
     """
-    types = dict(customers.dtypes)
-    fields = [
-        F.lower(plain_decimal(F.col(name)) if types[name] == "double" else F.col(name).cast("string"))
-        for name in (CUSTOMER_ID, *ATTRIBUTES)
-    ]
-    written = customers.withColumn("_fields", F.array(*fields))
-    asked = written.withColumn("search_text", F.explode(F.lit(list(texts))))
-    found = F.exists("_fields", lambda field: field.contains(F.lower("search_text")))
-    return asked.where(found).drop("_fields")
+    written = {
+        f"_{name}": F.lower(plain_decimal(F.col(name)) if kind == "double" else F.col(name).cast("string"))
+        for name, kind in customers.select(CUSTOMER_ID, *ATTRIBUTES).dtypes
+    }
+
+    def if_found(text):
+        return F.coalesce(*(F.when(F.contains(field, F.lower(F.lit(text))), text) for field in written))
+
+    found = customers.withColumns(written).withColumn("_found", F.array(*map(if_found, texts)))
+    matches = found.select(*customers.columns, F.explode("_found").alias("search_text"))
+    return matches.where(F.isnotnull("search_text"))
 
 
 def sample_segments(members: DataFrame, size: int, random_state: int = RANDOM_STATE) -> DataFrame:

@@ -67,6 +67,7 @@ def rank(scores: DataFrame, tie_break: Sequence[str] = ("algorithm", RUN)) -> Da
 
     Each metric is scaled from 0 for the worst run to 1 for the best, or to 1 if all are equal.
     The score is the mean of a run's scaled metrics, and place 1 is the recommendation.
+    ``scores`` has one row per registered run, so it is ranked in a single window.
     """
     if having_metrics(scores).isEmpty():
         raise DataError("No run has a quality metric, so none can be recommended.")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from segmill.functions.grades import band
 from segmill.functions.text import fixed, percentage, segment_label
 from segmill.operators.features import Preparation, center_column
-from segmill.operators.relational.quantiles import describe
+from segmill.operators.relational.quantiles import describe_counted
 from segmill.runtime import store
 from segmill.schema import GENRE, NOISE, NUMERIC_FEATURES, RUN, RUN_SEGMENT, SEGMENT, SHORT_NAMES
 
@@ -38,13 +38,14 @@ def numeric_features_of(members: DataFrame) -> dict[str, str]:
     return {name: SHORT_NAMES[name] for name in NUMERIC_FEATURES if name in members.columns}
 
 
-def segment_totals(members: DataFrame) -> DataFrame:
+def segment_totals(members: DataFrame, size: str = "count(1)") -> DataFrame:
     """Each segment's ``customers`` and ``percentage`` of its run, noise included.
 
     Every numeric feature present adds its ``_count``, ``_sum`` and ``_mean`` over non-null values,
-    and the genre adds ``top_genre``, the smallest of the most frequent ones.
+    and the genre adds ``top_genre``, the smallest of the most frequent ones. ``size`` is the SQL
+    that counts customers, for rows that stand for several.
     """
-    additive = {"customers": "count(1)"}
+    additive = {"customers": size}
     for name, short in numeric_features_of(members).items():
         additive |= {f"{short}_count": f"count({name})", f"{short}_sum": f"sum(double({name}))"}
     figures = [F.expr(f"{sql} AS {name}") for name, sql in additive.items()]
@@ -117,9 +118,16 @@ def with_portraits(totals: DataFrame, characteristics: Mapping = CHARACTERISTICS
 def full_profiles(members: DataFrame) -> DataFrame:
     """Size, share, top genre, and each feature's mean, exact median, range and sample deviation."""
     features = numeric_features_of(members)
-    genre = [GENRE] if GENRE in members.columns else []
-    members = store(members.select(*RUN_SEGMENT, *genre, *features)).compact
-    described = describe(members, list(features), RUN_SEGMENT)
+    has_genre = GENRE in members.columns
+    # One pass counts the values of every feature, the genre among them.
+    cells = [f"'{name}', double({name}), string(NULL)" for name in features]
+    cells.append(f"'{GENRE}', double(NULL), {GENRE if has_genre else 'string(NULL)'}")
+    stacked = f"stack({len(cells)}, {', '.join(cells)}) AS (feature, value, {GENRE})"
+    values = members.selectExpr(*RUN_SEGMENT, stacked)
+    counted = store(values.groupBy(*values.columns).count())
+    is_genre = F.col("feature") == GENRE
+
+    described = describe_counted(counted.derive(counted.df.where(~is_genre)), RUN_SEGMENT)
     described = described.withColumn("std", F.expr("sqrt(try_divide(squares, present - 1))"))
     figures = {
         f"{short}_{figure}": f"bround(max(if(feature = '{name}', {figure}, NULL)), 2)"
@@ -127,6 +135,6 @@ def full_profiles(members: DataFrame) -> DataFrame:
         for figure in _PROFILE_FIGURES
     }
     wide = described.groupBy(*RUN_SEGMENT).agg(*(F.expr(sql).alias(name) for name, sql in figures.items()))
-    profiles = segment_totals(members.drop(*features)).join(wide, RUN_SEGMENT)
-    top_genre = ["top_genre"] if genre else []
+    profiles = segment_totals(counted.compact.where(is_genre), size="sum(count)").join(wide, RUN_SEGMENT)
+    top_genre = ["top_genre"] if has_genre else []
     return profiles.select(*RUN_SEGMENT, "customers", "percentage", *figures, *top_genre)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from segmill.operators.relational.running import with_running_totals
-from segmill.runtime import store
+from segmill.runtime import Sized, store
 
 _QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
@@ -28,10 +28,14 @@ def describe(df: DataFrame, features: Sequence[str], keys: Sequence[str] = ()) -
     summed squared deviation from the mean), ``min``, ``max``, and the linearly interpolated
     ``q1``, ``median`` and ``q3``.
     """
+    return describe_counted(store(melt(df, keys, features).groupBy(*keys, "feature", "value").count()), keys)
+
+
+def describe_counted(counted: Sized, keys: Sequence[str]) -> DataFrame:
+    """``describe`` for a table that already has the ``count`` of each ``feature`` and ``value``."""
     group = [*keys, "feature"]
-    counted = melt(df, keys, features).groupBy(*group, "value").count()
-    counted = counted.selectExpr("*", "nvl2(value, count, 0) AS n", "count * value AS mass")
-    ranked = with_running_totals(store(counted), group, ["value"], ["n", "mass"])
+    amounts = counted.df.selectExpr("*", "nvl2(value, count, 0) AS n", "count * value AS mass")
+    ranked = with_running_totals(counted.derive(amounts), group, ["value"], ["n", "mass"])
     figures = [
         "sum(n) AS present",
         "sum(count - n) AS missing",

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from segmill import limits
 from segmill.runtime import Sized, checkpoint, task_count
 
+# Ranges are hashed to tasks, which evens out only if there are several for each.
+_RANGES_PER_TASK = 4
+
 
 def with_running_totals(
     table: Sized, keys: Sequence[str], order: Sequence[str], amounts: Sequence[str]
@@ -21,7 +24,7 @@ def with_running_totals(
     if table.rows <= limits.WINDOW_ROWS or _largest_group(table.df, keys) <= limits.WINDOW_ROWS:
         return table.compact.selectExpr("*", *_window_sums(keys, order, amounts))
 
-    ranges = max(task_count(table.df.sparkSession), table.rows // limits.TASK_ROWS)
+    ranges = max(_RANGES_PER_TASK * task_count(table.df.sparkSession), table.rows // limits.TASK_ROWS)
     ranged = table.df.repartitionByRange(ranges, *keys, *order)
     ranged = checkpoint(ranged.withColumn("_range", F.spark_partition_id()))
     piece = [*keys, "_range"]

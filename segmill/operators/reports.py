@@ -84,6 +84,7 @@ def full_report(segments: DataFrame, profiles: DataFrame, k: int, silhouette: fl
         _section(1, profiles, F.format_string(row_format, *cells)),
         _section(3, segments, insight_block()),
     ]
+    # A report has a few lines per segment of one fit, so they are numbered in a single window.
     lines = union_all(sections).selectExpr("*", r"posexplode(split(text, '\n')) AS (place, line)")
     return lines.selectExpr("row_number() OVER (ORDER BY section, segment, place) AS line_number", "line")
 

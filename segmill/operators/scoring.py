@@ -5,14 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from segmill import limits
 from segmill.functions.geometry import nearest_listed
 from segmill.operators.clustering.kmeans import refine_centers
 from segmill.operators.clustering.points import PointSet
-from segmill.operators.models import IS_COMPLETE, ScoringModel, model_segments, newest_models, usable
+from segmill.operators.models import IS_COMPLETE, ScoringModel, model_segments, usable
 from segmill.operators.personas import CENTER_COLUMNS
 from segmill.operators.quality import within_ranges
 from segmill.operators.relational.joins import lookup
-from segmill.runtime import small_table, store
+from segmill.runtime import Sized, collect_bounded, small_table, store
 from segmill.schema import CLUSTER_FEATURES, INCOME, SEGMENT, SPENDING
 
 NO_PERSONA = "none"
@@ -38,33 +39,14 @@ def score_as_of(records: DataFrame, models: DataFrame, time: str) -> DataFrame:
     def month(column):
         return f"year({column}) * 12 + month({column})"
 
-    nowhere = f"array_repeat(NULL, {len(CLUSTER_FEATURES)})"
-    terms = usable(models).selectExpr(
-        "model_id",
-        "saved_at",
-        "lead(saved_at) OVER (ORDER BY saved_at, model_id) AS replaced_at",
-        "personas",
-        f"flatten(transform(centers, center -> if({IS_COMPLETE}, center, {nowhere}))) AS coordinates",
-        *(f"scaler.{figure} AS {figure}s" for figure in ("median", "mean", "scale")),
-    )
-    months = f"sequence({month('saved_at')}, {month('nvl(replaced_at, saved_at)')})"
-    terms = store(
-        terms.selectExpr("*", f"explode({months}) AS month"),
-        last_month=F.expr("nvl(max(month), 0)"),
-        longest=F.expr("nvl(max(size(personas)), 0)"),
-    )
-    longest = terms.figures["longest"]
-    in_force = F.expr(f"saved_at <= {time} AND (replaced_at IS NULL OR {time} < replaced_at)")
+    # The register has one row per saved model, so its order is taken in a single window.
+    successor = "lead(saved_at) OVER (ORDER BY saved_at, model_id) AS replaced_at"
+    months = f"explode(sequence({month('saved_at')}, {month('nvl(replaced_at, saved_at)')})) AS month"
+    terms = usable(models).selectExpr("*", successor).selectExpr("*", months)
+    terms = _flattened(terms, ["saved_at", "replaced_at", "month"], last_month=F.expr("nvl(max(month), 0)"))
     dated = records.withColumn("month", F.expr(f"least({month(time)}, {terms.figures['last_month']})"))
-    matched = lookup(dated, terms, ["month"], "left", 4 * longest + 16, where=in_force)
-
-    scaled = [
-        f"(nvl({name}, medians[{axis}]) - means[{axis}]) / scales[{axis}]"
-        for axis, name in enumerate(CLUSTER_FEATURES)
-    ]
-    placed = matched.withColumn("features", F.array(*map(F.expr, scaled)))
-    placed = placed.withColumn("nearest", nearest_listed("features", "coordinates", len(scaled), longest))
-    return placed.selectExpr(
+    in_force = F.expr(f"saved_at <= {time} AND (replaced_at IS NULL OR {time} < replaced_at)")
+    return _score_by_join(dated, terms, "month", in_force).selectExpr(
         *records.columns,
         "model_id",
         "nearest.segment",
@@ -75,13 +57,11 @@ def score_as_of(records: DataFrame, models: DataFrame, time: str) -> DataFrame:
 
 def center_catchments(customers: DataFrame, models: DataFrame) -> DataFrame:
     """Every usable model's centers in original units, with the ``customers`` nearest to each."""
-    placements = [
-        F.struct(F.lit(model.model_id).cast("long"), model.nearest()[SEGMENT].alias(SEGMENT))
-        for model in newest_models(models)
-        if model.can_score
-    ]
-    placements = F.array(*placements).cast("array<struct<model_id: long, segment: int>>")
-    placed = customers.groupBy(*CLUSTER_FEATURES).count().select("count", F.inline(placements))
+    flat = _flattened(usable(models), [])
+    listed = collect_bounded(flat.df.select("model_id"), limits.REGISTER_ROWS, "models")
+    model_ids = F.lit([row.model_id for row in listed]).cast("array<long>")
+    values = customers.groupBy(*CLUSTER_FEATURES).count().withColumn("model_id", F.explode(model_ids))
+    placed = _score_by_join(values, flat, "model_id").select("model_id", "nearest.segment", "count")
     counts = placed.groupBy("model_id", SEGMENT).agg(F.sum("count").alias("customers"))
     centers = model_segments(usable(models)).select("model_id", SEGMENT, *CENTER_COLUMNS)
     return centers.join(counts, ["model_id", SEGMENT], "left").fillna(0, "customers")
@@ -136,3 +116,28 @@ def refreshed_centers(customers: DataFrame, model: ScoringModel) -> DataFrame:
     table = small_table(customers.sparkSession, rows, schema)
     original = model.preparation.original_units(F.col("center"))
     return table.select(SEGMENT, *original, *table.columns[2:])
+
+
+def _flattened(models: DataFrame, keep: Sequence[str], **figures: Column) -> Sized:
+    """Usable models as flat arrays of numbers, with null coordinates for incomplete centers."""
+    nowhere = f"array_repeat(NULL, {len(CLUSTER_FEATURES)})"
+    flat = models.selectExpr(
+        "model_id",
+        "personas",
+        f"flatten(transform(centers, center -> if({IS_COMPLETE}, center, {nowhere}))) AS coordinates",
+        *(f"scaler.{figure} AS {figure}s" for figure in ("median", "mean", "scale")),
+        *keep,
+    )
+    return store(flat, most_centers=F.expr("nvl(max(size(personas)), 0)"), **figures)
+
+
+def _score_by_join(records: DataFrame, models: Sized, key: str, where: Column | None = None) -> DataFrame:
+    """Left join records with ``_flattened`` models, and add the model's ``nearest`` center."""
+    most_centers = models.figures["most_centers"]
+    scaled = [
+        F.expr(f"(nvl({name}, medians[{axis}]) - means[{axis}]) / scales[{axis}]")
+        for axis, name in enumerate(CLUSTER_FEATURES)
+    ]
+    nearest = nearest_listed("features", "coordinates", len(scaled), most_centers)
+    matched = lookup(records, models, [key], "left", width=4 * most_centers + 16, where=where)
+    return matched.withColumn("features", F.array(*scaled)).withColumn("nearest", nearest)

@@ -75,18 +75,18 @@ def ranking_tables(scores: DataFrame, output_dir: str) -> DataFrame:
 
 def insights_text(portraits: DataFrame, output_dir: str) -> DataFrame:
     """One text file with a block per named segment of one run; nothing if it has none."""
-    blocks = store(portraits.select(SEGMENT, reports.insight_block().alias("block")))
+    blocks = store(portraits.select(*RUN_SEGMENT, reports.insight_block().alias("block")))
     if blocks.rows:
         with _publish(portraits, output_dir) as path:
-            files.write_blocks(blocks.compact, f"{path}/insights", SEGMENT)
-    return blocks.df
+            files.write_blocks(blocks.compact, f"{path}/insights")
+    return blocks.df.drop(RUN)
 
 
 def playbook_text(portraits: DataFrame, output_dir: str) -> DataFrame:
     """One text file per run, with a block of advice for each named segment."""
     advice = store(reports.playbook(portraits))
     with _publish(portraits, output_dir) as path:
-        files.write_blocks(advice.compact, f"{path}/playbook", SEGMENT, file_per=RUN)
+        files.write_blocks(advice.compact, f"{path}/playbook", file_per=RUN)
     return advice.df
 
 

@@ -2,10 +2,11 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from segmill.runtime import run_together
+from segmill.schema import RUN, SEGMENT
 
 # Quotes are doubled and spaces kept, so that any text survives writing and reading.
 _CSV_DIALECT = {
@@ -49,7 +50,7 @@ def write_summary_csv(
     return write_csv(df.repartition(1).sortWithinPartitions(*order), path, headers)
 
 
-def write_text(df: DataFrame, path: str, text: str, order: str, file_per: str | None = None):
+def write_text(df: DataFrame, path: str, text: str, order: str, file_per: str | None = None) -> None:
     """Write a column of report text in order, as one file or one per value of ``file_per``."""
     keys = [file_per] if file_per else []
     gathered = df.repartition(*keys) if keys else df.repartition(1)
@@ -57,9 +58,8 @@ def write_text(df: DataFrame, path: str, text: str, order: str, file_per: str |
     ordered.write.partitionBy(*keys).text(path)
 
 
-def write_blocks(df: DataFrame, path: str, order: str, file_per: str | None = None) -> None:
-    """Write the ``block`` column like ``write_text``, with an empty line between blocks."""
-    within = f"PARTITION BY {file_per}" if file_per else ""
-    is_first = F.expr(f"row_number() OVER ({within} ORDER BY {order}) = 1")
+def write_blocks(df: DataFrame, path: str, file_per: str | None = None) -> None:
+    """Write each run's ``block`` per segment like ``write_text``, with an empty line between them."""
+    is_first = F.col(SEGMENT) == F.min(SEGMENT).over(Window.partitionBy(RUN))
     spaced = F.concat(F.when(is_first, "").otherwise("\n"), "block")
-    write_text(df.withColumn("block", spaced), path, "block", order, file_per)
+    write_text(df.withColumn("block", spaced), path, "block", SEGMENT, file_per)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from segmill.functions import grades, text
 from segmill.operators.exploration import sample_segments
+from segmill.operators.profiles import full_profiles
 from segmill.queries import exploration, exports, segments
 from segmill.queries.inputs_sql import MEMBERS
 from segmill.queries.segments_sql import EXECUTIVE_OVERVIEW, FINDING_FIGURES
@@ -156,3 +157,11 @@ def test_grades_change_at_their_thresholds(spark):
     assert graded(grades.stability_verdict, 0.9, 0.75, 0.74) == ["highly_stable", "mostly_stable", "unstable"]
     readings = graded(grades.correlation_reading, -0.51, 0.5, 0.3, 0)
     assert readings == ["strong negative", "moderate positive", "weak positive", "weak negative"]
+
+
+def test_profiles_skip_the_columns_that_members_lack(spark):
+    members = spark.range(1, 5).selectExpr("'run' AS run_key", "int(id > 3) AS segment", "10 * id AS age")
+    assert sorted(full_profiles(members).collect()) == [
+        ("run", 0, 3, 75.0, 20.0, 20.0, 10.0, 30.0, 10.0),
+        ("run", 1, 1, 25.0, 40.0, 40.0, 40.0, 40.0, None),
+    ]
