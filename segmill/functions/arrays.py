@@ -46,9 +46,14 @@ def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.maximum(result, 0, out=result)
 
 
-def squared_distance_strips(left: np.ndarray, right: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
-    """``squared_distances`` a few rows at a time, so that they stay in the processor's cache."""
-    is_narrow = right.shape[1] <= _NARROW_DIMS
+def squared_distance_strips(
+    left: np.ndarray, right: np.ndarray, exact_ties: bool = False
+) -> Iterator[tuple[slice, np.ndarray]]:
+    """``squared_distances`` a few rows at a time, so that they stay in the processor's cache.
+
+    With ``exact_ties``, wide vectors are treated like narrow ones, which is slower.
+    """
+    is_narrow = exact_ties or right.shape[1] <= _NARROW_DIMS
     height = max(_STRIP_VALUES // len(right), 4 if is_narrow else 64)
     left, right = (left, np.asfortranarray(right)) if is_narrow else _distance_factors(left, right)
     for start in range(0, len(left), height):

@@ -23,9 +23,6 @@ SALTED_KEYS = 10_000
 # Points on either side of one block of pairwise distances.
 BLOCK_POINTS = 2_048
 
-# Segments whose centers are packed into one row; runs with more are compared a page at a time.
-PAGE_SEGMENTS = 256
-
 # Up to this many different points stand for themselves in a summary of a point set.
 SUMMARY_POINTS = 2_048
 

@@ -4,20 +4,26 @@ Every measure handles any number of runs at once. Noise counts as a segment of i
 out beforehand to score the clustered points alone.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from segmill import limits
+from segmill.functions.arrays import as_matrix, squared_distance_strips
 from segmill.functions.geometry import squared_distance, weighted_mean
 from segmill.operators.clustering.points import fold
+from segmill.operators.metrics.matching import against_own_run
 from segmill.operators.relational.joins import lookup
 from segmill.runtime import Sized, store
 from segmill.schema import NOISE, RUN, RUN_SEGMENT, SEGMENT
 
-# Centers this close, relative to their segments' scatter, differ by rounding alone.
-_SAME_PLACE = 1e-12
+# Relative differences this small come from rounding alone: such centers coincide, such costs tie.
+_ROUNDING = 1e-12
+
+_CHOICE = "struct<cost: double, segment: int>"
 
 
 @dataclass(frozen=True)
@@ -99,17 +105,21 @@ def calinski_harabasz(labeled: LabeledPoints) -> DataFrame:
 
 def davies_bouldin(labeled: LabeledPoints) -> DataFrame:
     """Per segment of a comparable run, its hardest rival and the run's index; lower is better."""
-    apart = f"sqrt({squared_distance('center', 'other.center', labeled.dims)})"
-    both = "(scatter + other.scatter)"
-    ratio = f"if({apart} <= {_SAME_PLACE}D * {both}, 0, {both} / {apart})"
-    rivals = _best_other(labeled.segments.compact, labeled.segments, labeled.dims, f"-{ratio}")
+    rivals = against_own_run(
+        labeled.segments.df,
+        labeled.segments,
+        labeled.dims,
+        _hardest_rivals,
+        identity=[*RUN_SEGMENT, "members", "scatter"],
+        figures=f"rival {_CHOICE}",
+    )
     run = f"OVER (PARTITION BY {RUN})"
     assessed = rivals.selectExpr(
         *RUN_SEGMENT,
         "scatter",
-        "best.segment AS rival_segment",
-        "abs(best.cost) AS worst_ratio",
-        f"avg(abs(best.cost)) {run} AS davies_bouldin",
+        "rival.segment AS rival_segment",
+        "abs(rival.cost) AS worst_ratio",
+        f"avg(abs(rival.cost)) {run} AS davies_bouldin",
         f"{is_comparable(run)} AS comparable",
     )
     return assessed.where("comparable").drop("comparable")
@@ -120,34 +130,52 @@ def center_fit(members: DataFrame, id_column: str, dims: int) -> DataFrame:
 
     This is the silhouette with centers in place of all other members. Noise is left out.
     """
-    clustered = members.where(F.col(SEGMENT) != NOISE).select(id_column, *RUN_SEGMENT, "features")
-    clustered = store(clustered).compact
+    identity = [id_column, *RUN_SEGMENT]
+    clustered = store(members.where(F.col(SEGMENT) != NOISE).select(*identity, "features"))
     center = weighted_mean("features", "1", dims).alias("center")
-    centers = store(clustered.groupBy(*RUN_SEGMENT).agg(center))
-    placed = lookup(clustered, centers, RUN_SEGMENT, width=dims + 8).selectExpr(
-        *clustered.columns, f"sqrt({squared_distance('features', 'center', dims)}) AS own_distance"
-    )
-    to_other = f"sqrt({squared_distance('features', 'other.center', dims)})"
-    nearest = _best_other(placed, centers, dims, to_other).drop("features")
-    larger = "greatest(best.cost, own_distance)"
-    return nearest.selectExpr(
-        "* EXCEPT (best)",
-        "best.segment AS next_segment",
-        "best.cost AS next_distance",
-        f"(best.cost - own_distance) / if({larger} = 0, 1, {larger}) AS fit",
+    centers = store(clustered.compact.groupBy(*RUN_SEGMENT).agg(center))
+    figures = f"own_distance double, next {_CHOICE}"
+    larger = "greatest(next.cost, own_distance)"
+    return against_own_run(clustered.df, centers, dims, _center_distances, identity, figures).selectExpr(
+        *identity,
+        "own_distance",
+        "next.segment AS next_segment",
+        "next.cost AS next_distance",
+        f"(next.cost - own_distance) / if({larger} = 0, 1, {larger}) AS fit",
     )
 
 
-def _best_other(rows: DataFrame, segments: Sized, dims: int, cost: str) -> DataFrame:
-    """Add to distinct rows the ``best`` other segment of their run, as its ``cost`` and ``segment``.
+def _hardest_rivals(segments: pa.Table, others: pa.Table) -> list[pa.Array]:
+    """The other segment with the greatest ratio of summed scatter to distance; that negated is its cost."""
+    scatter, others_scatter = segments["scatter"].to_numpy(), others["scatter"].to_numpy()
+
+    def negated_ratio(part, apart):
+        both = scatter[part, None] + others_scatter
+        return -np.divide(both, apart, out=np.zeros_like(apart), where=apart > _ROUNDING * both)
+
+    return _compare_centers(segments, "center", others, negated_ratio)[1:]
+
+
+def _center_distances(members: pa.Table, centers: pa.Table) -> list[pa.Array]:
+    return _compare_centers(members, "features", centers, lambda part, apart: apart)
+
+
+def _compare_centers(
+    rows: pa.Table, vector: str, centers: pa.Table, cost: Callable[[slice, np.ndarray], np.ndarray]
+) -> list[pa.Array]:
+    """Each row's cost at its own center, and its cheapest other center; ties go to the lowest segment.
 
-    ``cost`` is SQL over the row and the segment ``other``; ties go to the lowest segment.
+    ``cost`` turns the distances from some of the rows to all centers into costs.
     """
-    is_paged = segments.rows > limits.PAGE_SEGMENTS
-    page = [RUN, F.floor(F.col(SEGMENT) / limits.PAGE_SEGMENTS)] if is_paged else [RUN]
-    entry = F.struct(*(name for name in segments.df.columns if name != RUN))
-    pages = segments.compact.groupBy(*page).agg(F.collect_list(entry).alias("page")).select(RUN, "page")
-    option = f"if(other.segment = segment, NULL, struct({cost} AS cost, other.segment))"
-    paged = lookup(rows, segments.derive(pages), [RUN], width=dims + 8)
-    offers = paged.selectExpr(*rows.columns, f"array_min(transform(page, other -> {option})) AS best")
-    return offers.groupBy(*rows.columns).agg(F.min("best").alias("best")) if is_paged else offers
+    labels, segments = rows[SEGMENT].to_numpy(), centers[SEGMENT].to_numpy()
+    own, least, chosen = np.empty(len(labels)), np.empty(len(labels)), np.empty_like(labels)
+    strips = squared_distance_strips(as_matrix(rows[vector]), as_matrix(centers["center"]), exact_ties=True)
+    for part, squared in strips:
+        costs, is_own = cost(part, np.sqrt(squared)), labels[part, None] == segments
+        own[part] = costs.min(axis=1, where=is_own, initial=np.inf)
+        costs[is_own] = np.inf
+        least[part] = costs.min(axis=1)
+        tied = costs <= (least[part] + _ROUNDING * np.abs(least[part]))[:, None]
+        chosen[part] = segments[tied.argmax(axis=1)]
+    choice = pa.StructArray.from_arrays([least, chosen], ["cost", SEGMENT], mask=pa.array(np.isinf(least)))
+    return [pa.array(own, mask=np.isinf(own)), choice]

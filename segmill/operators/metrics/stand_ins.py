@@ -5,14 +5,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from segmill import limits
 from segmill.functions.arrays import as_matrix, as_vectors, points_and_weights, squared_distance_strips
 from segmill.functions.geometry import squared_distance, stretched_cell, weighted_mean
 from segmill.operators.clustering.points import uniform_hash
 from segmill.operators.metrics.dispersion import LabeledPoints
-from segmill.operators.relational.joins import lookup, map_block_pairs
-from segmill.runtime import Sized, store
-from segmill.schema import NOISE, RUN, RUN_SEGMENT
+from segmill.operators.metrics.matching import against_own_run
+from segmill.runtime import store
+from segmill.schema import RUN, RUN_SEGMENT
 
 # The stand-ins of a segment: this many cells in the plane, this many drawn points otherwise.
 # A segment with no more different points than that stands for itself.
@@ -22,11 +21,6 @@ _DRAWS = 1_024
 # Width of a planar segment's finest cells, as a share of its scatter.
 _CELL_STEP = 1 / 32
 
-# Segments whose stand-ins make up one block.
-_PAGE_SEGMENTS = 16
-
-_TARGET = [*RUN_SEGMENT, "point", "weight"]
-
 
 def estimated_mean_distances(labeled: LabeledPoints) -> DataFrame:
     """Weighted members with their mean distance to their ``own`` segment and the ``nearest`` other.
@@ -35,11 +29,19 @@ def estimated_mean_distances(labeled: LabeledPoints) -> DataFrame:
     drawn from every segment.
     """
     if labeled.dims == 2:
-        targets = sources = store(_cells(labeled))
+        stand_ins = store(_cells(labeled))
+        targets = stand_ins.df
     else:
-        targets = labeled.points.derive(labeled.points.df.withColumn("blur", F.lit(0.0)))
-        sources = store(_matched_samples(labeled).withColumn("blur", F.lit(0.0)))
-    return _mean_distances(targets, sources, labeled.segments)
+        stand_ins = store(_matched_samples(labeled).withColumn("blur", F.lit(0.0)))
+        targets = labeled.points.df.withColumn("blur", F.lit(0.0))
+    return against_own_run(
+        targets.withColumn("point", F.xxhash64("features")),
+        stand_ins,
+        labeled.dims,
+        _mean_distances,
+        identity=[*RUN_SEGMENT, "point", "weight"],
+        figures="own double, nearest double",
+    )
 
 
 def _cells(labeled: LabeledPoints) -> DataFrame:
@@ -104,41 +106,21 @@ def _matched_samples(labeled: LabeledPoints) -> DataFrame:
     return drawn.groupBy(*RUN_SEGMENT).applyInArrow(match, schema)
 
 
-def _mean_distances(targets: Sized, sources: Sized, segments: Sized) -> DataFrame:
-    """Each target's mean distance to its ``own`` segment's sources and to the ``nearest`` other's."""
-    page = f"floor((bigint(segment) - {NOISE}) / {_PAGE_SEGMENTS})"
-    layout = targets.compact.groupBy(RUN).agg(
-        F.expr(f"ceil(count(1) / {limits.BLOCK_POINTS}) AS blocks"),
-        F.expr(f"collect_set({page}) AS pages"),
-    )
-    layout = segments.derive(layout)
-    columns = [*RUN_SEGMENT, "features", "blur", "double(weight) AS weight", "xxhash64(features) AS point"]
-    left = lookup(targets.df, layout, [RUN]).selectExpr(
-        *columns, "pmod(xxhash64(features, segment), blocks) AS block", "pages AS partners"
-    )
-    right = lookup(sources.df, layout, [RUN]).selectExpr(
-        *columns, f"{page} AS block", "sequence(0, blocks - 1) AS partners"
-    )
-    schema = f"{RUN} string, segment int, point long, weight double, own double, nearest double"
-    pages = map_block_pairs(left, right, _measure, schema, [RUN])
-    return pages.groupBy(*_TARGET).agg(F.max("own").alias("own"), F.min("nearest").alias("nearest"))
-
-
-def _measure(asking: pa.Table, stand_ins: pa.Table) -> pa.Table:
-    """One block of targets against the stand-ins of one page of segments."""
+def _mean_distances(targets: pa.Table, stand_ins: pa.Table) -> list[pa.Array]:
+    """Each target's mean distance to its own segment and to the nearest other, where those are given."""
     others, weights = points_and_weights(stand_ins)
-    segments, position = np.unique(stand_ins["segment"].to_numpy(), return_inverse=True)
-    shares = (position[:, None] == np.arange(len(segments))) * weights[:, None]
-    shares /= shares.sum(axis=0)
-    points = as_matrix(asking["features"])
+    segments, starts = np.unique(stand_ins["segment"].to_numpy(), return_index=True)
+    totals = np.add.reduceat(weights, starts)
     # To second order, only the half of a blur that lies across the line of sight adds distance.
-    across, others_across = (side["blur"].to_numpy() / 2 for side in (asking, stand_ins))
-    means = np.empty((len(points), len(segments)))
-    for part, squared in squared_distance_strips(points, others):
-        squared += across[part, None]
-        squared += others_across
-        means[part] = np.sqrt(squared, out=squared) @ shares
-    is_own = asking["segment"].to_numpy()[:, None] == segments
-    nearest = np.where(is_own, np.inf, means).min(axis=1)
-    found = asking.select(_TARGET).append_column("own", pa.array((means * is_own).sum(axis=1)))
-    return found.append_column("nearest", pa.array(nearest, mask=np.isinf(nearest)))
+    across, others_across = (side["blur"].to_numpy() / 2 for side in (targets, stand_ins))
+    labels = targets["segment"].to_numpy()
+    own, nearest = np.empty((2, len(labels)))
+    for part, strip in squared_distance_strips(as_matrix(targets["features"]), others):
+        strip += across[part, None]
+        strip += others_across
+        np.multiply(np.sqrt(strip, out=strip), weights, out=strip)
+        means = np.add.reduceat(strip, starts, axis=1) / totals
+        is_own = labels[part, None] == segments
+        own[part] = means.min(axis=1, where=is_own, initial=np.inf)
+        nearest[part] = means.min(axis=1, where=~is_own, initial=np.inf)
+    return [pa.array(figure, mask=np.isinf(figure)) for figure in (own, nearest)]

@@ -58,7 +58,6 @@ def large_data_routes(monkeypatch):
         "TASK_ROWS": 60,
         "WINDOW_ROWS": 60,
         "BLOCK_POINTS": 24,
-        "PAGE_SEGMENTS": 3,
         "MATRIX_GROUPS": 60,
     }
     for name, value in bounds.items():
