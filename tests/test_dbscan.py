@@ -5,9 +5,9 @@ import pytest
 
 from segmill import limits
 from segmill.errors import SettingsError
-from segmill.operators.clustering.dbscan import dbscan
+from segmill.operators.clustering.dbscan import dbscan, dbscan_per_group
 from segmill.operators.clustering.points import PointSet
-from segmill.operators.clustering.settings import Settings
+from segmill.operators.clustering.settings import METRICS, Settings
 from segmill.queries import clustering
 from segmill.sinks.versions import VersionedFolder
 from tests import brute_force as brute
@@ -48,6 +48,16 @@ def test_labels_are_exact(spark, points, eps, min_samples, metric):
     check(spark, points, eps, min_samples, metric)
 
 
+@pytest.mark.parametrize("metric", METRICS)
+def test_many_random_groups_near_the_density_where_clusters_form(spark, metric):
+    generator = np.random.default_rng(5)
+    clouds = [generator.uniform(-1, 1, (200, 2)) * generator.uniform(0.2, 6, 2) for _ in range(100)]
+    rows = shapes.as_rows(spark, np.vstack(clouds), cloud=np.arange(100).repeat(200))
+    labeled = dbscan_per_group(rows, "cloud", Settings("dbscan", metric=metric))
+    expected = np.hstack([brute.dbscan(cloud, 0.5, 4, metric) for cloud in clouds])
+    assert np.array_equal(outcome(rows_of(labeled, "customer_id")), expected)
+
+
 def test_salted_joins_and_contraction_change_nothing(spark, large_data_routes):
     check(spark, shapes.crowded(420), 0.25, 5, "euclidean")
 

@@ -13,6 +13,7 @@ from segmill.operators.clustering.settings import Settings
 from segmill.queries import clustering
 from tests import brute_force as brute
 from tests import shapes
+from tests.awkward_tables import write_table
 from tests.comparing import rows_of
 
 LINKAGES = [
@@ -91,6 +92,16 @@ def test_single_linkage_of_customers_cuts_the_four_widest_gaps(spark, data_dir):
     assert kept == pytest.approx(brute.spanning_tree_lengths(points)[:-4].sum(), rel=1e-12)
 
 
+def test_average_linkage_labels_every_customer_under_both_metrics(spark, tmp_path):
+    shoppers = [(i, 1, None, None, x, round(y), None) for i, (x, y) in enumerate(shapes.blobs(120) * 30)]
+    write_table(tmp_path, "shoppers", [*shoppers, shoppers[0], (-1, *[None] * 6)])
+    points = brute.points_in(tmp_path)
+    rows = rows_of(clustering.agglomerative_average(spark, str(tmp_path)), "customer_id")
+    for metric in ("euclidean", "manhattan"):
+        labels = [row["segment"] for row in rows if row["metric"] == metric]
+        assert brute.adjusted_rand(labels, brute.agglomerate(points, 5, "average", metric)) == 1
+
+
 def test_ward_segments_are_tight_and_report_their_means(spark, data_dir):
     points = brute.points_in(data_dir)
     rows = rows_of(clustering.agglomerative_ward(spark, data_dir), "customer_id")

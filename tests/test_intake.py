@@ -1,5 +1,8 @@
 """Reading customer files, and what reruns and stops leave behind."""
 
+import random
+from collections import Counter
+
 import pytest
 
 from segmill.errors import (
@@ -11,11 +14,13 @@ from segmill.errors import (
 )
 from segmill.plans import ingest
 from segmill.queries.inputs import Inputs
+from segmill.queries.intake import load_customer_files, validate_upload_files
+from segmill.queries.intake_sql import LOAD_CUSTOMER_FILES, VALIDATE_UPLOAD_FILES
 from segmill.sinks.versions import VersionedFolder
 from segmill.sources.customers import read_customers
 from segmill.sources.uploads import inspect_files, read_upload_folder
-from tests.awkward_tables import HEADER
-from tests.comparing import assert_same_rows, rows_of
+from tests.awkward_tables import HEADER, START, write_table
+from tests.comparing import assert_same_rows, rows_of, sql_rows
 
 
 def test_each_awkward_file_gets_its_verdict(spark, awkward_dir):
@@ -37,6 +42,25 @@ def test_each_awkward_file_gets_its_verdict(spark, awkward_dir):
     ]
 
 
+def test_randomly_damaged_files_are_read_as_the_sql_reads_them(spark, tmp_path):
+    chance = random.Random(11)
+    sound = f'{HEADER},Remark\r\n1,"Fe,male",30,40.5,50,"a ""b"""\n2.5,Male,NA,-7,\n'
+    # Made-up damage: a few stray characters put anywhere into a sound file.
+    strays = ['"', '""', ",", "\n", "\r", " ", "\t", ".", "-", "7", "\u0663", "\x85", "\u2028", "\ufeff", ""]
+    files = []
+    for file_id in range(1500):
+        characters = list(sound)
+        for place in chance.sample(range(len(HEADER) - 3, len(sound)), chance.randint(1, 3)):
+            characters[place] = chance.choice(strays) + chance.choice(["", characters[place]])
+        files.append((file_id, 1, "list.csv", START, "".join(characters)))
+    write_table(tmp_path, "upload_files", files)
+    verdicts = rows_of(validate_upload_files(spark, str(tmp_path)))
+    assert {row["verdict"] for row in verdicts} >= {"ok", "parse_error", "missing_columns", "bad_type"}
+    assert_same_rows(verdicts, sql_rows(tmp_path, VALIDATE_UPLOAD_FILES))
+    lines = rows_of(load_customer_files(spark, str(tmp_path)))
+    assert Counter(map(repr, lines)) == Counter(map(repr, sql_rows(tmp_path, LOAD_CUSTOMER_FILES)))
+
+
 def test_a_folder_is_loaded_file_by_file_and_never_twice(spark, tmp_path):
     inbox, output = tmp_path / "inbox", str(tmp_path / "out")
     inbox.mkdir()
