@@ -85,7 +85,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of up to 2,048 tokens."""
-    return packing_manifest(_documents(spark, data_dir))
+    return training_pieces(_documents(spark, data_dir)).drop("ids")
 
 
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,10 +93,11 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_duplicates(_documents(spark, data_dir)).drop("text_hash")
 
 
-def packing_manifest(docs: DataFrame) -> DataFrame:
-    """The pieces of ``docs`` under the production tokenizer, with a checksum in place of their ids."""
+def training_pieces(docs: DataFrame) -> DataFrame:
+    """The packed pieces of ``docs`` under the production tokenizer, each with a checksum of its ids."""
     pieces = pack_documents(docs, library_encoder(tokenizer_file("byte_bpe_50k.json")), END_ID)
-    return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+    first = "doc_id", "start", "length"
+    return pieces.select(*first, F.crc32("ids").alias("ids_crc32"), *pieces.drop(*first).columns)
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from tests.llm.corpora import stored_rows, with_clashing_columns
 
 TURNS = "conv_id long, turn long, role string, text string"
 LEGAL = re.compile("s?ua([ut]a)*")
-LEGAL_ORDERS = [s + "ua" + "".join(more) for s in ("", "s") for n in range(5) for more in product(["ua", "ta"], repeat=n)]
+LEGAL_ORDERS = ["".join(parts) for n in range(5) for parts in product(["ua", "sua"], *[["ua", "ta"]] * n)]
 
 
 def messages(text: str) -> list[tuple[str, str]]:
