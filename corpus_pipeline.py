@@ -5,11 +5,13 @@ rows of ``docs`` unchanged. Null and empty texts go in the quality stages, repea
 deduplication, and an empty table passes through every stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from segmill.llm.exact_dedup import drop_exact_duplicates
 from segmill.llm.importance import filter_by_importance
-from segmill.llm.queries import MAX_BIT_DISTANCE, SHINGLE_WORDS, packing_manifest
+from segmill.llm.queries import MAX_BIT_DISTANCE, SHINGLE_WORDS, training_pieces
 from segmill.llm.rules import filter_by_rules
 from segmill.llm.simhash import drop_near_duplicates
 from segmill.runtime import workspace
@@ -37,8 +39,8 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lay the documents out in training sequences, one row per piece."""
-    return packing_manifest(docs)
+    """Lay the documents out in training sequences, one row per piece with its token ids."""
+    return training_pieces(docs)
 
 
 STAGES = [
@@ -57,3 +59,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+def main() -> None:
+    """Run the pipeline over a folder of tables, and write the packed pieces to a new folder."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("tables", help="the folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a path that does not exist yet")
+    args = parser.parse_args()
+    run(SparkSession.builder.appName("corpus pipeline").getOrCreate(), args.tables).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
