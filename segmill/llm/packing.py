@@ -57,17 +57,14 @@ def pack_documents(
     ``step_id`` and the ``rank`` among ``ranks`` that train on it. Every id lies in exactly one piece.
 
     Documents are hashed into blocks of about ``block_bytes``, which mixes the sources and makes the result
-    independent of the input's layout. In a block, all sequences but at most one are exactly full.
+    independent of the input's layout, unless repeats of a single row fill a whole block. In a block, all
+    sequences but at most one are exactly full.
 
     A null or empty text is the end id alone. Null ids and repeated rows are packed like any other document,
     other columns are ignored, and an empty table gives no rows.
     """
     if not tiers or min(*tiers, ranks, block_bytes) < 1:
         raise SettingsError("Tiers, ranks and the block size must be positive.")
-    rows = docs.select(doc_id(), text_bytes().alias("text"))
-    total = rows.agg(F.sum(F.length("text").cast("long") + _ROW_OVERHEAD)).first()[0] or 1
-    dealt = rows.withColumn("order", F.xxhash64("doc_id", "text"))
-    dealt = dealt.repartition(math.ceil(total / block_bytes), "order").sortWithinPartitions("order", "doc_id")
     schema, end = to_arrow_schema(StructType.fromDDL(_PIECES)), end_id.to_bytes(ID_TYPE.itemsize, "little")
 
     def pack(batches):
@@ -77,7 +74,7 @@ def pack_documents(
             for pieces in batched(_piece_rows(block, tiers, ranks, sequence_ids, step_ids), _BATCH_PIECES):
                 yield pa.record_batch(list(map(list, zip(*pieces, strict=True))), schema=schema)
 
-    return dealt.drop("order").mapInArrow(pack, _PIECES)
+    return _in_blocks(docs, block_bytes).mapInArrow(pack, _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int) -> DataFrame:
@@ -123,6 +120,18 @@ def balanced_steps(sequences: list[list[Piece]], per_rank: int, ranks: int) -> I
         yield [(turns[place % len(turns)], sequence) for place, sequence in enumerate(step)]
 
 
+def _in_blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
+    """One partition for each block, in a pseudo-random but fixed order."""
+    rows = docs.select(doc_id(), text_bytes().alias("text")).withColumn("order", F.xxhash64("doc_id", "text"))
+    loads = rows.groupBy("order").agg(F.sum(F.length("text") + _ROW_OVERHEAD).alias("size"))
+    total, heavy = loads.agg(F.sum("size"), F.collect_list(F.expr(f"if(size > {block_bytes}, order, NULL)"))).first()
+    if heavy:
+        salted = F.xxhash64("order", F.spark_partition_id())
+        rows = rows.withColumn("order", F.when(F.col("order").isin(heavy), salted).otherwise(F.col("order")))
+    blocks = rows.repartition(math.ceil((total or 1) / block_bytes), "order")
+    return blocks.sortWithinPartitions("order", "doc_id").drop("order")
+
+
 def _best_fit(pieces: Iterable[Piece], size: int) -> deque[tuple[int, list[Piece]]]:
     """Put each piece into the fullest sequence with room for it. Returns gaps and sequences, fullest first."""
     sequences, gaps = [], []

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from segmill.errors import SettingsError
 from segmill.llm import ranges
 from segmill.llm.documents import doc_id, record, text_bytes
-from segmill.runtime import store, task_count
+from segmill.runtime import checkpoint, store, task_count
 
 # A key is the hash of the text, which names the group of equal texts, followed by the hash of the id.
 _GROUP_DIGITS = 16
@@ -58,7 +58,8 @@ def assign_shards(
 
     A shard boundary misses its ideal place by at most ``tolerance`` of a shard, unless it would part equal
     texts. These stay together if that moves it by at most ``group_tolerance`` of a shard or half the largest
-    record; heavier groups are cut between ids. Rows that agree in id and text are never parted.
+    record; heavier groups are cut between ids, and even between repeats of one row if need be. Null ids
+    are placed like any other.
 
     Splitters are quantiles of a sample drawn in proportion to size. The ranges are then weighed exactly, and
     those that are too large for a task or overhang a boundary are sampled and subdivided in turn.
@@ -67,26 +68,37 @@ def assign_shards(
         raise SettingsError("There must be at least one shard.")
     key = F.concat(ranges.hex_hash(text_bytes()), ranges.hex_hash(doc_id())).alias("key")
     keyed = docs.select(record(), key, (F.length(text_bytes()).cast("long") + 1).alias("size"))
+    return _balance(keyed, shards, tolerance, group_tolerance)
+
+
+def write_shards(sharded: DataFrame, path: str) -> None:
+    """Write the result of :func:`assign_shards` to a new folder, as Parquet files under ``shard=<n>``."""
+    sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+
+
+def _balance(keyed: DataFrame, shards: int, tolerance: float, group_tolerance: float) -> DataFrame:
     ledger = store(keyed.drop("record"), total=F.sum("size"), largest=F.max("size"))
     total, largest = ledger.figures["total"] or 1, ledger.figures["largest"] or 1
     shard_bytes = total / shards
-    task_bytes = min(ranges.RANGE_BYTES, max(_LEAST_RANGE_BYTES, total / task_count(docs.sparkSession)))
+    task_bytes = min(ranges.RANGE_BYTES, max(_LEAST_RANGE_BYTES, total / task_count(keyed.sparkSession)))
     task_bytes = max(task_bytes, total / ranges.MOST_RANGES)
 
     def parts_needed(part: _Range) -> int:
         slack = max(group_tolerance * shard_bytes, largest / 2) if part.is_one_group else tolerance * shard_bytes
         overfull = part.size > 2 * task_bytes or part.overhang(shard_bytes) > slack
-        return max(_LEAST_PARTS, math.ceil(part.size / task_bytes)) if overfull and part.low < part.high else 0
+        return max(_LEAST_PARTS, math.ceil(part.size / task_bytes)) if overfull and part.rows > 1 else 0
 
     parts = _weigh(ledger.df, [])
-    while any(needed := [parts_needed(part) for part in parts]):
+    while any(needed := [parts_needed(part) if part.low < part.high else 0 for part in parts]):
         parts = _weigh(ledger.df, _subdivide(ledger.df, parts, needed))
-    return _place(keyed, parts, shard_bytes, task_bytes)
-
-
-def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write the result of :func:`assign_shards` to a new folder, as Parquet files under ``shard=<n>``."""
-    sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    if not (repeated := [part.low for part in parts if parts_needed(part)]):
+        return _place(keyed, parts, shard_bytes, task_bytes)
+
+    # What is still overfull are repeats of one row. They are stored under keys of their own, which then hold.
+    is_repeat = F.col("key").isin(repeated)
+    own_key = F.concat(F.substring("key", 1, _GROUP_DIGITS), ranges.hex_hash("key", F.monotonically_increasing_id()))
+    repeats = checkpoint(keyed.where(is_repeat).withColumn("key", own_key))
+    return _balance(keyed.where(~is_repeat).unionByName(repeats), shards, tolerance, group_tolerance)
 
 
 def _weigh(ledger: DataFrame, splitters: list[str]) -> list[_Range]:

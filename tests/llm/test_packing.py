@@ -98,12 +98,18 @@ def test_the_ranks_of_a_step_have_about_equal_attention_costs():
     assert sum(map(len, steps)) == len(sequences) and waited < 1.01 * worked
 
 
-def test_blocks_are_bounded_and_independent_of_the_layout(spark, encoder):
-    rows = [(n, prose(n, 40)) for n in range(60)] + [(7, prose(7, 40))] * 200
+def test_the_result_is_independent_of_the_layout(spark, encoder):
+    rows = [(n, prose(n, 40)) for n in range(200)] + [(7, prose(7, 40))] * 9
     results = [pack_documents(documents(spark, rows, n), encoder, 1, (16, 64), 2, 20_000) for n in (1, 5)]
     assert tuples(results[0]) == tuples(results[1])
-    pieces = results[0].collect()
+
+
+@pytest.mark.parametrize("partitions", [1, 8])
+def test_a_hot_row_is_spread_like_its_input_and_packed_in_bounded_blocks(spark, encoder, partitions):
+    rows = [(n, prose(n, 40)) for n in range(60)] + [(None, prose(7, 40))] * 200
+    pieces = pack_documents(documents(spark, rows, partitions), encoder, 1, (16, 64), 2, 20_000).collect()
     assert short_sequences(pieces) <= 8 and sum(piece.start == 0 for piece in pieces) == len(rows)
+    assert len({piece.sequence_id >> 32 for piece in pieces if piece.doc_id is None}) >= min(partitions, 3)
 
 
 def test_sequences_are_assembled_and_padded(spark, encoder, tokenizer):

@@ -33,11 +33,12 @@ def test_the_query_places_every_row_once_in_balanced_shards(spark, corpus_dir):
     assert all(abs(size - sum(sizes) / 8) <= slack for size in sizes)
 
 
-def test_light_groups_stay_whole_and_a_hot_one_is_cut(spark):
-    rows = [(n, prose(0 if n % 3 == 0 else n // 6 + 1, 20)) for n in range(6000)]
+@pytest.mark.parametrize("hot_ids", [True, False])
+def test_light_groups_stay_whole_and_a_hot_one_is_cut(spark, hot_ids):
+    rows = [(n, prose(n // 6 + 1, 20)) if n % 3 else (n if hot_ids else None, prose(0, 20)) for n in range(6000)]
     placed = assign_shards(documents(spark, rows), 8).collect()
     sizes = shard_sizes(placed)
-    assert len(sizes) == 8 and max(sizes) <= 1.04 * sum(sizes) / 8
+    assert len(placed) == len(rows) and len(sizes) == 8 and max(sizes) <= 1.04 * sum(sizes) / 8
     homes = defaultdict(set)
     for row in placed:
         homes[row.record.text].add(row.shard)
