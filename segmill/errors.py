@@ -1,4 +1,4 @@
-"""The errors that jobs raise on purpose."""
+"""The errors and warnings that jobs raise on purpose."""
 
 
 class SegmentationError(Exception):
@@ -31,3 +31,7 @@ class MissingColumnsError(DataError):
 
 class ColumnKindError(DataError):
     """A column holds text where numbers are expected, or the other way around."""
+
+
+class ConvergenceWarning(UserWarning):
+    """A fit used up its iterations before it converged."""

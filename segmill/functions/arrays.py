@@ -67,12 +67,18 @@ def distances(left: np.ndarray, right: np.ndarray, metric: str = "euclidean") ->
     if metric == "manhattan":
         return _summed_differences(left, right, np.abs)
     if metric == "cosine":
-        similarity = _unit_length(left) @ _unit_length(right).T
+        similarity = unit_length(left) @ unit_length(right).T
         return np.subtract(1, similarity, out=similarity)
     squared = squared_distances(left, right)
     return np.sqrt(squared, out=squared)
 
 
+def unit_length(vectors: np.ndarray) -> np.ndarray:
+    """Each row scaled to length 1; a row of zeros stays as it is."""
+    lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
+    return vectors / np.where(lengths > 0, lengths, 1)
+
+
 def component_roots(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """For nodes 0..size-1 joined by the edges (a, b), the smallest node each is connected to."""
     roots = np.arange(size)
@@ -100,8 +106,3 @@ def _summed_differences(left: np.ndarray, right: np.ndarray, measure: np.ufunc)
         measure(part, out=part)
         total = part if total is None else np.add(total, part, out=total)
     return total
-
-
-def _unit_length(vectors: np.ndarray) -> np.ndarray:
-    lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
-    return vectors / np.where(lengths > 0, lengths, 1)

@@ -52,6 +52,17 @@ def weighted_mean(vector: str, weight: str, dims: int) -> Column:
     return F.expr(f"array({means})")
 
 
+def clamp(value: Column, low: Column, high: Column) -> Column:
+    """A mean held within the range of its values, so that equal values give exactly that value."""
+    return F.least(F.greatest(value, low), high)
+
+
+def exact_mean(vector: str, dims: int) -> Column:
+    """The aggregate mean of a vector column; a coordinate that never varies keeps its exact value."""
+    axes = [F.col(vector)[axis] for axis in range(dims)]
+    return F.array(*(clamp(F.avg(axis), F.min(axis), F.max(axis)) for axis in axes))
+
+
 def stretched_cell(deviations: Column, step: float) -> Column:
     """The cell of a standardized coordinate on a grid of at most ``16 / step`` cells.
 

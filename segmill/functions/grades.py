@@ -3,10 +3,19 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from segmill.functions.text import fixed
+
 # The lowest value that earns each grade, best first, and the grade below them all.
 _SILHOUETTE_GRADES = ({"strong": 0.7, "reasonable": 0.5, "weak": 0.25}, "poor")
 _STABILITY_GRADES = ({"highly_stable": 0.9, "mostly_stable": 0.75}, "unstable")
 
+# What each stability verdict means for someone who wants to act on the segments.
+_STABILITY_READINGS = {
+    "highly_stable": "highly stable: other random starts find nearly the same segments",
+    "mostly_stable": "mostly stable: other random starts move some customers near the borders",
+    "unstable": "potentially unstable: the segments depend on the random start, so try other features or another k",
+}
+
 
 def band(
     value: Column,
@@ -32,6 +41,13 @@ def stability_verdict(mean_ari: Column) -> Column:
     return _grade(mean_ari, *_STABILITY_GRADES)
 
 
+def stability_sentence(mean_ari: Column) -> Column:
+    """``stability_verdict`` explained in a sentence."""
+    verdict = stability_verdict(mean_ari)
+    reading = F.coalesce(*(F.when(verdict == name, text) for name, text in _STABILITY_READINGS.items()))
+    return F.format_string("With a mean ARI of %s, the segmentation is %s.", fixed(mean_ari, 3), reading)
+
+
 def correlation_reading(correlation: Column) -> Column:
     """Strength and direction of a correlation, as in 'weak positive'."""
     size = F.abs(correlation)

@@ -23,11 +23,11 @@ SALTED_KEYS = 10_000
 # Points on either side of one block of pairwise distances.
 BLOCK_POINTS = 2_048
 
-# Up to this many different points stand for themselves in a summary of a point set.
-SUMMARY_POINTS = 2_048
+# Pivots that divide wide vectors into regions.
+PIVOTS = 1_024
 
-# Micro-clusters from which a hierarchy may start.
-MICRO_CLUSTERS = 200_000
+# Expected size of the weighted sample on which starting centers are searched.
+SUMMARY_POINTS = 4_096
 
 # Groups whose full linkage matrix may be held in memory.
 MATRIX_GROUPS = 2_000

@@ -1,238 +1,162 @@
 """Bottom-up hierarchies with Ward, complete or average linkage.
 
-All points are first aggregated into a bounded number of tight micro-clusters; few enough points
-are their own micro-clusters, which gives the exact hierarchy. While there are too many groups for
-one linkage matrix, tasks search each group's nearest neighbor and all mutual pairs merge at once.
-These linkages never bring a third group closer by merging, so that order changes nothing.
+Merging starts from the cells of a grid, in which no two points are farther apart than the resolution. That
+holds for any number of points and features; a resolution below the smallest gap gives the exact hierarchy.
+Cells and merges are tables, and only the top of the tree is collected.
 """
 
-import logging
-from collections.abc import Iterator, Mapping
+import math
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from segmill import limits
 from segmill.errors import SettingsError
-from segmill.functions.arrays import (
-    as_matrix,
-    as_vectors,
-    component_roots,
-    distances,
-    points_and_weights,
-    reading_order,
-    squared_distances,
-)
-from segmill.functions.geometry import key_columns, nearest_center
+from segmill.functions.arrays import as_vectors, component_roots, points_and_weights, reading_order
+from segmill.functions.geometry import weighted_mean
+from segmill.operators.clustering.merging import all_merges
 from segmill.operators.clustering.points import PointSet
 from segmill.operators.clustering.settings import Settings
-from segmill.runtime import compute_in_tasks, task_count
+from segmill.operators.relational.graphs import connected_components
+from segmill.operators.relational.joins import lookup
+from segmill.runtime import Sized, store
 
-log = logging.getLogger(__name__)
-
-# How far apart two planar points of one micro-cluster may be, by linkage. Ward's costs are exact for
-# micro-clusters of any size; the other two treat a micro-cluster as one point.
+# The default resolution by linkage. Ward's costs are exact for cells of any size; the other two treat a
+# cell as one point.
 RESOLUTIONS = {"ward": 0.2, "complete": 0.1, "average": 0.1}
+COSINE_RESOLUTION = 0.005
 
-# A grid is refined until it has this many micro-clusters per wanted segment.
+# A grid is refined until it has this many cells per wanted segment.
 _CELLS_PER_SEGMENT = 10
 
-# Linkage values computed at a time.
-_BLOCK_VALUES = 65_536
+# Within a cell, a mean is kept to this share of the side.
+_GRAIN = 1e-6
 
 
 @dataclass(frozen=True)
 class Hierarchy:
-    """Micro-clusters and their merges from lowest to highest.
+    """The top of a hierarchy: its ``branches``, which are the segments of the finest cut, and their merges.
 
-    ``cell`` computes the keys of a point's micro-cluster, and ``cells`` lists the keys that occur.
+    ``cell`` computes the keys of a point's cell. ``cells`` has each cell's ``branch`` and its ``start_group``,
+    the lowest row id in it. The arrays have one entry per branch, and ``pairs`` and ``heights`` one per merge
+    of two branches, from lowest to highest.
     """
 
     cell: Mapping[str, Column]
-    cells: pa.Table
+    cells: Sized
+    branches: np.ndarray
     means: np.ndarray
     weights: np.ndarray
+    inner_heights: np.ndarray
     pairs: np.ndarray
     heights: np.ndarray
 
     def cut(self, k: int) -> np.ndarray:
-        """Each micro-cluster's segment when ``k`` groups remain."""
-        size = len(self.cells)
+        """Each branch's segment when ``k`` groups remain."""
+        size = len(self.branches)
+        if not 1 <= k <= size:
+            raise SettingsError(f"This hierarchy can be cut into 1 to {size} segments.")
         roots = component_roots(size, *self.pairs[: size - k].T)
         return np.unique(roots, return_inverse=True)[1].astype(np.int32)
 
     def centers(self, k: int) -> np.ndarray:
         """The mean point of each of ``k`` segments."""
-        shares = (self.cut(k) == np.arange(k)[:, None]) * self.weights
-        return shares @ self.means / shares.sum(axis=1, keepdims=True)
+        sums, segments = np.zeros((k, self.means.shape[1])), self.cut(k)
+        np.add.at(sums, segments, self.means * self.weights[:, None])
+        return sums / np.bincount(segments, self.weights)[:, None]
 
     def top_heights(self, k: int) -> np.ndarray:
         """The height of each segment's last merge; under complete linkage, its diameter."""
-        made = len(self.cells) - k
-        tops = np.zeros(k)
-        np.maximum.at(tops, self.cut(k)[self.pairs[:made, 0]], self.heights[:made])
+        made, tops, segments = len(self.branches) - k, np.zeros(k), self.cut(k)
+        np.maximum.at(tops, segments, self.inner_heights)
+        np.maximum.at(tops, segments[self.pairs[:made, 0]], self.heights[:made])
         return tops
 
     def attach(self, rows: DataFrame, **values: np.ndarray) -> DataFrame:
-        """Give each row the values of its micro-cluster; there are ``MICRO_CLUSTERS`` at most."""
-        table = self.cells
-        for name, column in values.items():
-            table = table.append_column(name, as_vectors(column) if column.ndim > 1 else pa.array(column))
-        known = F.broadcast(rows.sparkSession.createDataFrame(table))
-        return rows.withColumns(self.cell).join(known, list(self.cell)).drop(*self.cell)
-
-
-def build_hierarchy(
-    points: PointSet, settings: Settings = Settings("agglomerative"), resolution: float | None = None
-) -> Hierarchy:
-    """The hierarchy of all points, fine enough to be cut into ``settings.n_clusters`` segments."""
+        """Give each row its ``start_group`` and the values of its branch."""
+        columns = {name: as_vectors(column) if column.ndim > 1 else column for name, column in values.items()}
+        table = rows.sparkSession.createDataFrame(pa.table({"branch": self.branches, **columns}))
+        placed = lookup(rows.withColumns(self.cell), self.cells, list(self.cell), width=len(self.cell) + 4)
+        width = 2 + sum(column[0].size for column in values.values())
+        return lookup(placed, Sized(table, len(self.branches)), ["branch"], width=width).drop("branch", *self.cell)
+
+
+def build_hierarchy(points: PointSet, settings: Settings = Settings("agglomerative")) -> Hierarchy:
+    """The hierarchy of all points, ready to be cut into at most ``settings.n_clusters`` segments.
+
+    Under the cosine metric the points must have length 1.
+    """
     settings.check(points.total)
     points.require_distinct(settings.n_clusters)
     if settings.linkage == "single":
-        raise SettingsError("Single linkage needs no micro-clusters; use single_linkage instead.")
-    cell, table = _micro_clusters(points, settings.n_clusters, resolution or RESOLUTIONS[settings.linkage])
-    table = table.take(reading_order(as_matrix(table["features"])))
-    means, weights = points_and_weights(table)
-    # Sums differ in their last bits between runs, and must not decide ties.
-    steady = means.astype(np.float32).astype(float) if len(means) < points.distinct else means
-    merges = _agglomerate(points.df.sparkSession, steady, weights, settings)
-    merges = merges[np.argsort(merges[:, 2], kind="stable")]
-    pairs, heights = merges[:, :2].astype(np.int64), merges[:, 2]
-    return Hierarchy(cell, table.select(list(cell)), means, weights, pairs, heights)
-
-
-def _micro_clusters(points: PointSet, k: int, resolution: float) -> tuple[dict[str, Column], pa.Table]:
-    if points.distinct <= limits.SUMMARY_POINTS:
-        cell = key_columns("features", points.dims)
-        return cell, points.df.withColumns(cell).toArrow()
-    if points.dims != 2:
-        cell = {"_anchor": nearest_center("features", points.summary.points)["segment"]}
-        return cell, points.merged_by(cell).toArrow()
-
-    def on_grid(side):
-        cell = {f"_cell{axis}": F.rint(F.col("features")[axis] / side) for axis in range(2)}
-        return cell, points.merged_by(cell).limit(limits.MICRO_CLUSTERS + 1).toArrow()
-
-    side = resolution / 2**0.5
-    cell, table = on_grid(side)
-    while len(table) < min(points.distinct, _CELLS_PER_SEGMENT * k):
-        cell, table = on_grid(side := side / 8)
-    while len(table) > limits.MICRO_CLUSTERS:
-        cell, table = on_grid(side := side * 2)
-        log.warning("Too many micro-clusters; widening them to a diameter of %g.", side * 2**0.5)
-    return cell, table
+        raise SettingsError("Single linkage needs no grid; use single_linkage instead.")
+    side, cell, cells = _start_groups(points, settings)
+    steady = cells.derive(cells.df.withColumn("features", _without_ties(side)))
+    merges = store(all_merges(steady, points.dims, settings))
+
+    order = F.struct("height", "a", "b")
+    top = merges.df.orderBy(order.desc()).take(settings.n_clusters - 1)[::-1]
+    lowest_cut = F.struct(*(F.lit(top[0][name]).alias(name) for name in ("height", "a", "b")))
+    cells = _with_branches(cells, merges.derive(merges.df.where(order < lowest_cut)))
+
+    ends = {end for merge in top for end in (merge.a, merge.b)}
+    branches = cells.compact.groupBy("branch").agg(
+        weighted_mean("features", "weight", points.dims).alias("features"),
+        F.sum("weight").alias("weight"),
+        F.expr("nvl(max(height), 0) AS height"),
+        F.collect_list(F.when(F.col("first_id").isin(ends), F.col("first_id"))).alias("ends"),
+    )
+    branches = branches.toArrow().sort_by("branch")
+    branches = branches.take(reading_order(points_and_weights(branches)[0]))
+    places = {end: place for place, own in enumerate(branches["ends"].to_pylist()) for end in own}
+    return Hierarchy(
+        cell,
+        cells.derive(cells.df.selectExpr(*cell, "first_id AS start_group", "branch")),
+        branches["branch"].to_numpy(),
+        *points_and_weights(branches),
+        branches["height"].to_numpy(),
+        np.array([(places[merge.a], places[merge.b]) for merge in top]),
+        np.array([merge.height for merge in top]),
+    )
+
+
+def _with_branches(cells: Sized, merges: Sized) -> Sized:
+    """Each cell with the ``branch`` that these merges put it in, and the ``height`` of the one naming it b."""
+    edges = merges.df.select("a", "b").union(cells.df.select("first_id", "first_id"))
+    components = connected_components(cells.derive(edges.selectExpr("0L AS group", "a", "b"), 2))
+    branches = components.selectExpr("node AS first_id", "component AS branch")
+    heights = merges.derive(merges.df.selectExpr("b AS first_id", "height"))
+    return store(lookup(lookup(cells.df, cells.derive(branches), ["first_id"]), heights, ["first_id"], "left"))
+
+
+def _start_groups(points: PointSet, settings: Settings) -> tuple[float, dict[str, Column], Sized]:
+    """The side of the grid, the keys of a point's cell, and each cell's mean, weight and ``first_id``."""
+    if settings.metric == "cosine":
+        side = math.sqrt(2 * (settings.resolution or COSINE_RESOLUTION) / points.dims)
+    else:
+        diagonal = points.dims if settings.metric == "manhattan" else math.sqrt(points.dims)
+        side = (settings.resolution or RESOLUTIONS[settings.linkage]) / diagonal
+    figures = [
+        weighted_mean("features", "weight", points.dims).alias("features"),
+        F.sum("weight").alias("weight"),
+        F.min("first_id").alias("first_id"),
+    ]
+    while True:
+        cell = {f"_cell{axis}": F.rint(F.col("features")[axis] / side) for axis in range(points.dims)}
+        cells = store(points.table.compact.withColumns(cell).groupBy(*cell).agg(*figures))
+        if cells.rows >= min(points.distinct, _CELLS_PER_SEGMENT * settings.n_clusters):
+            return side, cell, cells
+        side /= 8
 
 
-@dataclass(frozen=True)
-class _Groups:
-    """Micro-clusters sorted by group; group g spans ``bounds[g]`` up to ``bounds[g + 1]``."""
+def _without_ties(side: float) -> Column:
+    """A cell's mean with its rounding noise replaced by a fixed, tiny offset.
 
-    means: np.ndarray
-    weights: np.ndarray
-    bounds: np.ndarray
-    settings: Settings
-
-    @property
-    def sizes(self) -> np.ndarray:
-        return np.add.reduceat(self.weights, self.bounds[:-1])
-
-    def linkage_rows(self, groups: np.ndarray) -> np.ndarray:
-        """The linkage from each of these consecutive groups to every group."""
-        return np.concatenate(list(self._linkage_blocks(groups)))
-
-    def nearest(self, groups: np.ndarray) -> np.ndarray:
-        """For each of these consecutive groups, its nearest other group and their linkage."""
-        blocks = self._linkage_blocks(groups)
-        return np.concatenate([np.column_stack([b.argmin(axis=1), b.min(axis=1)]) for b in blocks])
-
-    def _linkage_blocks(self, groups: np.ndarray) -> Iterator[np.ndarray]:
-        sizes = self.sizes
-        sums = np.add.reduceat(self.means * self.weights[:, None], self.bounds[:-1])
-        centers = sums / sizes[:, None]
-        step = max(1, _BLOCK_VALUES // len(self.means))
-        for rows in np.split(groups, range(step, len(groups), step)):
-            own = sizes[rows, None]
-            if self.settings.linkage == "ward":
-                block = squared_distances(centers[rows], centers) * (own * sizes / (own + sizes))
-            elif self.settings.linkage == "average":
-                block = self._over_members(rows, step, np.add) / (own * sizes)
-            else:
-                block = self._over_members(rows, step, np.maximum)
-            block[np.arange(len(rows)), rows] = np.inf
-            yield block
-
-    def _over_members(self, rows: np.ndarray, step: int, combine: np.ufunc) -> np.ndarray:
-        """The largest or the weighted total distance between the members of two groups."""
-        result = np.zeros((len(rows), len(self.bounds) - 1))
-        members = np.arange(self.bounds[rows[0]], self.bounds[rows[-1] + 1])
-        for part in np.split(members, range(step, len(members), step)):
-            between = distances(self.means[part], self.means, self.settings.metric)
-            if combine is np.add:
-                between *= self.weights[part, None] * self.weights
-            owners = np.searchsorted(self.bounds, part, side="right") - 1 - rows[0]
-            owners, starts = np.unique(owners, return_index=True)
-            if len(self.means) > result.shape[1]:
-                between = combine.reduceat(between, self.bounds[:-1], axis=1)
-                between = combine.reduceat(between, starts, axis=0)
-            result[owners] = combine(result[owners], between)
-        return result
-
-
-def _agglomerate(
-    spark: SparkSession, means: np.ndarray, weights: np.ndarray, settings: Settings
-) -> np.ndarray:
-    """All merges, as rows of one micro-cluster from either side and the height."""
-    # In reading order, ties on a regular grid would leave few mutual pairs.
-    shuffle = np.random.default_rng(0).permutation(len(means))
-    means, weights = means[shuffle], weights[shuffle]
-    merges = np.empty((0, 3))
-    while True:
-        roots = component_roots(len(means), *merges[:, :2].astype(np.int64).T)
-        order = np.argsort(roots, kind="stable")
-        leaders, starts = np.unique(roots[order], return_index=True)
-        groups = _Groups(means[order], weights[order], np.append(starts, len(means)), settings)
-        every = np.arange(len(leaders))
-        tasks = min(task_count(spark), len(every), -(-(len(means) ** 2) // limits.MATRIX_GROUPS**2))
-        shares = np.array_split(every, tasks)
-        if len(leaders) <= limits.MATRIX_GROUPS:
-            break
-        found = np.concatenate(compute_in_tasks(spark, groups.nearest, shares)).reshape(-1, 2)
-        nearest, heights = found[:, 0].astype(np.int64), found[:, 1]
-        mutual = every[(nearest[nearest] == every) & (every < nearest)]
-        chosen = mutual if len(mutual) else heights.argmin(keepdims=True)
-        made = [leaders[chosen], leaders[nearest[chosen]], heights[chosen]]
-        merges = np.vstack([merges, np.column_stack(made)])
-
-    matrix = np.concatenate(compute_in_tasks(spark, groups.linkage_rows, shares))
-    last = _merge_along_chains(matrix.reshape(len(leaders), -1), groups.sizes, settings.linkage)
-    merges = np.vstack([merges, [(leaders[a], leaders[b], height) for a, b, height in last]])
-    merges[:, :2] = shuffle[merges[:, :2].astype(np.int64)]
-    return merges
-
-
-def _merge_along_chains(matrix: np.ndarray, sizes: np.ndarray, linkage: str) -> Iterator[tuple]:
-    """Follow nearest neighbors until two choose each other, and merge them (Lance-Williams)."""
-    chain, retired = [], np.zeros(len(matrix))
-    for _ in range(len(matrix) - 1):
-        chain = chain or [0]
-        while True:
-            row = matrix[chain[-1]] + retired
-            nearest = row.argmin()
-            if len(chain) > 1 and row[chain[-2]] <= row[nearest]:
-                break
-            chain.append(nearest)
-        a, b = sorted([chain.pop(), chain.pop()])
-        height, joint = matrix[a, b], sizes[a] + sizes[b]
-        if linkage == "ward":
-            merged = (sizes + sizes[a]) * matrix[a] + (sizes + sizes[b]) * matrix[b]
-            merged = (merged - sizes * height) / (sizes + joint)
-        elif linkage == "average":
-            merged = (sizes[a] * matrix[a] + sizes[b] * matrix[b]) / joint
-        else:
-            merged = np.maximum(matrix[a], matrix[b])
-        matrix[a] = matrix[:, a] = merged
-        sizes[a], retired[b] = joint, np.inf
-        yield a, b, height
+    Linkages then never tie, so the hierarchy depends neither on the order of sums nor on that of merges.
+    """
+    grain = f"{side * _GRAIN!r}D"
+    offset = f"xxhash64(first_id, axis) / {2**64}D"
+    return F.expr(f"transform(features, (value, axis) -> (rint(value / {grain}) + {offset}) * {grain})")

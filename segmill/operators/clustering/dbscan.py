@@ -4,24 +4,27 @@ A point is core if at least ``min_samples`` rows, its own included, lie within `
 """
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from segmill.errors import SettingsError
 from segmill.operators.clustering.dbscan_planar import planar_dbscan
 from segmill.operators.clustering.dbscan_wide import wide_dbscan
 from segmill.operators.clustering.points import PointLabels, PointSet, first_id, fold, lookup_points
-from segmill.operators.clustering.settings import Settings
+from segmill.operators.clustering.settings import METRICS, Settings
 from segmill.runtime import store, use_all_cores
 from segmill.schema import CUSTOMER_ID, NOISE
 
+# Beyond this many cells across, rounding could put a point into the wrong cell of the planar grid.
+_MOST_CELLS_ACROSS = 1e6
+
 
 def dbscan(points: PointSet, settings: Settings = Settings("dbscan")) -> PointLabels:
-    """Cluster all points. Besides the usual metrics, ``settings.metric`` may be cosine."""
+    """Cluster all points, on a grid where one serves and otherwise by regions around pivots."""
     eps, min_samples, metric = settings.eps, settings.min_samples, settings.metric
-    (replace(settings, metric="euclidean") if metric == "cosine" else settings).check(points.total)
-    if points.dims != 2 or metric == "cosine":
+    settings.check(points.total)
+    if points.dims != 2 or metric == "cosine" or points.reach > eps * _MOST_CELLS_ACROSS:
         return PointLabels.of(wide_dbscan(points.table, eps, min_samples, metric), points.dims)
     one_group = points.table.compact.selectExpr("*", "0L AS group")
     labeled = planar_dbscan(one_group, F.lit(float(eps)), F.lit(min_samples), metric)
@@ -32,6 +35,7 @@ def dbscan_sweep(
     points: PointSet, grid: Sequence[tuple[float, int]], metric: str = "euclidean"
 ) -> DataFrame:
     """Count clusters, core points and noise for each (eps, min_samples), all in the same stages."""
+    _require_planar(metric)
     for eps, min_samples in grid:
         Settings("dbscan", eps=eps, min_samples=min_samples, metric=metric).check(points.total)
     setting = F.col("group").cast("int")
@@ -57,8 +61,14 @@ def dbscan_per_group(
 ) -> DataFrame:
     """Add ``is_core`` and ``segment`` to planar rows, clustering each bigint ``key`` on its own."""
     settings.check(n_points=0)
+    _require_planar(settings.metric)
     points = store(fold(rows, [key], 2, F.expr("count(1) AS weight"), first_id(id_column)))
     eps, min_samples = F.lit(float(settings.eps)), F.lit(settings.min_samples)
     labeled = planar_dbscan(points.df.withColumnRenamed(key, "group"), eps, min_samples, settings.metric)
     labels = labeled.select(F.col("group").alias(key), "features", "is_core", "segment")
     return lookup_points(rows, points.derive(labels), [key], 2)
+
+
+def _require_planar(metric: str) -> None:
+    if metric not in METRICS:
+        raise SettingsError(f"Sweeps and groups take the metrics {' and '.join(METRICS)} only.")

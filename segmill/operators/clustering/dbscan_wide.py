@@ -1,24 +1,30 @@
 """Exact DBSCAN for vectors of any width, under Euclidean, Manhattan or cosine distance.
 
-In many dimensions no index rules neighbors out, so blocks of vectors are compared by matrix
-products, and a block pair returns at most one row per vector. Every vector first meets a fixed
-number of blocks. On dense data that proves most of them core and connects them; only the vectors
-still in doubt, or outside the largest cluster so far, are then compared with all the others.
+Blocks of vectors are compared by matrix products, and a block pair returns at most one row per vector. The
+search widens in steps: a few blocks of a vector's own region, then a few of every region within eps, then all
+of those. On dense data the first steps prove most vectors core and connect them, and only the vectors that
+are still unsettled take the next.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from segmill import limits
 from segmill.functions.arrays import as_matrix, component_roots, distances
-from segmill.operators.clustering.blocks import block_count, compare_blocks
+from segmill.operators.clustering.regions import Regions
 from segmill.operators.relational.graphs import connected_components, numbered_components
 from segmill.runtime import Sized, store
 from segmill.schema import NOISE
 
-# The number of blocks that every vector meets first.
-_FIRST_BLOCKS = 8
+# The number of a region's blocks that a vector meets in the early steps.
+_FIRST_BLOCKS = 4
+
+# Which regions the asking vectors visit, and how many blocks of each; None is all.
+Step = tuple[Callable[[Sized], Sized], int | None]
 
 
 def wide_dbscan(points: Sized, eps: float, min_samples: int, metric: str) -> DataFrame:
@@ -28,41 +34,51 @@ def wide_dbscan(points: Sized, eps: float, min_samples: int, metric: str) -> Dat
         within = distances(as_matrix(left["features"]), as_matrix(right["features"]), metric) <= eps
         return within | (left["first_id"].to_numpy()[:, None] == right["first_id"].to_numpy())
 
-    flagged = store(_with_core_flag(points, near, min_samples), cores=F.count_if("is_core"))
-    cores = Sized(flagged.df.where("is_core"), flagged.figures["cores"])
-    cores = store(cores.df.join(_core_segments(cores, near), "first_id"))
-    others = Sized(flagged.df.where("NOT is_core"), flagged.rows - cores.rows)
-
     def lowest_segment(left, right):
         right = right.sort_by("segment")
         neighbors = near(left, right)
         lowest = right["segment"].take(neighbors.argmax(axis=1))
-        found = pa.table({"first_id": left["first_id"], "segment": lowest})
-        return found.filter(neighbors.any(axis=1))
+        return pa.table({"first_id": left["first_id"], "segment": lowest}).filter(neighbors.any(axis=1))
+
+    def within_eps(asking):
+        return regions.within(asking, F.lit(float(eps)))
 
-    offers = compare_blocks(others, cores, lowest_segment, "first_id long, segment int")
+    regions = Regions.of(points, metric)
+    steps = [(regions.at_home, _FIRST_BLOCKS)] if regions.is_divided else []
+    if regions.is_divided and regions.sizes.max() > 2 * _FIRST_BLOCKS * limits.BLOCK_POINTS:
+        steps.append((within_eps, _FIRST_BLOCKS))
+    steps.append((within_eps, None))
+
+    cores, others = _split_cores(regions, steps, near, min_samples)
+    cores = store(cores.df.join(_core_segments(regions, cores, steps, near), "first_id"))
+    offers = regions.compare(within_eps(others), cores, lowest_segment, "first_id long, segment int")
     borders = offers.groupBy("first_id").agg(F.min("segment").alias("segment"))
-    return cores.df.unionByName(others.df.join(borders, "first_id", "left").fillna(NOISE, "segment"))
+    outskirts = others.df.join(borders, "first_id", "left").fillna(NOISE, "segment")
+    labeled = cores.df.selectExpr("*", "true AS is_core").unionByName(outskirts.selectExpr("*", "false AS is_core"))
+    return labeled.drop("home")
+
 
+def _split_cores(regions: Regions, steps: list[Step], near, min_samples: int) -> tuple[Sized, Sized]:
+    """The core points, and all others."""
 
-def _with_core_flag(points: Sized, near, min_samples: int) -> DataFrame:
     def count(left, right):
         found = near(left, right) @ right["weight"].to_numpy().astype(float)
-        return pa.table({"first_id": left["first_id"], "found": found})
+        return pa.table({"first_id": left["first_id"], "found": found}).filter(found > 0)
 
-    def assessed(asking, band=None):
-        counts = compare_blocks(asking, points, count, "first_id long, found double", band)
+    doubtful, cores = regions.points, regions.points.df.limit(0)
+    for visit, band in steps:
+        counts = regions.compare(visit(doubtful), regions.points, count, "first_id long, found double", band)
         verdicts = counts.groupBy("first_id").agg((F.sum("found") >= min_samples).alias("is_core"))
-        return asking.df.join(verdicts, "first_id")
-
-    if block_count(points) <= _FIRST_BLOCKS:
-        return assessed(points)
-    first = store(assessed(points, _FIRST_BLOCKS)).df
-    doubtful = store(first.where("NOT is_core").drop("is_core"))
-    return first.where("is_core").unionByName(assessed(doubtful))
+        judged = store(doubtful.df.join(verdicts, "first_id", "left"), cores=F.count_if("is_core"))
+        cores = cores.unionByName(judged.df.where("is_core").drop("is_core"))
+        unproven = judged.df.where("is_core IS NOT TRUE").drop("is_core")
+        doubtful = Sized(unproven, judged.rows - judged.figures["cores"])
+        if not doubtful.rows:
+            break
+    return Sized(cores, regions.points.rows - doubtful.rows), doubtful
 
 
-def _core_segments(cores: Sized, near) -> DataFrame:
+def _core_segments(regions: Regions, cores: Sized, steps: list[Step], near) -> DataFrame:
     def span(left, right):
         ids = np.concatenate([left["first_id"].to_numpy(), right["first_id"].to_numpy()])
         a, b = np.nonzero(near(left, right))
@@ -70,15 +86,25 @@ def _core_segments(cores: Sized, near) -> DataFrame:
         linked = roots != np.arange(len(ids))
         return pa.table({"a": ids[linked], "b": ids[roots[linked]]})
 
-    def spanning_edges(asking, band=None):
-        edges = compare_blocks(asking, cores, span, "a long, b long", band)
-        return edges.selectExpr("0L AS group", "a", "b")
-
-    edges = spanning_edges(cores, _FIRST_BLOCKS)
-    if block_count(cores) > _FIRST_BLOCKS:
-        so_far = store(connected_components(store(edges))).df
-        sizes = so_far.groupBy("component").count()
-        largest = sizes.orderBy(F.desc("count"), "component").first().component
-        outside = so_far.where(F.col("component") != largest).selectExpr("node AS first_id")
-        edges = spanning_edges(store(cores.df.join(outside, "first_id"))).union(so_far)
-    return numbered_components(store(edges)).selectExpr("node AS first_id", "segment")
+    known = cores.df.selectExpr("0L AS group", "first_id AS node", "first_id AS component")
+    for number, (visit, band) in enumerate(steps):
+        visitors = _unsettled(visit(cores), known, len(regions.pivots)) if number else visit(cores)
+        found = regions.compare(visitors, cores, span, "a long, b long", band)
+        edges = store(found.selectExpr("0L AS group", "a", "b").union(known))
+        if band:
+            known = store(connected_components(edges)).df
+    return numbered_components(edges).selectExpr("node AS first_id", "segment")
+
+
+def _unsettled(visitors: Sized, known: DataFrame, regions: int) -> Sized:
+    """Cancel the visits that cannot join two components.
+
+    A point of its own region's main component need not visit a region with the same main component. The other
+    points there keep all their visits, so they come to it.
+    """
+    members = visitors.df.join(known.selectExpr("node AS first_id", "component"), "first_id")
+    sizes = members.groupBy("home", "component").count()
+    mains = dict(sizes.groupBy("home").agg(F.max(F.struct("count", "component"))["component"]).collect())
+    listed = f"array({', '.join(f'{mains.get(region, 0)}L' for region in range(regions))})"
+    needed = f"filter(visits, region -> component != {listed}[home] OR component != {listed}[region])"
+    return store(members.withColumn("visits", F.expr(needed)).where("size(visits) > 0").drop("component"))

@@ -1,82 +1,162 @@
 """One entry point for all four algorithms, with one shape of result."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from segmill.functions.geometry import weighted_mean
 from segmill.operators.clustering.agglomerative import build_hierarchy
 from segmill.operators.clustering.dbscan import dbscan
 from segmill.operators.clustering.kmeans import KMeansFit, fit_kmeans
 from segmill.operators.clustering.mixture import fit_mixture
-from segmill.operators.clustering.points import PointLabels, PointSet
-from segmill.operators.clustering.settings import Settings
+from segmill.operators.clustering.points import PointLabels, PointSet, fold, lookup_points
+from segmill.operators.clustering.settings import COSINE, USED_BY, Settings
 from segmill.operators.clustering.single_linkage import single_linkage
-from segmill.runtime import small_table
+from segmill.operators.relational.joins import lookup
+from segmill.operators.relational.running import with_running_totals
+from segmill.runtime import small_table, store
+from segmill.schema import NOISE, SEGMENT
+
+# Directions are kept to this many decimals, so that parallel vectors are one point.
+_DIRECTION_DECIMALS = 13
+
+Labeler = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
 class Clustering:
     """A finished fit.
 
-    ``label`` adds a ``segment`` to rows whose ``features`` were among the fitted points.
-    ``centers`` has ``segment`` and ``center``, without noise: a mixture's component means, else
-    the means of the members. Figures that the algorithm does not have are None.
+    ``label`` adds a ``segment`` to rows that were among the fitted ones. ``points`` has each different pair
+    of ``segment`` and ``features`` with its ``weight``. ``centers`` has ``segment`` and ``center``, without
+    noise: a mixture's component means, else the means of the members. Figures that the algorithm does not
+    have are None.
     """
 
     settings: Settings
     n_clusters: int
-    label: Callable[[DataFrame], DataFrame]
+    label: Labeler
+    points: DataFrame
     centers: DataFrame
     noise_points: int = 0
     inertia: float | None = None
     bic: float | None = None
     aic: float | None = None
+    converged: bool = True
 
     @classmethod
-    def of_kmeans(cls, spark: SparkSession, settings: Settings, fit: KMeansFit) -> "Clustering":
+    def of_kmeans(cls, points: PointSet, settings: Settings, fit: KMeansFit) -> "Clustering":
         """Wrap a k-means fit that was made elsewhere, as in a sweep."""
-        centers = _center_table(spark, fit.centers)
-        return cls(settings, len(fit.centers), fit.label, centers, inertia=fit.inertia)
+        return _from_rule(points, settings, fit.label, fit.centers, inertia=fit.inertia, converged=fit.converged)
 
 
 def cluster(points: PointSet, settings: Settings = Settings()) -> Clustering:
-    """Check the settings and fit the algorithm that they name."""
+    """Check the settings and fit the algorithm that they name.
+
+    If there are fewer different points than segments, equal points are told apart by their ids. Under the
+    cosine metric, a point at the origin has no direction and is noise.
+    """
     settings.check(points.total)
+    if "metric" in USED_BY[settings.family] and settings.metric == COSINE:
+        return _by_direction(points, settings)
+    return _fit(points, settings)
+
+
+def _fit(points: PointSet, settings: Settings) -> Clustering:
+    if settings.family != "dbscan" and points.distinct < settings.n_clusters:
+        return _split_equal_points(points, settings)
     return _ALGORITHMS[settings.family](points, settings)
 
 
 def _kmeans(points: PointSet, settings: Settings) -> Clustering:
-    return Clustering.of_kmeans(points.df.sparkSession, settings, fit_kmeans(points, settings))
+    return Clustering.of_kmeans(points, settings, fit_kmeans(points, settings))
 
 
 def _mixture(points: PointSet, settings: Settings) -> Clustering:
     fit = fit_mixture(points, settings)
-    centers = _center_table(points.df.sparkSession, fit.means)
-    return Clustering(settings, settings.n_clusters, fit.label, centers, bic=fit.bic, aic=fit.aic)
+    return _from_rule(points, settings, fit.label, fit.means, bic=fit.bic, aic=fit.aic, converged=fit.converged)
 
 
 def _agglomerative(points: PointSet, settings: Settings) -> Clustering:
     if settings.linkage == "single":
         return _from_labels(settings, single_linkage(points, settings))
-    k = settings.n_clusters
-    hierarchy = build_hierarchy(points, settings)
-    centers = _center_table(points.df.sparkSession, hierarchy.centers(k))
+    hierarchy, k = build_hierarchy(points, settings), settings.n_clusters
     segments = hierarchy.cut(k)
-    return Clustering(settings, k, lambda rows: hierarchy.attach(rows, segment=segments), centers)
+    return _from_rule(points, settings, lambda rows: hierarchy.attach(rows, segment=segments), hierarchy.centers(k))
 
 
 def _dbscan(points: PointSet, settings: Settings) -> Clustering:
     return _from_labels(settings, dbscan(points, settings))
 
 
+def _by_direction(points: PointSet, settings: Settings) -> Clustering:
+    """Fit the points scaled to length 1. The centers are the means of the points as they were."""
+    length = "sqrt(aggregate(features, 0D, (total, value) -> total + value * value))"
+    direction = F.expr(f"transform(features, value -> bround(try_divide(value, _length), {_DIRECTION_DECIMALS}))")
+
+    def directed(rows):
+        measured = rows.selectExpr("*", f"{length} AS _length").where("_length > 0")
+        return measured.withColumns({"_original": F.col("features"), "features": direction})
+
+    def label(rows):
+        placed = fit.label(directed(rows)).withColumn("features", F.col("_original")).drop("_original", "_length")
+        noise = rows.where(f"{length} = 0").withColumn(SEGMENT, F.lit(NOISE))
+        return placed.unionByName(noise, allowMissingColumns=True)
+
+    directions = PointSet.of(directed(points.rows), points.rows.columns[0], points.dims)
+    settings.check(directions.total)
+    fit = _fit(directions, settings)
+    labeled = _weighted(label(points.rows), points.dims)
+    clustered = labeled.where(F.col(SEGMENT) != NOISE).groupBy(SEGMENT)
+    centers = clustered.agg(weighted_mean("features", "weight", points.dims).alias("center"))
+    noise_points = fit.noise_points + points.total - directions.total
+    return replace(fit, label=label, points=labeled, centers=centers, noise_points=noise_points)
+
+
+def _split_equal_points(points: PointSet, settings: Settings) -> Clustering:
+    """Every different point is a segment, and so is each of the lowest ids that are not a point's first.
+
+    Segments are numbered by their smallest id, which is also their ``start_group``.
+    """
+    id_column = points.rows.columns[0]
+    rows = points.rows.selectExpr(f"bigint({id_column}) AS first_id", "features", "true AS _alone")
+    others = rows.join(points.df, "first_id", "left_anti").distinct()
+    loners = others.orderBy("first_id").limit(settings.n_clusters - points.distinct)
+    founders = points.df.selectExpr("first_id", "features", "false AS _alone").unionByName(loners)
+    counted = store(founders.selectExpr("*", "0 AS fit", "1 AS one"))
+    numbered = with_running_totals(counted, ["fit"], ["first_id"], ["one"])
+    labels = f"struct(int(one_before) AS {SEGMENT}, first_id AS start_group) AS _label"
+    segments = store(numbered.selectExpr(*founders.columns, labels))
+    shared = segments.derive(segments.df.where("NOT _alone").selectExpr("features", "_label"))
+    own = segments.derive(segments.df.selectExpr(f"first_id AS {id_column}", "_label AS _own"))
+
+    def label(rows):
+        placed = lookup(lookup_points(rows, shared, [], points.dims), own, [id_column], "left")
+        return placed.withColumn("_label", F.coalesce("_own", "_label")).select(*rows.columns, "_label.*")
+
+    centers = segments.df.selectExpr(f"_label.{SEGMENT}", "features AS center")
+    inertia = 0.0 if settings.family == "kmeans" else None
+    labeled = _weighted(label(points.rows), points.dims)
+    return Clustering(settings, segments.rows, label, labeled, centers, inertia=inertia)
+
+
+def _from_rule(points: PointSet, settings: Settings, label: Labeler, centers: np.ndarray, **figures) -> Clustering:
+    """A fit whose labels follow from the features alone."""
+    labeled = label(points.table.compact).select(SEGMENT, "features", "weight")
+    table = small_table(labeled.sparkSession, enumerate(centers.tolist()), "segment int, center array<double>")
+    return Clustering(settings, len(centers), label, labeled, table, **figures)
+
+
 def _from_labels(settings: Settings, labels: PointLabels) -> Clustering:
-    return Clustering(settings, labels.n_clusters, labels.label, labels.centers, labels.noise_points)
+    labeled = labels.table.compact.select(SEGMENT, "features", "weight")
+    return Clustering(settings, labels.n_clusters, labels.label, labeled, labels.centers, labels.noise_points)
 
 
-def _center_table(spark: SparkSession, centers: np.ndarray) -> DataFrame:
-    return small_table(spark, enumerate(centers.tolist()), "segment int, center array<double>")
+def _weighted(labeled: DataFrame, dims: int) -> DataFrame:
+    return fold(labeled, [SEGMENT], dims, F.count("*").alias("weight"))
 
 
 _ALGORITHMS = {

@@ -1,19 +1,21 @@
 """One k-means model per group, for any number of groups of any size.
 
-Each group is seeded in a task from a bounded summary of its points. Lloyd's iterations over all
-points are then joins and aggregations, so a huge group is spread over many tasks, and only the
-groups that have not converged take part in the next iteration. No model is ever collected.
+Each group's restarts are searched in a task, on a bounded sample of its points, and then compared on all of
+them. Lloyd's iterations from the best are joins and aggregations, so a huge group is spread over many tasks,
+and only the groups that have not converged take part in the next iteration. No model is ever collected.
 """
 
+import warnings
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from segmill import limits
+from segmill.errors import ConvergenceWarning
 from segmill.functions.geometry import nearest_listed, squared_distance, weighted_mean
 from segmill.operators.clustering.kmeans import RESTARTS, SAVING_TOLERANCE, TOLERANCE
-from segmill.operators.clustering.points import sorted_points, summary_cell
-from segmill.operators.clustering.seeding import MAX_ITERATIONS, in_reading_order, ranked_starts
+from segmill.operators.clustering.points import coreset, sorted_points
+from segmill.operators.clustering.seeding import MAX_ITERATIONS, different_starts
 from segmill.operators.clustering.settings import RANDOM_STATE
 from segmill.operators.relational.joins import lookup
 from segmill.runtime import Sized, spread, store, union_all
@@ -28,11 +30,11 @@ def fit_per_group(
     """Fit k-means within each group of standardized planar points.
 
     ``points`` has ``key``, different ``features`` and their ``weight``. ``groups`` lists the
-    groups to fit, with their ``k`` of at most ``most_segments``, their number of ``different``
-    points, and a robust ``middle`` and ``spread`` of those. The result has one row per group, with
-    ``centers`` and, in the same order, ``segments`` of members and inertia.
+    groups to fit, with their ``k`` of at most ``most_segments`` and their ``total`` weight. The result has
+    one row per group, with ``centers``, in the same order ``segments`` of members and inertia, and whether
+    the fit has ``converged``.
     """
-    models = store(_seed(points, groups, key, random_state))
+    models = store(_best_starts(points, store(_starts(points, groups, key, random_state)), key, most_segments))
     finished = []
     for iteration in range(MAX_ITERATIONS):
         assigned = assign_within_groups(points, models, key, most_segments)
@@ -41,7 +43,9 @@ def fit_per_group(
             break
         finished.append(step.df.where("converged"))
         models = Sized(_moved(step.df.where("NOT converged"), key), step.figures["moving"])
-    return groups.derive(union_all([*finished, step.df]).select(key, "centers", "segments"))
+    if unfinished := step.figures["moving"]:
+        warnings.warn(f"K-means has not converged in {unfinished} groups.", ConvergenceWarning, stacklevel=2)
+    return groups.derive(union_all([*finished, step.df]).select(key, "centers", "segments", "converged"))
 
 
 def assign_within_groups(rows: DataFrame, models: Sized, key: str, most_segments: int) -> DataFrame:
@@ -52,29 +56,30 @@ def assign_within_groups(rows: DataFrame, models: Sized, key: str, most_segments
     return nearest.select(*rows.columns, "nearest.*")
 
 
-def _seed(points: DataFrame, groups: Sized, key: str, random_state: int) -> DataFrame:
-    is_small = F.col("different") <= limits.SUMMARY_POINTS
-    on_grid = summary_cell(F.col("middle"), F.col("spread"))
-    cell = {
-        name: F.when(is_small, F.col("features")[axis]).otherwise(index)
-        for axis, (name, index) in enumerate(on_grid.items())
-    }
-    summaries = (
-        lookup(points, groups, [key], width=16)
-        .withColumns(cell)
-        .groupBy(key, "k", *cell)
-        .agg(weighted_mean("features", "weight", 2).alias("features"), F.sum("weight").alias("weight"))
-        .drop(*cell)
-    )
+def _starts(points: DataFrame, groups: Sized, key: str, random_state: int) -> DataFrame:
+    """Each group's different restarts, numbered as ``start``."""
+    remoteness = F.expr("(pow(features[0], 2) + pow(features[1], 2)) / 2")
+    sized = lookup(points, groups.derive(groups.df.select(key, "k", "total")), [key])
+    samples = coreset(sized, remoteness, F.col("total"))
+
+    def search(sample):
+        starts = different_starts(*sorted_points(sample), sample["k"][0].as_py(), RESTARTS, random_state)
+        group = sample.select([key, "k"]).take([0] * len(starts))
+        numbered = group.append_column("start", pa.array(range(len(starts))))
+        return numbered.append_column("centers", pa.array(starts.tolist()))
+
+    schema = f"{key} {dict(points.dtypes)[key]}, k int, start long, centers array<array<double>>"
+    return spread(samples, key).groupBy(key).applyInArrow(search, schema)
 
-    def best_start(summary):
-        k = summary["k"][0].as_py()
-        starts, _ = ranked_starts(*sorted_points(summary), k, RESTARTS, random_state)
-        centers = pa.array([in_reading_order(starts[0]).tolist()])
-        return summary.select([key, "k"]).slice(0, 1).append_column("centers", centers)
 
-    schema = f"{key} {dict(points.dtypes)[key]}, k int, centers array<array<double>>"
-    return spread(summaries, key).groupBy(key).applyInArrow(best_start, schema)
+def _best_starts(points: DataFrame, starts: Sized, key: str, most_segments: int) -> DataFrame:
+    """Each group's start with the least inertia over all its points."""
+    flat = starts.derive(starts.df.selectExpr(key, "start", "flatten(centers) AS coordinates"))
+    squared = nearest_listed("features", "coordinates", 2, most_segments)["squared"]
+    trials = lookup(points, flat, [key], width=2 * most_segments + 4).groupBy(key, "start")
+    inertias = trials.agg(F.sum(F.col("weight") * squared).cast("float").alias("inertia"))
+    best = inertias.groupBy(key).agg(F.min(F.struct("inertia", "start"))["start"].alias("start"))
+    return starts.compact.join(best, [key, "start"]).drop("start")
 
 
 def _measure(assigned: DataFrame, models: Sized, key: str) -> DataFrame:

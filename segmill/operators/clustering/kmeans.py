@@ -1,12 +1,13 @@
 """K-means over all points, for many models in the same passes.
 
-Restarts are what makes k-means expensive, so they are tried on a bounded summary, one task per
-model. The most promising ones are then iterated over every point until they converge there. A
-pass moves all models at once and returns only sums per center, so a sweep over k or over random
-states reads the data no more often than a single fit.
+Restarts are what makes k-means expensive, so they are first brought to rest on a bounded sample, one
+task per model. All of them then go on over every point, and the best there wins. A pass moves all starts
+of all models at once and returns only sums per center, so restarts and sweeps read the data no more often
+than a single fit.
 """
 
 import logging
+import warnings
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -14,10 +15,11 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from segmill.errors import ConvergenceWarning
 from segmill.functions.arrays import squared_distances
 from segmill.functions.geometry import nearest_center
 from segmill.operators.clustering.points import PointSet
-from segmill.operators.clustering.seeding import MAX_ITERATIONS, SAME_INERTIA, in_reading_order, ranked_starts
+from segmill.operators.clustering.seeding import MAX_ITERATIONS, different_starts
 from segmill.operators.clustering.settings import Settings
 from segmill.runtime import compute_in_tasks
 from segmill.schema import SEGMENT
@@ -36,10 +38,8 @@ SAVING_TOLERANCE = 1e-3
 _PLAIN_PASSES = 3
 _MOMENTUM = 0.8
 
-# A summary can misjudge close calls, so up to this many different restarts go on to the full
-# data, provided that their inertia on the summary is within this factor of the best.
-_FINALISTS = 3
-_FINALIST_MARGIN = 1.02
+# A start is given up once it would still trail the best one after this many passes at its present pace.
+_PASSES_TO_CATCH_UP = 20
 
 
 @dataclass(frozen=True)
@@ -67,6 +67,11 @@ class KMeansFit:
         """The summed squared length of those moves."""
         return float(np.square(self.means - self.centers).sum())
 
+    @property
+    def saving(self) -> float:
+        """How much inertia those moves save at least."""
+        return float(self.members @ np.square(self.means - self.centers).sum(axis=1))
+
     @property
     def converged(self) -> bool:
         """Whether every center has points and hardly moves any more."""
@@ -74,8 +79,7 @@ class KMeansFit:
         between = self.members @ np.square(self.means - self.sums.sum(axis=0) / total).sum(axis=1)
         variance = (self.inertia + between) / (total * self.centers.shape[1])
         moves = np.square(self.means - self.centers).sum(axis=1)
-        saving = self.members @ moves
-        is_close = moves.max() <= TOLERANCE * variance and saving <= SAVING_TOLERANCE * self.inertia
+        is_close = moves.max() <= TOLERANCE * variance and self.saving <= SAVING_TOLERANCE * self.inertia
         is_there = np.allclose(self.means, self.centers, rtol=1e-12, atol=0)
         return bool(self.members.all() and (is_close or is_there))
 
@@ -105,22 +109,19 @@ def fit_kmeans_models(points: PointSet, models: Sequence[Settings]) -> list[KMea
         points.require_distinct(settings.n_clusters)
     summary = points.summary
 
-    def finalists(settings):
-        restarts = settings.n_init or RESTARTS
-        starts, inertia = ranked_starts(*summary, settings.n_clusters, restarts, settings.random_state)
-        differs = np.append(True, inertia[1:] > inertia[:-1] * (1 + SAME_INERTIA))
-        close = starts[differs & (inertia <= inertia[0] * _FINALIST_MARGIN)]
-        return np.stack([in_reading_order(centers) for centers in close[:_FINALISTS]])
+    def seed(settings):
+        return different_starts(*summary, settings.n_clusters, settings.n_init or RESTARTS, settings.random_state)
 
-    seeded = compute_in_tasks(points.df.sparkSession, finalists, models)
+    seeded = compute_in_tasks(points.df.sparkSession, seed, models)
     starts = [
         flat.reshape(-1, settings.n_clusters, points.dims)
         for flat, settings in zip(seeded, models, strict=True)
     ]
-    fits = iter(_converge(points, [centers for group in starts for centers in group]))
-    return [
-        min((next(fits) for _ in group), key=lambda fit: np.float32(fit.inertia)) for group in starts
-    ]
+    fits = _converge(points, starts)
+    for settings, fit in zip(models, fits, strict=True):
+        if not fit.converged:
+            warnings.warn(f"{settings.label} has not converged.", ConvergenceWarning, stacklevel=2)
+    return fits
 
 
 def refine_centers(
@@ -151,7 +152,9 @@ def measure(points: PointSet, center_sets: Sequence[np.ndarray]) -> list[KMeansF
             tallies.append(np.column_stack([owns @ weighted, owns @ (squared.min(axis=0) * weights)]))
         return np.concatenate(tallies).ravel()
 
-    tallies = points.sum_over(tally).reshape(-1, points.dims + 2)
+    dims = center_sets[0].shape[1]
+    sums = points.sum_over(tally) if points.total else tally(np.empty((0, dims)), np.empty(0))
+    tallies = sums.reshape(-1, dims + 2)
     ends = np.cumsum([len(centers) for centers in center_sets])
     return [
         KMeansFit(centers, part[:, 0].round().astype(np.int64), part[:, 1:-1], part[:, -1])
@@ -160,15 +163,28 @@ def measure(points: PointSet, center_sets: Sequence[np.ndarray]) -> list[KMeansF
 
 
 def _converge(points: PointSet, starts: Sequence[np.ndarray]) -> list[KMeansFit]:
-    histories = [[fit] for fit in measure(points, starts)]
+    """The best fit of each model, from its stack of starts."""
+    measured = iter(measure(points, [centers for stack in starts for centers in stack]))
+    models = [[[next(measured)] for _ in stack] for stack in starts]
     for _ in range(MAX_ITERATIONS):
-        moving = [history for history in histories if not history[-1].converged]
+        models = list(map(_contenders, models))
+        moving = [history for model in models for history in model if not history[-1].converged]
         if not moving:
             break
         moved = measure(points, [_next_centers(points, history) for history in moving])
         for history, fit in zip(moving, moved, strict=True):
             history.append(fit)
-    return [history[-1] for history in histories]
+    return [min((history[-1] for history in model), key=lambda fit: np.float32(fit.inertia)) for model in models]
+
+
+def _contenders(histories: list[list[KMeansFit]]) -> list[list[KMeansFit]]:
+    """The starts of one model that may still turn out best. One with an idle center always may."""
+    lowest = min(history[-1].inertia for history in histories)
+
+    def may_win(fit):
+        return fit.inertia - _PASSES_TO_CATCH_UP * fit.saving <= lowest * (1 + 1e-9) or not fit.members.all()
+
+    return [history for history in histories if may_win(history[-1])]
 
 
 def _next_centers(points: PointSet, history: Sequence[KMeansFit]) -> np.ndarray:

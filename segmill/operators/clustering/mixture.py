@@ -6,6 +6,7 @@ for all mixtures that are still improving.
 """
 
 import math
+import warnings
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
@@ -14,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from segmill.errors import ConvergenceWarning
 from segmill.functions.arrays import as_matrix, as_vectors, squared_distances
 from segmill.operators.clustering.kmeans import fit_kmeans_models
 from segmill.operators.clustering.points import PointSet, Summary
@@ -38,6 +40,7 @@ class Mixture:
     covariances: np.ndarray
     log_likelihood: float = -math.inf
     n_points: int = 0
+    converged: bool = True
 
     @property
     def n_parameters(self) -> int:
@@ -103,10 +106,14 @@ def fit_mixtures(points: PointSet, models: Sequence[Settings]) -> list[Mixture]:
     starts = [_maximize(settings.covariance_type, moments[seed]) for settings, seed in attempts]
     rehearsed = _converge(points.summary, [[start] for start in starts])
     fitted = iter(_converge(points, list(zip(starts, rehearsed, strict=True))))
-    return [
+    mixtures = [
         max((next(fitted) for _ in range(settings.n_init or 1)), key=lambda m: m.log_likelihood)
         for settings in models
     ]
+    for settings, mixture in zip(models, mixtures, strict=True):
+        if not mixture.converged:
+            warnings.warn(f"{settings.label} has not converged.", ConvergenceWarning, stacklevel=2)
+    return mixtures
 
 
 def mixture_table(spark: SparkSession, mixtures: Sequence[Mixture]) -> DataFrame:
@@ -218,4 +225,4 @@ def _converge(points: PointSet | Summary, starts: Sequence[Sequence[Mixture]]) -
         trials = improving
         if not trials:
             break
-    return kept
+    return [replace(mixture, converged=index not in trials) for index, mixture in enumerate(kept)]

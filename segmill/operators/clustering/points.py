@@ -4,7 +4,7 @@ Folding equal vectors first means that a point shared by a third of all customer
 row from here on, and that iterations read the different points only.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
@@ -25,9 +25,6 @@ from segmill.schema import CUSTOMER_ID, NOISE, SEGMENT
 # Width, in standard deviations, of the central cells of a planar summary.
 _SUMMARY_STEP = 0.08
 
-# A grid with fewer occupied cells has been stretched by outliers and hides the points' shape.
-_FEWEST_CELLS = 400
-
 Kernel = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
@@ -44,13 +41,19 @@ class Summary(NamedTuple):
 
 @dataclass(frozen=True)
 class PointSet:
-    """A checkpointed table of ``features``, ``weight`` and ``first_id``, the lowest row id."""
+    """A checkpointed table of ``features``, ``weight`` and ``first_id``, the lowest row id.
+
+    ``rows`` has the id and the features of the rows behind the points.
+    """
 
     table: Sized
+    rows: DataFrame
 
     @classmethod
-    def of(cls, rows: DataFrame, id_column: str = CUSTOMER_ID, dims: int | None = None) -> "PointSet":
-        """Fold rows by their ``features``, which must be finite and equally long.
+    def of(
+        cls, rows: DataFrame, id_column: str = CUSTOMER_ID, dims: int | None = None, least_rows: int = 2
+    ) -> "PointSet":
+        """Fold at least ``least_rows`` rows by their ``features``, which must be finite and equally long.
 
         Folding is faster if their length is given as ``dims``.
         """
@@ -60,13 +63,12 @@ class PointSet:
             "dims": "max(size(features))",
             "least_dims": "min(nvl(size(array_compact(features)), 0))",
             "reach": "max(greatest(array_max(features), -array_min(features)))",
-            "mean": "array(avg(get(features, 0)), avg(get(features, 1)))",
-            "deviation": "array(stddev_pop(get(features, 0)), stddev_pop(get(features, 1)))",
         }
-        points = cls(store(folded, **{name: F.expr(sql) for name, sql in figures.items()}))
-        if points.total < 2:
-            raise DataError(f"Clustering needs at least 2 rows, but there are {points.total}.")
-        if not 0 < points.dims == points.table.figures["least_dims"] or not points.reach < np.inf:
+        table = store(folded, **{name: F.expr(sql) for name, sql in figures.items()})
+        points = cls(table, rows.select(id_column, "features"))
+        if points.total < least_rows:
+            raise DataError(f"Clustering needs at least {least_rows} rows, but there are {points.total}.")
+        if points.total and not (0 < points.dims == table.figures["least_dims"] and points.reach < np.inf):
             raise DataError("Feature vectors must be equally long and hold finite numbers only.")
         return points
 
@@ -116,23 +118,7 @@ class PointSet:
 
     @cached_property
     def summary(self) -> Summary:
-        """Points that resemble the whole set: the means of grid cells in the plane, else a coreset."""
-        if self.distinct <= limits.SUMMARY_POINTS:
-            return sorted_points(self.df.toArrow())
-        if self.dims == 2:
-            middle, spread = (F.lit(self.table.figures[name]) for name in ("mean", "deviation"))
-            cells = self.merged_by(summary_cell(middle, spread)).toArrow()
-            if len(cells) >= _FEWEST_CELLS:
-                return sorted_points(cells)
-        return self._coreset()
-
-    def merged_by(self, cell: Mapping[str, Column]) -> DataFrame:
-        """The mean ``features`` and total ``weight`` of the points in each cell, with its named keys."""
-        mean = weighted_mean("features", "weight", self.dims).alias("features")
-        return self.table.compact.withColumns(cell).groupBy(*cell).agg(mean, F.sum("weight").alias("weight"))
-
-    def _coreset(self) -> Summary:
-        """A lightweight coreset (Bachem, Lucic and Krause, 2018), drawn by priority sampling."""
+        """A weighted sample of the points, drawn as ``coreset`` describes."""
 
         def moments(points, weights):
             return np.append(weights @ points, weights @ np.square(points).sum(axis=1))
@@ -140,14 +126,8 @@ class PointSet:
         sums = self.sum_over(moments) / self.total
         mean = sums[:-1]
         variance = max(float(sums[-1] - mean @ mean), np.finfo(float).eps * float(sums[-1]))
-        remoteness = nearest_center("features", mean[None])["squared"] / variance
-        rated = self.df.withColumn("importance", F.col("weight") * (1 + remoteness))
-        ranked = rated.withColumn("priority", F.col("importance") / uniform_hash("features"))
-        drawn = ranked.orderBy(F.desc("priority")).limit(limits.SUMMARY_POINTS).toArrow()
-        points, weights = points_and_weights(drawn)
-        chances = np.minimum(1, drawn["importance"].to_numpy() / drawn["priority"].to_numpy().min())
-        order = reading_order(points)
-        return Summary(points[order], (weights / chances)[order])
+        remoteness = nearest_center("features", mean[None])["squared"] / (variance or 1.0)
+        return sorted_points(coreset(self.df, remoteness, F.lit(self.total)).toArrow())
 
 
 @dataclass(frozen=True)
@@ -204,14 +184,22 @@ def lookup_points(rows: DataFrame, points: Sized, keys: Sequence[str], dims: int
     return lookup(rows.withColumns(point), keyed, [*keys, *point], width=dims + 6).drop(*point)
 
 
-def summary_cell(middle: Column, spread: Column) -> dict[str, Column]:
-    """The two cell numbers of planar ``features`` on a grid of at most 200 by 200 cells.
+def coreset(points: DataFrame, remoteness: Column, total: Column) -> DataFrame:
+    """About ``SUMMARY_POINTS`` of the points, weighted to stand for all (Bachem, Lucic and Krause, 2018).
 
-    ``middle`` and ``spread`` are arrays that say where the points lie and how widely.
+    Half of the draws go by a point's share of the ``total`` weight, and half by its share of the variance;
+    ``remoteness`` is its squared distance from the mean over the mean of those. The rule is the same for any
+    number of points, and takes all of a small set only because each is then certain to be drawn.
     """
-    widths = [F.when(spread[axis] > 0, spread[axis]).otherwise(1.0) for axis in range(2)]
-    offsets = [(F.col("features")[axis] - middle[axis]) / widths[axis] for axis in range(2)]
-    return {f"_cell{axis}": stretched_cell(offset, _SUMMARY_STEP) for axis, offset in enumerate(offsets)}
+    share = F.col("weight") / total * (1 + remoteness) / 2
+    rated = points.withColumn("_chance", F.least(F.lit(1.0), limits.SUMMARY_POINTS * share))
+    drawn = rated.where(uniform_hash("features") <= F.col("_chance"))
+    return drawn.withColumn("weight", F.col("weight") / F.col("_chance")).drop("_chance")
+
+
+def summary_cell() -> dict[str, Column]:
+    """The two cell numbers of standardized planar ``features`` on a grid of at most 200 by 200 cells."""
+    return {f"_cell{axis}": stretched_cell(F.col("features")[axis], _SUMMARY_STEP) for axis in range(2)}
 
 
 def uniform_hash(column: str) -> Column:

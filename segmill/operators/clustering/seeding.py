@@ -38,6 +38,15 @@ def ranked_starts(
     return centers[order], inertia[order]
 
 
+def different_starts(
+    points: np.ndarray, weights: np.ndarray, k: int, restarts: int, random_state: int
+) -> np.ndarray:
+    """The best ``restarts`` solutions of ``ranked_starts``, where those found repeatedly count once."""
+    starts, inertia = ranked_starts(points, weights, k, restarts, random_state)
+    differs = np.append(True, inertia[1:] > inertia[:-1] * (1 + SAME_INERTIA))
+    return np.stack([in_reading_order(centers) for centers in starts[differs][:restarts]])
+
+
 def in_reading_order(centers: np.ndarray) -> np.ndarray:
     """Centers sorted by their coordinates, so that equal solutions number their segments alike."""
     return centers[reading_order(centers)]

@@ -2,8 +2,9 @@
 
 import hashlib
 import re
-from dataclasses import dataclass, fields, replace
+from dataclasses import dataclass, fields
 
+import numpy as np
 from pyspark.sql import Row
 
 from segmill.errors import SettingsError
@@ -12,33 +13,39 @@ from segmill.functions.text import ALGORITHM_LABELS
 RANDOM_STATE = 42
 LINKAGES = ("ward", "complete", "average", "single")
 METRICS = ("euclidean", "manhattan")
+COSINE = "cosine"
 COVARIANCE_TYPES = ("full", "tied", "diag", "spherical")
 
 # The settings that each algorithm reads; it ignores the others.
-_USED_BY = {
+USED_BY = {
     "kmeans": ("n_clusters", "random_state", "n_init"),
-    "agglomerative": ("n_clusters", "linkage", "metric"),
+    "agglomerative": ("n_clusters", "linkage", "metric", "resolution"),
     "dbscan": ("eps", "min_samples", "metric"),
     "gmm": ("n_clusters", "covariance_type", "random_state", "n_init"),
 }
 
 # What each problem means, in the order in which problems are reported.
 _RULES = {
-    "unknown_algorithm": f"the algorithm must be one of {', '.join(_USED_BY)}",
+    "unknown_algorithm": f"the algorithm must be one of {', '.join(USED_BY)}",
     "too_few_clusters": "n_clusters must be a whole number of at least 2",
     "too_many_clusters": "n_clusters must be below the number of points",
     "bad_linkage": f"the linkage must be one of {', '.join(LINKAGES)}",
-    "bad_metric": f"the metric must be one of {', '.join(METRICS)}, and euclidean with ward",
+    "bad_metric": f"the metric must be one of {', '.join(METRICS)} and {COSINE}, and euclidean with ward",
     "bad_eps": "eps must be positive",
     "bad_min_samples": "min_samples must be at least 1",
     "bad_covariance": f"the covariance type must be one of {', '.join(COVARIANCE_TYPES)}",
     "bad_n_init": "n_init must be at least 1",
+    "bad_resolution": "the resolution must be positive",
 }
 
 
 @dataclass(frozen=True)
 class Settings:
-    """One clustering configuration. Case, hyphens, spaces and underscores in its name are free."""
+    """One clustering configuration. Case, hyphens, spaces and underscores in its name are free.
+
+    ``resolution`` is how far apart the points may be that a hierarchy starts from as one group. Left out, it
+    and ``n_init`` take the algorithm's own default.
+    """
 
     algorithm: str = "kmeans"
     n_clusters: int = 5
@@ -49,6 +56,7 @@ class Settings:
     covariance_type: str = "full"
     random_state: int = RANDOM_STATE
     n_init: int | None = None
+    resolution: float | None = None
 
     @classmethod
     def from_row(cls, row: Row) -> "Settings":
@@ -61,7 +69,7 @@ class Settings:
     def family(self) -> str | None:
         """The algorithm's plain name, or None if it is unknown."""
         name = re.sub("[-_ ]", "", self.algorithm.lower())
-        return name if name in _USED_BY else None
+        return name if name in USED_BY else None
 
     @property
     def name(self) -> str:
@@ -72,23 +80,23 @@ class Settings:
     def label(self) -> str:
         """A readable description, as in 'DBSCAN (eps=0.5, min_samples=4)'."""
         details = {
-            "dbscan": f"eps={self.eps}, min_samples={self.min_samples}",
+            "dbscan": f"eps={self._text('eps')}, min_samples={self.min_samples}",
             "agglomerative": f"k={self.n_clusters}, linkage={self.linkage}",
         }.get(self.family, f"k={self.n_clusters}")
         for name in ("metric", "covariance_type"):
-            if name in _USED_BY[self.family] and getattr(self, name) != getattr(Settings, name):
+            if name in USED_BY[self.family] and getattr(self, name) != getattr(Settings, name):
                 details += f", {name}={getattr(self, name)}"
         return f"{ALGORITHM_LABELS[self.family]} ({details})"
 
     @property
     def key(self) -> str:
         """A folder name that is equal exactly for settings that mean the same."""
-        meaning = [getattr(replace(self, eps=float(self.eps)), name) for name in _USED_BY[self.family]]
-        return f"{self.family}-{hashlib.sha256(repr(meaning).encode()).hexdigest()[:16]}"
+        meaning = ",".join(map(self._text, USED_BY[self.family]))
+        return f"{self.family}-{hashlib.sha256(meaning.encode()).hexdigest()[:16]}"
 
     def problem(self, n_points: int) -> str | None:
         """The first rule that the settings break for this many points, if any."""
-        used = _USED_BY.get(self.family, ())
+        used = USED_BY.get(self.family, ())
         whole = isinstance(self.n_clusters, int)
         is_ward = "linkage" in used and self.linkage == "ward"
         broken = {
@@ -97,12 +105,13 @@ class Settings:
             "too_many_clusters": "n_clusters" in used and whole and self.n_clusters >= n_points,
             "bad_linkage": "linkage" in used and self.linkage not in LINKAGES,
             "bad_metric": "metric" in used
-            and self.metric not in (("euclidean",) if is_ward else METRICS),
+            and self.metric not in (("euclidean",) if is_ward else (*METRICS, COSINE)),
             "bad_eps": "eps" in used and not self.eps > 0,
             "bad_min_samples": "min_samples" in used and self.min_samples < 1,
             "bad_covariance": "covariance_type" in used
             and self.covariance_type not in COVARIANCE_TYPES,
             "bad_n_init": "n_init" in used and self.n_init is not None and self.n_init < 1,
+            "bad_resolution": "resolution" in used and self.resolution is not None and not self.resolution > 0,
         }
         return next((problem for problem in _RULES if broken[problem]), None)
 
@@ -110,3 +119,10 @@ class Settings:
         """Fail with the broken rule, if there is one."""
         if problem := self.problem(n_points):
             raise SettingsError(f"{problem}: {_RULES[problem]}; got {self} for {n_points} points.")
+
+    def _text(self, name: str) -> str:
+        """A setting in writing: decimals in full, and nothing for one that is left out."""
+        value = getattr(self, name)
+        if value is None:
+            return ""
+        return np.format_float_positional(value, trim="0") if name in ("eps", "resolution") else str(value)

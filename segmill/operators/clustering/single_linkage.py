@@ -2,7 +2,8 @@
 
 Only the top of the tree matters. In the plane, grids of many sizes show at which scale the points
 fall apart into enough islands. Touching cells of a somewhat finer grid can then never be
-separated, and exact distances are needed only between the islands of that grid.
+separated, and exact distances are needed only between the islands of that grid. Wider vectors are
+first joined into any cheap tree, whose lengths bound how far the search for the true one has to reach.
 """
 
 import math
@@ -14,10 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from segmill.functions.arrays import as_matrix, distances
-from segmill.operators.clustering.blocks import block_count, compare_blocks
 from segmill.operators.clustering.gaps import closest_distances, outline
 from segmill.operators.clustering.grid import on_grid, shifted
 from segmill.operators.clustering.points import PointLabels, PointSet
+from segmill.operators.clustering.regions import Regions
 from segmill.operators.clustering.settings import Settings
 from segmill.operators.relational.graphs import connected_components, numbered_components, shortest_links
 from segmill.operators.relational.joins import lookup
@@ -35,17 +36,20 @@ _FORWARD = [step for step in _TOUCHING if step >= (0, 0)]
 
 
 def single_linkage(points: PointSet, settings: Settings) -> PointLabels:
-    """Split the points into ``settings.n_clusters`` segments, numbered by their smallest id."""
+    """Split the points into ``settings.n_clusters`` segments, numbered by their smallest id.
+
+    Under the cosine metric the points must have length 1; their gaps then rank as Euclidean ones do.
+    """
     settings.check(points.total)
-    k = settings.n_clusters
+    k, metric = settings.n_clusters, "euclidean" if settings.metric == "cosine" else settings.metric
     points.require_distinct(k)
     found = _islands(points, k) if points.dims == 2 else None
     if found:
         placed, islands, scale = found
-        edges = _island_gaps(placed, scale, settings.metric)
+        edges = _island_gaps(placed, scale, metric)
     else:
         placed, islands = points.df.selectExpr("*", "first_id AS island"), points.distinct
-        edges = _block_trees(points, settings.metric)
+        edges = _block_trees(points, k, metric)
 
     lone = placed.where("first_id = island").selectExpr("island AS a", "island AS b")
     links = shortest_links(edges, merges=islands - k).union(lone)
@@ -111,8 +115,8 @@ def _island_gaps(placed: DataFrame, scale: float, metric: str) -> DataFrame:
     return closest_distances(pairs, points, metric)
 
 
-def _block_trees(points: PointSet, metric: str) -> DataFrame:
-    """The spanning trees of all pairs of blocks, which together contain the whole tree."""
+def _block_trees(points: PointSet, k: int, metric: str) -> DataFrame:
+    """The spanning trees of nearby pairs of blocks, which together hold every merge down to ``k`` groups."""
 
     def spanning_tree(left, right):
         both = pa.concat_tables([side.select(["first_id", "features"]) for side in (left, right)])
@@ -129,7 +133,16 @@ def _block_trees(points: PointSet, metric: str) -> DataFrame:
         ends = np.sort([ids[1:], ids[source[1:]]], axis=0)
         return pa.table({"a": ends[0], "b": ends[1], "distance": reach[1:]})
 
-    half = block_count(points.table) // 2 + 1
-    schema = "a long, b long, distance double"
-    edges = compare_blocks(points.table, points.table, spanning_tree, schema, band=half)
+    def trees(within, visitors, band=None):
+        return within.compare(visitors, within.points, spanning_tree, "a long, b long, distance double", band)
+
+    regions, reach = Regions.of(points.table, metric), math.inf
+    if regions.is_divided:
+        # A ring of blocks connects each region, and one envoy from each connects the regions.
+        firsts = regions.points.df.groupBy("home").agg(F.min(F.struct("first_id", "features")).alias("first"))
+        envoys = Regions.undivided(Sized(firsts.select("first.*"), len(regions.pivots)), metric)
+        rings = trees(regions, regions.at_home(regions.points), band=2)
+        longest = rings.union(trees(envoys, envoys.at_home(envoys.points))).orderBy(F.desc("distance"))
+        reach = longest.limit(k).agg(F.min("distance")).first()[0] * (1 + 1e-6)
+    edges = trees(regions, regions.within(regions.points, F.lit(reach))).where(F.col("distance") <= reach)
     return edges.groupBy("a", "b").agg(F.min("distance").alias("distance"))

@@ -159,8 +159,7 @@ def standardize_within(df: DataFrame, key: str, numeric: Sequence[str]) -> tuple
     """Fill and standardize each group of a non-null ``key`` by its own statistics.
 
     Returns the rows with their ``features``, and one row per group with its ``medians``, ``means``
-    and ``scales``, and in standard units its ``middle`` and interquartile ``spread``. A feature that
-    a group lacks counts as 0.
+    and ``scales``. A feature that a group lacks counts as 0.
     """
 
     def by_feature(figure, default):
@@ -172,8 +171,6 @@ def standardize_within(df: DataFrame, key: str, numeric: Sequence[str]) -> tuple
         by_feature("median", 0).alias("medians"),
         by_feature("filled_mean", 0).alias("means"),
         by_feature("scale", 1).alias("scales"),
-        by_feature("(median - filled_mean) / scale", 0).alias("middle"),
-        by_feature("(q3 - q1) / scale", 1).alias("spread"),
     )
     scaling = store(scaling)
     scaled = ", ".join(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from segmill import limits
 from segmill.functions.arrays import component_roots
 from segmill.operators.relational.joins import lookup
-from segmill.operators.relational.running import with_running_totals
+from segmill.operators.relational.running import largest_group, with_running_totals
 from segmill.runtime import Sized, store, union_all
 
 # Edges drawn to choose a length that splits a large edge table roughly in half.
@@ -21,21 +21,25 @@ def connected_components(edges: Sized) -> DataFrame:
     """Label the nodes of many graphs at once.
 
     ``edges`` has the bigint columns ``group``, ``a`` and ``b``. The result has ``group``, ``node``
-    and ``component``, the smallest node connected to it. While the edges are too many for one
+    and ``component``, the smallest node connected to it. While any graph is too large for one
     task, every node is contracted into a pseudo-randomly chosen neighbor, which removes a
-    constant share of the nodes each time (Lacki, Mirrokni and Wlodarczyk, 2018).
+    constant share of the nodes each time (Lacki, Mirrokni and Wlodarczyk, 2018). What is left of each
+    graph is then labeled on its own.
     """
     remaining = edges.derive(edges.df.select("group", "a", "b"))
     if remaining.rows > limits.SINGLE_PARTITION_ROWS:
         remaining = store(remaining.df)
     contractions = []
-    while remaining.rows > limits.TASK_ROWS:
+    while remaining.rows > limits.TASK_ROWS and largest_group(remaining.df, ["group"]) > limits.TASK_ROWS:
         contractions.append(store(_leaders(remaining.df, seed=len(contractions))))
         contracted = between_components(remaining.df, contractions[-1])
         remaining = store(contracted.select("group", "a", "b").distinct())
 
     schema = "group long, node long, component long"
-    labels = remaining.df.coalesce(1).mapInArrow(_label_in_memory, schema)
+    if remaining.rows <= limits.SINGLE_PARTITION_ROWS:
+        labels = remaining.compact.mapInArrow(_label_partition, schema)
+    else:
+        labels = remaining.df.groupBy("group").applyInArrow(_label_in_memory, schema)
     if not contractions:
         return labels
     for leaders in reversed(contractions):
@@ -127,11 +131,14 @@ def _numbered_ends(edges: pa.Table) -> tuple[np.ndarray, ...]:
     return groups[codes // len(nodes)], nodes[codes % len(nodes)], *np.split(position, 2)
 
 
-def _label_in_memory(batches):
+def _label_in_memory(edges: pa.Table) -> pa.Table:
+    groups, nodes, a, b = _numbered_ends(edges)
+    return pa.table({"group": groups, "node": nodes, "component": nodes[component_roots(len(nodes), a, b)]})
+
+
+def _label_partition(batches):
     for edges in _whole(batches):
-        groups, nodes, a, b = _numbered_ends(edges)
-        components = nodes[component_roots(len(nodes), a, b)]
-        yield pa.record_batch({"group": groups, "node": nodes, "component": components})
+        yield from _label_in_memory(edges).to_batches()
 
 
 def _first_merges(edges: pa.Table, merges: int) -> np.ndarray:

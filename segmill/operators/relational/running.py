@@ -21,7 +21,7 @@ def with_running_totals(
     ``order`` must be unique within a group. If a group is too large for one task, the table is cut
     into ranges, each summed on its own and then offset by the subtotals of the ranges before it.
     """
-    if table.rows <= limits.WINDOW_ROWS or _largest_group(table.df, keys) <= limits.WINDOW_ROWS:
+    if table.rows <= limits.WINDOW_ROWS or largest_group(table.df, keys) <= limits.WINDOW_ROWS:
         return table.compact.selectExpr("*", *_window_sums(keys, order, amounts))
 
     ranges = max(_RANGES_PER_TASK * task_count(table.df.sparkSession), table.rows // limits.TASK_ROWS)
@@ -37,7 +37,8 @@ def with_running_totals(
     return ranged.join(offsets, piece).withColumns(within_range).drop("_range")
 
 
-def _largest_group(df: DataFrame, keys: Sequence[str]) -> int:
+def largest_group(df: DataFrame, keys: Sequence[str]) -> int:
+    """The most rows that share their ``keys``."""
     return df.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
 
 

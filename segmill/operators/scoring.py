@@ -108,7 +108,7 @@ def refreshed_centers(customers: DataFrame, model: ScoringModel) -> DataFrame:
     """Move a model's centers to today's customers by k-means; segments keep their numbers."""
     rows = []
     if model.can_score:
-        points = PointSet.of(model.preparation.transform(customers), dims=len(CLUSTER_FEATURES))
+        points = PointSet.of(model.preparation.transform(customers), dims=len(CLUSTER_FEATURES), least_rows=0)
         fit, iterations = refine_centers(points, model.centers)
         columns = (model.segments, fit.centers.tolist(), fit.members.tolist(), fit.inertias.tolist())
         rows = [(*row, iterations) for row in zip(*columns, strict=True)]

@@ -8,6 +8,7 @@ from segmill.operators.clustering.dispatch import cluster
 from segmill.operators.clustering.mixture import fit_mixture, mixture_table
 from segmill.operators.clustering.settings import Settings
 from segmill.operators.customers import CustomerBase
+from segmill.operators.profiles import without_noise
 from segmill.plans.segmentation import fitted_centers
 from segmill.runtime import small_table
 from segmill.schema import CUSTOMER_ID, SEGMENT
@@ -40,3 +41,11 @@ def dense_segments(base: CustomerBase, settings: Settings, output_dir: str) -> D
     with VersionedFolder(spark, output_dir).publish() as path:
         write_tables(tables, path)
     return clustering.label(base.rows).select(CUSTOMER_ID, SEGMENT, "is_core")
+
+
+def segments_with_centers(base: CustomerBase, settings: Settings, output_dir: str) -> DataFrame:
+    """Fit any algorithm, publish the segments' centers, and return the customers that are not noise."""
+    clustering = cluster(base.points, settings)
+    with VersionedFolder(base.customers.sparkSession, output_dir).publish() as path:
+        fitted_centers(base, clustering).write.parquet(f"{path}/centers")
+    return without_noise(clustering.label(base.rows))

@@ -28,7 +28,9 @@ def segment_malls(shoppers: DataFrame, output_dir: str, most_segments: int = 5)
     rows, scaling = _standardized_by_mall(shoppers)
     points = store(fold(rows, [MALL], len(CLUSTER_FEATURES), F.count("*").alias("weight"))).compact
     sizes = points.groupBy(MALL).agg(
-        F.count("*").alias("different"), offered_segments(F.sum("weight"), most_segments).alias("k")
+        F.count("*").alias("different"),
+        F.sum("weight").alias("total"),
+        offered_segments(F.sum("weight"), most_segments).alias("k"),
     )
     malls = store(sizes.join(scaling.df, MALL))
     models = fit_per_group(points, malls.derive(malls.df.where("different > k")), MALL, most_segments)
@@ -41,7 +43,7 @@ def segment_malls(shoppers: DataFrame, output_dir: str, most_segments: int = 5)
     reason = F.format_string("Only %d different points for %d segments.", "different", "k")
     labels = assign_within_groups(rows, models, MALL, most_segments)
     tables = {
-        "segments": segments.selectExpr(MALL, SEGMENT, *centers, "members AS customers", "inertia"),
+        "segments": segments.selectExpr(MALL, SEGMENT, *centers, "members AS customers", "inertia", "converged"),
         "labels": labels.select(CUSTOMER_ID, MALL, SEGMENT),
         "skipped": malls.df.where("different <= k").select(MALL, reason.alias("reason")),
     }

@@ -130,7 +130,7 @@ def dbscan(points, eps, min_samples, metric="euclidean") -> tuple[list[int], lis
     return labels.tolist(), is_core.tolist()
 
 
-def agglomerate(points, k, linkage, metric="euclidean") -> np.ndarray:
+def agglomerate(points, k, linkage, metric="euclidean", start_groups=None) -> np.ndarray:
     between = pairwise(points, points, metric)
 
     def cost(a, b):
@@ -139,8 +139,10 @@ def agglomerate(points, k, linkage, metric="euclidean") -> np.ndarray:
             return gap * len(a) * len(b) / (len(a) + len(b))
         return {"single": np.min, "complete": np.max, "average": np.mean}[linkage](between[np.ix_(a, b)])
 
-    groups = {i: [i] for i in range(len(points))}
-    costs = {(a, b): cost([a], [b]) for a in groups for b in groups if a < b}
+    groups = {}
+    for place, group in enumerate(range(len(points)) if start_groups is None else start_groups):
+        groups.setdefault(group, []).append(place)
+    costs = {(a, b): cost(groups[a], groups[b]) for a in groups for b in groups if a < b}
     while len(groups) > k:
         a, b = min(costs, key=costs.get)
         groups[a] += groups.pop(b)

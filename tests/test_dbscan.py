@@ -1,12 +1,16 @@
 """Every DBSCAN variant gives exactly the labels of a search that measures all pairs."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from segmill import limits
 from segmill.errors import SettingsError
 from segmill.operators.clustering.dbscan import dbscan, dbscan_per_group
+from segmill.operators.clustering.dispatch import cluster
 from segmill.operators.clustering.points import PointSet
+from segmill.operators.clustering.regions import Regions
 from segmill.operators.clustering.settings import METRICS, Settings
 from segmill.queries import clustering
 from segmill.sinks.versions import VersionedFolder
@@ -41,8 +45,9 @@ def check(spark, points, eps, min_samples, metric):
         (shapes.uniform(20), 0.01, 5, "euclidean"),
         (shapes.blobs(200, dims=3), 0.3, 5, "euclidean"),
         (shapes.blobs(20, dims=3), 0.01, 5, "manhattan"),
+        (shapes.crowded(60), 1e-20, 2, "euclidean"),
     ],
-    ids=["crowded", "L1", "rings", "ties", "L1 ties", "all core", "all noise", "wide", "wide noise"],
+    ids=["crowded", "L1", "rings", "ties", "L1 ties", "all core", "all noise", "wide", "wide noise", "tiny"],
 )
 def test_labels_are_exact(spark, points, eps, min_samples, metric):
     check(spark, points, eps, min_samples, metric)
@@ -62,12 +67,39 @@ def test_salted_joins_and_contraction_change_nothing(spark, large_data_routes):
     check(spark, shapes.crowded(420), 0.25, 5, "euclidean")
 
 
-@pytest.mark.parametrize(("metric", "eps"), [("euclidean", 0.7), ("cosine", 0.02)])
-def test_wide_vectors_beyond_the_first_blocks_miss_no_neighbor(spark, monkeypatch, metric, eps):
+@pytest.mark.parametrize(
+    ("metric", "eps", "pivots"), [("euclidean", 0.7, 3), ("manhattan", 1.6, 99), ("cosine", 0.02, 99)]
+)
+def test_wide_vectors_beyond_the_first_blocks_miss_no_neighbor(spark, monkeypatch, metric, eps, pivots):
     monkeypatch.setattr(limits, "BLOCK_POINTS", 12)
+    monkeypatch.setattr(limits, "PIVOTS", pivots)
     check(spark, shapes.blobs(360, dims=8), eps, 4, metric)
 
 
+@pytest.mark.parametrize(("metric", "eps"), [("euclidean", 2.0), ("cosine", 0.01)])
+def test_blocks_of_distant_clusters_never_meet(spark, monkeypatch, metric, eps):
+    monkeypatch.setattr(limits, "BLOCK_POINTS", 20)
+    points = shapes.blobs(600, dims=16, centers=1) + 20 * np.eye(16)[np.arange(600) % 6]
+    regions = Regions.of(PointSet.of(shapes.as_rows(spark, points)).table, metric)
+
+    def meeting(left, right):
+        ids = np.concatenate([left["first_id"], right["first_id"]])
+        return pa.table({"clusters": [len(set(ids % 6))], "pairs": [len(left) * len(right)]})
+
+    visitors = regions.within(regions.points, F.lit(eps))
+    meetings = regions.compare(visitors, regions.points, meeting, "clusters long, pairs long").collect()
+    assert {row.clusters for row in meetings} == {1} and sum(row.pairs for row in meetings) <= 600**2 / 6
+
+
+def test_the_common_entry_point_takes_the_cosine_metric(spark):
+    points = shapes.blobs(80, dims=3)
+    rows = shapes.as_rows(spark, np.vstack([points, np.zeros((5, 3))]))
+    fit = cluster(PointSet.of(rows), Settings("dbscan", eps=0.02, metric="cosine"))
+    expected = brute.dbscan(points, 0.02, 4, "cosine")[0] + [-1] * 5
+    assert [row["segment"] for row in rows_of(fit.label(rows), "customer_id")] == expected
+    assert fit.noise_points == expected.count(-1)
+
+
 @pytest.mark.parametrize("settings", [{"eps": 0.0}, {"eps": np.nan}, {"min_samples": 0}, {"metric": "other"}])
 def test_impossible_settings_are_refused(spark, settings):
     with pytest.raises(SettingsError):

@@ -6,11 +6,12 @@ import numpy as np
 import pytest
 
 from segmill import limits
-from segmill.operators.clustering.agglomerative import build_hierarchy
+from segmill.errors import SettingsError
 from segmill.operators.clustering.dispatch import cluster
 from segmill.operators.clustering.points import PointSet
 from segmill.operators.clustering.settings import Settings
 from segmill.queries import clustering
+from segmill.sinks.versions import VersionedFolder
 from tests import brute_force as brute
 from tests import shapes
 from tests.awkward_tables import write_table
@@ -21,12 +22,22 @@ LINKAGES = [
     ("complete", "euclidean"),
     ("average", "euclidean"),
     ("average", "manhattan"),
+    ("average", "cosine"),
+    ("complete", "cosine"),
 ]
 
+# Resolutions below every gap between the test points, under each metric.
+FINEST = {"euclidean": 1e-6, "manhattan": 1e-6, "cosine": 1e-12}
 
-def labels_of(spark, points, k, linkage, metric="euclidean"):
+
+@pytest.fixture(scope="session", params=["small_dir", "medium_dir", "awkward_dir"])
+def any_dir(request):
+    return request.getfixturevalue(request.param)
+
+
+def labels_of(spark, points, k, linkage, metric="euclidean", resolution=None):
     rows = shapes.as_rows(spark, points)
-    fit = cluster(PointSet.of(rows), Settings("agglomerative", k, linkage, metric))
+    fit = cluster(PointSet.of(rows), Settings("agglomerative", k, linkage, metric, resolution=resolution))
     labels = brute.column(rows_of(fit.label(rows), "customer_id"), "segment")
     centers = brute.column(rows_of(fit.centers, "segment"), "center")
     assert centers == pytest.approx(brute.means_of(points, labels))
@@ -35,28 +46,39 @@ def labels_of(spark, points, k, linkage, metric="euclidean"):
 
 @pytest.mark.parametrize(("linkage", "metric"), LINKAGES)
 @pytest.mark.parametrize("dims", [2, 5])
-def test_few_points_give_the_exact_hierarchy(spark, either_route, linkage, metric, dims):
+def test_a_fine_resolution_gives_the_exact_hierarchy(spark, monkeypatch, linkage, metric, dims):
     points = shapes.blobs(140, dims)
     points = np.vstack([points, points[:20], points[:3]])
     expected = brute.agglomerate(points, 7, linkage, metric)
-    assert brute.adjusted_rand(labels_of(spark, points, 7, linkage, metric), expected) == 1
+    for matrix_groups in (200, 90):
+        monkeypatch.setattr(limits, "MATRIX_GROUPS", matrix_groups)
+        assert brute.adjusted_rand(labels_of(spark, points, 7, linkage, metric, FINEST[metric]), expected) == 1
 
 
 @pytest.mark.parametrize("dims", [2, 5])
-def test_ward_on_micro_clusters_is_close_to_kmeans(spark, monkeypatch, dims):
-    monkeypatch.setattr(limits, "SUMMARY_POINTS", 150)
+def test_ward_on_cells_is_close_to_kmeans(spark, dims):
     points = shapes.blobs(2000, dims)
     labels = labels_of(spark, points, 4, "ward")
     assert brute.within_ss(points, labels) <= 1.25 * brute.best_inertia(points, 4)
 
 
-@pytest.mark.parametrize("spread", [1e-4, 1e3])
-def test_the_grid_adapts_until_the_micro_clusters_are_enough_and_bounded(spark, monkeypatch, spread):
-    monkeypatch.setattr(limits, "SUMMARY_POINTS", 50)
-    monkeypatch.setattr(limits, "MICRO_CLUSTERS", 400)
-    hierarchy = build_hierarchy(PointSet.of(shapes.as_rows(spark, shapes.uniform(1000) * spread)))
-    assert 50 <= len(hierarchy.cells) <= 400
-    assert hierarchy.weights.sum() == 1000
+@pytest.mark.parametrize(("linkage", "metric"), [LINKAGES[0], LINKAGES[1], LINKAGES[3], LINKAGES[4]])
+def test_size_bounds_change_no_label_even_where_distances_tie(spark, request, linkage, metric):
+    lattice = np.round(shapes.blobs(150, 2 + (metric == "cosine")) * 6) / 6 + 0.5
+    expected = labels_of(spark, lattice, 6, linkage, metric)
+    request.getfixturevalue("large_data_routes")
+    request.getfixturevalue("monkeypatch").setattr(limits, "BLOCK_POINTS", 10)
+    assert labels_of(spark, lattice, 6, linkage, metric).tolist() == expected.tolist()
+
+
+@pytest.mark.parametrize(("spread", "dims"), [(1e-4, 2), (0.2, 5), (9.0, 2)])
+def test_start_groups_keep_to_the_resolution_at_any_count_and_width(spark, spread, dims):
+    points = shapes.blobs(3000, dims) * spread
+    rows = shapes.as_rows(spark, points)
+    fit = cluster(PointSet.of(rows), Settings("agglomerative", linkage="complete"))
+    groups = brute.column(rows_of(fit.label(rows), "customer_id"), "start_group")
+    assert 50 <= len(set(groups)) < 3000 and (spread < 1 or len(set(groups)) > limits.MATRIX_GROUPS)
+    assert brute.pairwise(points, points)[groups[:, None] == groups].max() <= 0.1
 
 
 @pytest.mark.parametrize(
@@ -67,17 +89,19 @@ def test_the_grid_adapts_until_the_micro_clusters_are_enough_and_bounded(spark,
         (shapes.uniform(150), 5, "manhattan"),
         (np.vstack([shapes.blobs(60) * 1e-5, [[5.0, 5.0]]]), 4, "euclidean"),
         (shapes.blobs(110, dims=6), 6, "manhattan"),
+        (shapes.blobs(90, dims=3), 4, "cosine"),
         (np.array([[0.0, 0.0], [0.0, 0.0], [1.0, 0.0]]), 2, "euclidean"),
     ],
-    ids=["crowded", "rings", "uniform", "squeezed", "wide", "as many as points"],
+    ids=["crowded", "rings", "uniform", "squeezed", "wide", "cosine", "as many as points"],
 )
 def test_single_linkage_is_exact(spark, points, k, metric):
     expected = brute.agglomerate(points, k, "single", metric)
     assert labels_of(spark, points, k, "single", metric).tolist() == expected.tolist()
 
 
-def test_single_linkage_joins_the_trees_of_many_blocks(spark, monkeypatch):
-    monkeypatch.setattr(limits, "BLOCK_POINTS", 20)
+@pytest.mark.parametrize("block_points", [10, 20])
+def test_single_linkage_joins_the_trees_of_many_blocks(spark, monkeypatch, block_points):
+    monkeypatch.setattr(limits, "BLOCK_POINTS", block_points)
     points = shapes.blobs(120, dims=3)
     assert labels_of(spark, points, 6, "single").tolist() == brute.agglomerate(points, 6, "single").tolist()
 
@@ -93,7 +117,10 @@ def test_single_linkage_of_customers_cuts_the_four_widest_gaps(spark, data_dir):
 
 
 def test_average_linkage_labels_every_customer_under_both_metrics(spark, tmp_path):
-    shoppers = [(i, 1, None, None, x, round(y), None) for i, (x, y) in enumerate(shapes.blobs(120) * 30)]
+    # The points are too far apart to share a start group, so the hierarchy is the exact one.
+    places = np.unique(np.round(shapes.blobs(120) * 4), axis=0) * 100
+    places += np.random.default_rng(0).uniform(-9, 9, places.shape)
+    shoppers = [(i, 1, None, None, x, round(y), None) for i, (x, y) in enumerate(places)]
     write_table(tmp_path, "shoppers", [*shoppers, shoppers[0], (-1, *[None] * 6)])
     points = brute.points_in(tmp_path)
     rows = rows_of(clustering.agglomerative_average(spark, str(tmp_path)), "customer_id")
@@ -102,18 +129,18 @@ def test_average_linkage_labels_every_customer_under_both_metrics(spark, tmp_pat
         assert brute.adjusted_rand(labels, brute.agglomerate(points, 5, "average", metric)) == 1
 
 
-def test_ward_segments_are_tight_and_report_their_means(spark, data_dir):
-    points = brute.points_in(data_dir)
-    rows = rows_of(clustering.agglomerative_ward(spark, data_dir), "customer_id")
+def test_ward_segments_are_tight_and_report_their_means(spark, any_dir):
+    points = brute.points_in(any_dir)
+    rows = rows_of(clustering.agglomerative_ward(spark, any_dir), "customer_id")
     labels = brute.column(rows, "segment")
     centers = brute.matrix(rows, "center_income", "center_spending")
     assert centers == pytest.approx(brute.means_of(points, labels)[labels])
     assert brute.within_ss(points, labels) <= 1.25 * brute.best_inertia(points, 5)
 
 
-def test_each_ward_level_merges_the_cheapest_pair_of_the_next(spark, data_dir):
-    points = brute.points_in(data_dir)
-    rows = rows_of(clustering.ward_hierarchy_cuts(spark, data_dir), "customer_id")
+def test_each_ward_level_merges_the_cheapest_pair_of_the_next(spark, any_dir):
+    points = brute.points_in(any_dir)
+    rows = rows_of(clustering.ward_hierarchy_cuts(spark, any_dir), "customer_id")
     levels = brute.column(rows, "segments").T
     for k, labels in enumerate(levels, start=2):
         assert set(labels) == set(range(k))
@@ -124,11 +151,42 @@ def test_each_ward_level_merges_the_cheapest_pair_of_the_next(spark, data_dir):
         assert brute.adjusted_rand(coarse, cheapest) == 1
 
 
-def test_complete_linkage_keeps_diameters_below_the_distances_between_segments(spark, data_dir):
-    points = brute.points_in(data_dir)
-    rows = rows_of(clustering.agglomerative_complete(spark, data_dir), "customer_id")
+def test_complete_linkage_keeps_diameters_below_the_distances_between_segments(spark, any_dir):
+    points = brute.points_in(any_dir)
+    rows = rows_of(clustering.agglomerative_complete(spark, any_dir), "customer_id")
     labels = brute.column(rows, "segment")
     groups = [np.unique(points[labels == segment], axis=0) for segment in range(5)]
     diameters = np.array([brute.pairwise(group, group).max() for group in groups])
     assert brute.column(rows, "diameter") == pytest.approx(diameters[labels], abs=0.2)
     assert diameters.max() <= min(brute.pairwise(*pair).max() for pair in combinations(groups, 2)) + 0.4
+
+
+def test_single_linkage_splits_equal_points_when_they_are_too_few(spark, tmp_path):
+    write_table(tmp_path, "shoppers", [(n, 1, None, None, 10.0 * (n // 10), 50, None) for n in range(40)])
+    rows = sorted(clustering.agglomerative_single(spark, str(tmp_path)).collect())
+    assert [row[1:] for row in rows] == [(0, 9), (1, 1), *[(0, 9)] * 8, *((n // 10 + 2, 10) for n in range(30))]
+
+
+def test_customers_are_grouped_by_direction(spark, awkward_dir, tmp_path):
+    customers = brute.customers_in(awkward_dir)
+    points, means, scales = brute.standardized(brute.matrix(customers, "age", "annual_income", "spending_score"))
+    rows = rows_of(clustering.segment_by_cosine(spark, awkward_dir, str(tmp_path)), "customer_id")
+    ids, labels, groups = (brute.column(rows, name) for name in ("customer_id", "segment", "start_group"))
+    assert all(group == ids[groups == group].min() for group in groups)
+    assert brute.pairwise(points, points, "cosine")[groups[:, None] == groups].max() <= 0.005
+    assert brute.adjusted_rand(labels, brute.agglomerate(points, 5, "average", "cosine", groups)) == 1
+    centers = rows_of(VersionedFolder(spark, tmp_path).read_all("centers"), "segment")
+    written = brute.matrix(centers, "center_age", "center_income", "center_spending")
+    assert written == pytest.approx(brute.means_of(points, labels) * scales + means)
+
+
+def test_cosine_leaves_out_the_origin_and_does_not_go_with_ward(spark, tmp_path):
+    # All customers lie on one line through their mean, where customer 0 is.
+    write_table(tmp_path, "shoppers", [(n, 1, None, 40 + n, 50.0 + 2 * n, 50 - n, None) for n in range(-6, 7)])
+    rows = clustering.segment_by_cosine(spark, str(tmp_path)).collect()
+    assert sorted(row.customer_id for row in rows) == [n for n in range(-6, 7) if n]
+    assert {row.segment for row in rows} == set(range(5))
+    assert len({(row.segment, row.customer_id > 0) for row in rows}) == 5
+    assert len({(row.segment, row.start_group) for row in rows}) == len({row.start_group for row in rows})
+    with pytest.raises(SettingsError, match="bad_metric"):
+        cluster(PointSet.of(shapes.as_rows(spark, shapes.blobs(9))), Settings("agglomerative", metric="cosine"))

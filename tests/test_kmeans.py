@@ -7,7 +7,9 @@ import numpy as np
 import pytest
 
 from segmill import limits
-from segmill.errors import DataError, SettingsError
+from segmill.errors import ConvergenceWarning, DataError, SettingsError
+from segmill.operators.clustering import grouped_kmeans, kmeans, mixture
+from segmill.operators.clustering.dispatch import cluster
 from segmill.operators.clustering.kmeans import fit_kmeans
 from segmill.operators.clustering.points import PointSet
 from segmill.operators.clustering.settings import Settings
@@ -147,7 +149,7 @@ def test_each_mall_gets_its_own_model(spark, data_dir, tmp_path):
     check_malls(spark, data_dir, str(tmp_path))
 
 
-def test_large_malls_are_seeded_from_a_grid_and_refined(spark, tmp_path, small_summaries, either_route):
+def test_large_malls_are_seeded_from_a_sample_and_refined(spark, tmp_path, small_summaries, either_route):
     malls = {1: shapes.blobs(600, centers=5) * 20, 2: np.vstack([shapes.blobs(200) * 20, [[1e6, 1e6]]])}
     points = [(mall, x, round(y)) for mall, values in malls.items() for x, y in values]
     shoppers = [(i, mall, None, None, x, y, None) for i, (mall, x, y) in enumerate(points)]
@@ -187,3 +189,29 @@ def test_unusable_vectors_are_refused(spark, vectors):
     rows = spark.createDataFrame(list(enumerate(vectors)), "customer_id long, features array<double>")
     with pytest.raises(DataError):
         PointSet.of(rows)
+
+
+def test_all_points_decide_between_the_restarts(spark, monkeypatch):
+    corners = np.array([[0.0, 0.0], [0.0, 1.0], [9.0, 0.0], [9.0, 1.0]])
+    # Both starts are at rest, and the seeding ranks the poor one first.
+    starts = np.array([[[4.5, 0.0], [4.5, 1.0]]] * 5 + [[[0.0, 0.5], [9.0, 0.5]]])
+    monkeypatch.setattr(kmeans, "different_starts", lambda *arguments: starts)
+    assert fit_kmeans(PointSet.of(shapes.as_rows(spark, corners)), Settings(n_clusters=2)).inertia == 1
+
+
+@pytest.mark.parametrize(("module", "algorithm"), [(kmeans, "kmeans"), (mixture, "gmm")])
+def test_a_fit_that_runs_out_of_iterations_says_so(spark, monkeypatch, small_summaries, module, algorithm):
+    points = PointSet.of(shapes.as_rows(spark, shapes.uniform(3000)))
+    assert cluster(points, Settings(algorithm)).converged
+    monkeypatch.setattr(module, "MAX_ITERATIONS", 1)
+    with pytest.warns(ConvergenceWarning):
+        assert not cluster(points, Settings(algorithm)).converged
+
+
+def test_malls_that_run_out_of_iterations_are_marked(spark, monkeypatch, small_summaries, tmp_path):
+    monkeypatch.setattr(grouped_kmeans, "MAX_ITERATIONS", 1)
+    shoppers = [(i, 1, None, None, x, round(y), None) for i, (x, y) in enumerate(shapes.uniform(2000) * 50)]
+    write_table(tmp_path, "shoppers", shoppers)
+    with pytest.warns(ConvergenceWarning):
+        clustering.kmeans_per_mall(spark, str(tmp_path), str(tmp_path / "out"))
+    assert not VersionedFolder(spark, tmp_path / "out").read_all("segments").first().converged
