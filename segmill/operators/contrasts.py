@@ -1,44 +1,54 @@
-"""How segments differ from the whole base, and which features tell them apart."""
+"""How segments differ from the whole base, and which features tell them apart.
+
+The input is ``moments``: for each run, segment and feature, the feature's ``position`` in its list and the
+``count``, ``mean``, ``variance``, ``low`` and ``high`` of its values. Any numeric feature may be among them.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from segmill.functions.distributions import f_upper_tail
 from segmill.functions.text import fixed
-from segmill.operators.profiles import numeric_features_of
 from segmill.schema import CSV_HEADERS, RUN, RUN_SEGMENT, SEGMENT, SHORT_NAMES
 
 
-def differences_from_base(members: DataFrame) -> DataFrame:
-    """Each segment's ``<feature>_delta``: its mean less the run's, in the run's deviations."""
-    deviation = "sqrt((within_ss + between_ss) / run_n)"
-    delta = f"if(varies, (mean - run_mean) / {deviation}, 0)"
-    deltas = [
-        F.expr(f"bround(max(if(feature = '{name}' AND n > 0, {delta}, NULL)), 3) AS {short}_delta")
-        for name, short in numeric_features_of(members).items()
-    ]
-    return _variance_parts(members).groupBy(*RUN_SEGMENT).agg(*deltas)
+def with_differences(moments: DataFrame) -> DataFrame:
+    """Add the ``delta``: a segment's mean less the run's, in the run's deviations."""
+    delta = "if(varies, (mean - run_mean) / sqrt((within_ss + between_ss) / run_count), 0)"
+    return _variance_parts(moments).selectExpr(*moments.columns, f"bround(if(count > 0, {delta}, NULL), 3) AS delta")
+
+
+def differences_from_base(moments: DataFrame) -> DataFrame:
+    """One row per segment and feature, with its ``delta``."""
+    return with_differences(moments).select(*RUN_SEGMENT, "feature", "delta")
 
 
-def difference_sentence(differences: DataFrame) -> Column:
-    """A row of ``differences_from_base`` as one line of text."""
+def side_by_side(differences: DataFrame, features: Sequence[str]) -> DataFrame:
+    """``differences_from_base`` with one row per segment, and a ``<feature>_delta`` for each feature."""
+    deltas = [F.max(F.when(F.col("feature") == name, F.col("delta"))).alias(_delta_column(name)) for name in features]
+    return differences.groupBy(*RUN_SEGMENT).agg(*deltas)
+
+
+def difference_sentence(features: Sequence[str]) -> Column:
+    """A row of ``side_by_side`` as one line of text."""
     parts = [
-        F.format_string(f"{CSV_HEADERS[name]}: %sσ", fixed(f"{short}_delta", 2, "+"))
-        for name, short in SHORT_NAMES.items()
-        if f"{short}_delta" in differences.columns
+        F.concat(F.lit(f"{CSV_HEADERS.get(name, name)}: "), fixed(_delta_column(name), 2, "+"), F.lit("σ"))
+        for name in features
     ]
     return F.format_string("Cluster %d vs overall: %s", SEGMENT, F.concat_ws(", ", *parts))
 
 
-def separation(members: DataFrame) -> DataFrame:
+def separation(moments: DataFrame) -> DataFrame:
     """A one-way analysis of variance per run and feature, with the features ranked by F."""
     runs = (
-        _variance_parts(members)
-        .where("n > 0")
-        .groupBy(RUN, "position", "feature", "run_n", "within_ss", "between_ss")
+        _variance_parts(moments)
+        .where("count > 0")
+        .groupBy(RUN, "position", "feature", "run_count", "within_ss", "between_ss")
         .agg(F.count("*").alias("k"))
         .where("k >= 2")
-        .selectExpr("*", "k - 1 AS between_freedom", "run_n - k AS within_freedom")
+        .selectExpr("*", "k - 1 AS between_freedom", "run_count - k AS within_freedom")
     )
     ratio = F.expr("nvl(try_divide(between_ss * within_freedom, within_ss * between_freedom), double('inf'))")
     tail = f_upper_tail(ratio, F.col("between_freedom"), F.col("within_freedom"))
@@ -47,25 +57,21 @@ def separation(members: DataFrame) -> DataFrame:
     return tested.selectExpr(RUN, "feature", "f_ratio", "p_value", place)
 
 
-def _variance_parts(members: DataFrame) -> DataFrame:
-    """Per segment and feature, its count and mean, next to the run's sums of squares."""
-    entries = ", ".join(
-        f"struct({position} AS position, '{name}' AS feature, count({name}) AS n, "
-        f"avg({name}) AS mean, var_pop({name}) AS variance, "
-        f"double(min({name})) AS low, double(max({name})) AS high)"
-        for position, name in enumerate(numeric_features_of(members))
-    )
-    segments = members.groupBy(*RUN_SEGMENT).agg(F.expr(f"array({entries}) AS features"))
+def _delta_column(feature: str) -> str:
+    return f"{SHORT_NAMES.get(feature, feature)}_delta"
+
+
+def _variance_parts(moments: DataFrame) -> DataFrame:
+    """Each row next to its run's count, mean and sums of squares of the feature."""
     run = f"OVER (PARTITION BY {RUN}, feature)"
     return (
-        segments.selectExpr(*RUN_SEGMENT, "inline(features)")
-        .repartition(RUN)
+        moments.repartition(RUN)
         .selectExpr(
             "*",
-            f"sum(n) {run} AS run_n",
-            f"try_divide(sum(n * mean) {run}, sum(n) {run}) AS run_mean",
-            f"sum(n * variance) {run} AS within_ss",
+            f"sum(count) {run} AS run_count",
+            f"try_divide(sum(count * mean) {run}, sum(count) {run}) AS run_mean",
+            f"sum(count * variance) {run} AS within_ss",
             f"min(low) {run} < max(high) {run} AS varies",
         )
-        .selectExpr("*", f"sum(n * pow(mean - run_mean, 2)) {run} AS between_ss")
+        .selectExpr("*", f"sum(count * pow(mean - run_mean, 2)) {run} AS between_ss")
     )

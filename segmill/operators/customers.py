@@ -11,7 +11,7 @@ from segmill.operators.clustering.points import PointSet
 from segmill.operators.features import Preparation, feature_statistics, scalers_from
 from segmill.operators.quality import distinct_customers, require_kinds
 from segmill.runtime import Sized, store
-from segmill.schema import CLUSTER_FEATURES, CUSTOMER_ID, RUN, SEGMENT
+from segmill.schema import CLUSTER_FEATURES, CUSTOMER_ID, RUN, SEGMENT, VISITS
 
 
 @dataclass(frozen=True)
@@ -27,7 +27,12 @@ class CustomerBase:
     ) -> "CustomerBase":
         """Remove copies and take statistics, reading only the features and the ``keep`` columns."""
         require_kinds(shoppers, [CUSTOMER_ID, *features], [])
-        table = store(distinct_customers(shoppers, list(dict.fromkeys([*keep, *features]))))
+        return cls.of_distinct(distinct_customers(shoppers, list(dict.fromkeys([*keep, *features]))), features)
+
+    @classmethod
+    def of_distinct(cls, customers: DataFrame, features: Sequence[str] = CLUSTER_FEATURES) -> "CustomerBase":
+        """Take statistics of a table in which every row is a customer, whatever its id."""
+        table = store(customers)
         return cls(table, feature_statistics(table.compact, features))
 
     @property
@@ -35,6 +40,13 @@ class CustomerBase:
         """The customers with their own values."""
         return self.table.compact
 
+    @cached_property
+    def band_statistics(self) -> Mapping[str, Row]:
+        """The statistics of income and spending, which name the segments whatever they were made from."""
+        lacking = [name for name in CLUSTER_FEATURES if name not in self.statistics]
+        known = {**self.statistics, **(feature_statistics(self.customers, lacking) if lacking else {})}
+        return {name: known[name] for name in CLUSTER_FEATURES}
+
     @cached_property
     def preparation(self) -> Preparation:
         """The filling and scaling fitted on these customers."""
@@ -53,7 +65,17 @@ class CustomerBase:
 
 def members_of(labels: DataFrame, customers: DataFrame) -> DataFrame:
     """Each run's labeled customers. Repeated labels count once; unknown customers drop out."""
-    return labels.select(CUSTOMER_ID, RUN, SEGMENT).distinct().join(customers, CUSTOMER_ID)
+    # Labels are reduced by the id alone, so the join reuses that shuffle. A customer has one label per run.
+    by_customer = labels.groupBy(CUSTOMER_ID).agg(F.collect_set(F.struct(RUN, SEGMENT)).alias("_labels"))
+    values = [name for name in customers.columns if name != CUSTOMER_ID]
+    return by_customer.join(customers, CUSTOMER_ID).select(CUSTOMER_ID, F.inline("_labels"), *values)
+
+
+def with_visits(customers: DataFrame, requests: DataFrame) -> DataFrame:
+    """Add ``visits``: on how many different days requests of the customer were received."""
+    days = F.count_distinct(F.to_date("received_at")).alias(VISITS)
+    visits = requests.where(F.isnotnull(CUSTOMER_ID)).groupBy(CUSTOMER_ID).agg(days)
+    return customers.join(visits, CUSTOMER_ID, "left").fillna(0, VISITS)
 
 
 def active_labels(labels: DataFrame, runs: DataFrame) -> DataFrame:

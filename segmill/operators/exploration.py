@@ -54,7 +54,10 @@ def histograms(df: DataFrame, features: Sequence[str], bins: int = 20) -> DataFr
 
 def pearson(a: str, b: str) -> Column:
     """The aggregate correlation over rows that have both values; null if either is constant."""
-    return F.expr(f"try_divide(regr_sxy({a}, {b}), sqrt(regr_sxx({a}, {b})) * sqrt(regr_syy({a}, {b})))")
+    ratio = f"try_divide(regr_sxy({a}, {b}), sqrt(regr_sxx({a}, {b})) * sqrt(regr_syy({a}, {b})))"
+    # The sums of squares of a constant are rounding noise rather than zero, so its range has to tell.
+    varies = [f"min({own}) < max({own})" for own in (f"nvl2({b}, {a}, NULL)", f"nvl2({a}, {b}, NULL)")]
+    return F.expr(f"if({' AND '.join(varies)}, {ratio}, NULL)")
 
 
 def correlations(df: DataFrame, features: Sequence[str]) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from segmill.functions.grades import correlation_reading
 from segmill.functions.text import fixed, income_text, segment_label
-from segmill.operators.exploration import pearson
-from segmill.schema import INCOME, NOISE, RUN, RUN_SEGMENT, SEGMENT, SPENDING
+from segmill.operators.profiles import with_centers
+from segmill.schema import CLUSTER_FEATURES, NOISE, RUN, RUN_SEGMENT, SEGMENT
 
 # Each finding in reading order, with its title and its sentence about a subject and a figure.
 FINDINGS = {
@@ -21,31 +21,31 @@ FINDINGS = {
 }
 
 
-def findings(members: DataFrame, statistics: Mapping[str, Row]) -> DataFrame:
-    """Per run, five leading segments and the correlation of income and spending.
+def findings(totals: DataFrame, statistics: Mapping[str, Row]) -> DataFrame:
+    """Per run, five leading segments and the correlation of income and spending, from ``segment_totals``.
 
     Ties go to the lowest segment. A finding without a defined figure is left out, and so is a run
     that is all noise.
     """
-    segment, whole_run = F.col(SEGMENT), F.isnull(SEGMENT)
-    income, spending = (F.nvl(name, F.lit(statistics[name].median)) for name in (INCOME, SPENDING))
-    figures = members.groupingSets([RUN_SEGMENT, [RUN]], *RUN_SEGMENT).agg(
-        F.count("*").cast("double").alias("largest"),
-        F.bround(F.avg(SPENDING), 2).alias("highest_spending"),
-        F.bround(F.avg(INCOME), 2).alias("highest_income"),
-        F.when(segment != NOISE, F.avg(income) + F.avg(spending)).alias("strongest_combined"),
-        F.bround(F.stddev_samp(INCOME), 2).alias("widest_spread"),
-        pearson(INCOME, SPENDING).alias("correlation"),
+    centers = with_centers(totals, {name: statistics[name] for name in CLUSTER_FEATURES})
+    figures = _with_correlation(centers).selectExpr(
+        *RUN_SEGMENT,
+        "double(customers) AS largest",
+        "bround(spending_mean, 2) AS highest_spending",
+        "bround(income_mean, 2) AS highest_income",
+        f"if(segment = {NOISE}, NULL, center_income + center_spending) AS strongest_combined",
+        "bround(sqrt(try_divide(income_variance * income_count, income_count - 1)), 2) AS widest_spread",
+        "correlation",
+        f"max(segment) OVER (PARTITION BY {RUN}) AS top_segment",
     )
-    is_correlation = F.col("insight") == "correlation"
+    segment, is_correlation = F.col(SEGMENT), F.col("insight") == "correlation"
     leaders = (
-        figures.withColumn("top_segment", F.expr(f"max(segment) OVER (PARTITION BY {RUN})"))
-        .where(F.col("top_segment") != NOISE)
+        figures.where(F.col("top_segment") != NOISE)
         .unpivot(RUN_SEGMENT, list(FINDINGS), "insight", "figure")
-        .where(F.isnotnull("figure") & (is_correlation == whole_run))
+        .where(F.isnotnull("figure"))
         .groupBy(RUN, "insight")
         .agg(F.expr("min(struct(-figure, segment, figure)) AS leader"))
-        .select(RUN, "insight", "leader.segment", "leader.figure")
+        .select(RUN, "insight", F.when(~is_correlation, F.col("leader.segment")).alias(SEGMENT), "leader.figure")
         .withColumn("reading", F.when(is_correlation, correlation_reading(F.col("figure"))))
     )
     subject = F.coalesce("reading", segment_label(segment))
@@ -120,5 +120,16 @@ def headlines(named: DataFrame) -> DataFrame:
     return runs.select(RUN, headline.alias("headline"))
 
 
+def _with_correlation(totals: DataFrame) -> DataFrame:
+    """Add the run's ``correlation``, pooled from its segments' joint moments; null if a side is constant."""
+    run = f"OVER (PARTITION BY {RUN})"
+    paired = totals.selectExpr("*", "paired.x", "paired.y", "paired.x.count AS n")
+    offsets = [f"{v}.mean - try_divide(sum(n * {v}.mean) {run}, sum(n) {run}) AS d{v}" for v in "xy"]
+    spreads = " * ".join(f"sqrt(sum(n * ({v}.variance + d{v} * d{v})) {run})" for v in "xy")
+    varies = " AND ".join(f"min({v}.low) {run} < max({v}.high) {run}" for v in "xy")
+    ratio = f"try_divide(sum(n * (paired.covariance + dx * dy)) {run}, {spreads})"
+    return paired.selectExpr("*", *offsets).selectExpr("*", f"if({varies}, {ratio}, NULL) AS correlation")
+
+
 def _by_finding(text: Callable[[str, str], Column]) -> Column:
     return F.coalesce(*(F.when(F.col("insight") == key, text(*FINDINGS[key])) for key in FINDINGS))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from segmill.functions.arrays import as_matrix, squared_distance_strips
-from segmill.functions.geometry import squared_distance, weighted_mean
+from segmill.functions.geometry import exact_mean, squared_distance, weighted_mean
 from segmill.operators.clustering.points import fold
 from segmill.operators.metrics.matching import against_own_run
 from segmill.operators.relational.joins import lookup
@@ -79,14 +79,26 @@ def is_comparable(over: str = "") -> str:
     return f"count_if(segment != {NOISE}) {over} >= 2 AND max(members) {over} > 1"
 
 
-def calinski_harabasz(labeled: LabeledPoints) -> DataFrame:
+def segment_spreads(members: DataFrame, dims: int) -> DataFrame:
+    """Each segment's ``members``, ``center`` and ``within_ss``, from a single aggregation of its members."""
+    axes = [f"features[{axis}]" for axis in range(dims)]
+    variance = " + ".join(f"if(min({axis}) < max({axis}), var_pop({axis}), 0)" for axis in axes)
+    return members.groupBy(*RUN_SEGMENT).agg(
+        F.count("*").alias("members"),
+        exact_mean("features", dims).alias("center"),
+        F.expr(f"count(1) * ({variance}) AS within_ss"),
+    )
+
+
+def calinski_harabasz(spreads: DataFrame) -> DataFrame:
     """Per run, the spread within and between segments, and their ratio; higher is better.
 
-    Also gives the run's ``n`` members, its ``k`` segments and its ``clusters`` besides noise.
+    ``spreads`` has the columns of ``segment_spreads``. Also gives the run's ``n`` members, its ``k``
+    segments and its ``clusters`` besides noise.
     """
     axis = f"OVER (PARTITION BY {RUN}, pos)"
     segments = (
-        labeled.segments.compact.selectExpr("*", "posexplode(center)")
+        spreads.selectExpr("*", "posexplode(center)")
         .selectExpr("*", f"sum(members * col) {axis} / sum(members) {axis} AS overall")
         .groupBy(*RUN_SEGMENT, "members", "within_ss")
         .agg(F.expr("sum(members * pow(col - overall, 2)) AS between_ss"))
@@ -132,7 +144,7 @@ def center_fit(members: DataFrame, id_column: str, dims: int) -> DataFrame:
     """
     identity = [id_column, *RUN_SEGMENT]
     clustered = store(members.where(F.col(SEGMENT) != NOISE).select(*identity, "features"))
-    center = weighted_mean("features", "1", dims).alias("center")
+    center = exact_mean("features", dims).alias("center")
     centers = store(clustered.compact.groupBy(*RUN_SEGMENT).agg(center))
     figures = f"own_distance double, next {_CHOICE}"
     larger = "greatest(next.cost, own_distance)"

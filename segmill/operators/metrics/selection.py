@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from segmill.errors import DataError
-from segmill.functions.text import metric_text
+from segmill.functions.text import metric_text, plain_decimal
 from segmill.operators.metrics.dispersion import LabeledPoints, calinski_harabasz, davies_bouldin
-from segmill.operators.metrics.silhouette import estimated_silhouettes, run_silhouettes
+from segmill.operators.metrics.silhouette import Accuracy, run_silhouettes
 from segmill.runtime import checkpoint, run_together, store
 from segmill.schema import RUN
 
@@ -16,15 +16,16 @@ from segmill.schema import RUN
 METRICS = {"silhouette": True, "calinski_harabasz": True, "davies_bouldin": False, "inertia": False}
 
 
-def evaluate(labeled: LabeledPoints, runs: DataFrame) -> DataFrame:
+def evaluate(labeled: LabeledPoints, runs: DataFrame, accuracy: Accuracy = Accuracy()) -> DataFrame:
     """Add the four metrics, ``n``, ``k`` and ``clusters`` to runs that name their ``algorithm``.
 
-    A metric that does not apply is null. Inertia applies to k-means only.
+    A metric that does not apply is null. Inertia applies to k-means only. ``silhouette_error`` says how
+    far the silhouette may be off; the other metrics are exact.
     """
     measures = [
-        lambda: calinski_harabasz(labeled),
+        lambda: calinski_harabasz(labeled.segments.compact),
         lambda: davies_bouldin(labeled).select(RUN, "davies_bouldin").distinct(),
-        lambda: run_silhouettes(estimated_silhouettes(labeled)),
+        lambda: run_silhouettes(accuracy.silhouettes(labeled)),
     ]
     jobs = [lambda measure=measure: store(measure()).compact for measure in measures]
     scored = runs
@@ -32,7 +33,8 @@ def evaluate(labeled: LabeledPoints, runs: DataFrame) -> DataFrame:
         scored = scored.join(table, RUN, "left")
     scored = scored.withColumn("inertia", F.expr("if(algorithm = 'kmeans', within_ss, NULL)"))
     counts = ["n", "k", "clusters"]
-    return checkpoint(scored.select(*runs.columns, *counts, *METRICS).fillna(0, counts))
+    error = F.when(F.isnotnull("silhouette"), accuracy.error).alias("silhouette_error")
+    return checkpoint(scored.select(*runs.columns, *counts, *METRICS, error).fillna(0, counts))
 
 
 def having_metrics(scores: DataFrame) -> DataFrame:
@@ -41,21 +43,26 @@ def having_metrics(scores: DataFrame) -> DataFrame:
 
 
 def metric_notes(scores: DataFrame) -> DataFrame:
-    """One row per run and metric: its value, whether it is the best, or why it is unavailable."""
+    """One row per run and metric: its value, whether it is the best, or why it is unavailable.
+
+    An estimate is ``shown`` with the error that it may have.
+    """
     note = """CASE WHEN value IS NOT NULL THEN NULL
                    WHEN n = 0 THEN 'The run has no members.'
                    WHEN metric = 'inertia' THEN 'Only k-means has an inertia.'
                    WHEN clusters < 2 THEN 'The run has fewer than two segments besides noise.'
                    ELSE 'The run has no more members than segments.' END"""
-    values = scores.unpivot([RUN, "n", "clusters"], list(METRICS), "metric", "value")
+    values = scores.unpivot([RUN, "n", "clusters", "silhouette_error"], list(METRICS), "metric", "value")
     rising = F.col("metric").isin(*(name for name, higher in METRICS.items() if higher))
     merit = F.when(rising, F.col("value")).otherwise(-F.col("value"))
     best = F.max(merit).over(Window.partitionBy("metric"))
+    is_estimate = F.expr("metric = 'silhouette' AND silhouette_error > 0")
+    estimate = F.concat_ws(" ± ", metric_text("value"), plain_decimal(F.col("silhouette_error")))
     return values.select(
         RUN,
         "metric",
         "value",
-        metric_text("value", digits=4).alias("shown"),
+        F.when(is_estimate, estimate).otherwise(metric_text("value", digits=4)).alias("shown"),
         F.expr("value IS NOT NULL AS available"),
         F.coalesce(merit == best, F.lit(False)).alias("is_best"),
         F.expr(note).alias("note"),

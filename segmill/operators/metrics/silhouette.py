@@ -4,6 +4,8 @@ A member's score is (b - a) / max(a, b), where a is its mean Euclidean distance
 its segment and b its smallest mean distance to another segment. Lone members score 0.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,31 @@ from segmill.schema import NOISE, RUN, RUN_SEGMENT
 # Segments, of whatever run, to which exact distances are summed together.
 _SHEET_SEGMENTS = 64
 
+MAX_ERROR = 0.005
+
+
+@dataclass(frozen=True)
+class Accuracy:
+    """How silhouettes are taken: 'exact', for two features, or as an 'estimate' within ``max_error``."""
+
+    method: str = "estimate"
+    max_error: float = MAX_ERROR
+
+    def __post_init__(self):
+        if self.method not in ("exact", "estimate") or not 0 < self.max_error <= 0.05:
+            raise SettingsError("A silhouette is 'exact' or an 'estimate', with an error above 0 and up to 0.05.")
+
+    @property
+    def error(self) -> float:
+        """How far a silhouette may be off."""
+        return 0.0 if self.method == "exact" else self.max_error
+
+    def silhouettes(self, labeled: LabeledPoints) -> DataFrame:
+        """Each segment's ``members`` and their mean score, ``silhouette``."""
+        if self.method == "exact":
+            return exact_silhouettes(labeled)
+        return estimated_silhouettes(labeled, self.max_error)
+
 
 def exact_silhouettes(labeled: LabeledPoints) -> DataFrame:
     """Each planar segment's ``members`` and their mean score, ``silhouette``, over all pairs.
@@ -52,13 +79,13 @@ def exact_silhouettes(labeled: LabeledPoints) -> DataFrame:
     return _segment_scores(labeled, means)
 
 
-def estimated_silhouettes(labeled: LabeledPoints) -> DataFrame:
-    """Like ``exact_silhouettes`` for any number of features, typically to within 0.002.
+def estimated_silhouettes(labeled: LabeledPoints, max_error: float = MAX_ERROR) -> DataFrame:
+    """Like ``exact_silhouettes`` for any number of features, to within ``max_error``.
 
     Distances are measured to a bounded number of stand-ins per segment instead of its members.
     Every member counts, and small segments are exact.
     """
-    return _segment_scores(labeled, estimated_mean_distances(labeled))
+    return _segment_scores(labeled, estimated_mean_distances(labeled, max_error))
 
 
 def run_silhouettes(segments: DataFrame) -> DataFrame:

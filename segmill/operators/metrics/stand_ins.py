@@ -1,5 +1,7 @@
 """Mean distances to whole segments, estimated from a bounded number of stand-ins for each."""
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -13,26 +15,26 @@ from segmill.operators.metrics.matching import against_own_run
 from segmill.runtime import store
 from segmill.schema import RUN, RUN_SEGMENT
 
-# The stand-ins of a segment: this many cells in the plane, this many drawn points otherwise.
-# A segment with no more different points than that stands for itself.
-_CELLS = 256
-_DRAWS = 1_024
-
-# Width of a planar segment's finest cells, as a share of its scatter.
-_CELL_STEP = 1 / 32
+# The error of a silhouette stays below the first constant over the number of cells per segment, and below
+# the second over the root of the number of draws. Both are measured on skewed, overlapping segments with far
+# outliers, with room to spare; they are not proven bounds.
+_CELL_ERROR = 1.28
+_DRAW_ERROR = 0.16
 
 
-def estimated_mean_distances(labeled: LabeledPoints) -> DataFrame:
+def estimated_mean_distances(labeled: LabeledPoints, max_error: float) -> DataFrame:
     """Weighted members with their mean distance to their ``own`` segment and the ``nearest`` other.
 
     In the plane, grid cells stand in on both sides. Wider vectors are each measured against points
-    drawn from every segment.
+    drawn from every segment. The number of stand-ins follows from ``max_error``, and a segment with no more
+    different points than that stands for itself.
     """
     if labeled.dims == 2:
-        stand_ins = store(_cells(labeled))
+        stand_ins = store(_cells(labeled, math.ceil(_CELL_ERROR / max_error)))
         targets = stand_ins.df
     else:
-        stand_ins = store(_matched_samples(labeled).withColumn("blur", F.lit(0.0)))
+        draws = math.ceil((_DRAW_ERROR / max_error) ** 2)
+        stand_ins = store(_matched_samples(labeled, draws).withColumn("blur", F.lit(0.0)))
         targets = labeled.points.df.withColumn("blur", F.lit(0.0))
     return against_own_run(
         targets.withColumn("point", F.xxhash64("features")),
@@ -44,8 +46,8 @@ def estimated_mean_distances(labeled: LabeledPoints) -> DataFrame:
     )
 
 
-def _cells(labeled: LabeledPoints) -> DataFrame:
-    """Merge each segment's points into about ``_CELLS`` cells.
+def _cells(labeled: LabeledPoints, count: int) -> DataFrame:
+    """Merge each segment's points into about ``count`` cells.
 
     Points are counted on a fine grid, sized by the segment's own scatter, which is then coarsened
     as far as its number of occupied cells requires. A cell's ``blur`` is its points' mean squared
@@ -54,13 +56,13 @@ def _cells(labeled: LabeledPoints) -> DataFrame:
 
     def fine(axis):
         offset = F.expr(f"try_divide(features[{axis}] - center[{axis}], scatter)")
-        on_grid = stretched_cell(offset, _CELL_STEP)
-        return F.when(F.col("different") <= _CELLS, F.col("features")[axis]).otherwise(on_grid)
+        on_grid = stretched_cell(offset, 0.5 / math.sqrt(count))
+        return F.when(F.col("different") <= count, F.col("features")[axis]).otherwise(on_grid)
 
     points = labeled.with_shape(labeled.points.compact).selectExpr(
         "*", "0D AS blur", "center[0] AS center_x", "center[1] AS center_y"
     )
-    factor = f"greatest(1, sqrt(count(1) OVER (PARTITION BY {RUN}, segment) / {_CELLS})) AS factor"
+    factor = f"greatest(1, sqrt(count(1) OVER (PARTITION BY {RUN}, segment) / {count})) AS factor"
     coarse = [F.expr(f"if(factor = 1, {index}, floor({index} / factor))") for index in ("cx", "cy")]
     cells = _merged(_merged(points, fine(0), fine(1)).selectExpr("*", factor), *coarse)
     return cells.select(*RUN_SEGMENT, "features", "weight", "blur")
@@ -79,16 +81,16 @@ def _merged(points: DataFrame, cx: Column, cy: Column) -> DataFrame:
     return merged.withColumn("blur", F.expr(f"nvl(blur, greatest(0, around_center - {off_center}))"))
 
 
-def _matched_samples(labeled: LabeledPoints) -> DataFrame:
+def _matched_samples(labeled: LabeledPoints, draws: int) -> DataFrame:
     """Stand-ins drawn from each segment, then moved to have its exact center and scatter.
 
     Remote points weigh most in mean distances, so they are drawn more often and count less.
     """
     remoteness = f"try_divide(sqrt({squared_distance('features', 'center', labeled.dims)}), scatter)"
-    share = f"least(1, {_DRAWS} * weight / members * (1 + nvl({remoteness}, 1)) / 2)"
+    share = f"least(1, {draws} * weight / members * (1 + nvl({remoteness}, 1)) / 2)"
     drawn = (
         labeled.with_shape(labeled.points.df)
-        .selectExpr("*", f"if(different <= {_DRAWS}, 1, {share}) AS chance")
+        .selectExpr("*", f"if(different <= {draws}, 1, {share}) AS chance")
         .where(uniform_hash("features") <= F.col("chance"))
         .selectExpr(*RUN_SEGMENT, "features", "weight / chance AS weight", "center", "scatter")
     )

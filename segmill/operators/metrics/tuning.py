@@ -10,28 +10,34 @@ from pyspark.sql import functions as F
 
 from segmill.errors import SettingsError
 from segmill.functions.arrays import as_matrix, as_vectors, squared_distances
+from segmill.functions.grades import stability_sentence
 from segmill.operators.clustering.dispatch import Clustering
 from segmill.operators.clustering.kmeans import KMeansFit, fit_kmeans_models
 from segmill.operators.clustering.points import PointSet
 from segmill.operators.clustering.settings import Settings
 from segmill.operators.metrics.agreement import adjusted_rand, stability
 from segmill.operators.metrics.dispersion import LabeledPoints
-from segmill.operators.metrics.silhouette import estimated_silhouettes, run_silhouettes
+from segmill.operators.metrics.silhouette import Accuracy, run_silhouettes
 from segmill.runtime import small_table, store, use_all_cores
 from segmill.schema import RUN, SEGMENT
 
 
 @dataclass(frozen=True)
 class Sweep:
-    """One row of ``scores`` per k, and the ``best`` clustering with its ``silhouette``."""
+    """One row of ``scores`` per k, and the ``best`` clustering with its ``silhouette`` and that one's error."""
 
     scores: DataFrame
     best: Clustering
     silhouette: float
+    silhouette_error: float
 
 
 def sweep_k(
-    points: PointSet, k_min: int = 2, k_max: int = 10, settings: Settings = Settings()
+    points: PointSet,
+    k_min: int = 2,
+    k_max: int = 10,
+    settings: Settings = Settings(),
+    accuracy: Accuracy = Accuracy(),
 ) -> Sweep:
     """Fit k-means for every k in the range; the highest silhouette wins, then the smallest k."""
     if not 2 <= k_min <= k_max < points.total:
@@ -44,7 +50,7 @@ def sweep_k(
     labels = _with_segments(points, fits).selectExpr("*", f"posexplode(segments) AS (fit, {SEGMENT})")
     members = labels.selectExpr(f"string(fit) AS {RUN}", SEGMENT, "features", "weight")
     labeled = LabeledPoints.of_points(members, points.dims)
-    by_run = dict(run_silhouettes(estimated_silhouettes(labeled)).collect())
+    by_run = dict(run_silhouettes(accuracy.silhouettes(labeled)).collect())
     silhouettes = [by_run[str(index)] for index in range(len(fits))]
     best = silhouettes.index(max(silhouettes))
     rows = [
@@ -52,14 +58,14 @@ def sweep_k(
         for index, fit in enumerate(fits)
     ]
     schema = "k int, centers array<array<double>>, inertia double, silhouette double, is_optimal boolean"
-    winner = Clustering.of_kmeans(spark, models[best], fits[best])
-    return Sweep(small_table(spark, rows, schema), winner, silhouettes[best])
+    winner = Clustering.of_kmeans(points, models[best], fits[best])
+    return Sweep(small_table(spark, rows, schema), winner, silhouettes[best], accuracy.error)
 
 
 def kmeans_stability(
     points: PointSet, n_clusters: int = 5, random_states: Sequence[int] = range(10)
 ) -> DataFrame:
-    """One row per independent fit, each with the agreement over all pairs of the fits."""
+    """One row per independent fit, each with the agreement over all pairs of the fits and its ``reading``."""
     if not random_states:
         raise SettingsError("Stability needs at least one random state.")
     models = [Settings(n_clusters=n_clusters, random_state=state) for state in random_states]
@@ -74,6 +80,7 @@ def kmeans_stability(
     ]
     schema = "random_state int, centers array<array<double>>, inertia double"
     figures = {name: F.lit(value) for name, value in overall.asDict().items()}
+    figures["reading"] = stability_sentence(figures["mean_ari"])
     return small_table(points.df.sparkSession, rows, schema).withColumns(figures)
 
 

@@ -4,17 +4,22 @@ The input is ``members``: customers with the run and segment they belong to. Any
 handled at once, and members are aggregated before anything is shuffled by segment.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
+from segmill.errors import MissingColumnsError
+from segmill.functions.geometry import clamp
 from segmill.functions.grades import band
 from segmill.functions.text import fixed, percentage, segment_label
+from segmill.operators import contrasts
 from segmill.operators.features import Preparation, center_column
-from segmill.operators.relational.quantiles import describe_counted
+from segmill.operators.quality import require_kinds
+from segmill.operators.relational.quantiles import describe, describe_counted
 from segmill.runtime import store
-from segmill.schema import GENRE, NOISE, NUMERIC_FEATURES, RUN, RUN_SEGMENT, SEGMENT, SHORT_NAMES
+from segmill.schema import CUSTOMER_ID, GENRE, INCOME, NOISE, RUN, RUN_SEGMENT, SEGMENT, SHORT_NAMES, SPENDING
 
 UNKNOWN_GENRE = "Unknown"
 
@@ -33,43 +38,68 @@ _SUMMARY_FORMAT = (
 _PROFILE_FIGURES = ("mean", "median", "min", "max", "std")
 
 
-def numeric_features_of(members: DataFrame) -> dict[str, str]:
-    """The numeric features that ``members`` has, with their short names."""
-    return {name: SHORT_NAMES[name] for name in NUMERIC_FEATURES if name in members.columns}
+def numeric_features_of(members: DataFrame, features: Sequence[str] | None = None) -> dict[str, str]:
+    """Those of ``features`` that ``members`` has, with their short names; by default all numbers but ids."""
+    if features is None:
+        numeric = [field.name for field in members.schema if isinstance(field.dataType, NumericType)]
+        features = [name for name in numeric if name not in (CUSTOMER_ID, "mall_id", SEGMENT)]
+    present = [name for name in features if name in members.columns]
+    if features and not present:
+        raise MissingColumnsError(f"The table has none of the features {', '.join(features)}.")
+    require_kinds(members, present, [])
+    return {name: SHORT_NAMES.get(name, name) for name in present}
 
 
-def segment_totals(members: DataFrame, size: str = "count(1)") -> DataFrame:
-    """Each segment's ``customers`` and ``percentage`` of its run, noise included.
+def segment_totals(members: DataFrame, features: Sequence[str] | None = None, size: str = "count(1)") -> DataFrame:
+    """The one aggregation that portraits, personas, differences, separation and findings are all read from.
 
-    Every numeric feature present adds its ``_count``, ``_sum`` and ``_mean`` over non-null values,
-    and the genre adds ``top_genre``, the smallest of the most frequent ones. ``size`` is the SQL
-    that counts customers, for rows that stand for several.
+    Gives each segment's ``customers`` and ``percentage`` of its run, noise included. Every numeric feature
+    adds its ``_count``, ``_sum``, ``_mean``, ``_variance``, ``_low`` and ``_high`` over non-null values, which
+    ``moments`` lists once more by feature. Income and spending together add their joint moments as
+    ``paired``, and the genre adds ``top_genre``, the smallest of the most frequent ones. Spark computes only
+    the figures that are used. ``size`` is the SQL that counts customers, for rows that stand for several.
     """
-    additive = {"customers": size}
-    for name, short in numeric_features_of(members).items():
-        additive |= {f"{short}_count": f"count({name})", f"{short}_sum": f"sum(double({name}))"}
-    figures = [F.expr(f"{sql} AS {name}") for name, sql in additive.items()]
+    names = numeric_features_of(members, features)
+    figures = {"customers": F.expr(size)}
+    for name, short in names.items():
+        figures |= {f"{short}_{figure}": value for figure, value in _moments(F.col(name).cast("double")).items()}
+    if INCOME in names and SPENDING in names:
+        figures["paired"] = _joint_moments(INCOME, SPENDING)
+    aggregates = [value.alias(name) for name, value in figures.items()]
     if GENRE in members.columns:
+        levels = members.groupingSets([RUN_SEGMENT, [*RUN_SEGMENT, GENRE]], *RUN_SEGMENT, GENRE)
+        both = levels.agg((F.grouping(GENRE) == 1).alias("is_whole"), *aggregates)
         top = F.expr(f"min(nvl2({GENRE}, struct(-customers, {GENRE}), NULL)).{GENRE} AS top_genre")
-        by_genre = members.groupBy(*RUN_SEGMENT, GENRE).agg(*figures).groupBy(*RUN_SEGMENT)
-        totals = by_genre.agg(top, *(F.expr(f"sum({name}) AS {name}") for name in additive))
+        wholes = (F.max(F.when(F.col("is_whole"), F.col(name))).alias(name) for name in figures)
+        totals = both.groupBy(*RUN_SEGMENT).agg(top, *wholes)
     else:
-        totals = members.groupBy(*RUN_SEGMENT).agg(*figures)
-    means = {
-        f"{short}_mean": F.try_divide(f"{short}_sum", f"{short}_count")
-        for short in numeric_features_of(members).values()
-    }
-    whole_run = F.sum("customers").over(Window.partitionBy(RUN))
-    return totals.withColumns({"percentage": percentage(F.col("customers"), whole_run), **means})
+        totals = members.groupBy(*RUN_SEGMENT).agg(*aggregates)
+    listed = [
+        F.struct(
+            F.lit(position).alias("position"),
+            F.lit(name).alias("feature"),
+            *(F.col(f"{short}_{figure}").alias(figure) for figure in ("count", "mean", "variance", "low", "high")),
+        )
+        for position, (name, short) in enumerate(names.items())
+    ]
+    share = percentage(F.col("customers"), F.sum("customers").over(Window.partitionBy(RUN)))
+    return totals.withColumns({"percentage": share, "moments": F.array(*listed)})
+
+
+def feature_moments(totals: DataFrame) -> DataFrame:
+    """``segment_totals`` with one row per segment and feature, as the ``contrasts`` take it."""
+    return totals.select(*RUN_SEGMENT, F.inline("moments"))
 
 
 def with_centers(segments: DataFrame, statistics: Mapping[str, Row]) -> DataFrame:
     """Add each segment's center: its members' mean, with gaps counted as the base's median."""
 
     def center(feature):
-        short = SHORT_NAMES[feature]
-        gaps = F.expr(f"customers - {short}_count") * F.lit(statistics[feature].median)
-        return (F.zeroifnull(f"{short}_sum") + gaps) / F.col("customers")
+        short = SHORT_NAMES.get(feature, feature)
+        gaps = F.col("customers") - F.col(f"{short}_count")
+        filler = F.when(gaps > 0, F.lit(statistics[feature].median).cast("double"))
+        mean = (F.zeroifnull(f"{short}_sum") + gaps * F.lit(statistics[feature].median)) / F.col("customers")
+        return clamp(mean, F.least(f"{short}_low", filler), F.greatest(f"{short}_high", filler))
 
     return segments.withColumns({center_column(feature): center(feature) for feature in statistics})
 
@@ -115,12 +145,12 @@ def with_portraits(totals: DataFrame, characteristics: Mapping = CHARACTERISTICS
     )
 
 
-def full_profiles(members: DataFrame) -> DataFrame:
+def full_profiles(members: DataFrame, features: Sequence[str] | None = None) -> DataFrame:
     """Size, share, top genre, and each feature's mean, exact median, range and sample deviation."""
-    features = numeric_features_of(members)
+    features = numeric_features_of(members, features)
     has_genre = GENRE in members.columns
     # One pass counts the values of every feature, the genre among them.
-    cells = [f"'{name}', double({name}), string(NULL)" for name in features]
+    cells = [f"'{name}', double(`{name}`), string(NULL)" for name in features]
     cells.append(f"'{GENRE}', double(NULL), {GENRE if has_genre else 'string(NULL)'}")
     stacked = f"stack({len(cells)}, {', '.join(cells)}) AS (feature, value, {GENRE})"
     values = members.selectExpr(*RUN_SEGMENT, stacked)
@@ -135,6 +165,53 @@ def full_profiles(members: DataFrame) -> DataFrame:
         for figure in _PROFILE_FIGURES
     }
     wide = described.groupBy(*RUN_SEGMENT).agg(*(F.expr(sql).alias(name) for name, sql in figures.items()))
-    profiles = segment_totals(counted.compact.where(is_genre), size="sum(count)").join(wide, RUN_SEGMENT)
+    profiles = segment_totals(counted.compact.where(is_genre), (), "sum(count)").join(wide, RUN_SEGMENT)
     top_genre = ["top_genre"] if has_genre else []
     return profiles.select(*RUN_SEGMENT, "customers", "percentage", *figures, *top_genre)
+
+
+def feature_profiles(members: DataFrame, features: Sequence[str] | None = None) -> DataFrame:
+    """One row per segment and feature: its profile, its ``delta`` from the run, and the run's ``separation``.
+
+    Listed features that ``members`` lacks are skipped. Everything comes from one count of the values.
+    """
+    names = list(numeric_features_of(members, features))
+    described = store(describe(members, names, RUN_SEGMENT)).compact
+    moments = described.withColumn("position", F.array_position(F.lit(names), F.col("feature"))).selectExpr(
+        "* EXCEPT (present, min, max)",
+        "present AS count",
+        "try_divide(squares, present) AS variance",
+        "min AS low",
+        "max AS high",
+        "sqrt(try_divide(squares, present - 1)) AS std",
+    )
+    figures = zip(("mean", "median", "low", "high", "std"), _PROFILE_FIGURES, strict=True)
+    profiles = contrasts.with_differences(moments).selectExpr(
+        *RUN_SEGMENT,
+        "feature",
+        "count AS value_count",
+        *(f"bround({figure}, 2) AS {name}_value" for figure, name in figures),
+        "delta",
+    )
+    tested = profiles.join(contrasts.separation(moments), [RUN, "feature"], "left")
+    return tested.select(*profiles.columns, "f_ratio", "p_value", "place")
+
+
+def _moments(value: Column) -> dict[str, Column]:
+    """Where all values are equal, the mean is exactly that value and the variance exactly 0."""
+    low, high = F.min(value), F.max(value)
+    return {
+        "count": F.count(value),
+        "sum": F.sum(value),
+        "mean": clamp(F.try_divide(F.sum(value), F.count(value)), low, high),
+        "variance": F.when(low == high, 0.0).otherwise(F.var_pop(value)),
+        "low": low,
+        "high": high,
+    }
+
+
+def _joint_moments(a: str, b: str) -> Column:
+    """Over the rows that have both values: the moments of each as ``x`` and ``y``, and their covariance."""
+    x, y = (F.when(F.isnotnull(other), F.col(own).cast("double")) for own, other in ((a, b), (b, a)))
+    sides = [F.struct(*(value.alias(name) for name, value in _moments(side).items())) for side in (x, y)]
+    return F.struct(sides[0].alias("x"), sides[1].alias("y"), F.covar_pop(x, y).alias("covariance"))

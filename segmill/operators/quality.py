@@ -45,7 +45,7 @@ def validate_customers(
 
 def require_one_customer_per_id(df: DataFrame) -> DataFrame:
     """Return ``df`` if every row has an id and rows that share one are copies, as all jobs assume."""
-    versions = distinct_customers(df, ATTRIBUTES).groupBy(CUSTOMER_ID).count()
+    versions = df.select(CUSTOMER_ID, *ATTRIBUTES).distinct().groupBy(CUSTOMER_ID).count()
     if offender := versions.where(f"{CUSTOMER_ID} IS NULL OR count > 1").first():
         raise DataError(f"The customer id {offender[CUSTOMER_ID]} does not stand for exactly one customer.")
     return df
@@ -54,9 +54,10 @@ def require_one_customer_per_id(df: DataFrame) -> DataFrame:
 def distinct_customers(shoppers: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each customer once, with the given columns.
 
-    Rows that share a customer id are exact copies, so the other columns need not be read.
+    Rows that share a customer id are exact copies, so the other columns need not be read. They are
+    reduced by the id alone, so that a join on it needs no further shuffle.
     """
-    return shoppers.select(CUSTOMER_ID, *columns).distinct()
+    return shoppers.select(CUSTOMER_ID, *columns).dropDuplicates([CUSTOMER_ID])
 
 
 def remove_copies(df: DataFrame) -> DataFrame:

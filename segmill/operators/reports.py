@@ -63,7 +63,7 @@ def playbook(segments: DataFrame) -> DataFrame:
     return named.fillna(DEFAULT_ADVICE).withColumn("block", block)
 
 
-def full_report(segments: DataFrame, profiles: DataFrame, k: int, silhouette: float) -> DataFrame:
+def full_report(segments: DataFrame, profiles: DataFrame, k: int, silhouette: float, error: float) -> DataFrame:
     """One run's report as ``line_number`` and ``line``: the choice of k, profiles and insights."""
     row_format = "  ".join(f"%{max(len(name), 12)}s" for name in profiles.columns)
     cells = [fixed(name, 2) if kind == "double" else F.col(name) for name, kind in profiles.dtypes]
@@ -72,7 +72,7 @@ def full_report(segments: DataFrame, profiles: DataFrame, k: int, silhouette: fl
         "Customer segmentation report",
         "=" * _RULE_WIDTH,
         f"Best number of segments: {k}",
-        f"Best silhouette: {silhouette:.4f}",
+        f"Best silhouette: {silhouette:.3f}" + (f" (estimated to within {error:g})" if error else ""),
         "",
         "Segment profiles",
         row_format % tuple(profiles.columns),

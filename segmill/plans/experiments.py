@@ -5,14 +5,14 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from segmill import limits
 from segmill.errors import DataError
-from segmill.functions.grades import offered_segments
 from segmill.operators.clustering.dispatch import Clustering, cluster
 from segmill.operators.clustering.settings import Settings
+from segmill.operators.configs import TYPED_SETTINGS, check_configs
 from segmill.operators.customers import CustomerBase
 from segmill.operators.metrics.dispersion import LabeledPoints
 from segmill.operators.metrics.selection import METRICS, evaluate, having_metrics, rank
@@ -70,32 +70,18 @@ def compare_candidates(
         if not fits:
             raise DataError(f"No candidate gave clusters: {failures}")
 
-        members = union_all(
-            each.label(points.df).select(F.lit(name).alias(RUN), SEGMENT, "features", "weight")
-            for name, each in fits.items()
-        )
+        members = union_all(each.points.withColumn(RUN, F.lit(name)) for name, each in fits.items())
         register = [(name, each.settings.name, each.n_clusters) for name, each in fits.items()]
         register = small_table(spark, register, f"{RUN} string, algorithm string, n_clusters int")
         ranking = rank(evaluate(LabeledPoints.of_points(members, points.dims), register), tie_break=[RUN])
-        ranking = ranking.selectExpr(f"{RUN} AS candidate", "n_clusters", *METRICS, "score", "place")
+        figures = *METRICS, "score", "place", "silhouette_error"
+        ranking = ranking.selectExpr(f"{RUN} AS candidate", "n_clusters", *figures)
         ranking = write_parquet(ranking, f"{path}/ranking")
         write_summary_csv(having_metrics(ranking), f"{path}/comparison", ["place"])
     recommended = ranking.where("place = 1").first().candidate
     return Comparison(ranking, recommended, fits[recommended])
 
 
-def read_configs(configs: DataFrame) -> dict[int, Settings]:
-    """A table of typed-in settings, by ``config_id``."""
-    rows = collect_bounded(configs, limits.REGISTER_ROWS, "clustering settings")
-    return {row.config_id: Settings.from_row(row) for row in rows}
-
-
-def check_configs(configs: DataFrame, n_customers: int) -> DataFrame:
-    """Each config's algorithm and first ``problem``; valid ones also get a label and a key."""
-    checked = _checked(configs.sparkSession, read_configs(configs), n_customers)
-    return checked.withColumn("max_k", offered_segments(F.lit(n_customers)))
-
-
 def run_configs(base: CustomerBase, configs: DataFrame, rules: PersonaRules, output_dir: str) -> DataFrame:
     """Fit every valid config and report each one's ``status`` and outcome.
 
@@ -104,37 +90,27 @@ def run_configs(base: CustomerBase, configs: DataFrame, rules: PersonaRules, out
     gets the status 'failed' and does not stop the others.
     """
     spark = configs.sparkSession
-    asked = read_configs(configs)
-    n_customers = base.points.total
-    jobs = {}
-    for config_id, settings in asked.items():
-        if problem := settings.problem(n_customers):
-            log.warning("Config %s is invalid: %s", config_id, problem)
-        else:
-            folder = VersionedFolder(spark, f"{output_dir}/{settings.key}")
-            jobs[settings.key] = partial(_run_once, base, settings, rules, folder)
+    checked = check_configs(configs, base.points.total)
+    for problem, count in checked.where("problem IS NOT NULL").groupBy("problem").count().collect():
+        log.warning("%d configs are invalid: %s", count, problem)
+    valid = checked.where("problem IS NULL").selectExpr("settings_key", "algorithm_key AS algorithm", *TYPED_SETTINGS)
+    jobs = {
+        row.settings_key: partial(_run_once, base, Settings.from_row(row), rules, output_dir, row.settings_key)
+        for row in collect_bounded(valid.distinct(), limits.REGISTER_ROWS, "different fits")
+    }
     published, _ = run_isolated(spark, jobs)
     outcomes = spark.read.schema(_OUTCOME_SCHEMA).parquet(*(f"{path}/outcome" for path in published.values()))
-    report = _checked(spark, asked, n_customers).join(outcomes, "settings_key", "left")
+    report = checked.select("config_id", "problem", "label", "settings_key").join(outcomes, "settings_key", "left")
     return report.withColumn("status", F.expr("nvl2(problem, 'invalid', nvl(status, 'failed'))"))
 
 
-def _checked(spark: SparkSession, asked: Mapping[int, Settings], n_customers: int) -> DataFrame:
-    def describe(config_id, settings):
-        problem = settings.problem(n_customers)
-        names = (None, None) if problem else (settings.label, settings.key)
-        return config_id, settings.family, problem, *names
-
-    schema = "config_id long, algorithm_key string, problem string, label string, settings_key string"
-    return small_table(spark, [describe(*config) for config in asked.items()], schema)
-
-
 def _labels(base: CustomerBase, clustering: Clustering) -> DataFrame:
     return clustering.label(base.rows).select(CUSTOMER_ID, SEGMENT)
 
 
-def _run_once(base: CustomerBase, settings: Settings, rules: PersonaRules, folder: VersionedFolder) -> str:
+def _run_once(base: CustomerBase, settings: Settings, rules: PersonaRules, output_dir: str, key: str) -> str:
     """The path of the published result of these settings, which is made if there is none."""
+    folder = VersionedFolder(base.customers.sparkSession, f"{output_dir}/{key}")
     if folder.versions():
         log.info("Skipping %s, which has finished before.", settings.label)
         return folder.latest()
@@ -145,7 +121,7 @@ def _run_once(base: CustomerBase, settings: Settings, rules: PersonaRules, folde
     }
     with folder.publish() as path:
         outcome = write_tables(tables, path)["segments"].agg(
-            F.lit(settings.key).alias("settings_key"),
+            F.lit(key).alias("settings_key"),
             F.lit(settings.label).alias("label"),
             F.lit("done" if clustering.n_clusters else "no_clusters").alias("status"),
             F.lit(settings.name).alias("algorithm_name"),

@@ -1,6 +1,6 @@
 """Whole segmentations: cluster, name the segments, analyze them and publish everything."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,15 +11,17 @@ from segmill.operators import contrasts, insights, profiles, reports
 from segmill.operators.clustering.dispatch import Clustering, cluster
 from segmill.operators.clustering.settings import Settings
 from segmill.operators.customers import CustomerBase
+from segmill.operators.features import center_column
 from segmill.operators.metrics.dispersion import LabeledPoints
 from segmill.operators.metrics.selection import evaluate
+from segmill.operators.metrics.silhouette import Accuracy
 from segmill.operators.metrics.tuning import Sweep, kmeans_stability, sweep_k
 from segmill.operators.personas import PersonaBook, with_quartiles
 from segmill.operators.quality import validate_customers
 from segmill.operators.relational.joins import lookup
 from segmill.plans.ingest import intake_tables
-from segmill.runtime import checkpoint, run_isolated, run_together, small_table, store
-from segmill.schema import ATTRIBUTES, CSV_HEADERS, CUSTOMER_ID, RUN, SEGMENT
+from segmill.runtime import checkpoint, once, run_isolated, run_together, small_table, store
+from segmill.schema import ATTRIBUTES, CLUSTER_FEATURES, CSV_HEADERS, NUMERIC_FEATURES, RUN, SEGMENT
 from segmill.sinks import files
 from segmill.sinks.versions import VersionedFolder
 from segmill.sources.uploads import read_upload_folder
@@ -28,15 +30,21 @@ MOST_SEGMENTS = 10
 
 
 def run_segmentation(
-    shoppers: DataFrame, book: PersonaBook, settings: Settings, output_dir: str
+    shoppers: DataFrame,
+    book: PersonaBook,
+    settings: Settings,
+    output_dir: str,
+    features: Sequence[str] = CLUSTER_FEATURES,
+    accuracy: Accuracy = Accuracy(),
 ) -> DataFrame:
-    """Segment a customer table with any algorithm, and return one row per named segment.
+    """Segment a customer table on any numeric ``features``, and return one row per named segment.
 
-    Publishes ``customers`` with their segment, ``segments``, and one table per analysis. An
-    analysis that fails is logged and listed under ``failures``; the others are still published.
+    Publishes ``customers`` with their segment, ``segments``, and one table per analysis, which covers age,
+    income, spending and the chosen features. An analysis that fails is logged and listed under ``failures``;
+    the others are still published.
     """
     spark = shoppers.sparkSession
-    base = CustomerBase.of(validate_customers(shoppers), keep=ATTRIBUTES)
+    base = CustomerBase.of(validate_customers(shoppers), ATTRIBUTES, features)
     clustering = cluster(base.points, settings)
     with VersionedFolder(spark, output_dir).publish() as path:
         results = {
@@ -44,9 +52,10 @@ def run_segmentation(
             "segments": book.name(fitted_segments(base, clustering)),
         }
         results = files.write_tables(results, path)
+        members = base.table.derive(results["customers"]).compact
         jobs = {
             name: lambda name=name, analysis=analysis: analysis().write.parquet(f"{path}/{name}")
-            for name, analysis in _analyses(base, clustering, results["customers"]).items()
+            for name, analysis in _analyses(base, clustering, members, accuracy).items()
         }
         _, failures = run_isolated(spark, jobs)
         if failures:
@@ -56,9 +65,15 @@ def run_segmentation(
 
 
 def fitted_centers(base: CustomerBase, clustering: Clustering) -> DataFrame:
-    """A fit's centers in standard and original units, with the band limits for naming them."""
-    original = base.preparation.original_units(F.col("center"))
-    return with_quartiles(clustering.centers.select("*", *original), base.statistics)
+    """A fit's centers in standard and original units, with the band limits for naming them.
+
+    If income or spending was not clustered on, the members' mean stands in for it.
+    """
+    centers = clustering.centers.select("*", *base.preparation.original_units(F.col("center")))
+    if unused := {name: row for name, row in base.band_statistics.items() if name not in base.statistics}:
+        means = profiles.with_centers(profiles.segment_totals(_members(base, clustering), list(unused)), unused)
+        centers = centers.join(means.select(SEGMENT, *map(center_column, unused)), SEGMENT, "left")
+    return with_quartiles(centers, base.band_statistics)
 
 
 def fitted_segments(base: CustomerBase, clustering: Clustering) -> DataFrame:
@@ -66,7 +81,7 @@ def fitted_segments(base: CustomerBase, clustering: Clustering) -> DataFrame:
     points = base.points
     centers = store(fitted_centers(base, clustering))
     squared = squared_distance("features", "center", points.dims)
-    sizes = lookup(clustering.label(points.table.compact), centers, [SEGMENT]).groupBy(SEGMENT)
+    sizes = lookup(clustering.points, centers, [SEGMENT]).groupBy(SEGMENT)
     sizes = sizes.agg(F.expr("sum(weight) AS customers"), F.expr(f"sum(weight * {squared}) AS inertia"))
     segments = centers.compact.join(sizes, SEGMENT, "left").fillna(0, ["customers", "inertia"])
     return segments.withColumn("percentage", percentage(F.col("customers"), F.lit(points.total)))
@@ -92,11 +107,12 @@ def segment_uploads(uploads: DataFrame, book: PersonaBook, output_dir: str) -> D
     """
     spark = uploads.sparkSession
     intake = intake_tables(uploads)
-    base = CustomerBase.of(intake.pop("lines"), keep=ATTRIBUTES)
+    base = CustomerBase.of_distinct(intake.pop("lines").select(*CSV_HEADERS).distinct())
     sweep = _choose_k(base)
     customers = _members(base, sweep.best).drop(RUN)
-    choice = {"k": F.lit(sweep.best.n_clusters), "silhouette": F.lit(sweep.silhouette)}
-    segments = book.name(fitted_segments(base, sweep.best)).withColumns(choice)
+    choice = {"k": sweep.best.n_clusters, "silhouette": sweep.silhouette, "silhouette_error": sweep.silhouette_error}
+    segments = book.name(fitted_segments(base, sweep.best))
+    segments = segments.withColumns({name: F.lit(value) for name, value in choice.items()})
     with VersionedFolder(spark, output_dir).publish() as path:
         jobs = [
             lambda: files.write_tables({**intake, "segments": segments}, path)["segments"],
@@ -108,31 +124,30 @@ def segment_uploads(uploads: DataFrame, book: PersonaBook, output_dir: str) -> D
 
 def _members(base: CustomerBase, clustering: Clustering) -> DataFrame:
     run = F.lit(clustering.settings.key).alias(RUN)
-    return clustering.label(base.rows).select(run, CUSTOMER_ID, *ATTRIBUTES, SEGMENT)
+    return clustering.label(base.rows).select(run, *base.customers.columns, SEGMENT)
 
 
 def _analyses(
-    base: CustomerBase, clustering: Clustering, members: DataFrame
+    base: CustomerBase, clustering: Clustering, members: DataFrame, accuracy: Accuracy
 ) -> dict[str, Callable[[], DataFrame]]:
-    """What can be said about a fit, as functions that each build one table."""
-    settings = clustering.settings
+    """What can be said about a fit, as functions that each build one table. Four share one aggregation."""
+    settings, features = clustering.settings, list(dict.fromkeys([*NUMERIC_FEATURES, *base.statistics]))
+    totals = once(lambda: store(profiles.segment_totals(members, features)).compact)
 
     def metrics():
-        row = (settings.key, settings.name, clustering.noise_points, clustering.bic, clustering.aic)
-        schema = f"{RUN} string, algorithm string, noise_points long, bic double, aic double"
-        labeled = LabeledPoints.of(base.preparation.transform(members), base.points.dims)
-        return evaluate(labeled, small_table(members.sparkSession, [row], schema))
-
-    def portraits():
-        return profiles.with_portraits(profiles.without_noise(profiles.segment_totals(members)))
+        figures = clustering.noise_points, clustering.bic, clustering.aic, clustering.converged
+        schema = f"{RUN} string, algorithm string, noise_points long, bic double, aic double, converged boolean"
+        run = small_table(members.sparkSession, [(settings.key, settings.name, *figures)], schema)
+        labeled = LabeledPoints.of_points(clustering.points.withColumn(RUN, F.lit(settings.key)), base.points.dims)
+        return evaluate(labeled, run, accuracy)
 
     analyses = {
         "metrics": metrics,
-        "segment_profiles": lambda: profiles.full_profiles(members),
-        "persona_profiles": portraits,
-        "differences": lambda: contrasts.differences_from_base(members),
-        "separation": lambda: contrasts.separation(members),
-        "insights": lambda: insights.findings(members, base.statistics),
+        "segment_profiles": lambda: profiles.full_profiles(members, features),
+        "persona_profiles": lambda: profiles.with_portraits(profiles.without_noise(totals())),
+        "differences": lambda: contrasts.differences_from_base(profiles.feature_moments(totals())),
+        "separation": lambda: contrasts.separation(profiles.feature_moments(totals())),
+        "insights": lambda: insights.findings(totals(), base.band_statistics),
     }
     if settings.family == "kmeans":
         analyses["stability"] = lambda: kmeans_stability(base.points, settings.n_clusters)
@@ -149,7 +164,8 @@ def _write_findings(base: CustomerBase, sweep: Sweep, book: PersonaBook, path: s
     members = _members(base, sweep.best)
     table = checkpoint(profiles.full_profiles(members).drop(RUN))
     named = book.name(profiles.segment_totals(members).join(fitted_centers(base, sweep.best), SEGMENT))
-    lines = checkpoint(reports.full_report(named, table, sweep.best.n_clusters, sweep.silhouette))
+    lines = reports.full_report(named, table, sweep.best.n_clusters, sweep.silhouette, sweep.silhouette_error)
+    lines = checkpoint(lines)
     jobs = [
         lambda: files.write_summary_csv(sweep.scores.drop("centers"), f"{path}/k_scores", ["k"]),
         lambda: files.write_summary_csv(table, f"{path}/segment_profiles", [SEGMENT]),

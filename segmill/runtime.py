@@ -1,12 +1,15 @@
 """How jobs keep intermediate results, exchange small tables and run side by side."""
 
+import atexit
 import logging
+import shutil
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Hashable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
-from functools import reduce
+from functools import cache, reduce
 from typing import Any
 
 import numpy as np
@@ -26,14 +29,16 @@ log = logging.getLogger(__name__)
 def shared_folder(spark: SparkSession) -> str:
     """The folder that outlives executors, as named by ``spark.checkpoint.dir``.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out; it then gets a temporary folder, which is removed when
+    the program ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise SettingsError("Set spark.checkpoint.dir to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="segmill-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -132,6 +137,17 @@ def compute_in_tasks(
     return [entry.values.to_numpy() for entry in results["values"]]
 
 
+def once(job: Callable[[], Any]) -> Callable[[], Any]:
+    """``job`` for several threads to share: the first call runs it, and the others wait for its result."""
+    lock, remembered = threading.Lock(), cache(job)
+
+    def result():
+        with lock:
+            return remembered()
+
+    return result
+
+
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Any]]) -> list:
     """Submit independent jobs concurrently and return their results in order."""
     with ThreadPoolExecutor(limits.CONCURRENT_JOBS) as pool:

@@ -5,6 +5,7 @@ GENRE = "genre"
 AGE = "age"
 INCOME = "annual_income"
 SPENDING = "spending_score"
+VISITS = "visits"
 
 NUMERIC_FEATURES = (AGE, INCOME, SPENDING)
 CLUSTER_FEATURES = (INCOME, SPENDING)

@@ -71,13 +71,15 @@ def test_exact_silhouette_agrees_with_all_pairs_on_a_deep_uneven_tree(spark, mon
 
 
 @pytest.mark.parametrize("dims", [2, 3, 64])
-def test_estimate_is_close_despite_outliers_and_overlap(spark, dims):
+def test_estimate_keeps_its_stated_error_despite_outliers_and_overlap(spark, dims):
     points = shapes.blobs(6000, dims, centers=3)
     labels = (points[:, 0] > np.median(points[:, 0])).astype(int)
     points[:3] *= 3000
     labels[3:6] = [40, 41, 41]
-    rows = rows_of(silhouette.estimated_silhouettes(labeled(spark, points, labels)), "segment")
-    assert brute.column(rows, "silhouette") == pytest.approx(by_segment(points, labels), abs=0.005)
+    members, expected = labeled(spark, points, labels), by_segment(points, labels)
+    for error in (0.02, 0.005, 0.001):
+        rows = rows_of(silhouette.Accuracy(max_error=error).silhouettes(members), "segment")
+        assert brute.column(rows, "silhouette") == pytest.approx(expected, abs=error)
 
 
 def test_estimate_covers_every_segment_of_comparable_runs(spark, data_dir, either_route):
@@ -129,7 +131,7 @@ def test_evaluation_is_exported_with_labels_and_notes(spark, awkward_dir, tmp_pa
     }
     assert all({metric: row[metric] for metric in METRICS} == expected[row["run_key"]] for row in rows)
     folder = VersionedFolder(spark, tmp_path)
-    assert "\none segment,K-Means,1,,,," in text_in(f"{folder.latest()}/evaluation")
+    assert "\none segment,K-Means,1,,,," in text_in(tmp_path / "evaluation")
     missing = {(run, metric) for run in expected for metric in METRICS if expected[run][metric] is None}
     assert {(row.run_key, row.metric) for row in folder.read_all("notes").collect() if row.note} == missing
 
@@ -138,7 +140,7 @@ def test_metric_notes_mark_the_best_and_explain_the_missing(spark, awkward_dir):
     rows = evaluation.run_metric_notes(spark, awkward_dir).collect()
     notes = {(row.run_key, row.metric): row for row in rows}
     best = notes["equal points", "silhouette"]
-    assert (best.shown, best.is_best, best.note) == ("1.0000", True, None)
+    assert (best.shown, best.is_best, best.note) == ("1.000 ± 0.005", True, None)
     assert notes["equal points", "davies_bouldin"].is_best
     assert not notes["bands", "davies_bouldin"].is_best
     assert "no members" in notes["no labels", "inertia"].note

@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from segmill.errors import SettingsError
-from segmill.queries import evaluation, features, scoring, segments
+from segmill.queries import evaluation, features, quality, scoring, segments
 from segmill.queries.inputs import Inputs
 from segmill.runtime import shared_folder, workspace
 
@@ -40,6 +40,19 @@ def test_filters_reach_the_scan(spark, small_dir, plan_of):
     assert "LessThanOrEqual(age,100)" in plan_of(scoring.score_with_model_in_force(spark, small_dir))
 
 
+def test_members_are_shuffled_once_on_each_side(spark, small_dir, plan_of):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    keys = re.findall(r"hashpartitioning\((.*?), \d+\)", plan_of(segments.feature_separation(session, small_dir)))
+    assert [re.sub(r"#\w+", "", key) for key in keys if "customer_id" in key] == ["customer_id"] * 2
+
+
+@pytest.mark.parametrize("query", [quality.validate_configs, quality.config_labels])
+def test_configs_are_checked_where_they_are_read(spark, small_dir, plan_of, query):
+    plan = plan_of(query(spark, small_dir))
+    assert "candidate_configs" in plan and not re.findall("Exchange|LocalTableScan|Python|Arrow", plan)
+
+
 def test_output_goes_to_the_folder_that_the_session_names(spark, tmp_path):
     shared_folder(spark)
     session = spark.newSession()
@@ -48,7 +61,8 @@ def test_output_goes_to_the_folder_that_the_session_names(spark, tmp_path):
     assert workspace(session, "job").startswith(f"{tmp_path}/job-")
 
 
-def test_a_cluster_must_name_a_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_a_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(SettingsError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))

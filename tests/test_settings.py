@@ -1,10 +1,15 @@
 """Clustering settings: their rules, names and keys."""
 
+from itertools import product
+
 import pytest
 
 from segmill.errors import SettingsError
 from segmill.operators.clustering.settings import Settings
+from segmill.operators.configs import check_configs
 from segmill.queries.quality import config_labels
+from segmill.runtime import small_table
+from segmill.schema import TABLES
 
 
 @pytest.mark.parametrize(
@@ -19,6 +24,7 @@ from segmill.queries.quality import config_labels
         (Settings("dbscan", min_samples=0), "bad_min_samples"),
         (Settings("gmm", covariance_type="diagonal"), "bad_covariance"),
         (Settings(n_init=0), "bad_n_init"),
+        (Settings("agglomerative", resolution=0), "bad_resolution"),
     ],
 )
 def test_the_first_broken_rule_is_named(settings, problem):
@@ -40,3 +46,20 @@ def test_valid_configs_get_readable_labels(spark, awkward_dir):
         "Agglomerative (k=3, linkage=single, metric=manhattan)",
         "Gaussian Mixture (k=2, covariance_type=tied)",
     ]
+
+
+def test_a_config_table_is_judged_like_single_settings(spark):
+    options = product(
+        ["K-Means", "agglomerative", "DB_scan", "gmm", "other", None],
+        [None, 1, 50],
+        [None, "single", "odd"],
+        [None, "manhattan", "odd"],
+        [None, 0.0, 1e-20, 5.0, float("nan")],
+        [None, 0],
+        [None, "diag", "odd"],
+    )
+    configs = small_table(spark, [(n, *row) for n, row in enumerate(options)], TABLES["candidate_configs"])
+    for typed, checked in zip(configs.collect(), check_configs(configs, 50).collect(), strict=True):
+        settings = Settings.from_row(typed)
+        assert checked.problem == settings.problem(50)
+        assert checked.problem or (checked.label, checked.settings_key) == (settings.label, settings.key)
