@@ -31,18 +31,25 @@ def merge_lines(stored: DataFrame, lines: DataFrame) -> DataFrame:
     return merged.selectExpr(CUSTOMER_ID, "winner.*", f"{origin} AS origin")
 
 
-def mall_totals(verdicts: DataFrame, lines: DataFrame) -> DataFrame:
-    """Per sending mall: its accepted and refused files, loaded rows and different customers."""
-    accepted = f"FILTER (WHERE verdict = '{ACCEPTED}')"
-    people = lines.select("mall_id", CUSTOMER_ID).distinct()
-    return (
-        verdicts.unionByName(people, allowMissingColumns=True)
-        .groupBy("mall_id")
-        .agg(
-            F.expr(f"count(1) {accepted} AS files_accepted"),
-            F.expr(f"count_if(verdict != '{ACCEPTED}') AS files_refused"),
-            F.expr(f"nvl(sum(data_rows) {accepted}, 0) AS rows_loaded"),
-            F.count(CUSTOMER_ID).alias("customers"),
-            F.expr(f"max(received_at) {accepted} AS last_accepted_at"),
-        )
+def mall_totals(verdicts: DataFrame, newcomers: DataFrame, before: DataFrame | None = None) -> DataFrame:
+    """For each mall among the ``verdicts``: its accepted and refused files, loaded rows and customers.
+
+    ``newcomers`` has each pair of mall and customer id that these files are the first to name. The totals
+    ``before`` these files are added in.
+    """
+    accepted = f"verdict = '{ACCEPTED}'"
+    files = verdicts.selectExpr(
+        "mall_id",
+        f"bigint({accepted}) AS files_accepted",
+        f"bigint(NOT {accepted}) AS files_refused",
+        f"if({accepted}, data_rows, 0) AS rows_loaded",
+        "0L AS customers",
+        f"if({accepted}, received_at, NULL) AS last_accepted_at",
+        "true AS changed",
     )
+    entries = files.unionByName(newcomers.selectExpr("mall_id", "1L AS customers"), allowMissingColumns=True)
+    if before is not None:
+        entries = entries.unionByName(before, allowMissingColumns=True)
+    sums = [F.sum(name).alias(name) for name in ("files_accepted", "files_refused", "rows_loaded", "customers")]
+    latest = [F.max(name).alias(name) for name in ("last_accepted_at", "changed")]
+    return entries.groupBy("mall_id").agg(*sums, *latest).where("changed").drop("changed")

@@ -16,9 +16,10 @@ from segmill.operators.clustering.settings import Settings
 from segmill.operators.customers import CustomerBase
 from segmill.operators.models import MODEL_VERSION, USABLE, ScoringModel, live_model, model_segments, verdict
 from segmill.operators.personas import CENTER_COLUMNS, PersonaRules, with_persona_texts
-from segmill.operators.quality import refused_requests, within_ranges
+from segmill.operators.quality import range_problems, refused_requests, within_ranges
 from segmill.operators.scoring import valid_requests
 from segmill.plans.experiments import compare_candidates
+from segmill.plans.ingest import intake_tables
 from segmill.plans.segmentation import fitted_centers
 from segmill.runtime import collect_bounded, small_table
 from segmill.schema import CLUSTER_FEATURES, CUSTOMER_ID, SEGMENT
@@ -49,7 +50,7 @@ def start_scorers(
 ) -> DataFrame:
     """The model that each scorer starts with, and in ``start`` whether it was reused or retrained.
 
-    A model that is absent, unreadable or unusable is replaced in the store by the row that
+    A model that is absent, damaged or unusable is replaced in the store by the row that
     ``train`` returns, which is called at most once. The next start therefore reuses every model.
     """
     models = store.load()
@@ -83,12 +84,31 @@ def score_requests(
     valid = valid_requests(requests, [CUSTOMER_ID, *CLUSTER_FEATURES])
     scored = model.score(valid).drop(*CLUSTER_FEATURES)
     if catalog is not None:
-        named = with_persona_texts(scored, catalog, model.personas)
-        scored = named.select(*scored.columns, "persona_name", "strategy")
+        scored = _with_advice(scored, model, catalog)
     with VersionedFolder(requests.sparkSession, output_dir).publish() as path:
         return write_tables({"scored": scored, "refused": refused_requests(requests)}, path)["scored"]
 
 
+def score_files(files: DataFrame, model: ScoringModel, catalog: DataFrame, output_dir: str) -> DataFrame:
+    """Score every data line of uploaded CSV files, whose customer ids may be absent or repeat.
+
+    Publishes the ``scored`` lines, the ``refused`` ones with all their ``problems``, and the unsound files in
+    the ``quarantine``. Returns both kinds of lines, each with its ``file_id`` and ``line_number``; none if
+    the model cannot score.
+    """
+    intake = intake_tables(files, optional=[CUSTOMER_ID])
+    lines = intake["lines"] if model.can_score else intake["lines"].limit(0)
+    lines = lines.withColumns({"line_number": F.col("line").cast("long") + 1, "problems": range_problems()})
+    tables = {
+        "scored": _with_advice(model.score(lines.where(within_ranges())), model, catalog).drop("line"),
+        "refused": lines.where(~within_ranges()).drop("line"),
+        "quarantine": intake["quarantine"],
+    }
+    with VersionedFolder(files.sparkSession, output_dir).publish() as path:
+        written = write_tables(tables, path)
+    return written["scored"].unionByName(written["refused"], allowMissingColumns=True)
+
+
 def deploy_best(shoppers: DataFrame, requests: DataFrame, rules: PersonaRules, output_dir: str) -> DataFrame:
     """Compare the standard candidates, save the winner, and score requests from the saved model.
 
@@ -104,6 +124,10 @@ def deploy_best(shoppers: DataFrame, requests: DataFrame, rules: PersonaRules, o
     return segments.join(counts, SEGMENT, "left").fillna(0, "requests")
 
 
+def _with_advice(scored: DataFrame, model: ScoringModel, catalog: DataFrame) -> DataFrame:
+    return with_persona_texts(scored, catalog, model.personas).select(*scored.columns, "persona_name", "strategy")
+
+
 def _model_row(base: CustomerBase, clustering: Clustering, rules: PersonaRules) -> DataFrame:
     named = rules.classify(fitted_centers(base, clustering)).orderBy(SEGMENT)
     centers = collect_bounded(named, limits.REGISTER_ROWS, "centers in a model")

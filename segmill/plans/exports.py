@@ -1,8 +1,9 @@
 """Exports of stored segmentations for people and reporting tools.
 
-Each export publishes a new version of its folder, which replaces the earlier one for readers.
+A CSV export has a fixed path in its folder, where a rerun replaces it. The others publish a new version.
 """
 
+from collections.abc import Mapping, Sequence
 from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame
@@ -35,23 +36,22 @@ def customers_csv(shoppers: DataFrame, labels: DataFrame, output_dir: str) -> Da
     segments = labels.groupBy(CUSTOMER_ID).agg(F.max(SEGMENT).alias(SEGMENT))
     rows = shoppers.dropDuplicates([CUSTOMER_ID]).join(segments, CUSTOMER_ID, "left")
     rows = rows.select(*CSV_HEADERS, *extras, SEGMENT)
-    with _publish(rows, output_dir) as path:
-        return files.write_csv(rows, f"{path}/customers", {**CSV_HEADERS, SEGMENT: "Segment"})
+    with VersionedFolder(rows.sparkSession, output_dir).publish_as("customers") as path:
+        files.write_csv(rows, path, {**CSV_HEADERS, SEGMENT: "Segment"})
+    return files.read_csv(f"{output_dir}/customers", rows)
 
 
 def summary_csv(portraits: DataFrame, output_dir: str) -> DataFrame:
     """One line per named segment of one run: persona, size, profile and strategy."""
     texts = {"profile": F.col("summary"), "key_characteristics": F.array_join("characteristics", ", ")}
     rows = portraits.withColumns(texts).select(*SUMMARY_HEADERS)
-    with _publish(rows, output_dir) as path:
-        return files.write_summary_csv(rows, f"{path}/summary", [SEGMENT], SUMMARY_HEADERS)
+    return _export_table(rows, output_dir, "summary", [SEGMENT], SUMMARY_HEADERS)
 
 
 def profiles_csv(members: DataFrame, output_dir: str) -> DataFrame:
     """The full profile of every segment. Unlike the file, the result tells empty text from null."""
     table = store(profiles.full_profiles(members)).df
-    with _publish(members, output_dir) as path:
-        files.write_summary_csv(table, f"{path}/profiles", RUN_SEGMENT)
+    _export_table(table, output_dir, "profiles", RUN_SEGMENT)
     return table
 
 
@@ -61,7 +61,7 @@ def evaluation_csv(scores: DataFrame, output_dir: str) -> DataFrame:
     rows = having_metrics(scores).select(RUN, label, "clusters", *METRICS)
     with _publish(rows, output_dir) as path:
         metric_notes(scores).where("NOT available").write.parquet(f"{path}/notes")
-        return files.write_summary_csv(rows, f"{path}/evaluation", [RUN])
+    return _export_table(rows, output_dir, "evaluation", [RUN])
 
 
 def ranking_tables(scores: DataFrame, output_dir: str) -> DataFrame:
@@ -92,12 +92,23 @@ def playbook_text(portraits: DataFrame, output_dir: str) -> DataFrame:
 
 def differences_text(members: DataFrame, output_dir: str) -> DataFrame:
     """One text file per run, with a line per segment on how it differs from the whole base."""
-    differences = store(contrasts.differences_from_base(members)).df
-    lines = differences.withColumn("line", contrasts.difference_sentence(differences))
+    features = list(profiles.numeric_features_of(members))
+    moments = profiles.feature_moments(profiles.segment_totals(members))
+    differences = store(contrasts.side_by_side(contrasts.differences_from_base(moments), features)).df
+    lines = differences.withColumn("line", contrasts.difference_sentence(features))
     with _publish(members, output_dir) as path:
         files.write_text(lines, f"{path}/differences", "line", SEGMENT, file_per=RUN)
     return differences
 
 
+def _export_table(
+    rows: DataFrame, output_dir: str, name: str, order: Sequence[str], headers: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Write one ordered CSV file at a fixed path, and return what reading it gives."""
+    with VersionedFolder(rows.sparkSession, output_dir).publish_as(name) as path:
+        files.write_summary_csv(rows, path, order, headers)
+    return files.read_csv(f"{output_dir}/{name}", rows)
+
+
 def _publish(df: DataFrame, output_dir: str) -> AbstractContextManager[str]:
     return VersionedFolder(df.sparkSession, output_dir).publish()

@@ -1,5 +1,7 @@
 """From uploaded CSV files to typed tables."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,17 +9,20 @@ from segmill.operators.uploads import as_merged, merge_lines
 from segmill.runtime import checkpoint, use_all_cores
 from segmill.schema import CUSTOMER_ID
 from segmill.sinks.files import write_tables
-from segmill.sinks.versions import VersionedFolder
+from segmill.sinks.versions import AppendLog, VersionedFolder
 from segmill.sources.uploads import ACCEPTED, customer_lines, inspect_files, read_upload_folder
 
 
-def intake_tables(files: DataFrame, with_lines: bool = True) -> dict[str, DataFrame]:
+def intake_tables(
+    files: DataFrame, with_lines: bool = True, optional: Collection[str] = ()
+) -> dict[str, DataFrame]:
     """Parse files once into their ``verdicts``, the ``quarantine`` and the typed ``lines``.
 
-    The quarantine holds the refused files with their content and the reason.
+    The quarantine holds the refused files with their content and the reason. Files may lack the
+    ``optional`` columns.
     """
     refused = F.col("verdict") != ACCEPTED
-    inspected = inspect_files(use_all_cores(files))
+    inspected = inspect_files(use_all_cores(files), optional)
     inspected = inspected.withColumn("content", F.when(refused, F.col("content")))
     inspected = checkpoint(inspected if with_lines else inspected.drop("records"))
     tables = {
@@ -40,12 +45,11 @@ def load_csv_folder(spark: SparkSession, inbox: str, output_dir: str) -> DataFra
 
 def load_uploads(files: DataFrame, output_dir: str) -> DataFrame:
     """Append the files that the output folder has not seen yet; returns all lines loaded so far."""
-    folder = VersionedFolder(files.sparkSession, output_dir)
-    if folder.versions():
-        files = files.join(folder.read_all("verdicts"), "file_id", "left_anti")
-    with folder.publish() as path:
-        write_tables(intake_tables(files), path)
-    return folder.read_all("lines")
+    loads = AppendLog(files.sparkSession, output_dir)
+    if loads:
+        files = files.join(loads.read("verdicts"), "file_id", "left_anti")
+    loads.append(intake_tables(files))
+    return loads.read("lines")
 
 
 def merge_uploads(shoppers: DataFrame, files: DataFrame, output_dir: str) -> DataFrame:

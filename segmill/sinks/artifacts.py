@@ -1,6 +1,7 @@
 """Fitted preparations and scoring models, saved as plain Parquet rows."""
 
 import logging
+import re
 from dataclasses import asdict
 
 from py4j.protocol import Py4JJavaError
@@ -21,6 +22,12 @@ MODEL_SCHEMA = (
     f"{TABLES['saved_models']}, original_centers array<array<double>>, inertia double, settings string"
 )
 
+# How Spark, Parquet and Hadoop say that a file's content is wrong, as opposed to out of reach.
+_DAMAGE = re.compile(
+    "is not a Parquet file|ParquetDecodingException|PARQUET_COLUMN_DATA_TYPE_MISMATCH|TProtocolException"
+    "|ChecksumException|corrupted file"
+)
+
 _PREPARATION_SCHEMA = (
     "scalers array<struct<feature: string, median: double, mean: double, scale: double>>, "
     "encoders array<struct<feature: string, most_frequent: string, categories: array<string>>>, "
@@ -59,10 +66,15 @@ class ModelStore:
             models.write.parquet(f"{path}/models")
 
     def load(self) -> DataFrame:
-        """The saved models; none if the store is absent or cannot be read."""
+        """The saved models; none if the store is absent or its files are damaged.
+
+        Any other failure is raised, since it says nothing about the models and must not get them replaced.
+        """
         reader = self._spark.read.format("parquet").schema(MODEL_SCHEMA)
         try:
             return checkpoint(load(reader, f"{self._folder.latest()}/models"))
         except (SourceNotFoundError, PySparkException, Py4JJavaError) as error:
+            if not isinstance(error, SourceNotFoundError) and not _DAMAGE.search(str(error)):
+                raise
             log.warning("No readable models in %s: %s", self._folder.path, error)
             return small_table(self._spark, [], MODEL_SCHEMA)

@@ -32,22 +32,21 @@ def write_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, Data
     return dict(zip(tables, run_together(spark, jobs), strict=True))
 
 
-def write_csv(df: DataFrame, path: str, headers: Mapping[str, str] | None = None) -> DataFrame:
-    """Write CSV files, one per partition, and return what reading them gives.
+def write_csv(df: DataFrame, path: str, headers: Mapping[str, str] | None = None) -> None:
+    """Write CSV files, one per partition. ``headers`` gives columns their display names."""
+    df.withColumnsRenamed(dict(headers or {})).write.options(**_CSV_DIALECT, emptyValue="").csv(path)
 
-    ``headers`` gives columns their display names. Empty text reads back as null.
-    """
-    titled = df.withColumnsRenamed(dict(headers or {}))
-    titled.write.options(**_CSV_DIALECT, emptyValue="").csv(path)
-    reader = df.sparkSession.read.schema(df.schema)
-    return reader.options(**_CSV_DIALECT, multiLine=True).csv(path)
+
+def read_csv(path: str, like: DataFrame) -> DataFrame:
+    """Read back what ``write_csv`` wrote of the table ``like``. Empty text comes back as null."""
+    return like.sparkSession.read.schema(like.schema).options(**_CSV_DIALECT, multiLine=True).csv(path)
 
 
 def write_summary_csv(
     df: DataFrame, path: str, order: Sequence[str], headers: Mapping[str, str] | None = None
-) -> DataFrame:
+) -> None:
     """Write a table with one row per segment or model as a single, ordered CSV file."""
-    return write_csv(df.repartition(1).sortWithinPartitions(*order), path, headers)
+    write_csv(df.repartition(1).sortWithinPartitions(*order), path, headers)
 
 
 def write_text(df: DataFrame, path: str, text: str, order: str, file_per: str | None = None) -> None:

@@ -2,17 +2,18 @@
 
 Every write goes to a new numbered subfolder, which counts only once its marker file exists. A
 stopped job therefore leaves the earlier result in force, a rerun supersedes it, and nothing is
-ever renamed or deleted. Expiring old versions is left to the storage's retention rules.
+ever deleted. Expiring old versions is left to the storage's retention rules.
 """
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segmill.errors import SourceNotFoundError
+from segmill.errors import SettingsError, SourceNotFoundError
+from segmill.sinks.files import write_tables
 
 _MARKER = "_PUBLISHED"
 
@@ -26,11 +27,9 @@ class VersionedFolder:
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def versions(self, only: int | None = None) -> dict[int, str]:
-        """The published versions' paths by ascending number, one for each number, or ``only`` for that."""
-        pattern = "v*" if only is None else f"v{only:010d}-*"
-        markers = self._files.globStatus(self._hadoop_path(f"{self.path}/{pattern}/{_MARKER}")) or []
-        names = sorted(marker.getPath().getParent().getName() for marker in markers)
+    def versions(self, only: Iterable[int] | None = None) -> dict[int, str]:
+        """The published versions' paths by ascending number, one for each number, or ``only`` for those."""
+        names = sorted(marker.getPath().getParent().getName() for marker in self._markers(only))
         return {int(name[1:].partition("-")[0]): f"{self.path}/{name}" for name in names}
 
     def latest(self) -> str:
@@ -49,10 +48,40 @@ class VersionedFolder:
         """
         if number is None:
             number = max(self.versions(), default=-1) + 1
-        path = f"{self.path}/v{number:010d}-{uuid.uuid4().hex[:8]}"
+        # Of two attempts at one number, the later sorts last and is the one that counts.
+        path = f"{self.path}/v{number:010d}-{len(self._markers([number])):03d}{uuid.uuid4().hex[:8]}"
         yield path
         self._files.create(self._hadoop_path(f"{path}/{_MARKER}"), False).close()
 
+    @contextmanager
+    def publish_as(self, name: str) -> Iterator[str]:
+        """Like ``publish``, for a result that other tools read at the fixed path ``<folder>/<name>``.
+
+        The result that it replaces is kept under ``_earlier``, a name that readers of tables skip.
+        """
+        fixed, unique = f"{self.path}/{name}", f"{name}-{uuid.uuid4().hex[:8]}"
+        if self.has(name) and not self.has(f"{name}/{_MARKER}"):
+            raise SettingsError(f"{fixed} exists and is not an earlier export.")
+        draft = f"{self.path}/_drafts/{unique}"
+        yield draft
+        self._files.create(self._hadoop_path(f"{draft}/{_MARKER}"), False).close()
+        if self.has(name):
+            self._files.mkdirs(self._hadoop_path(f"{self.path}/_earlier"))
+            self._rename(fixed, f"{self.path}/_earlier/{unique}")
+        self._rename(draft, fixed)
+
+    def has(self, name: str) -> bool:
+        """Whether the folder has an entry of this name."""
+        return self._files.exists(self._hadoop_path(f"{self.path}/{name}"))
+
+    def _markers(self, only: Iterable[int] | None) -> Sequence:
+        pattern = "v*" if only is None else "v{" + ",".join(f"{number:010d}" for number in only) + "}-*"
+        return self._files.globStatus(self._hadoop_path(f"{self.path}/{pattern}/{_MARKER}")) or []
+
+    def _rename(self, old: str, new: str) -> None:
+        if not self._files.rename(self._hadoop_path(old), self._hadoop_path(new)):
+            raise OSError(f"Could not move {old} to {new}.")
+
     def _paths(self) -> list[str]:
         paths = list(self.versions().values())
         if not paths:
@@ -60,6 +89,55 @@ class VersionedFolder:
         return paths
 
 
+class AppendLog:
+    """Tables that grow by one version for each load or batch. Versions count up from 0 without gaps.
+
+    Every ``merge_every`` versions are also written as one version of a log of merged ones, and so on upwards.
+    A reader therefore opens only a few folders however long the history is, and merged versions may expire.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, merge_every: int = 100):
+        self._folder = VersionedFolder(spark, path)
+        self._merge_every = merge_every
+
+    def __len__(self) -> int:
+        return self._contents()[0]
+
+    def append(self, tables: Mapping[str, DataFrame], number: int | None = None) -> None:
+        """Add rows to each table. A stream passes its batch id as ``number``, so that a replay counts once."""
+        number = len(self) if number is None else number
+        with self._folder.publish(number) as path:
+            write_tables(tables, path)
+        for block in range(self._merged_contents()[0], (number + 1) // self._merge_every):
+            paths = self._block(block).values()
+            self._merged().append({name: self._read(paths, name).hint("rebalance") for name in tables}, block)
+
+    def read(self, table: str) -> DataFrame:
+        """All rows that were appended to one table."""
+        if not (paths := self._contents()[1]):
+            raise SourceNotFoundError(f"Nothing has been published in {self._folder.path}.")
+        return self._read(paths, table)
+
+    def _contents(self) -> tuple[int, list[str]]:
+        """The number of versions, and the fewest folders that hold them all."""
+        block, paths = self._merged_contents()
+        while len(recent := self._block(block)) == self._merge_every:
+            block, paths = block + 1, [*paths, *recent.values()]
+        return block * self._merge_every + len(recent), [*paths, *recent.values()]
+
+    def _merged_contents(self) -> tuple[int, list[str]]:
+        return self._merged()._contents() if self._folder.has("merged") else (0, [])
+
+    def _merged(self) -> "AppendLog":
+        return AppendLog(self._folder.spark, f"{self._folder.path}/merged", self._merge_every)
+
+    def _block(self, block: int) -> dict[int, str]:
+        return self._folder.versions(range(block * self._merge_every, (block + 1) * self._merge_every))
+
+    def _read(self, paths: Iterable[str], table: str) -> DataFrame:
+        return self._folder.spark.read.parquet(*(f"{path}/{table}" for path in paths))
+
+
 class UpsertTable:
     """A keyed table that a stream keeps current by writing only the rows that changed.
 
@@ -82,17 +160,17 @@ class UpsertTable:
         with self._folder.publish(batch_id) as path:
             rows.write.parquet(f"{path}/rows")
 
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        last = max(self._folder.versions(), default=None)
+    def read(self, as_of: int | None = None) -> DataFrame:
+        """The row of every key after the latest batch, or after the batch ``as_of``."""
+        last = max(self._folder.versions(), default=None) if as_of is None else as_of
         if last is None:
             raise SourceNotFoundError(f"Nothing has been published in {self._folder.path}.")
         rows = self._since_snapshot(last)
         return (self._newest(rows) if last % self._snapshot_every else rows).drop("_batch")
 
     def _since_snapshot(self, last: int) -> DataFrame:
-        versions = self._folder.versions()
         numbers = range(last - last % self._snapshot_every, last + 1)
+        versions = self._folder.versions(numbers)
         return self._folder.spark.read.parquet(*(f"{versions[number]}/rows" for number in numbers))
 
     def _newest(self, rows: DataFrame) -> DataFrame:

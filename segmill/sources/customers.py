@@ -1,11 +1,14 @@
 """A customer table of any size, stored as Parquet or as CSV files with one common header."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmill.errors import ColumnKindError, EmptyTableError
 from segmill.operators.quality import require_columns, require_one_customer_per_id, validate_customers
-from segmill.schema import CSV_HEADERS, GENRE
+from segmill.runtime import checkpoint
+from segmill.schema import CSV_HEADERS, CUSTOMER_ID, GENRE, NUMERIC_FEATURES
 from segmill.sources.tables import load
 from segmill.sources.uploads import NUMBER_PATTERN, cell_value, typed_record
 
@@ -17,12 +20,25 @@ def read_customers(spark: SparkSession, path: str) -> DataFrame:
     return require_one_customer_per_id(validate_customers(load(spark.read.format("parquet"), path)))
 
 
-def read_customer_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_new_records(spark: SparkSession, path: str) -> DataFrame:
+    """Like ``read_customers``, but ids may be absent or repeat: every row gets a ``request_id`` of its own."""
+    if path.lower().endswith(".csv"):
+        records = read_customer_csv(spark, path, optional=[CUSTOMER_ID])
+    else:
+        records = validate_customers(load(spark.read.format("parquet"), path), NUMERIC_FEATURES)
+        if CUSTOMER_ID not in records.columns:
+            records = records.withColumn(CUSTOMER_ID, F.lit(None).cast("long"))
+    return checkpoint(records.withColumn("request_id", F.monotonically_increasing_id()))
+
+
+def read_customer_csv(spark: SparkSession, path: str, optional: Collection[str] = ()) -> DataFrame:
     """Read customer CSV with Spark's splittable reader; one bad cell fails the whole load."""
     reader = spark.read.format("csv").options(header=True, escape='"', enforceSchema=False)
     raw = load(reader, path)
     if raw.isEmpty():
         raise EmptyTableError(f"There are no customers in {path}.")
+    absent = [CSV_HEADERS[name] for name in optional if CSV_HEADERS[name] not in raw.columns]
+    raw = raw.withColumns(dict.fromkeys(absent, F.lit(None).cast("string")))
     require_columns(raw, CSV_HEADERS.values())
 
     cells = raw.select(*(cell_value(raw[title]).alias(name) for name, title in CSV_HEADERS.items()))

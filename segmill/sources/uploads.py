@@ -6,10 +6,11 @@ quotes doubled; no field spans lines. Every file has its own header, so columns
 order. A file is checked and typed within its own row, so nothing is shuffled.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segmill.runtime import small_table
 from segmill.schema import CSV_HEADERS, CUSTOMER_ID, GENRE, NUMERIC_FEATURES
 from segmill.sources.tables import load
 
@@ -30,39 +31,42 @@ _SOUND_LINE = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
 def read_upload_folder(spark: SparkSession, path: str) -> DataFrame:
     """The CSV files at ``path``, one per row, in the shape of the upload table.
 
-    A file's id is the hash of its path. Files do not say who sent them, so ``mall_id`` is null.
-    A file that is not UTF-8 has no readable content and counts as lost.
+    A file's id is the hash of its path and its content, so a corrected file under an old name is a new file.
+    Files do not say who sent them, so ``mall_id`` is null. A file that is not UTF-8 has no readable content
+    and counts as lost.
     """
     found = load(spark.read.format("binaryFile").options(**_CSV_FILES), path)
-    scanned = _decoded(found)
-    # Spark lists files of zero bytes but does not scan them, and they need a verdict too.
-    listed = small_table(spark, zip(found.inputFiles()), "path string").select(_file_name("path"))
-    blank = listed.join(scanned, "file_name", "left_anti").withColumn("content", F.lit(""))
-    return _as_uploads(scanned.unionByName(blank, allowMissingColumns=True))
+    return _as_uploads(_decoded(found)).unionByName(_blank_among(found))
+
+
+def blank_uploads(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of ``read_upload_folder`` for the files of zero bytes."""
+    return _blank_among(load(spark.read.format("binaryFile").options(**_CSV_FILES), path))
 
 
 def stream_upload_folder(spark: SparkSession, path: str, files_per_batch: int = 10_000) -> DataFrame:
-    """Like ``read_upload_folder``, as files arrive. A stream does not see files of zero bytes."""
+    """Like ``read_upload_folder``, as files arrive under new names, but without the ``blank_uploads``."""
     schema = load(spark.read.format("binaryFile"), path).schema
     reader = spark.readStream.format("binaryFile").schema(schema)
     return _as_uploads(_decoded(reader.load(path, maxFilesPerTrigger=files_per_batch, **_CSV_FILES)))
 
 
-def inspect_files(files: DataFrame) -> DataFrame:
+def inspect_files(files: DataFrame, optional: Collection[str] = ()) -> DataFrame:
     """Add each file's ``verdict``, ``culprits``, ``data_rows`` and typed ``records``.
 
     The verdict is the first that applies of not_found, parse_error, empty, missing_columns and
     bad_type, else ok. Culprits are the lacking or wrongly typed columns. Only accepted files
-    have records.
+    have records. A file may lack the ``optional`` columns, whose values are then null.
     """
     pieces = F.split(F.regexp_replace("content", "\\A\ufeff", ""), r"\r?\n")
     lines = F.col("lines")
+    lacking = _culprits(lambda name: F.lit(name not in optional) & (F.col(f"places.{name}") < 0))
     parsed = (
         files.withColumn("lines", F.transform(F.array_remove(pieces, ""), _fields))
         .withColumn("header", F.get(lines, 0))
         .withColumn("places", _header_places(F.col("header")))
         .withColumn("cells", F.transform(F.slice(lines, 2, F.size(lines)), _required_cells))
-        .withColumns({"lacking": _culprits(_is_lacking), "mistyped": _culprits(_is_mistyped)})
+        .withColumns({"lacking": lacking, "mistyped": _culprits(_is_mistyped)})
     )
     broken = F.exists(lines, lambda line: line.isNull() | (F.size(line) > F.size("header")))
     assessed = parsed.withColumn(
@@ -116,8 +120,19 @@ def _decoded(found: DataFrame) -> DataFrame:
     )
 
 
+def _blank_among(found: DataFrame) -> DataFrame:
+    """Spark lists files of zero bytes but does not scan them, and they need a verdict too.
+
+    The listing, which Spark holds in any case, is handed to the executors without passing through Python.
+    """
+    listed = found.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(found._jdf.inputFiles())))
+    scanned = found.select(_file_name("_metadata.file_path"))
+    blank = listed.select(_file_name("col")).join(scanned, "file_name", "left_anti")
+    return _as_uploads(blank.selectExpr("*", "CAST(NULL AS timestamp_ntz) AS received_at", "'' AS content"))
+
+
 def _as_uploads(files: DataFrame) -> DataFrame:
-    return files.selectExpr("xxhash64(file_name) AS file_id", "bigint(NULL) AS mall_id", "*")
+    return files.selectExpr("xxhash64(file_name, content) AS file_id", "bigint(NULL) AS mall_id", "*")
 
 
 def _file_name(uri: str) -> Column:
@@ -150,10 +165,6 @@ def _required_cells(fields: Column) -> Column:
     return F.struct(*(cell_value(cell).alias(name) for name, cell in cells.items()))
 
 
-def _is_lacking(name: str) -> Column:
-    return F.col(f"places.{name}") < 0
-
-
 def _is_mistyped(name: str) -> Column:
     has_text = F.exists(
         "cells", lambda cells: cells[name].isNotNull() & ~cells[name].rlike(NUMBER_PATTERN)

@@ -18,7 +18,7 @@ from segmill.operators.monitoring import View, view_inputs
 from segmill.operators.quality import range_problems, within_ranges
 from segmill.runtime import small_table
 from segmill.schema import CUSTOMER_ID, SEGMENT
-from segmill.sinks.versions import VersionedFolder
+from segmill.sinks.versions import AppendLog, VersionedFolder
 from segmill.streaming.jobs import StreamingJob, keep_current, start
 
 OUTCOME_SCHEMA = "request_id long, status string, segment int, distance double, persona_key string"
@@ -40,23 +40,21 @@ def score_stream(
 ) -> StreamingJob:
     """Append each request to ``scored``, or with its problems to ``refused``."""
     _require(model.can_score)
-    folder = VersionedFolder(requests.sparkSession, output_dir)
+    outcomes = AppendLog(requests.sparkSession, output_dir)
     outcome = [SEGMENT, "distance", "persona_key"]
 
     def write_batch(batch, batch_id):
         batch.persist()
         try:
-            scored = model.score(batch.where(within_ranges()))
+            scored = model.score(batch.where(within_ranges())).select("request_id", CUSTOMER_ID, *outcome)
             refused = batch.where(~within_ranges()).withColumn("problems", range_problems())
-            with folder.publish(batch_id) as path:
-                scored.select("request_id", CUSTOMER_ID, *outcome).write.parquet(f"{path}/scored")
-                refused.write.parquet(f"{path}/refused")
+            outcomes.append({"scored": scored, "refused": refused}, batch_id)
         finally:
             batch.unpersist()
 
     def read():
-        scored = folder.read_all("scored").selectExpr("request_id", "'scored' AS status", *outcome)
-        refused = folder.read_all("refused").selectExpr("request_id", "'refused' AS status")
+        scored = outcomes.read("scored").selectExpr("request_id", "'scored' AS status", *outcome)
+        refused = outcomes.read("refused").selectExpr("request_id", "'refused' AS status")
         return scored.unionByName(refused, allowMissingColumns=True)
 
     return StreamingJob(start(first_deliveries(requests), write_batch, output_dir, "append", every), read)
@@ -83,7 +81,7 @@ def follow_centers(
     _require(model.can_score)
     spark = requests.sparkSession
     folder = VersionedFolder(spark, output_dir)
-    cell = summary_cell(middle=F.lit([0.0, 0.0]), spread=F.lit([1.0, 1.0]))
+    cell = summary_cell()
     cells = (
         model.preparation.transform(first_deliveries(view_inputs(requests)))
         .withColumns(cell)
@@ -95,7 +93,7 @@ def follow_centers(
         return spark.read.schema(CENTER_SCHEMA).parquet(f"{version}/centers")
 
     def write_batch(batch, batch_id):
-        saved = [centers_in(path).toArrow() for path in folder.versions(only=batch_id - 1).values()]
+        saved = [centers_in(path).toArrow() for path in folder.versions(only=[batch_id - 1]).values()]
         starts = [*(as_matrix(table.sort_by(SEGMENT)["center"]) for table in saved), model.centers]
         centers, seen = starts[0], 0
         if len(summary := batch.toArrow()):

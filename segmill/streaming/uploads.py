@@ -1,23 +1,57 @@
 """Taking in customer CSV files as they arrive."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from segmill.operators.uploads import mall_totals
 from segmill.plans.ingest import intake_tables
-from segmill.sinks.files import write_tables
-from segmill.sinks.versions import VersionedFolder
+from segmill.schema import CUSTOMER_ID
+from segmill.sinks.versions import AppendLog, UpsertTable
+from segmill.sources.uploads import blank_uploads, customer_lines, inspect_files, stream_upload_folder
 from segmill.streaming.jobs import StreamingJob, start
 
 
-def take_in_uploads(files: DataFrame, output_dir: str, every: str | None = None) -> StreamingJob:
-    """Append each batch's verdicts, quarantine and typed lines; reading gives totals per mall."""
-    folder = VersionedFolder(files.sparkSession, output_dir)
+def take_in_folder(spark: SparkSession, inbox: str, output_dir: str, every: str | None = None) -> StreamingJob:
+    """``take_in_uploads`` for a folder of CSV files. Files of zero bytes are refused like other empty ones."""
+    files = stream_upload_folder(spark, inbox)
+    return take_in_uploads(files, output_dir, every, unstreamed=lambda: blank_uploads(spark, inbox))
 
-    def write_batch(batch, batch_id):
-        with folder.publish(batch_id) as path:
-            write_tables(intake_tables(batch), path)
 
-    def read():
-        return mall_totals(folder.read_all("verdicts"), folder.read_all("lines"))
+def take_in_uploads(
+    files: DataFrame,
+    output_dir: str,
+    every: str | None = None,
+    unstreamed: Callable[[], DataFrame] | None = None,
+) -> StreamingJob:
+    """Append each batch's verdicts, quarantine and typed lines, and keep the totals per mall current.
+
+    The stream's state knows each mall's customers, so neither a batch nor a reader goes over earlier lines.
+    ``unstreamed`` lists files that the stream cannot deliver; each batch takes in the new ones among them.
+    """
+    loads = AppendLog(files.sparkSession, output_dir)
+    totals = UpsertTable(files.sparkSession, f"{output_dir}/totals", ["mall_id"])
+    named = customer_lines(inspect_files(files)).select("mall_id", CUSTOMER_ID).where(F.isnotnull(CUSTOMER_ID))
+    files_and_newcomers = files.unionByName(named.dropDuplicates(), allowMissingColumns=True)
+
+    def arrivals(batch, batch_id):
+        streamed = batch.where(F.isnull(CUSTOMER_ID)).drop(CUSTOMER_ID)
+        if unstreamed is None:
+            return streamed
+        found = unstreamed()
+        if batch_id:
+            found = found.join(loads.read("quarantine").where(F.col("batch") < batch_id), "file_id", "left_anti")
+        return streamed.unionByName(found)
+
+    def write_batch(batch, batch_id):
+        batch.persist()
+        try:
+            tables = intake_tables(arrivals(batch, batch_id).withColumn("batch", F.lit(batch_id).cast("long")))
+            loads.append(tables, batch_id)
+            before = totals.read(batch_id - 1) if batch_id else None
+            totals.upsert(mall_totals(tables["verdicts"], batch.where(F.isnotnull(CUSTOMER_ID)), before), batch_id)
+        finally:
+            batch.unpersist()
 
-    return StreamingJob(start(files, write_batch, output_dir, "append", every), read)
+    return StreamingJob(start(files_and_newcomers, write_batch, output_dir, "append", every), totals.read)

@@ -86,6 +86,16 @@ def test_a_folder_is_loaded_file_by_file_and_never_twice(spark, tmp_path):
     ]
 
 
+def test_a_corrected_file_under_its_old_name_is_loaded_once(spark, tmp_path):
+    (inbox := tmp_path / "inbox").mkdir()
+    counts = []
+    # The first version is made up to be refused.
+    for age in ("thirty", "30", "30"):
+        (inbox / "a.csv").write_text(f"{HEADER}\n1,Male,{age},40,50\n")
+        counts.append(ingest.load_csv_folder(spark, str(inbox), str(tmp_path / "out")).count())
+    assert counts == [0, 1, 1]
+
+
 def test_a_missing_path_is_named(spark, tmp_path):
     for read in (read_upload_folder, read_customers):
         with pytest.raises(SourceNotFoundError, match="nowhere"):

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from segmill.errors import SettingsError
 from segmill.functions import grades, text
 from segmill.operators.exploration import sample_segments
 from segmill.operators.profiles import full_profiles
@@ -97,7 +98,7 @@ def test_samples_are_repeatable_and_do_not_favor_low_ids(spark):
 def test_other_tools_can_read_the_exported_customers(spark, awkward_dir, tmp_path):
     rows = exports.export_segmented_customers(spark, awkward_dir, str(tmp_path)).collect()
     notes = {}
-    for file in Path(VersionedFolder(spark, tmp_path).latest(), "customers").glob("part-*"):
+    for file in Path(tmp_path, "customers").glob("part-*"):
         header, *lines = csv.reader(io.StringIO(file.read_bytes().decode(), newline=""))
         assert ",".join(header) == f"{HEADER},mall_id,notes,Segment"
         notes |= {int(line[0]): line[6] or None for line in lines}
@@ -107,9 +108,16 @@ def test_other_tools_can_read_the_exported_customers(spark, awkward_dir, tmp_pat
 def test_a_second_summary_export_replaces_the_first(spark, awkward_dir, small_dir, tmp_path):
     exports.export_segment_summary(spark, awkward_dir, str(tmp_path))
     rows = exports.export_segment_summary(spark, small_dir, str(tmp_path)).collect()
-    header, *lines = text_in(f"{VersionedFolder(spark, tmp_path).latest()}/summary").splitlines()
+    header, *lines = text_in(tmp_path / "summary").splitlines()
     assert header == "Segment,Persona,Customers,Percentage,Profile,Key Characteristics,Strategy"
     assert [int(line.partition(",")[0]) for line in lines] == sorted(row.segment for row in rows)
+    assert spark.read.csv(str(tmp_path), header=True, recursiveFileLookup=True).count() == len(rows)
+
+
+def test_an_export_leaves_a_strangers_folder_alone(spark, awkward_dir, tmp_path):
+    (tmp_path / "summary").mkdir()
+    with pytest.raises(SettingsError, match="not an earlier export"):
+        exports.export_segment_summary(spark, awkward_dir, str(tmp_path))
 
 
 def test_the_insights_file_has_its_blocks_in_order(spark, data_dir, tmp_path):
@@ -152,6 +160,9 @@ def test_grades_change_at_their_thresholds(spark):
 
     bands = graded(lambda value: grades.band(value, 40, 70), 39, 40, 70, 71, None, np.nan)
     assert bands == ["low", "mid", "mid", "high", "mid", "mid"]
+    sentences = graded(grades.stability_sentence, 0.9, 0.75, 0.749)
+    assert sentences[0].startswith("With a mean ARI of 0.900, the segmentation is highly stable")
+    assert "mostly stable" in sentences[1] and "potentially unstable" in sentences[2]
     qualities = graded(grades.silhouette_quality, 0.7, 0.5, 0.25, 0.24, None)
     assert qualities == ["strong", "reasonable", "weak", "poor", None]
     assert graded(grades.stability_verdict, 0.9, 0.75, 0.74) == ["highly_stable", "mostly_stable", "unstable"]

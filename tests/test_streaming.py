@@ -12,11 +12,10 @@ from segmill.queries import streams, streams_sql
 from segmill.queries.inputs import Inputs
 from segmill.queries.inputs_sql import REQUESTS
 from segmill.runtime import small_table
-from segmill.sinks.versions import UpsertTable, VersionedFolder
+from segmill.sinks.versions import AppendLog, UpsertTable, VersionedFolder
 from segmill.sources.tables import stream_table
-from segmill.sources.uploads import stream_upload_folder
 from segmill.streaming.requests import score_stream
-from segmill.streaming.uploads import take_in_uploads
+from segmill.streaming.uploads import take_in_folder
 from tests import brute_force as brute
 from tests.awkward_tables import HEADER, awkward_rows, write_table
 from tests.comparing import assert_same_rows, rows_of, sql_rows
@@ -76,14 +75,16 @@ def test_centers_recover_from_an_untypical_first_batch(spark, tmp_path, monkeypa
 
 def test_a_running_stream_picks_up_csv_files_as_they_arrive(spark, tmp_path):
     (inbox := tmp_path / "inbox").mkdir()
-    job = take_in_uploads(stream_upload_folder(spark, str(inbox)), str(tmp_path / "out"), every="1 second")
+    job = take_in_folder(spark, str(inbox), str(tmp_path / "out"), every="1 second")
     try:
         for count, lines in enumerate(["1,Male,30,40,50\n2,Male,31,41,51", "2,Female,32,42,52"], start=1):
             (tmp_path / "draft").write_text(f"{HEADER}\n{lines}")
             (tmp_path / "draft").rename(inbox / f"{count}.csv")
+            (inbox / f"blank{count}.csv").touch()
             job.query.processAllAvailable()
-            totals = job.read().select("files_accepted", "rows_loaded", "customers")
-            assert totals.collect() == [(count, count + 1, 2)]
+            totals = job.read().select("files_accepted", "files_refused", "rows_loaded", "customers")
+            assert totals.collect() == [(count, count, count + 1, 2)]
+            assert all("/totals/" in file for file in totals.inputFiles())
     finally:
         job.query.stop()
 
@@ -108,3 +109,12 @@ def test_upserts_are_merged_across_snapshots_and_replays(spark, tmp_path):
         table.upsert(small_table(spark, changes.items(), "key string, value int"), batch_id)
         expected |= changes
         assert sorted(table.read().collect()) == sorted(expected.items())
+
+
+def test_a_long_history_is_read_from_a_few_merged_folders(spark, tmp_path):
+    log = AppendLog(spark, str(tmp_path), merge_every=3)
+    for number in [0, 1, 2, 2, *range(3, 10), None]:
+        log.append({"rows": small_table(spark, [(len(log) if number is None else number,)], "n int")}, number)
+    rows = log.read("rows")
+    assert len(log) == 11 and sorted(row.n for row in rows.collect()) == list(range(11))
+    assert len({file.rpartition("/")[0] for file in rows.inputFiles()}) == 3

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkRuntimeError
 
 from segmill.errors import DataError
 from segmill.operators import contrasts
@@ -16,9 +17,11 @@ from segmill.queries import scoring, workflows
 from segmill.queries.inputs import Inputs
 from segmill.queries.inputs_sql import REQUESTS, UPLOADS
 from segmill.queries.scoring_sql import VALIDATE_SAVED_MODELS
+from segmill.sinks import artifacts
 from segmill.sinks.artifacts import ModelStore
 from segmill.sinks.versions import VersionedFolder
 from tests import brute_force as brute
+from tests.awkward_tables import write_awkward_tables
 from tests.comparing import rows_of, sql_rows, text_in
 
 ANALYSES = {"metrics", "segment_profiles", "persona_profiles", "differences", "separation", "insights"}
@@ -99,7 +102,8 @@ def test_the_full_report_covers_every_segment(spark, awkward_dir, tmp_path):
     tables = published(spark, tmp_path)
     assert text_in(tables["report"]) == "\n".join(lines) + "\n"
     (best,) = [line.split(",") for line in text_in(tables["k_scores"]).splitlines() if line.endswith("true")]
-    assert lines[3:5] == [f"Best number of segments: {best[0]}", f"Best silhouette: {float(best[2]):.4f}"]
+    assert lines[3] == f"Best number of segments: {best[0]}"
+    assert lines[4] == f"Best silhouette: {float(best[2]):.3f} (estimated to within 0.005)"
     assert sum(line.startswith("Cluster ") for line in lines) == int(best[0])
 
 
@@ -221,3 +225,26 @@ def test_an_absent_or_unreadable_model_is_retrained(spark, awkward_dir, tmp_path
         file.write_bytes(b"not parquet")
     assert deployment.start_scorers(store, lambda: model).first().start == "retrained"
     assert deployment.start_scorers(store, fail).first().start == "reused"
+
+
+def test_a_passing_failure_replaces_no_sound_model(spark, awkward_dir, tmp_path, monkeypatch):
+    def disk_full(df):
+        raise PySparkRuntimeError("made to fail: no space left on device")
+
+    store = ModelStore(spark, str(tmp_path))
+    store.save(Inputs(spark, awkward_dir).table("saved_models"))
+    with monkeypatch.context() as broken, pytest.raises(PySparkRuntimeError, match="no space"):
+        broken.setattr(artifacts, "checkpoint", disk_full)
+        deployment.start_scorers(store, fail)
+    assert deployment.start_scorers(store, fail).first().start == "reused"
+
+
+def test_valid_configs_never_fail_for_equal_points_or_a_tiny_eps(spark, tmp_path):
+    shoppers = [(n, 1, None, None, 10.0 * (n % 4), 50, None) for n in range(40)]
+    names = ["kmeans", "gmm", "agglomerative", "dbscan"]
+    configs = [(n, name, None, None, None, 1e-20, None, None) for n, name in enumerate(names)]
+    write_awkward_tables(tmp_path, shoppers=shoppers, candidate_configs=configs)
+    rows = sorted(workflows.run_candidate_configs(spark, str(tmp_path)).collect())
+    split = (5, 0, [10, 10, 10, 9, 1])
+    assert {row.status for row in rows} == {"done"}
+    assert [row[3:] for row in rows] == [(*split, 0.0), (*split, None), (*split, None), (4, 0, [10] * 4, None)]
