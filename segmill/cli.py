@@ -8,6 +8,7 @@ import pkgutil
 import sys
 from collections.abc import Callable, Sequence
 from dataclasses import fields
+from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,18 +16,20 @@ from segmill import queries
 from segmill.errors import NotFittedError, SegmentationError, SettingsError
 from segmill.operators.clustering.settings import Settings
 from segmill.operators.customers import CustomerBase
-from segmill.operators.models import live_model
+from segmill.operators.metrics.silhouette import MAX_ERROR, Accuracy
+from segmill.operators.models import ScoringModel, live_model
 from segmill.operators.personas import PersonaBook
 from segmill.plans import deployment, experiments, ingest, segmentation
 from segmill.queries.inputs import Inputs
-from segmill.schema import CUSTOMER_ID
+from segmill.schema import CLUSTER_FEATURES
 from segmill.sinks.artifacts import ModelStore
 from segmill.sinks.files import write_parquet
-from segmill.sources.customers import read_customers
+from segmill.sources.customers import read_customers, read_new_records
+from segmill.sources.uploads import read_upload_folder
 
 _PATHS = {
     "customers": "a customer table: a .csv path, or Parquet",
-    "records": "new customer records, in the format of a customer table",
+    "records": "new customer records, like a customer table but with optional ids",
     "inbox": "a folder of CSV files, each with its own header",
     "model": "the folder that holds the scoring model",
     "output": "the folder to publish the results in",
@@ -44,7 +47,9 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("segmill").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName(f"segmill {args.command}").getOrCreate()
+    builder = SparkSession.builder.appName(f"segmill {args.command}")
+    # Spark then frees each of the job's own checkpoints once nothing refers to it.
+    spark = builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", "true").getOrCreate()
     try:
         args.run(spark, args).show(args.show, truncate=False)
     except SegmentationError as error:
@@ -66,8 +71,9 @@ def available_queries() -> dict[str, Callable[..., DataFrame]]:
 
 def _segment(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Cluster a customer table, and publish its segments, scores, profiles and insights."""
-    customers = read_customers(spark, args.customers)
-    segments = segmentation.run_segmentation(customers, _personas(spark, args), _settings(args), args.output)
+    customers, book = read_customers(spark, args.customers), _personas(spark, args)
+    accuracy = Accuracy(args.silhouette, args.max_error)
+    segments = segmentation.run_segmentation(customers, book, _settings(args), args.output, args.features, accuracy)
     return segments.select(*_SEGMENT_COLUMNS).orderBy("segment")
 
 
@@ -98,16 +104,16 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _score(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Give new customer records a segment, persona and strategy from the saved model."""
-    store, book = ModelStore(spark, args.model), _personas(spark, args)
+    book = _personas(spark, args)
+    model = _saved_model(spark, args, book)
+    return deployment.score_requests(read_new_records(spark, args.records), model, args.output, book.catalog)
 
-    def train():
-        return deployment.train_model(read_customers(spark, args.retrain_on), book.rules)
 
-    model = live_model(deployment.start_scorers(store, train) if args.retrain_on else store.load())
-    if not model.can_score:
-        raise NotFittedError(f"There is no usable model in {args.model}; train one first.")
-    requests = read_customers(spark, args.records).selectExpr(f"{CUSTOMER_ID} AS request_id", "*")
-    return deployment.score_requests(requests, model, args.output, book.catalog)
+def _score_files(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Score each line of a folder of CSV files with the saved model, and set the unsound files aside."""
+    book = _personas(spark, args)
+    model = _saved_model(spark, args, book)
+    return deployment.score_files(read_upload_folder(spark, args.inbox), model, book.catalog, args.output)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -121,6 +127,17 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return write_parquet(result, args.save) if args.save else result
 
 
+def _saved_model(spark: SparkSession, args: argparse.Namespace, book: PersonaBook) -> ScoringModel:
+    def train():
+        return deployment.train_model(read_customers(spark, args.retrain_on), book.rules)
+
+    store = ModelStore(spark, args.model)
+    model = live_model(deployment.start_scorers(store, train) if args.retrain_on else store.load())
+    if not model.can_score:
+        raise NotFittedError(f"There is no usable model in {args.model}; train one first.")
+    return model
+
+
 def _settings(args: argparse.Namespace) -> Settings:
     return Settings(**{field.name: getattr(args, field.name) for field in fields(Settings)})
 
@@ -137,25 +154,29 @@ def _parser() -> argparse.ArgumentParser:
     personas.add_argument("--personas", help="a folder of persona tables to replace the built-in ones")
     settings = argparse.ArgumentParser(add_help=False)
     for field in fields(Settings):
-        kind = int if field.default is None else type(field.default)
+        kind = get_args(field.type)[0] if field.default is None else field.type
         flag = f"--{field.name.replace('_', '-')}"
         settings.add_argument(flag, type=kind, default=field.default, help="default: %(default)s")
 
     def add(run, paths, options=()):
-        command = commands.add_parser(run.__name__[1:], help=run.__doc__, parents=options)
+        command = commands.add_parser(run.__name__[1:].replace("_", "-"), help=run.__doc__, parents=options)
         for name in paths:
             command.add_argument(name, help=_PATHS[name])
         command.add_argument("--show", type=int, default=20, help="rows of the result to print")
         command.set_defaults(run=run)
         return command
 
-    add(_segment, ["customers", "output"], [settings, personas])
+    segment = add(_segment, ["customers", "output"], [settings, personas])
+    segment.add_argument("--features", nargs="+", default=CLUSTER_FEATURES, help="numeric columns to cluster on")
+    segment.add_argument("--silhouette", choices=["estimate", "exact"], default="estimate")
+    segment.add_argument("--max-error", type=float, default=MAX_ERROR, help="of an estimated silhouette")
     add(_compare, ["customers", "output"])
     add(_load, ["inbox", "output"])
     add(_report, ["inbox", "output"], [personas])
     add(_train, ["customers", "model"], [settings, personas])
-    score = add(_score, ["records", "model", "output"], [personas])
-    score.add_argument("--retrain-on", help="a customer table to train on if the saved model is unusable")
+    for run, source in ((_score, "records"), (_score_files, "inbox")):
+        score = add(run, [source, "model", "output"], [personas])
+        score.add_argument("--retrain-on", help="a customer table to train on if the saved model is unusable")
     query = add(_query, [])
     query.add_argument("name", help="one of the names that 'segmill list' shows")
     query.add_argument("data", help="the folder of Parquet tables")

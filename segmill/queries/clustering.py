@@ -15,14 +15,14 @@ from segmill.operators.clustering.kmeans import fit_kmeans
 from segmill.operators.clustering.mixture import fit_mixtures, mixture_table
 from segmill.operators.clustering.points import PointSet
 from segmill.operators.clustering.settings import COVARIANCE_TYPES, METRICS, Settings
-from segmill.operators.clustering.single_linkage import single_linkage
+from segmill.operators.customers import CustomerBase
 from segmill.operators.metrics import tuning
 from segmill.operators.relational.joins import lookup
 from segmill.plans import fits, malls
 from segmill.plans.preparation import fit_on_customers
 from segmill.queries.inputs import Inputs, output_folder
 from segmill.runtime import run_together, store, union_all
-from segmill.schema import CUSTOMER_ID, SEGMENT
+from segmill.schema import CUSTOMER_ID, NUMERIC_FEATURES, SEGMENT
 
 log = logging.getLogger(__name__)
 
@@ -32,6 +32,7 @@ SEGMENT_COUNTS = range(2, 11)
 DBSCAN_GRID = list(product((0.05, 0.1, 0.25, 0.5), (4, 50)))
 
 COSINE_DBSCAN = Settings("dbscan", eps=0.62, min_samples=4, metric="cosine")
+COSINE_AVERAGE = Settings("agglomerative", linkage="average", metric="cosine")
 
 _CENTER = ("center[0] AS center_income", "center[1] AS center_spending")
 
@@ -67,13 +68,13 @@ def kmeans_k_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kmeans_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell whether ten independent k-means fits find the same five segments."""
-    return tuning.kmeans_stability(Inputs(spark, data_dir).base().points)
+    return tuning.kmeans_stability(Inputs(spark, data_dir).base().points).drop("reading")
 
 
 def kmeans_per_mall(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit every mall its own k-means segments, all in one job."""
     shoppers = Inputs(spark, data_dir).table("shoppers")
-    return malls.segment_malls(shoppers, output_folder(spark, output_dir, "mall-segments"))
+    return malls.segment_malls(shoppers, output_folder(spark, output_dir, "mall-segments")).drop("converged")
 
 
 def gmm_soft_membership(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -140,12 +141,19 @@ def agglomerative_average(spark: SparkSession, data_dir: str) -> DataFrame:
 def agglomerative_single(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut the customers into five groups at the widest gaps, which exposes isolated ones."""
     base = Inputs(spark, data_dir).base()
-    labels = single_linkage(base.points, Settings("agglomerative", linkage="single"))
-    sizes = store(labels.table.compact.groupBy(SEGMENT).agg(F.sum("weight").alias("segment_size")))
-    sized = lookup(labels.label(base.rows), sizes, [SEGMENT])
+    fit = cluster(base.points, Settings("agglomerative", linkage="single"))
+    sizes = store(fit.points.groupBy(SEGMENT).agg(F.sum("weight").alias("segment_size")))
+    sized = lookup(fit.label(base.rows), sizes, [SEGMENT])
     return sized.select(CUSTOMER_ID, SEGMENT, "segment_size")
 
 
+def segment_by_cosine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Group customers by the direction in which their age, income and spending differ from the average."""
+    base = CustomerBase.of(Inputs(spark, data_dir).table("shoppers"), features=NUMERIC_FEATURES)
+    labeled = fits.segments_with_centers(base, COSINE_AVERAGE, output_folder(spark, output_dir, "directions"))
+    return labeled.select(CUSTOMER_ID, SEGMENT, "start_group")
+
+
 def dbscan_segments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Find the dense regions of customers, and mark everyone else as noise."""
     folder = output_folder(spark, output_dir, "dense-regions")

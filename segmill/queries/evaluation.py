@@ -36,7 +36,9 @@ def silhouette_by_centers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calinski_harabasz_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each run's spread into within and between segments, and give their ratio."""
-    scores = dispersion.calinski_harabasz(Inputs(spark, data_dir).labeled_points())
+    inputs = Inputs(spark, data_dir)
+    spreads = dispersion.segment_spreads(members_of(inputs.labels(), inputs.base().rows), len(CLUSTER_FEATURES))
+    scores = dispersion.calinski_harabasz(spreads.repartition(RUN))
     return scores.select(RUN, "n", "k", "within_ss", "between_ss", "calinski_harabasz")
 
 

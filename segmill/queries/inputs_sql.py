@@ -87,15 +87,16 @@ DISTANCE = """sqrt(
     pow((coalesce(annual_income, income.median) - income.mean) / income.scale - center[1], 2)
     + pow((coalesce(spending_score, spending.median) - spending.mean) / spending.scale - center[2], 2))"""
 
+# The values of a customer record that are out of range.
+PROBLEMS = """[problem FOR problem IN [
+    if(age NOT BETWEEN 10 AND 100, 'age', NULL),
+    if(annual_income NOT BETWEEN 1 AND 200, 'annual_income', NULL),
+    if(spending_score NOT BETWEEN 1 AND 100, 'spending_score', NULL)] IF problem IS NOT NULL]"""
+
 # Every request once with its problems, and the valid ones.
-REQUESTS = """
+REQUESTS = f"""
 requests AS (
-    SELECT DISTINCT *, coalesce(requested_at, received_at) AS as_of,
-           [problem FOR problem IN [
-               if(age NOT BETWEEN 10 AND 100, 'age', NULL),
-               if(annual_income NOT BETWEEN 1 AND 200, 'annual_income', NULL),
-               if(spending_score NOT BETWEEN 1 AND 100, 'spending_score', NULL)]
-            IF problem IS NOT NULL] AS problems
+    SELECT DISTINCT *, coalesce(requested_at, received_at) AS as_of, {PROBLEMS} AS problems
     FROM score_requests),
 valid AS (SELECT * FROM requests WHERE len(problems) = 0)"""
 

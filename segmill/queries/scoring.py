@@ -9,7 +9,7 @@ from segmill.operators.personas import CENTER_COLUMNS
 from segmill.plans import deployment
 from segmill.queries.inputs import Inputs, output_folder
 from segmill.runtime import collect_bounded
-from segmill.schema import CLUSTER_FEATURES, SEGMENT
+from segmill.schema import CLUSTER_FEATURES, CUSTOMER_ID, SEGMENT
 from segmill.sinks.artifacts import ModelStore
 
 
@@ -76,6 +76,15 @@ def score_new_customers(spark: SparkSession, data_dir: str, output_dir: str | No
     )
 
 
+def score_uploaded_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Score each line of the uploaded files with the live model, also where ids are absent or repeat."""
+    inputs, folder = Inputs(spark, data_dir), output_folder(spark, output_dir, "scored-files")
+    files, catalog = inputs.table("upload_files"), inputs.table("persona_catalog")
+    lines = deployment.score_files(files, inputs.live_model(), catalog, folder)
+    outcome = SEGMENT, "distance", "persona_key", "persona_name", "strategy"
+    return lines.select("file_id", "line_number", CUSTOMER_ID, "problems", *outcome)
+
+
 def score_with_model_in_force(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each valid request with the model that was live when it was made."""
     inputs = Inputs(spark, data_dir)

@@ -1,6 +1,6 @@
 """The results of the scoring queries in DuckDB SQL."""
 
-from segmill.queries.inputs_sql import CUSTOMERS, DISTANCE, MODELS, REQUESTS, SCORED
+from segmill.queries.inputs_sql import CUSTOMERS, DISTANCE, MODELS, PROBLEMS, REQUESTS, SCORED, UPLOADS
 
 _PLACED = f"""{CUSTOMERS}, {MODELS},
 placed AS (
@@ -20,6 +20,19 @@ WITH {SCORED}
 SELECT request_id, customer_id, segment, distance, persona_key, persona_name, strategy
 FROM scored LEFT JOIN persona_catalog USING (persona_key)"""
 
+_UPLOADS_WITH_OPTIONAL_IDS = UPLOADS.replace("FILTER (NOT present)", "FILTER (NOT present AND place > 1)")
+
+SCORE_UPLOADED_FILES = f"""
+WITH {MODELS}, {_UPLOADS_WITH_OPTIONAL_IDS},
+placed AS (
+    SELECT *, {PROBLEMS} AS problems, {DISTANCE} AS distance, len(problems) = 0 AS is_valid
+    FROM loaded, options WHERE recency = 1
+    QUALIFY row_number() OVER (PARTITION BY file_id, line ORDER BY distance, segment) = 1)
+SELECT file_id, line AS line_number, customer_id, problems, if(is_valid, segment, NULL) AS segment,
+       if(is_valid, distance, NULL) AS distance, if(is_valid, placed.persona_key, NULL) AS persona_key,
+       persona_name, strategy
+FROM placed LEFT JOIN persona_catalog ON is_valid AND persona_catalog.persona_key = placed.persona_key"""
+
 SCORE_WITH_MODEL_IN_FORCE = f"""
 WITH {MODELS}, {REQUESTS},
 dated AS (

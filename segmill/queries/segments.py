@@ -1,15 +1,17 @@
 """Queries that describe and name the stored segments."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from segmill.operators import contrasts, insights, profiles
-from segmill.operators.customers import members_of
+from segmill.operators.customers import members_of, with_visits
 from segmill.operators.personas import CENTER_COLUMNS, with_center_quartiles, with_quartiles
 from segmill.operators.relational.quantiles import sketch
 from segmill.plans import exports
 from segmill.queries.inputs import Inputs, output_folder
 from segmill.runtime import store
-from segmill.schema import ATTRIBUTES, CLUSTER_FEATURES, CUSTOMER_ID, NUMERIC_FEATURES, RUN_SEGMENT
+from segmill.schema import ATTRIBUTES, CLUSTER_FEATURES, CUSTOMER_ID, NUMERIC_FEATURES, RUN_SEGMENT, VISITS
 
 _BAND_LIMITS = ("income_q1", "income_q3", "spending_q1", "spending_q3")
 _PERSONA = ("income_band", "spending_band", "persona_key")
@@ -100,14 +102,26 @@ def segment_vs_overall(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def feature_separation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank age, income and spending by how strongly they separate each run's segments."""
-    return contrasts.separation(Inputs(spark, data_dir).members(NUMERIC_FEATURES))
+    totals = profiles.segment_totals(Inputs(spark, data_dir).members(NUMERIC_FEATURES))
+    return contrasts.separation(profiles.feature_moments(totals))
+
+
+def profile_chosen_features(
+    spark: SparkSession, data_dir: str, features: Sequence[str] = (*NUMERIC_FEATURES, VISITS)
+) -> DataFrame:
+    """Give each segment's profile and difference from its run for every listed feature, with the feature's F."""
+    inputs = Inputs(spark, data_dir)
+    stored = [name for name in features if name in inputs.table("shoppers").columns]
+    customers = with_visits(inputs.customers(stored), inputs.table("score_requests"))
+    return profiles.feature_profiles(members_of(inputs.labels(), customers), features)
 
 
 def analytical_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive six findings for each run: five leading segments and one correlation."""
     inputs = Inputs(spark, data_dir)
     base = inputs.base()
-    return insights.findings(members_of(inputs.labels(), base.customers), base.statistics)
+    totals = profiles.segment_totals(members_of(inputs.labels(), base.customers))
+    return insights.findings(totals, base.statistics)
 
 
 def insight_cards(spark: SparkSession, data_dir: str) -> DataFrame:

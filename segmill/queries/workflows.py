@@ -1,12 +1,19 @@
 """Queries that run a whole job, from raw tables to a published output folder."""
 
+from collections.abc import Sequence
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from segmill.operators.clustering.settings import Settings
-from segmill.operators.personas import CENTER_COLUMNS
+from segmill.operators.customers import with_visits
+from segmill.operators.features import center_column
+from segmill.operators.personas import CENTER_COLUMNS, PersonaBook
 from segmill.plans import deployment, experiments, segmentation
 from segmill.queries.inputs import Inputs, output_folder
-from segmill.schema import SEGMENT
+from segmill.schema import CUSTOMER_ID, NUMERIC_FEATURES, SEGMENT, VISITS
+from segmill.sinks.versions import VersionedFolder
 
 
 def segment_customers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -22,6 +29,24 @@ def segment_customers(spark: SparkSession, data_dir: str, output_dir: str | None
     return segments.select(SEGMENT, *CENTER_COLUMNS, *figures, "persona_key", "persona_name")
 
 
+def segment_on_chosen_features(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    features: Sequence[str] = (*NUMERIC_FEATURES, VISITS),
+) -> DataFrame:
+    """Make five k-means segments on the listed features, and say how strongly each feature drives them."""
+    inputs, folder = Inputs(spark, data_dir), output_folder(spark, output_dir, "segmentation")
+    customers = with_visits(inputs.as_stored("shoppers").dropDuplicates([CUSTOMER_ID]), inputs.table("score_requests"))
+    book = replace(PersonaBook.default(spark), rules=inputs.persona_rules())
+    segments = segmentation.run_segmentation(customers, book, Settings(), folder, features)
+    separation = spark.read.parquet(f"{VersionedFolder(spark, folder).latest()}/separation")
+    ratios = dict(separation.select("feature", "f_ratio").collect())
+    f_ratios = F.lit([ratios.get(name) for name in features]).cast("array<double>").alias("f_ratios")
+    center = F.array(*map(center_column, features)).alias("center")
+    return segments.select(SEGMENT, center, "customers", "inertia", "persona_key", f_ratios)
+
+
 def segment_uploaded_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Validate the uploaded files, choose the number of segments, cluster, name and report."""
     inputs = Inputs(spark, data_dir)
@@ -53,7 +78,7 @@ def run_candidate_configs(spark: SparkSession, data_dir: str, output_dir: str |
 def compare_default_suite(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit, score and rank the seven standard candidates; place 1 is the recommendation."""
     folder = output_folder(spark, output_dir, "comparison")
-    return experiments.compare_candidates(Inputs(spark, data_dir).base(), folder).ranking
+    return experiments.compare_candidates(Inputs(spark, data_dir).base(), folder).ranking.drop("silhouette_error")
 
 
 def deploy_recommended_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

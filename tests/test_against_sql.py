@@ -29,6 +29,7 @@ NEED_A_MODEL = [
     "mall_persona_mix",
     "model_change_impact",
     "score_new_customers",
+    "score_uploaded_files",
     "score_with_model_in_force",
     "stream_daily_segment_sizes",
     "stream_feature_drift",

@@ -42,6 +42,23 @@ def test_a_csv_table_is_segmented_with_the_built_in_personas(spark, inbox, tmp_p
     assert sizes == {"mainstream": 40, "budget": 8, "impulsive": 8, "saver": 8, "vip": 8}
 
 
+def test_features_and_an_exact_silhouette_can_be_chosen(spark, inbox, tmp_path):
+    options = "--features", "age", "spending_score", "--silhouette", "exact", "--algorithm", "gmm"
+    assert run("segment", inbox / "customers.csv", tmp_path / "out", *options) == 0
+    folder = VersionedFolder(spark, tmp_path / "out")
+    assert "center_age" in folder.read_all("segments").columns
+    assert folder.read_all("metrics").first().silhouette_error == 0
+
+
+def test_records_need_no_ids_of_their_own(spark, inbox, tmp_path):
+    assert run("train", inbox / "customers.csv", tmp_path / "model") == 0
+    (inbox / "guests.csv").write_text(f"{HEADER}\n,Male,30,130,95\n,Male,30,130,95\n-1,Male,30,20,5\n-1,Male,30,20,95")
+    (inbox / "nameless.csv").write_text(f"{HEADER.partition(',')[2]}\nMale,30,130,95")
+    for command, source, lines in [("score", "guests.csv", 4), ("score", "nameless.csv", 1), ("score-files", "", 77)]:
+        assert run(command, inbox / source, tmp_path / "model", tmp_path / "out") == 0
+        assert spark.read.parquet(f"{VersionedFolder(spark, tmp_path / 'out').latest()}/scored").count() == lines
+
+
 def test_new_records_are_scored_once_a_model_is_trained(spark, inbox, tmp_path, capsys):
     records = tmp_path / "new.csv"
     records.write_text(f"{HEADER}\n1,Male,30,130,95\n2,Male,300,130,0\n")
