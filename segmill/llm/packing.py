@@ -48,7 +48,7 @@ def pack_documents(
     end_id: int,
     tiers: Sequence[int] = (128, 512, 2048),
     ranks: int = 8,
-    block_bytes: int = 16 << 20,
+    block_bytes: int = 32 << 20,
 ) -> DataFrame:
     """Pack each document's ids, followed by ``end_id``, into sequences of the context sizes in ``tiers``.
 

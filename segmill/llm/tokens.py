@@ -5,7 +5,9 @@ Token ids are kept as little-endian unsigned 32-bit integers in a binary value,
 
 import json
 import os
+import string
 from collections.abc import Callable
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -13,14 +15,26 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 from segmill.errors import SettingsError
-from segmill.llm.batches import BY_WHITESPACE, cut, joined
+from segmill.llm.batches import WHITESPACE, cut, joined
 
 ID_TYPE = np.dtype("<u4")
 
 # What a task's remembered words may weigh, and what one weighs besides its bytes and ids.
-CACHE_BYTES = 64 << 20
+CACHE_BYTES = 96 << 20
 _ENTRY_BYTES = 120
 
+# The library slows down on long inputs.
+_WORDS_PER_CALL = 64
+
+# ASCII bytes by what a piece can consist of; 0 is any other byte.
+_BLANK, _ALPHANUMERIC, _PUNCTUATION = 1, 2, 3
+_MEMBERS = {
+    _BLANK: WHITESPACE,
+    _ALPHANUMERIC: (string.ascii_letters + string.digits).encode(),
+    _PUNCTUATION: string.punctuation.encode(),
+}
+_KINDS = bytes(sum(kind for kind, members in _MEMBERS.items() if byte in members) for byte in range(256))
+
 WordEncoder = Callable[[list[bytes]], list[bytes]]
 
 
@@ -35,8 +49,9 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
 class TextEncoder:
     """Turns a binary array of texts into one of ids, for tokenizers that split like GPT-2.
 
-    Their pieces never run on from a visible character into whitespace. Texts are cut at such places, and
-    only the words that the task has not seen lately go to the encoder, which is built on first use.
+    Their pieces never run on from a visible character into whitespace, or from a letter into punctuation.
+    Texts are cut at such places, and only the words that the task has not seen lately go to the encoder,
+    which is built on first use.
     """
 
     def __init__(self, build: Callable[[], WordEncoder]):
@@ -74,6 +89,9 @@ def library_encoder(path: str | Path) -> TextEncoder:
     is_plain = split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split["add_prefix_space"]
     if not is_plain or settings.get("normalizer") or not all(t["special"] for t in settings["added_tokens"]):
         raise SettingsError(f"{path} is not a plain byte-level tokenizer.")
+    vocabulary = settings["model"]["vocab"]
+    token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
+    token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
 
     def build():
         tokenizer = Tokenizer.from_str(definition)
@@ -83,9 +101,13 @@ def library_encoder(path: str | Path) -> TextEncoder:
 
         def encode(words):
             strings = [word.decode(errors="replace") for word in words]
-            encoding = tokenizer.encode(strings, is_pretokenized=True, add_special_tokens=False)
-            bounds = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
-            return cut(np.array(encoding.ids, ID_TYPE), bounds * ID_TYPE.itemsize).to_numpy(False).tolist()
+            ids = []
+            for some in batched(strings, _WORDS_PER_CALL):
+                ids += tokenizer.encode_batch_fast([some], is_pretokenized=True, add_special_tokens=False)[0].ids
+            # The tokens of a word cover exactly its bytes, which tells where the next word's begin.
+            ids, word_ends = np.array(ids, ID_TYPE), np.cumsum([0, *(len(word.encode()) for word in strings)])
+            bounds = np.searchsorted(np.cumsum(token_bytes[ids]), word_ends, "right")
+            return cut(ids, bounds * ID_TYPE.itemsize).to_numpy(False).tolist()
 
         return encode
 
@@ -93,12 +115,13 @@ def library_encoder(path: str | Path) -> TextEncoder:
 
 
 def _word_edges(data: bytes, bounds: np.ndarray) -> np.ndarray:
-    """The bounds of the texts, and the places where ASCII whitespace follows a character that is no space."""
-    blank = np.frombuffer(data.translate(BY_WHITESPACE), np.uint8) == 0
-    places = np.flatnonzero(blank[1:] & ~blank[:-1]) + 1
+    """The bounds of the texts, and the places in them where a piece is sure to end."""
+    kinds = np.frombuffer(data.translate(_KINDS), np.uint8)
+    places = np.flatnonzero((kinds[1:] == _BLANK) & (kinds[:-1] != _BLANK)) + 1
     # The other Unicode spaces take two bytes from C2, or three from E1 to E3. Not to cut is always safe.
     second_last, third_last = (np.frombuffer(data, np.uint8).take(places - n, mode="clip") for n in (2, 3))
     unsure = (second_last == 0xC2) | ((third_last >= 0xE1) & (third_last <= 0xE3))
     is_edge = np.zeros(len(data) + 1, bool)
+    is_edge[1:-1] = (kinds[1:] == _PUNCTUATION) & (kinds[:-1] == _ALPHANUMERIC)
     is_edge[places[~unsure]] = is_edge[bounds] = True
     return np.flatnonzero(is_edge)
