@@ -2,6 +2,9 @@
 
 from typing import NamedTuple
 
+# The family of texts that grant nothing.
+RESERVED = "proprietary"
+
 
 class Family(NamedTuple):
     """The ``names`` by which texts refer to a family, and the ``notices`` that its licenses prescribe."""
@@ -82,7 +85,7 @@ FAMILIES = {
             "This work is dedicated to the public domain.",
         ),
     ),
-    "proprietary": Family(
+    RESERVED: Family(
         ("proprietary license", "End User License Agreement"),
         (
             "All rights reserved.",

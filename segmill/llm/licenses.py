@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmill.llm.documents import doc_id, text_string
-from segmill.llm.license_templates import FAMILIES, GRANTS, LOOKALIKES, Family
+from segmill.llm.license_templates import FAMILIES, GRANTS, LOOKALIKES, RESERVED, Family
 from segmill.runtime import checkpoint
 
 UNKNOWN = "unknown"
@@ -25,6 +25,11 @@ _PARAGRAPH_BREAK = r"\n(?:\s*\n|(?<![\p{L}\p{N},]\r?\n))"
 
 _NOT_A_WORD = r"[^\p{L}\p{N}]+"
 
+_MODEL = (
+    "classes array<string>, intercepts array<double>, templates array<array<array<string>>>, "
+    "buckets array<map<string, array<double>>>"
+)
+
 # The share of the examples that is kept from the fit and calibrates it.
 _HOLDOUT = 0.2
 
@@ -50,61 +55,28 @@ class LicenseClassifier:
         that is more likely a license than not: its number from 0, the likeliest ``family`` with its
         ``probability``, the ``similarity`` to that family (the largest share of a template's word pairs that
         it has), and whether that is ``confirmed`` by reaching ``min_similarity``. ``families`` are the
-        confirmed ones in order of appearance, and ``license`` is the first of them or else ``UNKNOWN``.
+        confirmed ones in order of appearance, and ``license`` is the first of them or else ``UNKNOWN``. Many
+        open licenses begin by reserving all rights, so that counts as the license only where it stands alone.
 
         Null and empty texts have no findings. Of equally likely families the one listed first wins. Null ids
         and repeated rows are scanned like any other, other columns are ignored, and an empty table gives no
         rows.
         """
-        classes = _constant(self.classes, "array<string>")
-        templates = _constant(self.templates, "array<array<array<string>>>")
-
-        def finding(grams, number, chances):
-            families = F.slice(chances, 2, len(self.classes))
-            best = F.array_position(families, F.array_max(families)).cast("int")
-            similarity = _similarity(grams, F.get(templates, best))
-            fields = {
-                "paragraph": number,
-                "family": F.get(classes, best),
-                "probability": F.array_max(families),
-                "similarity": similarity,
-                "confirmed": similarity >= min_similarity,
-            }
-            return F.when(F.get(chances, 0) < 0.5, F.struct(*(v.alias(name) for name, v in fields.items())))
-
-        def classify(grams, number):
-            return _let(self._probabilities(grams), lambda chances: finding(grams, number, chances))
-
         paragraphs = F.transform(_paragraphs(), lambda paragraph: _known_grams(paragraph, self.words))
-        findings = F.filter(F.transform(paragraphs, classify), lambda found: found.isNotNull())
-        scanned = docs.select(doc_id(), findings.alias("findings"))
+        findings = _let(self._as_constant(), lambda model: _findings(paragraphs, model))
+        judged = F.transform(findings, lambda found: found.withField("confirmed", found.similarity >= min_similarity))
+        scanned = docs.select(doc_id(), judged.alias("findings"))
         families = "array_distinct(filter(findings, found -> found.confirmed).family)"
-        return scanned.selectExpr(
-            "doc_id", f"coalesce(get({families}, 0), '{UNKNOWN}') AS license", f"{families} AS families", "findings"
-        )
+        first = f"coalesce(get(array_remove({families}, '{RESERVED}'), 0), get({families}, 0), '{UNKNOWN}')"
+        return scanned.selectExpr("doc_id", f"{first} AS license", f"{families} AS families", "findings")
 
-    def _probabilities(self, grams: Column) -> Column:
+    def _as_constant(self) -> Column:
         # Spark searches a map entry by entry, so the weights are hashed into an array of tiny maps.
         buckets = [{} for _ in self.weights]
         for gram, row in self.weights.items():
             buckets[zlib.crc32(gram.encode()) % len(buckets)][gram] = row
-        table = _constant(buckets, "array<map<string, array<double>>>")
-
-        def weights_of(gram):
-            return F.try_element_at(F.get(table, (F.crc32(gram) % len(buckets)).cast("int")), gram)
-
-        def add(logits, row):
-            return F.when(row.isNull(), logits).otherwise(F.zip_with(logits, row, lambda a, b: a + b))
-
-        def normalized(odds):
-            total = F.aggregate(odds, F.lit(0.0), lambda a, b: a + b)
-            return _let(total, lambda whole: F.transform(odds, lambda part: part / whole))
-
-        def softmax(logits):
-            odds = _let(F.array_max(logits), lambda top: F.transform(logits, lambda logit: F.exp(logit - top)))
-            return _let(odds, normalized)
-
-        return F.aggregate(F.transform(grams, weights_of), _constant(self.intercepts, "array<double>"), add, softmax)
+        model = {"classes": self.classes, "intercepts": self.intercepts, "templates": self.templates}
+        return _constant(model | {"buckets": buckets}, _MODEL)
 
 
 def train_license_classifier(
@@ -146,6 +118,46 @@ def train_license_classifier(
     return LicenseClassifier(classes, known_words, intercepts.round(4).tolist(), rows, templates)
 
 
+def _findings(paragraphs: Column, model: Column) -> Column:
+    """The findings among paragraphs that are given by their n-grams."""
+
+    def finding(grams, number, chances):
+        families = F.slice(chances, 2, F.size(chances))
+        best = F.array_position(families, F.array_max(families)).cast("int")
+        similarity = _similarity(grams, F.get(model["templates"], best))
+        found = F.struct(
+            number.alias("paragraph"),
+            F.get(model["classes"], best).alias("family"),
+            F.array_max(families).alias("probability"),
+            similarity.alias("similarity"),
+        )
+        return F.when(F.get(chances, 0) < 0.5, found)
+
+    def classify(grams, number):
+        return _let(_probabilities(grams, model), lambda chances: finding(grams, number, chances))
+
+    return F.filter(F.transform(paragraphs, classify), lambda found: found.isNotNull())
+
+
+def _probabilities(grams: Column, model: Column) -> Column:
+    def weights_of(gram):
+        bucket = F.get(model["buckets"], (F.crc32(gram) % F.size(model["buckets"])).cast("int"))
+        return F.try_element_at(bucket, gram)
+
+    def add(logits, row):
+        return F.when(row.isNull(), logits).otherwise(F.zip_with(logits, row, lambda a, b: a + b))
+
+    def normalized(odds):
+        total = F.aggregate(odds, F.lit(0.0), lambda a, b: a + b)
+        return _let(total, lambda whole: F.transform(odds, lambda part: part / whole))
+
+    def softmax(logits):
+        odds = _let(F.array_max(logits), lambda top: F.transform(logits, lambda logit: F.exp(logit - top)))
+        return _let(odds, normalized)
+
+    return F.aggregate(F.transform(grams, weights_of), model["intercepts"], add, softmax)
+
+
 def _background(docs: DataFrame, words: list[str], templates: list, most: int) -> list[list[str]]:
     """The known n-grams of at most ``most`` ordinary paragraphs, and of the empty one."""
     stride = max(1, docs.count() // max(most, 1))

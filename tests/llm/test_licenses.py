@@ -1,10 +1,13 @@
 """The license scanner on wordings that it was not trained on. The notices here are made up for the tests."""
 
+import time
+
 import pytest
 
 from segmill.llm.licenses import UNKNOWN, train_license_classifier
 from segmill.llm.queries import license_findings
-from tests.llm.corpora import documents, in_order, plan_of, prose, stored_rows, tuples
+from segmill.runtime import small_table
+from tests.llm.corpora import DOCUMENTS, documents, in_order, plan_of, prose, stored_rows, tuples
 
 STATEMENTS = {
     "Our toolkit comes to you under the MIT license, so enjoy it.": "MIT",
@@ -64,6 +67,15 @@ def test_each_paragraph_is_reported_and_needs_a_template_to_count(spark, classif
     assert all(0 < found.probability <= 1 for found in row.findings)
 
 
+def test_reserved_rights_give_way_to_a_grant_and_a_local_table_is_scanned_quickly(spark, classifier):
+    text = "Copyright (c) the authors. All rights reserved.\n\n" + "Use of this code is under a BSD License.\n" * 2000
+    started = time.monotonic()
+    (row,) = classifier.scan(small_table(spark, [(1, text)], DOCUMENTS)).collect()
+    assert (row.license, row.families) == ("BSD", ["proprietary", "BSD"])
+    # Spark evaluates this plan before it folds constants; parsing the model for each word would take minutes.
+    assert time.monotonic() - started < 60
+
+
 def test_the_scan_is_one_projection_without_python(spark, classifier, medium_dir):
     plan = plan_of(classifier.scan(spark.read.parquet(f"{medium_dir}/documents.parquet")))
     assert not any(word in plan for word in ("Exchange", "Python", "Arrow", "Pandas", "from_json"))
