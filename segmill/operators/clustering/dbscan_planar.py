@@ -48,7 +48,7 @@ def planar_dbscan(points: DataFrame, eps: Column, min_samples: Column, metric: s
         return cores.select(result)
     others = Sized(flagged.df.where("NOT is_core"), flagged.rows - flagged.figures["cores"])
     borders = _over_neighbors(others, cores, F.min("segment").alias("segment"), metric)
-    outskirts = others.df.join(borders, _POINT, "left").fillna(NOISE, "segment")
+    outskirts = lookup(others.df, others.derive(borders), _POINT, "left").fillna(NOISE, "segment")
     return cores.select(result).unionByName(outskirts.select(result))
 
 
@@ -119,4 +119,4 @@ def _cell_segments(cores: DataFrame, metric: str) -> Sized:
         links = closest_distances(doubtful, cores.selectExpr("x", "y", f"{node} AS node"), metric)
         edges = Sized(links.select(LINK).union(known.df), cells.rows + bounded.figures["uncertain"])
     numbered = numbered_components(edges).withColumnRenamed("node", "id")
-    return store(numbered.join(cells.compact, ["group", "id"]).select(*_CELL, "segment"))
+    return store(lookup(cells.df, cells.derive(numbered), ["group", "id"]).select(*_CELL, "segment"))

@@ -118,7 +118,7 @@ def calinski_harabasz(spreads: DataFrame) -> DataFrame:
 def davies_bouldin(labeled: LabeledPoints) -> DataFrame:
     """Per segment of a comparable run, its hardest rival and the run's index; lower is better."""
     rivals = against_own_run(
-        labeled.segments.df,
+        labeled.segments,
         labeled.segments,
         labeled.dims,
         _hardest_rivals,
@@ -148,7 +148,7 @@ def center_fit(members: DataFrame, id_column: str, dims: int) -> DataFrame:
     centers = store(clustered.compact.groupBy(*RUN_SEGMENT).agg(center))
     figures = f"own_distance double, next {_CHOICE}"
     larger = "greatest(next.cost, own_distance)"
-    return against_own_run(clustered.df, centers, dims, _center_distances, identity, figures).selectExpr(
+    return against_own_run(clustered, centers, dims, _center_distances, identity, figures).selectExpr(
         *identity,
         "own_distance",
         "next.segment AS next_segment",

@@ -15,7 +15,7 @@ from segmill.schema import RUN, SEGMENT
 
 
 def against_own_run(
-    targets: DataFrame,
+    targets: Sized,
     summaries: Sized,
     dims: int,
     measure: Callable[[pa.Table, pa.Table], Sequence[pa.Array]],
@@ -30,13 +30,13 @@ def against_own_run(
     the least that any page gives.
     """
     names = StructType.fromDDL(figures).names
-    schema = ", ".join([*(f"{name} {kind}" for name, kind in targets.select(*identity).dtypes), figures])
+    schema = ", ".join([*(f"{name} {kind}" for name, kind in targets.df.select(*identity).dtypes), figures])
 
     def measured(rows, known):
         return pa.table([*rows.select(identity).columns, *measure(rows, known)], names=[*identity, *names])
 
     if summaries.rows * (dims + 4) > limits.BROADCAST_VALUES:
-        left, right = _blocks_and_pages(targets, summaries, identity)
+        left, right = _blocks_and_pages(targets.df, summaries, identity)
         pages = map_block_pairs(left, right, lambda a, b: measured(a, b.sort_by(SEGMENT)), schema, [RUN])
         return pages.groupBy(*identity).agg(*(F.min(name).alias(name) for name in names))
 
@@ -47,7 +47,8 @@ def against_own_run(
             for run, rows in _split_by_run(pa.table(batch)).items():
                 yield from measured(rows, by_run[run]).to_batches()
 
-    return use_all_cores(targets).mapInArrow(in_batches, schema)
+    rows = targets.compact if targets.rows <= limits.BLOCK_POINTS else use_all_cores(targets.df)
+    return rows.mapInArrow(in_batches, schema)
 
 
 def _split_by_run(table: pa.Table) -> dict[str, pa.Table]:

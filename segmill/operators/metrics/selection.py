@@ -1,6 +1,7 @@
 """Scoring segmentations with all applicable metrics, and ranking them by a composite."""
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from segmill.errors import DataError
 from segmill.functions.text import metric_text, plain_decimal
 from segmill.operators.metrics.dispersion import LabeledPoints, calinski_harabasz, davies_bouldin
 from segmill.operators.metrics.silhouette import Accuracy, run_silhouettes
-from segmill.runtime import checkpoint, run_together, store
+from segmill.runtime import checkpoint
 from segmill.schema import RUN
 
 # Each metric, and whether a higher value is better.
@@ -22,15 +23,12 @@ def evaluate(labeled: LabeledPoints, runs: DataFrame, accuracy: Accuracy = Accur
     A metric that does not apply is null. Inertia applies to k-means only. ``silhouette_error`` says how
     far the silhouette may be off; the other metrics are exact.
     """
-    measures = [
-        lambda: calinski_harabasz(labeled.segments.compact),
-        lambda: davies_bouldin(labeled).select(RUN, "davies_bouldin").distinct(),
-        lambda: run_silhouettes(accuracy.silhouettes(labeled)),
-    ]
-    jobs = [lambda measure=measure: store(measure()).compact for measure in measures]
-    scored = runs
-    for table in run_together(runs.sparkSession, jobs):
-        scored = scored.join(table, RUN, "left")
+    spreads = calinski_harabasz(labeled.segments.compact)
+    others = davies_bouldin(labeled).select(RUN, "davies_bouldin"), run_silhouettes(accuracy.silhouettes(labeled))
+    # Each measure fills its own columns, so one aggregation lays them side by side.
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), others, spreads)
+    measured = stacked.groupBy(RUN).agg(*(F.max(name).alias(name) for name in stacked.drop(RUN).columns))
+    scored = runs.join(measured, RUN, "left")
     scored = scored.withColumn("inertia", F.expr("if(algorithm = 'kmeans', within_ss, NULL)"))
     counts = ["n", "k", "clusters"]
     error = F.when(F.isnotnull("silhouette"), accuracy.error).alias("silhouette_error")

@@ -31,13 +31,13 @@ def estimated_mean_distances(labeled: LabeledPoints, max_error: float) -> DataFr
     """
     if labeled.dims == 2:
         stand_ins = store(_cells(labeled, math.ceil(_CELL_ERROR / max_error)))
-        targets = stand_ins.df
+        targets = stand_ins
     else:
         draws = math.ceil((_DRAW_ERROR / max_error) ** 2)
         stand_ins = store(_matched_samples(labeled, draws).withColumn("blur", F.lit(0.0)))
-        targets = labeled.points.df.withColumn("blur", F.lit(0.0))
+        targets = labeled.points.derive(labeled.points.df.withColumn("blur", F.lit(0.0)))
     return against_own_run(
-        targets.withColumn("point", F.xxhash64("features")),
+        targets.derive(targets.df.withColumn("point", F.xxhash64("features"))),
         stand_ins,
         labeled.dims,
         _mean_distances,

@@ -50,17 +50,17 @@ def numeric_features_of(members: DataFrame, features: Sequence[str] | None = Non
     return {name: SHORT_NAMES.get(name, name) for name in present}
 
 
-def segment_totals(members: DataFrame, features: Sequence[str] | None = None, size: str = "count(1)") -> DataFrame:
+def segment_totals(members: DataFrame, features: Sequence[str] | None = None) -> DataFrame:
     """The one aggregation that portraits, personas, differences, separation and findings are all read from.
 
     Gives each segment's ``customers`` and ``percentage`` of its run, noise included. Every numeric feature
     adds its ``_count``, ``_sum``, ``_mean``, ``_variance``, ``_low`` and ``_high`` over non-null values, which
     ``moments`` lists once more by feature. Income and spending together add their joint moments as
     ``paired``, and the genre adds ``top_genre``, the smallest of the most frequent ones. Spark computes only
-    the figures that are used. ``size`` is the SQL that counts customers, for rows that stand for several.
+    the figures that are used.
     """
     names = numeric_features_of(members, features)
-    figures = {"customers": F.expr(size)}
+    figures = {"customers": F.count("*")}
     for name, short in names.items():
         figures |= {f"{short}_{figure}": value for figure, value in _moments(F.col(name).cast("double")).items()}
     if INCOME in names and SPENDING in names:
@@ -69,9 +69,8 @@ def segment_totals(members: DataFrame, features: Sequence[str] | None = None, si
     if GENRE in members.columns:
         levels = members.groupingSets([RUN_SEGMENT, [*RUN_SEGMENT, GENRE]], *RUN_SEGMENT, GENRE)
         both = levels.agg((F.grouping(GENRE) == 1).alias("is_whole"), *aggregates)
-        top = F.expr(f"min(nvl2({GENRE}, struct(-customers, {GENRE}), NULL)).{GENRE} AS top_genre")
         wholes = (F.max(F.when(F.col("is_whole"), F.col(name))).alias(name) for name in figures)
-        totals = both.groupBy(*RUN_SEGMENT).agg(top, *wholes)
+        totals = both.groupBy(*RUN_SEGMENT).agg(_top_genre(), *wholes)
     else:
         totals = members.groupBy(*RUN_SEGMENT).agg(*aggregates)
     listed = [
@@ -82,8 +81,7 @@ def segment_totals(members: DataFrame, features: Sequence[str] | None = None, si
         )
         for position, (name, short) in enumerate(names.items())
     ]
-    share = percentage(F.col("customers"), F.sum("customers").over(Window.partitionBy(RUN)))
-    return totals.withColumns({"percentage": share, "moments": F.array(*listed)})
+    return totals.withColumns({"percentage": _share_of_run(), "moments": F.array(*listed)})
 
 
 def feature_moments(totals: DataFrame) -> DataFrame:
@@ -165,7 +163,9 @@ def full_profiles(members: DataFrame, features: Sequence[str] | None = None) ->
         for figure in _PROFILE_FIGURES
     }
     wide = described.groupBy(*RUN_SEGMENT).agg(*(F.expr(sql).alias(name) for name, sql in figures.items()))
-    profiles = segment_totals(counted.compact.where(is_genre), (), "sum(count)").join(wide, RUN_SEGMENT)
+    genres = counted.compact.where(is_genre).withColumnRenamed("count", "customers").groupBy(*RUN_SEGMENT)
+    sizes = genres.agg(_top_genre(), F.sum("customers").alias("customers")).withColumn("percentage", _share_of_run())
+    profiles = sizes.join(wide, RUN_SEGMENT)
     top_genre = ["top_genre"] if has_genre else []
     return profiles.select(*RUN_SEGMENT, "customers", "percentage", *figures, *top_genre)
 
@@ -197,6 +197,15 @@ def feature_profiles(members: DataFrame, features: Sequence[str] | None = None)
     return tested.select(*profiles.columns, "f_ratio", "p_value", "place")
 
 
+def _share_of_run() -> Column:
+    return percentage(F.col("customers"), F.sum("customers").over(Window.partitionBy(RUN)))
+
+
+def _top_genre() -> Column:
+    """The aggregate that picks from the ``customers`` of each genre; ties go to the smallest."""
+    return F.expr(f"min(nvl2({GENRE}, struct(-customers, {GENRE}), NULL)).{GENRE} AS top_genre")
+
+
 def _moments(value: Column) -> dict[str, Column]:
     """Where all values are equal, the mean is exactly that value and the variance exactly 0."""
     low, high = F.min(value), F.max(value)

@@ -83,7 +83,7 @@ def fitted_segments(base: CustomerBase, clustering: Clustering) -> DataFrame:
     squared = squared_distance("features", "center", points.dims)
     sizes = lookup(clustering.points, centers, [SEGMENT]).groupBy(SEGMENT)
     sizes = sizes.agg(F.expr("sum(weight) AS customers"), F.expr(f"sum(weight * {squared}) AS inertia"))
-    segments = centers.compact.join(sizes, SEGMENT, "left").fillna(0, ["customers", "inertia"])
+    segments = lookup(centers.compact, centers.derive(sizes), [SEGMENT], "left").fillna(0, ["customers", "inertia"])
     return segments.withColumn("percentage", percentage(F.col("customers"), F.lit(points.total)))
 
 
