@@ -1,12 +1,13 @@
 """Vectorized access to the texts of an Arrow batch, for the kernels that run inside tasks."""
 
-from collections.abc import Callable, Iterator
+import gc
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmill.llm.documents import text_bytes
@@ -14,6 +15,8 @@ from segmill.llm.documents import text_bytes
 # Text that a kernel sees at once, unless one document is longer. Its arrays are a fixed multiple of this.
 SLICE_BYTES = 2 << 20
 
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 WHITESPACE = b" \t\n\v\f\r"
 
 # Byte classes for splitting: a word is a run of one class, and class 0 is dropped.
@@ -52,14 +55,21 @@ def over_texts(
     """The column that ``kernel`` computes from bounded slices of the texts, or of other binary ``values``."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            for rows in slices(texts):
-                yield kernel(texts[rows])
+        return _in_lean_worker(kernel(texts[rows]) for texts in batches for rows in slices(texts))
 
+    _limit_batches(SparkSession.active())
     # The mark keeps the optimizer from evaluating the kernel once more for a filter on its result.
     return F.arrow_udf(apply, result_type).asNondeterministic()(text_bytes() if values is None else values)
 
 
+def map_batches(
+    table: DataFrame, task: Callable[[Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]], schema: str
+) -> DataFrame:
+    """``mapInArrow`` with the same care for memory as ``over_texts``."""
+    _limit_batches(table.sparkSession)
+    return table.mapInArrow(lambda batches: _in_lean_worker(task(batches)), schema)
+
+
 def slices(texts: pa.Array) -> Iterator[slice]:
     """Consecutive rows with at most ``SLICE_BYTES`` together; a longer text is a slice of its own."""
     ends, start = offsets_of(texts), 0
@@ -123,3 +133,19 @@ def sums_between(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 def struct_of(**fields) -> pa.StructArray:
     """A struct array with the given arrays as its fields."""
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+
+
+def _limit_batches(spark: SparkSession) -> None:
+    """Have Spark send one slice at a time, unless the session names a limit of its own.
+
+    By default a batch is 10,000 rows, which for documents is tens of megabytes in several copies per task.
+    """
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, SLICE_BYTES * 7 // 8)
+
+
+def _in_lean_worker(results: Iterable) -> Iterator:
+    """Workers serve task after task, so first give back the models and buffers that earlier ones left."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    yield from results

@@ -15,6 +15,7 @@ from segmill.llm.batches import (
     Words,
     combine,
     hashes_of,
+    map_batches,
     over_texts,
     slices,
     split_words,
@@ -83,9 +84,9 @@ def fit_log_ratios(docs: DataFrame, labels: DataFrame, settings: Resampling) ->
     stride = math.ceil(max(good.rows, 1) / settings.target_documents)
     target = store(good.df.where(F.pmod(F.xxhash64("doc_id"), stride) == 0).withColumn("good", F.lit(True)))
     marked = docs.select(doc_id(), text_bytes().alias("text")).join(join_side(target, 2), "doc_id", "left")
-    counts = marked.selectExpr("text", "good IS NOT NULL AS good").mapInArrow(
-        partial(_count_buckets, bits=settings.bucket_bits), "bucket long, raw long, target long"
-    )
+    texts = marked.selectExpr("text", "good IS NOT NULL AS good")
+    tally = partial(_count_buckets, bits=settings.bucket_bits)
+    counts = map_batches(texts, tally, "bucket long, raw long, target long")
     totals = counts.groupBy("bucket").sum("raw", "target").toArrow()
     raw, wanted = np.zeros((2, 1 << settings.bucket_bits))
     buckets, raw_counts, target_counts = (column.to_numpy() for column in totals.columns)

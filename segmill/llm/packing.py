@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from segmill.errors import SettingsError
-from segmill.llm.batches import slices
+from segmill.llm.batches import map_batches, slices
 from segmill.llm.documents import doc_id, text_bytes
 from segmill.llm.tokens import ID_TYPE, TextEncoder
 
@@ -28,7 +28,7 @@ _PIECES = (
 _ROW_OVERHEAD = 64
 
 # Pieces in one batch of the result.
-_BATCH_PIECES = 1_024
+_BATCH_PIECES = 256
 
 
 class Piece(NamedTuple):
@@ -74,7 +74,7 @@ def pack_documents(
             for pieces in batched(_piece_rows(block, tiers, ranks, sequence_ids, step_ids), _BATCH_PIECES):
                 yield pa.record_batch(list(map(list, zip(*pieces, strict=True))), schema=schema)
 
-    return _in_blocks(docs, block_bytes).mapInArrow(pack, _PIECES)
+    return map_batches(_in_blocks(docs, block_bytes), pack, _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int) -> DataFrame:
