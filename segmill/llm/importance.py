@@ -23,7 +23,6 @@ from segmill.llm.batches import (
     sums_between,
 )
 from segmill.llm.documents import doc_id, good_ids, join_side, record, text_bytes
-from segmill.operators.relational.running import with_running_totals
 from segmill.runtime import Sized, store
 
 # The models speak against a text if they find it a hundred times likelier as raw text than as target text,
@@ -33,6 +32,9 @@ _IMPLAUSIBLE = "log_ratio < least(-ln(100), -ln(1.25) * n_grams)"
 # The hash of any word that repeats the word before it, so that stutter is one feature and not thousands.
 _DITTO = 1
 
+# Bins of each histogram in the search for the k-th key.
+_KEY_BINS = 4_096
+
 
 @dataclass(frozen=True)
 class Resampling:
@@ -98,17 +100,24 @@ def fit_log_ratios(docs: DataFrame, labels: DataFrame, settings: Resampling) ->
 def _fit_and_draw(docs: DataFrame, labels: DataFrame, settings: Resampling) -> tuple:
     """The log ratios, every document's weight and key, and the condition that its key is among the top k."""
     log_ratios = fit_log_ratios(docs, labels, settings)
-    weighed = store(_weigh(docs, doc_id(), log_ratios, settings), plausible=F.count_if("plausible"))
+    figures = {"plausible": F.count_if("plausible"), "low": F.min("sampling_key"), "high": F.max("sampling_key")}
+    weighed = store(_weigh(docs, doc_id(), log_ratios, settings), **figures)
     keep = weighed.figures["plausible"] if settings.keep is None else settings.keep
     return log_ratios, weighed.df, F.col("sampling_key") >= _kth_highest_key(weighed, keep)
 
 
 def _kth_highest_key(weighed: Sized, k: int) -> float:
-    """Exact for any k, without gathering the top rows anywhere."""
-    keys = weighed.df.groupBy(F.lit(0).alias("corpus"), (-F.col("sampling_key")).alias("falling")).count()
-    ranked = with_running_totals(store(keys), ["corpus"], ["falling"], ["count"])
-    lowest = ranked.where(F.col("count_before") < k).agg(-F.max("falling")).first()[0]
-    return math.inf if lowest is None else lowest
+    """Exact for any k, without sorting: each histogram narrows the search to the bin that holds the key."""
+    if not (k := min(k, weighed.rows)):
+        return math.inf
+    key, low, high = F.col("sampling_key"), weighed.figures["low"], weighed.figures["high"]
+    while low < high:
+        bins = weighed.df.where(key.between(low, high)).groupBy(F.width_bucket(key, F.lit(low), F.lit(high), _KEY_BINS))
+        histogram = sorted(bins.agg(F.count("*").alias("rows"), F.min(key), F.max(key)).collect())
+        while histogram[-1].rows < k:
+            k -= histogram.pop().rows
+        low, high = histogram[-1][2:]
+    return low
 
 
 def _weigh(docs: DataFrame, carried: Column, log_ratios: np.ndarray, settings: Resampling) -> DataFrame:
