@@ -14,7 +14,7 @@ class Family(NamedTuple):
 
 
 def _gnu(title: str, short: str, *versions: str) -> Family:
-    names = [f"GNU {title}", f"GNU {short}"]
+    names = [f"GNU {title}", f"GNU {short}", title, f"{short} License"]
     for version in versions:
         names += [f"GNU {title}, version {version}", f"{short}-{float(version)}", f"{short}v{version}"]
     notice = (
@@ -65,6 +65,19 @@ FAMILIES = {
             "SPDX-License-Identifier: ISC",
         ),
     ),
+    "Zlib": Family(
+        ("zlib License", "zlib/libpng License"),
+        (
+            "Permission is granted to anyone to use this software for any purpose, including commercial "
+            "applications, and to alter it and redistribute it freely",
+            "SPDX-License-Identifier: Zlib",
+        ),
+    ),
+    "Boost": Family(("Boost Software License", "Boost Software License, Version 1.0", "BSL-1.0")),
+    "Artistic": Family(("Perl Artistic License", "Artistic License 2.0", "Artistic-1.0", "Artistic-2.0")),
+    "EPL": Family(("Eclipse Public License", "Eclipse Public License 2.0", "EPL-1.0", "EPL-2.0")),
+    "CDDL": Family(("Common Development and Distribution License", "CDDL-1.0", "CDDL-1.1")),
+    "EUPL": Family(("European Union Public Licence", "European Union Public License", "EUPL-1.1", "EUPL-1.2")),
     "MPL": Family(
         ("Mozilla Public License", "Mozilla Public License, version 2.0", "MPL-2.0"),
         ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",),
@@ -72,6 +85,13 @@ FAMILIES = {
     "GPL": _gnu("General Public License", "GPL", "2", "3"),
     "LGPL": _gnu("Lesser General Public License", "LGPL", "2.1", "3"),
     "AGPL": _gnu("Affero General Public License", "AGPL", "3"),
+    "GFDL": Family(
+        ("GNU Free Documentation License", "GNU FDL", "GFDL-1.2", "GFDL-1.3"),
+        (
+            "Permission is granted to copy, distribute and/or modify this document under the terms of the "
+            "GNU Free Documentation License",
+        ),
+    ),
     "CC-BY": _creative_commons("BY", "Attribution"),
     "CC-BY-SA": _creative_commons("BY-SA", "Attribution-ShareAlike"),
     "CC-BY-ND": _creative_commons("BY-ND", "Attribution-NoDerivatives"),

@@ -30,6 +30,11 @@ _MODEL = (
     "buckets array<map<string, array<double>>>"
 )
 
+_FINDING = "struct<paragraph: int, family: string, probability: double, similarity: double, confirmed: boolean>"
+
+# The search in one paragraph: the n-grams that no finding explains, the findings, and whether to look further.
+_SEARCH = f"struct<grams: array<string>, found: array<{_FINDING}>, open: boolean>"
+
 # The share of the examples that is kept from the fit and calibrates it.
 _HOLDOUT = 0.2
 
@@ -58,14 +63,16 @@ class LicenseClassifier:
         confirmed ones in order of appearance, and ``license`` is the first of them or else ``UNKNOWN``. Many
         open licenses begin by reserving all rights, so that counts as the license only where it stands alone.
 
+        A paragraph may state several licenses. After each confirmed family, what its templates leave
+        unexplained is classified again, and is a further finding if that is confirmed too.
+
         Null and empty texts have no findings. Of equally likely families the one listed first wins. Null ids
         and repeated rows are scanned like any other, other columns are ignored, and an empty table gives no
         rows.
         """
         paragraphs = F.transform(_paragraphs(), lambda paragraph: _known_grams(paragraph, self.words))
-        findings = _let(self._as_constant(), lambda model: _findings(paragraphs, model))
-        judged = F.transform(findings, lambda found: found.withField("confirmed", found.similarity >= min_similarity))
-        scanned = docs.select(doc_id(), judged.alias("findings"))
+        findings = _let(self._as_constant(), lambda model: _findings(paragraphs, model, min_similarity))
+        scanned = docs.select(doc_id(), findings.alias("findings"))
         families = "array_distinct(filter(findings, found -> found.confirmed).family)"
         first = f"coalesce(get(array_remove({families}, '{RESERVED}'), 0), get({families}, 0), '{UNKNOWN}')"
         return scanned.selectExpr("doc_id", f"{first} AS license", f"{families} AS families", "findings")
@@ -118,25 +125,43 @@ def train_license_classifier(
     return LicenseClassifier(classes, known_words, intercepts.round(4).tolist(), rows, templates)
 
 
-def _findings(paragraphs: Column, model: Column) -> Column:
+def _findings(paragraphs: Column, model: Column, min_similarity: float) -> Column:
     """The findings among paragraphs that are given by their n-grams."""
 
-    def finding(grams, number, chances):
-        families = F.slice(chances, 2, F.size(chances))
-        best = F.array_position(families, F.array_max(families)).cast("int")
-        similarity = _similarity(grams, F.get(model["templates"], best))
-        found = F.struct(
-            number.alias("paragraph"),
-            F.get(model["classes"], best).alias("family"),
-            F.array_max(families).alias("probability"),
-            similarity.alias("similarity"),
-        )
-        return F.when(F.get(chances, 0) < 0.5, found)
+    def search(grams, number):
+        def advance(state, _):
+            guess = _let(_probabilities(state.grams, model), _likeliest_family)
+            following = _let(guess, lambda own: _confirm(state, own, number, model, min_similarity))
+            return F.when(state.open, following).otherwise(state)
+
+        # A family is confirmed at most once, so there are never more steps than classes.
+        start = F.struct(grams, F.array(), F.lit(True)).cast(_SEARCH)
+        return F.aggregate(model["classes"], start, advance, lambda state: state.found)
+
+    return F.flatten(F.transform(paragraphs, search))
 
-    def classify(grams, number):
-        return _let(_probabilities(grams, model), lambda chances: finding(grams, number, chances))
 
-    return F.filter(F.transform(paragraphs, classify), lambda found: found.isNotNull())
+def _likeliest_family(chances: Column) -> Column:
+    """Its ``label`` and ``probability``, or null unless a license is likelier than none."""
+    families = F.slice(chances, 2, F.size(chances))
+    label = F.array_position(families, F.array_max(families)).cast("int")
+    guess = F.struct(label.alias("label"), F.array_max(families).alias("probability"))
+    return F.when(F.get(chances, 0) < 0.5, guess)
+
+
+def _confirm(state: Column, guess: Column, number: Column, model: Column, min_similarity: float) -> Column:
+    """The search after one guess. It goes on if templates confirm that, without the n-grams that they explain."""
+    templates = F.get(model["templates"], guess.label)
+    similarity = _similarity(state.grams, templates)
+    confirmed = similarity >= min_similarity
+    finding = F.struct(number, F.get(model["classes"], guess.label), guess.probability, similarity, confirmed)
+    is_reported = confirmed | (F.size(state.found) == 0)
+    found = F.when(is_reported, F.array_append(state.found, finding.cast(_FINDING))).otherwise(state.found)
+
+    pairs = F.flatten(F.filter(templates, lambda template: _share(state.grams, template) >= min_similarity))
+    explained = F.concat(pairs, F.split(F.array_join(pairs, " "), " "))
+    following = F.struct(F.array_except(state.grams, explained), found, confirmed).cast(_SEARCH)
+    return F.when(guess.isNull(), state.withField("open", F.lit(False))).otherwise(following)
 
 
 def _probabilities(grams: Column, model: Column) -> Column:
@@ -213,8 +238,11 @@ def _known_grams(text: Column, words: Sequence[str]) -> Column:
 
 
 def _similarity(grams: Column, templates: Column) -> Column:
-    shares = F.transform(templates, lambda pairs: F.size(F.array_intersect(pairs, grams)) / F.size(pairs))
-    return F.array_max(shares)
+    return F.array_max(F.transform(templates, lambda template: _share(grams, template)))
+
+
+def _share(grams: Column, template: Column) -> Column:
+    return F.size(F.array_intersect(template, grams)) / F.size(template)
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:

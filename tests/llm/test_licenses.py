@@ -17,6 +17,7 @@ STATEMENTS = {
     "You may copy this under the GNU General Public License v2 or later.": "GPL",
     "The library falls under the GNU Lesser General Public License.": "LGPL",
     "Server code: GNU Affero General Public License.": "AGPL",
+    "The daemon has an AGPL license.": "AGPL",
     "Photos by the club, shared as CC BY-SA 3.0.": "CC-BY-SA",
     "Figures are CC BY 4.0 unless noted.": "CC-BY",
     "Slides: Creative Commons Attribution-NonCommercial.": "CC-BY-NC",
@@ -24,12 +25,32 @@ STATEMENTS = {
     "// SPDX-License-Identifier: BSD-3-Clause": "BSD",
     "© 2031 Example Widgets Ltd. All Rights Reserved": "proprietary",
     "Data dedicated via CC0 1.0 Universal.": "public-domain",
+    "The manual may be shared under the GNU Free Documentation License 1.3.": "GFDL",
+    "Our plug-in is made available under the Eclipse Public License v1.0.": "EPL",
+    "Headers: Boost Software License (see the accompanying file).": "Boost",
+    "The codec has the zlib license.": "Zlib",
+    "Module terms: Artistic License 2.0": "Artistic",
+    "This file is subject to the Common Development and Distribution License.": "CDDL",
+    "Reuse is allowed under EUPL 1.2 or later.": "EUPL",
+    "The film takes some artistic license with the facts.": UNKNOWN,
+    "The public watched the eclipse from the European Union building.": UNKNOWN,
     "Her fishing license ran out, and the public pier is closed.": UNKNOWN,
     "The Apache helicopter was released for sale to the general public.": UNKNOWN,
     "Licensed under the Widget Community License.": UNKNOWN,
     "Human rights are not reserved for all citizens alone.": UNKNOWN,
 }
 
+# Single paragraphs with all their families. The last three name a family whose name contains another's.
+COMBINED = {
+    "Take it under the MIT License or the Apache License, Version 2.0, as you like.": {"MIT", "Apache"},
+    "SPDX-License-Identifier: GPL-2.0 OR BSD-3-Clause": {"GPL", "BSD"},
+    "All rights reserved. Use of this code is governed by a BSD-style license.": {"proprietary", "BSD"},
+    "Code: MPL-2.0; manual: GNU Free Documentation License; art: CC BY-SA 4.0": {"MPL", "GFDL", "CC-BY-SA"},
+    "Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License": {"CC-BY-NC-SA"},
+    "Creative Commons Attribution-ShareAlike (CC BY-SA 4.0)": {"CC-BY-SA"},
+    "Released under the GNU Lesser General Public License, version 3.": {"LGPL"},
+}
+
 # The license lines of the sample tables.
 STORED_LINES = {
     "MIT License": "MIT",
@@ -59,6 +80,13 @@ def test_unseen_wordings_get_their_family(spark, classifier):
     assert dict(zip(STATEMENTS, found, strict=True)) == STATEMENTS
 
 
+def test_a_paragraph_gets_every_family_that_it_states_once(spark, classifier):
+    rows = classifier.scan(documents(spark, list(enumerate(COMBINED)))).orderBy("doc_id").collect()
+    assert dict(zip(COMBINED, (set(row.families) for row in rows), strict=True)) == COMBINED
+    assert all([found.family for found in row.findings] == row.families for row in rows)
+    assert rows[2].license == "BSD"
+
+
 def test_each_paragraph_is_reported_and_needs_a_template_to_count(spark, classifier):
     text = "Intro.\nReleased under the MIT License.\nAffero GNU AGPL-like terms?\nAll rights reserved."
     (row,) = classifier.scan(documents(spark, [(1, text.replace("GNU ", ""))])).collect()
