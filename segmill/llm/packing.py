@@ -15,9 +15,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from segmill.errors import SettingsError
+from segmill.llm import ranges
 from segmill.llm.batches import map_batches, slices
 from segmill.llm.documents import doc_id, text_bytes
 from segmill.llm.tokens import ID_TYPE, TextEncoder
+from segmill.runtime import store
 
 _PIECES = (
     "doc_id long, start long, length long, ids binary, doc_tokens long, "
@@ -58,7 +60,8 @@ def pack_documents(
 
     Documents are hashed into blocks of about ``block_bytes``, which mixes the sources and makes the result
     independent of the input's layout, unless repeats of a single row fill a whole block. In a block, all
-    sequences but at most one are exactly full.
+    sequences but at most one are exactly full. The shuffle has at most ``ranges.MOST_RANGES`` partitions;
+    beyond that, a task packs several blocks in turn.
 
     A null or empty text is the end id alone. Null ids and repeated rows are packed like any other document,
     other columns are ignored, and an empty table gives no rows.
@@ -121,15 +124,21 @@ def balanced_steps(sequences: list[list[Piece]], per_rank: int, ranks: int) -> I
 
 
 def _in_blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
-    """One partition for each block, in a pseudo-random but fixed order."""
+    """One partition for each block or run of blocks, in a pseudo-random but fixed order."""
     rows = docs.select(doc_id(), text_bytes().alias("text")).withColumn("order", F.xxhash64("doc_id", "text"))
     loads = rows.groupBy("order").agg(F.sum(F.length("text") + _ROW_OVERHEAD).alias("size"))
-    total, heavy = loads.agg(F.sum("size"), F.collect_list(F.expr(f"if(size > {block_bytes}, order, NULL)"))).first()
-    if heavy:
+    # Rows that are repeated beyond a block keep their own load; those of all others add up under null.
+    own_load = F.when(F.col("size") > block_bytes, F.col("order")).alias("order")
+    loads = store(
+        loads.groupBy(own_load).agg(F.sum("size").alias("size")), total=F.sum("size"), heavy=F.count("order")
+    )
+    tasks = min(math.ceil((loads.figures["total"] or 1) / block_bytes), ranges.MOST_RANGES)
+    if loads.figures["heavy"]:
+        # Any row beyond the heaviest ``tasks`` weighs less than an average task.
+        heavy = [row.order for row in loads.df.dropna().orderBy(F.desc("size"), "order").take(tasks)]
         salted = F.xxhash64("order", F.spark_partition_id())
         rows = rows.withColumn("order", F.when(F.col("order").isin(heavy), salted).otherwise(F.col("order")))
-    blocks = rows.repartition(math.ceil((total or 1) / block_bytes), "order")
-    return blocks.sortWithinPartitions("order", "doc_id").drop("order")
+    return rows.repartition(tasks, "order").sortWithinPartitions("order", "doc_id").drop("order")
 
 
 def _best_fit(pieces: Iterable[Piece], size: int) -> deque[tuple[int, list[Piece]]]:

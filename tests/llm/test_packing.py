@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from segmill.errors import SettingsError
+from segmill.llm import ranges
 from segmill.llm.packing import assemble_sequences, balanced_steps, pack_documents, plan_tiers
 from segmill.llm.queries import packed_pieces
 from segmill.llm.tokens import library_encoder, tokenizer_file
@@ -112,6 +113,19 @@ def test_a_hot_row_is_spread_like_its_input_and_packed_in_bounded_blocks(spark,
     assert len({piece.sequence_id >> 32 for piece in pieces if piece.doc_id is None}) >= min(partitions, 3)
 
 
+def test_more_blocks_and_hot_rows_than_partitions_are_packed_whole(spark, encoder, tokenizer, monkeypatch):
+    monkeypatch.setattr(ranges, "MOST_RANGES", 2)
+    rows = [(n, prose(n, 40)) for n in range(100)] + [(n, prose(n, 40)) for n in range(4)] * 20
+    packed = pack_documents(documents(spark, rows), encoder, 1, (16, 64), 2, 4_000)
+    pieces, placed, expected = packed.collect(), Counter(), Counter()
+    for piece in pieces:
+        placed[piece.doc_id] += piece.length
+    for name, text in rows:
+        expected[name] += len(ids_of(tokenizer, text)) // 4 + 1
+    assert placed == expected and packed.rdd.getNumPartitions() == 2
+    assert short_sequences(pieces) < 0.03 * len({piece.sequence_id for piece in pieces})
+
+
 def test_sequences_are_assembled_and_padded(spark, encoder, tokenizer):
     pieces = pack_documents(documents(spark, [(1, "hello world"), (2, None)]), encoder, 1, tiers=(8,))
     (sequence,) = assemble_sequences(pieces, pad_id=9).collect()
