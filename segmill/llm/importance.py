@@ -22,7 +22,8 @@ from segmill.llm.batches import (
     struct_of,
     sums_between,
 )
-from segmill.llm.documents import doc_id, good_ids, join_side, record, text_bytes
+from segmill.llm.documents import doc_id, good_ids, join_side, record, text_bytes, text_hash
+from segmill.operators.relational.joins import lookup
 from segmill.runtime import Sized, store
 
 # The models speak against a text if they find it a hundred times likelier as raw text than as target text,
@@ -45,6 +46,10 @@ class Resampling:
     the documents labelled good; the raw model counts all documents. Both have ``2 ** bucket_bits`` buckets,
     and ``smoothing`` pseudo-counts in each pull the ratio towards 1. A text of more than ``passage_words``
     weighs as much as its average passage of that length.
+
+    Without ``keep``, equal texts count once in both models, and as good if one of them is, so that being copied
+    does not speak against a text. With ``keep`` every row counts, so that the draw has the proportions of the
+    rows labelled good.
     """
 
     keep: int | None = None
@@ -86,17 +91,31 @@ def fit_log_ratios(docs: DataFrame, labels: DataFrame, settings: Resampling) ->
     stride = math.ceil(max(good.rows, 1) / settings.target_documents)
     target = store(good.df.where(F.pmod(F.xxhash64("doc_id"), stride) == 0).withColumn("good", F.lit(True)))
     marked = docs.select(doc_id(), text_bytes().alias("text")).join(join_side(target, 2), "doc_id", "left")
-    texts = marked.selectExpr("text", "good IS NOT NULL AS good")
+    texts = marked.selectExpr("doc_id", "text", "good IS NOT NULL AS good", "1L AS copies")
+    if settings.keep is None:
+        texts = _pool_copies(texts)
     tally = partial(_count_buckets, bits=settings.bucket_bits)
-    counts = map_batches(texts, tally, "bucket long, raw long, target long")
+    counts = map_batches(texts.select("text", "good", "copies"), tally, "bucket long, raw double, target double")
     totals = counts.groupBy("bucket").sum("raw", "target").toArrow()
     raw, wanted = np.zeros((2, 1 << settings.bucket_bits))
     buckets, raw_counts, target_counts = (column.to_numpy() for column in totals.columns)
-    raw[buckets], wanted[buckets] = raw_counts, target_counts
+    # The shares of a text's copies add up to whole counts, so rounding removes all trace of the partitioning.
+    raw[buckets], wanted[buckets] = np.rint(raw_counts), np.rint(target_counts)
     expected = raw * wanted.sum() / max(raw.sum(), 1)
     return np.log((wanted + settings.smoothing) / (expected + settings.smoothing))
 
 
+def _pool_copies(texts: DataFrame) -> DataFrame:
+    """Every row's ``text``, the number of its ``copies``, and whether any of them is ``good``.
+
+    Only hashes are grouped, so texts are not shuffled unless more are repeated or good than may be broadcast.
+    """
+    pools = texts.groupBy(text_hash()).agg(F.count("*").alias("copies"), F.bool_or("good").alias("good"))
+    notable = store(pools.where("copies > 1 OR good"))
+    pooled = lookup(texts.select("doc_id", "text", text_hash()), notable, ["text_hash"], "left", width=3)
+    return pooled.fillna({"copies": 1, "good": False})
+
+
 def _fit_and_draw(docs: DataFrame, labels: DataFrame, settings: Resampling) -> tuple:
     """The log ratios, every document's weight and key, and the condition that its key is among the top k."""
     log_ratios = fit_log_ratios(docs, labels, settings)
@@ -140,13 +159,15 @@ def _weigh(docs: DataFrame, carried: Column, log_ratios: np.ndarray, settings: R
 
 
 def _count_buckets(batches, bits: int):
-    raw, target = np.zeros((2, 1 << bits), np.int64)
+    raw, target = np.zeros((2, 1 << bits))
     for batch in batches:
         for rows in slices(batch["text"]):
             words = split_words(batch["text"][rows], BY_PUNCTUATION)
-            buckets, good = _buckets(words, bits), batch["good"][rows].to_numpy(False)
-            raw += np.bincount(buckets.ravel(), minlength=len(raw))
-            target += np.bincount(buckets[:, np.repeat(good, np.diff(words.bounds))].ravel(), minlength=len(raw))
+            shares = np.repeat(1 / batch["copies"][rows].to_numpy(), np.diff(words.bounds))
+            good = np.repeat(batch["good"][rows].to_numpy(False), np.diff(words.bounds))
+            for buckets in _buckets(words, bits):
+                raw += np.bincount(buckets, shares, len(raw))
+                target += np.bincount(buckets[good], shares[good], len(raw))
     used = np.flatnonzero(raw)
     yield pa.record_batch({"bucket": used, "raw": raw[used], "target": target[used]})
 

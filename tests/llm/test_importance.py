@@ -43,6 +43,16 @@ def test_a_clean_corpus_stays_whole(spark, labelled):
     assert all(row.kept for row in resample(docs, labels, Resampling(target_documents=60)).collect())
 
 
+@pytest.mark.parametrize("original", [27, 28], ids=["labelled", "unlabelled"])
+def test_unlabelled_copies_do_not_speak_against_a_clean_text(spark, either_route, original):
+    rows = [(n, prose(n, 200)) for n in range(300)]
+    copies = [(name, rows[original][1]) for name in [*range(1000, 1140), *[None, 2000] * 5]]
+    labels = small_table(spark, [(3 * n, 1) for n in range(100)], LABELS)
+    alone, copied = (resample(documents(spark, table), labels).collect() for table in (rows, rows + copies))
+    assert len(copied) == 450 and all(row.kept for row in copied)
+    assert set(alone) <= set(copied)
+
+
 @pytest.mark.parametrize("keep", [0, 70, 500])
 def test_exactly_k_are_drawn_whatever_the_layout(spark, large_data_routes, keep):
     rows, labels = [(n, prose(n % 50)) for n in range(200)], small_table(spark, [(1, 1), (2, 1)], LABELS)
