@@ -11,6 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from segmill import limits
 from segmill.errors import SettingsError
 from segmill.llm.batches import over_texts
 from segmill.llm.documents import doc_id, join_side, keep_rows, text_hash
@@ -75,7 +76,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     rows = checkpoint(docs.select(rank.alias("rank"), fingerprint.alias("node")))
     nodes = checkpoint(rows.groupBy("node").agg(F.min("rank").alias("best"), F.count("*").alias("rows")))
     links = store(fingerprint_links(nodes.select("node"), max_distance).selectExpr("0L AS group", "a", "b"))
-    labels = store(connected_components(links).drop("group"))
+    # All links form one graph, so joins contract it until little is left for the one task that labels it.
+    labels = store(connected_components(links, limits.SINGLE_PARTITION_ROWS).drop("group"))
 
     def with_component(table):
         labelled = lookup(table, labels, ["node"], "left", width=2)

@@ -17,20 +17,21 @@ from segmill.runtime import Sized, store, union_all
 _PIVOT_SAMPLE = 101
 
 
-def connected_components(edges: Sized) -> DataFrame:
+def connected_components(edges: Sized, task_edges: int | None = None) -> DataFrame:
     """Label the nodes of many graphs at once.
 
     ``edges`` has the bigint columns ``group``, ``a`` and ``b``. The result has ``group``, ``node``
     and ``component``, the smallest node connected to it. While any graph is too large for one
     task, every node is contracted into a pseudo-randomly chosen neighbor, which removes a
     constant share of the nodes each time (Lacki, Mirrokni and Wlodarczyk, 2018). What is left of each
-    graph is then labeled on its own.
+    graph, at most ``task_edges`` edges (by default ``limits.TASK_ROWS``), is then labeled on its own.
     """
+    task_edges = limits.TASK_ROWS if task_edges is None else task_edges
     remaining = edges.derive(edges.df.select("group", "a", "b"))
     if remaining.rows > limits.SINGLE_PARTITION_ROWS:
         remaining = store(remaining.df)
     contractions = []
-    while remaining.rows > limits.TASK_ROWS and largest_group(remaining.df, ["group"]) > limits.TASK_ROWS:
+    while remaining.rows > task_edges and largest_group(remaining.df, ["group"]) > task_edges:
         contractions.append(store(_leaders(remaining.df, seed=len(contractions))))
         contracted = between_components(remaining.df, contractions[-1])
         remaining = store(contracted.select("group", "a", "b").distinct())

@@ -6,9 +6,11 @@ from itertools import combinations
 import pytest
 import xxhash
 
+from segmill import limits
 from segmill.llm import simhash
 from segmill.llm.queries import simhash_components
-from segmill.llm.simhash import Variant, drop_near_duplicates, fingerprint_links
+from segmill.llm.simhash import Variant, drop_near_duplicates, fingerprint_links, near_duplicates
+from segmill.operators.relational import graphs
 from segmill.runtime import small_table
 from tests.llm.corpora import (
     ODD_ROWS,
@@ -70,6 +72,21 @@ def test_no_link_is_missed_among_crowded_fingerprints(spark, monkeypatch, distan
     assert tuples(links) == in_order(close)
 
 
+def test_links_are_contracted_until_they_fit_a_single_partition(spark, monkeypatch):
+    contract, remainders = graphs.between_components, []
+
+    def recorded(edges, labels):
+        remainders.append(contract(edges, labels))
+        return remainders[-1]
+
+    monkeypatch.setattr(graphs, "between_components", recorded)
+    monkeypatch.setattr(limits, "SINGLE_PARTITION_ROWS", 10)
+    rows = [(n, f"{prose(n % 3, 900)} {prose(n, 3)}") for n in range(120)]
+    groups = near_duplicates(documents(spark, rows))
+    assert remainders and remainders[-1].distinct().count() <= 10
+    assert tuples(groups, "doc_id", "component_id") == in_order(row[::2] for row in expected_components(rows))
+
+
 def test_the_filter_keeps_one_whole_row_of_each_group(spark, either_route):
     rows = [*ODD_ROWS[:-2], *((100 + n, f"{prose(7, 900)} {prose(n, 3)}") for n in range(25))]
     docs = with_clashing_columns(documents(spark, rows))
