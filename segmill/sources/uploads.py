@@ -94,10 +94,12 @@ def inspect_files(files: DataFrame, optional: Collection[str] = ()) -> DataFrame
 
 def customer_lines(inspected: DataFrame) -> DataFrame:
     """One typed row per data line of the accepted files, with its file and its place in it."""
+    # For a plain explode, Spark adds a filter on the records and moves it to the scan. All the parsing is
+    # then written out inside that filter, where each line would parse its whole file again.
     lines = inspected.selectExpr(
-        "file_id", "mall_id", "received_at", "posexplode(records) AS (line, record)"
+        "file_id", "mall_id", "received_at", "posexplode_outer(records) AS (line, record)"
     )
-    return lines.select("file_id", "mall_id", "received_at", "line", "record.*")
+    return lines.where(F.isnotnull("line")).select("file_id", "mall_id", "received_at", "line", "record.*")
 
 
 def cell_value(text: Column) -> Column:

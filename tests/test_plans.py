@@ -9,6 +9,7 @@ from segmill.errors import SettingsError
 from segmill.queries import evaluation, features, quality, scoring, segments
 from segmill.queries.inputs import Inputs
 from segmill.runtime import shared_folder, workspace
+from segmill.sources.uploads import customer_lines, inspect_files
 
 
 @pytest.fixture
@@ -40,6 +41,12 @@ def test_filters_reach_the_scan(spark, small_dir, plan_of):
     assert "LessThanOrEqual(age,100)" in plan_of(scoring.score_with_model_in_force(spark, small_dir))
 
 
+def test_uploaded_files_are_split_into_lines_once(spark, small_dir, plan_of):
+    lines = customer_lines(inspect_files(Inputs(spark, small_dir).table("upload_files")))
+    named = lines.select("mall_id", "customer_id").where("customer_id IS NOT NULL")
+    assert [plan_of(df).count("regexp_replace(content") for df in (lines, named)] == [1, 1]
+
+
 def test_members_are_shuffled_once_on_each_side(spark, small_dir, plan_of):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)

@@ -15,9 +15,9 @@ from segmill.runtime import small_table
 from segmill.sinks.versions import AppendLog, UpsertTable, VersionedFolder
 from segmill.sources.tables import stream_table
 from segmill.streaming.requests import score_stream
-from segmill.streaming.uploads import take_in_folder
+from segmill.streaming.uploads import take_in_folder, take_in_uploads
 from tests import brute_force as brute
-from tests.awkward_tables import HEADER, awkward_rows, write_table
+from tests.awkward_tables import HEADER, START, awkward_rows, write_table
 from tests.comparing import assert_same_rows, rows_of, sql_rows
 
 
@@ -89,6 +89,18 @@ def test_a_running_stream_picks_up_csv_files_as_they_arrive(spark, tmp_path):
         job.query.stop()
 
 
+def test_a_long_file_is_not_parsed_again_for_each_of_its_lines(spark, tmp_path):
+    # The customers are made up for the test.
+    content = "\n".join([HEADER, *(f"{n % 4000},Male,30,40,50" for n in range(5000))])
+    write_table(tmp_path, "upload_files", [(1, 7, "long.csv", START, content), (2, 7, "lost.csv", START, None)])
+    job = take_in_uploads(stream_table(spark, str(tmp_path), "upload_files"), str(tmp_path / "out"))
+    try:
+        assert job.query.awaitTermination(120)
+    finally:
+        job.query.stop()
+    assert job.read().collect() == [(7, 1, 1, 5000, 4000, START)]
+
+
 def test_a_stream_does_not_start_without_a_model(spark, awkward_dir, tmp_path):
     with pytest.raises(NotFittedError):
         score_stream(stream_table(spark, awkward_dir, "score_requests"), NO_MODEL, str(tmp_path))
