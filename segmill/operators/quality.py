@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
 from segmill.errors import ColumnKindError, DataError, EmptyTableError, MissingColumnsError
+from segmill.operators.relational.joins import count_copies
 from segmill.runtime import store
 from segmill.schema import ATTRIBUTES, CUSTOMER_ID, GENRE, NUMERIC_FEATURES, RUN, VALID_RANGES
 
@@ -98,8 +99,8 @@ def refused_requests(requests: DataFrame) -> DataFrame:
 
 def audit_labels(shoppers: DataFrame, labels: DataFrame, runs: DataFrame) -> DataFrame:
     """For every registered or labeled run, how its labels line up with the customer table."""
-    customers = store(distinct_customers(shoppers, []))
-    copies = labels.groupBy(RUN, CUSTOMER_ID).count()
+    customers = store(count_copies(shoppers.select(CUSTOMER_ID), CUSTOMER_ID).drop("count"))
+    copies = count_copies(labels.select(RUN, CUSTOMER_ID), CUSTOMER_ID)
     matches = copies.join(customers.df.withColumn("known", F.lit(True)), CUSTOMER_ID, "left")
     counts = matches.groupBy(RUN).agg(
         F.expr("sum(count - 1) AS repeated_labels"),

@@ -5,10 +5,12 @@ from types import SimpleNamespace
 
 import pytest
 
+from segmill import limits
 from segmill.errors import SettingsError
+from segmill.operators.quality import audit_labels
 from segmill.queries import evaluation, features, quality, scoring, segments
 from segmill.queries.inputs import Inputs
-from segmill.runtime import shared_folder, workspace
+from segmill.runtime import shared_folder, task_count, workspace
 from segmill.sources.uploads import customer_lines, inspect_files
 
 
@@ -54,6 +56,15 @@ def test_members_are_shuffled_once_on_each_side(spark, small_dir, plan_of):
     assert [re.sub(r"#\w+", "", key) for key in keys if "customer_id" in key] == ["customer_id"] * 2
 
 
+@pytest.mark.parametrize("rows", [20_000, 60_000])
+def test_labels_are_audited_in_as_many_tasks_as_their_number_needs(spark, plan_of, monkeypatch, rows):
+    monkeypatch.setattr(limits, "TASK_ROWS", 200)
+    labels = spark.range(rows).selectExpr("id DIV 4 AS customer_id", "string(id % 4) AS run_key")
+    shoppers, runs = spark.range(50).toDF("customer_id"), spark.range(4).selectExpr("string(id) AS run_key")
+    shuffles = re.findall(r"hashpartitioning\((.*?), (\d+)\)", plan_of(audit_labels(shoppers, labels, runs)))
+    assert {int(tasks) for keys, tasks in shuffles if "customer_id" in keys} == {max(rows // 200, task_count(spark))}
+
+
 @pytest.mark.parametrize("query", [quality.validate_configs, quality.config_labels])
 def test_configs_are_checked_where_they_are_read(spark, small_dir, plan_of, query):
     plan = plan_of(query(spark, small_dir))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from segmill.functions.arrays import component_roots
 from segmill.operators.relational.graphs import connected_components, shortest_links
-from segmill.operators.relational.joins import lookup
+from segmill.operators.relational.joins import count_copies, lookup
 from segmill.operators.relational.quantiles import describe
 from segmill.runtime import small_table, store
 from tests.comparing import assert_same_rows, rows_of
@@ -21,6 +21,12 @@ def smallest_connected(nodes, edges):
     return {node: min(group) for node, group in groups.items()}
 
 
+@pytest.mark.parametrize("hot", ["7", "NULL"])
+def test_copies_are_counted_exactly_also_for_a_hot_key(spark, either_route, hot):
+    rows = spark.range(900).selectExpr(f"if(id % 3 = 0, {hot}, id % 400) AS key", "nullif(id % 4, 1) AS value")
+    assert_same_rows(rows_of(count_copies(rows, "key")), rows_of(rows.groupBy("key", "value").count()))
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_lookup_equals_a_plain_join(spark, either_route, how):
     facts = spark.range(900).selectExpr("if(id % 3 = 0, 7, nullif(id % 50, 1)) AS key", "id")
